@@ -1,7 +1,5 @@
 """Words of a text, and the labels that describe its tone."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +13,9 @@ LABEL_THRESHOLD = 0.05
 # classes are ASCII only, so no-break spaces and curly quotes stay inside their word.
 _WORD = r"(?!\p{Punct})\S+(?<!\p{Punct})"
 
+# Punctuation around a word of three or more characters; shorter pieces may be emoticons.
+_PUNCTUATED_WORD = r"(?<!\S)\p{Punct}*+(\S{3,})(?<!\p{Punct})\p{Punct}*"
+
 # The Unicode blocks of symbols, dingbats and pictographs.
 _EMOJI_RANGES = r"\x{2600}-\x{27BF}\x{2B00}-\x{2BFF}\x{1F300}-\x{1FAFF}"
 _EMOJI = f"[{_EMOJI_RANGES}]"
@@ -31,13 +32,9 @@ def lower_words(text: Column) -> Column:
 
 
 def words_and_emoticons(text: Column) -> Column:
-    """Like ``words``, but a piece that would be left with under three characters stays whole."""
-
-    def word_or_emoticon(piece: Column) -> Column:
-        word = F.btrim(piece, F.lit(string.punctuation))
-        return F.when(F.length(word) > 2, word).otherwise(piece)
-
-    return F.transform(F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0), word_or_emoticon)
+    """Like ``words``, but any Unicode space splits, and short pieces such as ":-)" stay whole."""
+    spaced = F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    return F.split(F.regexp_replace(spaced, _PUNCTUATED_WORD, "$1"), " ")
 
 
 def spelt_out_emoji(text: Column) -> Column:
@@ -50,7 +47,8 @@ def spelt_out_emoji(text: Column) -> Column:
 
     pieces = F.regexp_extract_all(text, F.lit(f"{_EMOJI}|[^{_EMOJI_RANGES}]+"), 0)
     spelt_out = F.array_join(F.transform(pieces, name_if_emoji), "")
-    return F.when(text.rlike(_EMOJI), spelt_out).otherwise(text)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, text).otherwise(spelt_out)
 
 
 def is_all_capitals(word: Column) -> Column:

@@ -6,36 +6,43 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapetone.functions.times import month_start
 from tapetone.operators import daily, features
 from tapetone.operators.daily import DAY_KEY
-from tapetone.operators.quality import count_undated
 from tapetone.schemas import FEATURES
-from tapetone.session import cached, checkpointed, side_by_side
+from tapetone.session import cached, checkpointed
 from tapetone.sources.folders import Location
-from tapetone.sources.keyed import KeyedTable
+from tapetone.sources.keyed import KeyedTable, monthly_table
 from tapetone.sources.stored import Store
 
 log = logging.getLogger(__name__)
 
 _BOOKMARKS = "_bookmarks.json"
+_UNDATED_REPORT = "_undated_rows.json"
 
 
 def feature_store(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored feature table, in folders by month: a load touches all tickers but few days."""
-    return KeyedTable(spark, path, FEATURES, DAY_KEY, "month", month_start(F.col("date")))
+    """The stored feature table."""
+    return monthly_table(spark, path, FEATURES)
 
 
 def build_features(prices: DataFrame, news: DataFrame, target: KeyedTable) -> dict[str, int]:
-    """Replace the feature table, and report the rows left out for their unreadable times."""
-    _, undated_prices, undated_news = side_by_side(
-        target.spark,
-        lambda: target.replace(features.feature_table(prices, news)),
-        lambda: count_undated(daily.timed_prices(prices)),
-        lambda: count_undated(daily.timed_news(news)),
-    )
-    undated = {"stock_prices": undated_prices, "news_sentiment": undated_news}
+    """Replace the feature table, and report the rows left out for their unreadable times.
+
+    Those rows are rolled up too, under a null date, so that counting them needs no second scan.
+    """
+    rows, dated = F.count("*").alias("rows"), F.col("date").isNotNull()
+    with (
+        cached(daily.roll_up_bars(daily.timed_prices(prices), rows)) as price_days,
+        cached(daily.roll_up_news(daily.timed_news(news), rows)) as news_days,
+    ):
+        days = features.with_day_sentiment(price_days.where(dated), news_days.drop("rows"))
+        target.replace(features.with_trends(days))
+        undated = {
+            name: rolled_up.where(~dated).agg(F.sum("rows")).first()[0] or 0
+            for name, rolled_up in {"stock_prices": price_days, "news_sentiment": news_days}.items()
+        }
     log.info("Rows without a readable time: %s", undated)
+    Location(target.spark, f"{target.path}/{_UNDATED_REPORT}").write_json(undated)
     return undated
 
 
@@ -85,7 +92,8 @@ def _days_to_restate(
     price_days = daily.price_days(added_prices)
     nearby_prices = prices.where(_text_within(F.col("timestamp"), price_days))
     repriced = daily.daily_prices(nearby_prices).join(price_days, key, "left_semi").drop("bars")
-    news_only = daily.dated_news(added_news).select(*key).distinct().join(price_days, key, "left_anti")
+    news_days = daily.dated_news(added_news).select(*key).distinct()
+    news_only = news_days.join(price_days, key, "left_anti")
     return repriced.union(stored.join(news_only, key, "left_semi").select(*repriced.columns))
 
 

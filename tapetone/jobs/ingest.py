@@ -59,8 +59,12 @@ def load_polls(bars: DataFrame, watchlists: DataFrame, store: Store) -> DataFram
     The report ``missing_tickers`` lists the watched tickers that this load had no bar for.
     """
     with cached(only_watched(price_feed.last_bar_of_each_poll(bars), watchlists)) as last_bars:
-        store.quarantine(PRICES).add(price_feed.rejected_bars(last_bars))
-        replace_table(missing_tickers(watchlists, last_bars), store.report_path("missing_tickers"))
+        missing = missing_tickers(watchlists, last_bars)
+        side_by_side(
+            store.spark,
+            lambda: store.quarantine(PRICES).add(price_feed.rejected_bars(last_bars)),
+            lambda: replace_table(missing, store.report_path("missing_tickers")),
+        )
         rows = store.prices.not_yet_loaded(price_feed.price_rows(last_bars), price_feed.POLL_KEY)
         added = store.prices.append(rows, order_by=["polled_at", *price_feed.POLL_KEY])
     return added.select(*LOADED_PRICE_COLUMNS)
@@ -81,9 +85,12 @@ def load_responses(
     """
     key = news_feed.ARTICLE_KEY
     with cached(only_watched(news_feed.parse_responses(responses), watchlists)) as parsed:
-        store.quarantine(NEWS).add(news_feed.rejected_responses(parsed))
         counts = for_every_watched(news_feed.load_counts(parsed), watchlists)
-        replace_table(counts, store.report_path("ingest_counts"))
+        side_by_side(
+            store.spark,
+            lambda: store.quarantine(NEWS).add(news_feed.rejected_responses(parsed)),
+            lambda: replace_table(counts, store.report_path("ingest_counts")),
+        )
         rows = news_feed.headlines(news_feed.flatten_articles(parsed))
         if keep_repeats:
             rows = store.news.not_yet_loaded(rows, key)

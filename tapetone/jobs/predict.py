@@ -1,5 +1,7 @@
 """Applying the saved forest: predictions, their history, the dashboard and the full cycle."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tapetone.jobs.features import feature_store, refresh_features
@@ -24,7 +26,9 @@ def predict_next_day(
     return replace_table(predicted.select(*PREDICTIONS.names), target)
 
 
-def score_history(prices: DataFrame, news: DataFrame, forest: SavedForest, target: str) -> DataFrame:
+def score_history(
+    prices: DataFrame, news: DataFrame, forest: SavedForest, target: str
+) -> DataFrame:
     """Write the prediction that each ticker's every day would have had."""
     predicted = forest.predict(feature_table(prices, news))
     return replace_table(predicted.select(*PREDICTIONS.names), target)
@@ -35,13 +39,14 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Replace ``snapshot``, ``price_series`` and ``sentiment_series``; return the snapshot."""
     with cached(feature_table(prices, news)) as features:
-        shown = dashboard.snapshot(forest.predict(latest_rows(features)), recent_headlines(news))
-        snapshot, _, _ = side_by_side(
-            prices.sparkSession,
-            lambda: replace_table(shown, f"{folder}/snapshot"),
-            lambda: replace_table(dashboard.price_series(features), f"{folder}/price_series"),
-            lambda: replace_table(dashboard.sentiment_series(features), f"{folder}/sentiment_series"),
-        )
+        predicted = forest.predict(latest_rows(features))
+        shown = {
+            "snapshot": dashboard.snapshot(predicted, recent_headlines(news)),
+            "price_series": dashboard.price_series(features),
+            "sentiment_series": dashboard.sentiment_series(features),
+        }
+        writes = [partial(replace_table, rows, f"{folder}/{name}") for name, rows in shown.items()]
+        snapshot, _, _ = side_by_side(prices.sparkSession, *writes)
     return snapshot
 
 

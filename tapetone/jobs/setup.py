@@ -9,6 +9,7 @@ from tapetone import schemas
 from tapetone.session import side_by_side
 from tapetone.sources.database import Database
 from tapetone.sources.stored import Store, StoredTable
+from tapetone.sources.tables import read_table
 
 # Per stored table: its schema, and the number and the text that its summary measures.
 _DATABASE_TABLES = {
@@ -18,21 +19,29 @@ _DATABASE_TABLES = {
 
 
 def create_tables(
-    store: Store, price_history: str | None = None, news_history: str | None = None
+    store: Store,
+    price_history: str | None = None,
+    news_history: str | None = None,
+    copy: bool = False,
 ) -> None:
-    """Create both stored tables unless they exist, adopting any history where it lies."""
+    """Create both stored tables unless they exist, starting them with any earlier history.
+
+    By default the history is trusted and read where it lies. With ``copy``, it is checked
+    against the constraints and copied in. A table that has rows is left as it is.
+    """
+
+    def start(table: StoredTable, history: str | None) -> None:
+        table.create(None if copy else history)
+        if copy and history and table.read().isEmpty():
+            table.insert(read_table(store.spark, history, table.schema))
+
     side_by_side(
         store.spark,
-        partial(store.prices.create, price_history),
-        partial(store.news.create, news_history),
+        partial(start, store.prices, price_history),
+        partial(start, store.news, news_history),
     )
 
 
-def import_history(store: Store, prices: DataFrame, news: DataFrame) -> None:
-    """Copy earlier rows into the store under their own ids, checking the constraints."""
-    side_by_side(store.spark, partial(store.prices.insert, prices), partial(store.news.insert, news))
-
-
 def describe_tables(store: Store) -> DataFrame:
     """One row per stored column: its place, type and constraint, and its rows and nulls."""
     return reduce(DataFrame.union, (_describe(name, table) for name, table in store.tables.items()))

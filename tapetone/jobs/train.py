@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tapetone.functions.text import LABELS
 from tapetone.functions.times import month_start
 from tapetone.models.evaluation import quality, split_by_date
-from tapetone.models.forest import DirectionForest, ForestSettings
+from tapetone.models.forest import DEFAULT_SETTINGS, DirectionForest, ForestSettings
 from tapetone.models.logistic import LogisticBaseline
 from tapetone.models.tone import ToneModel
 from tapetone.operators.daily import DAY_KEY, dated_news
@@ -31,7 +31,6 @@ from tapetone.sources.tables import replace_table, small_table
 
 log = logging.getLogger(__name__)
 
-DEFAULT_SETTINGS = ForestSettings()
 TREE_COUNTS, DEPTHS = (20, 100), (4, 8)
 
 # The inputs of each forest in the ablation, by the name of its probability.
@@ -43,11 +42,7 @@ _ABLATIONS = {
 
 
 def training_rows(prices: DataFrame, news: DataFrame) -> DataFrame:
-    """The training set, checkpointed.
-
-    Fitting reads it many times and samples it by position, so its rows must come back in the
-    same order after an executor is lost.
-    """
+    """The training set, computed once for the many passes that fitting makes over it."""
     return checkpointed(training_set(feature_table(prices, news)))
 
 
@@ -99,6 +94,8 @@ def walk_forward(
     """
     rows = training.withColumn("month_start", month_start(F.col("date")))
     months = [row.month_start for row in rows.select("month_start").distinct().collect()]
+    if not months:
+        return _tested(DirectionForest.fit(rows, settings), rows, "month_start")
 
     def predict_month(month: date) -> DataFrame:
         forest = DirectionForest.fit(rows.where(F.col("next_date") < month), settings)
@@ -107,7 +104,7 @@ def walk_forward(
         tested = _tested(forest, rows.where(F.col("month_start") == month), "month_start")
         return tested.where(F.col("fit_rows") > 0)
 
-    fits = [partial(predict_month, month) for month in sorted(months, reverse=True) or [date.min]]
+    fits = [partial(predict_month, month) for month in sorted(months, reverse=True)]
     return reduce(DataFrame.union, side_by_side(training.sparkSession, *fits))
 
 
@@ -122,7 +119,8 @@ def tune(
     fitting, testing = split_by_date(training)
 
     def trial(num_trees: int, max_depth: int) -> tuple[DirectionForest, float | None]:
-        forest = DirectionForest.fit(fitting, replace(settings, num_trees=num_trees, max_depth=max_depth))
+        tried = replace(settings, num_trees=num_trees, max_depth=max_depth)
+        forest = DirectionForest.fit(fitting, tried)
         return forest, quality(forest.with_probability(testing)).auc
 
     grid = sorted(set(product(tree_counts, depths)))
@@ -140,7 +138,9 @@ def tune(
     )
 
 
-def feature_importance(training: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
+def feature_importance(
+    training: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Rank the inputs of a forest fitted on all rows by how much it relies on them."""
     forest = DirectionForest.fit(training, settings)
     ranked = sorted(forest.importances().items(), key=lambda item: (-item[1], item[0]))
@@ -156,7 +156,8 @@ def sentiment_ablation(
 ) -> DataFrame:
     """Predict the later days from prices, from news and from both, and report each quality."""
     fitting, testing = split_by_date(training)
-    variants = [replace(settings, features=names, ticker_indicators=False) for names in _ABLATIONS.values()]
+    plain = replace(settings, ticker_indicators=False)
+    variants = [replace(plain, features=names) for names in _ABLATIONS.values()]
     fits = [partial(DirectionForest.fit, fitting, variant) for variant in variants]
     for name, forest in zip(_ABLATIONS, side_by_side(training.sparkSession, *fits), strict=True):
         testing = forest.with_probability(testing, name)

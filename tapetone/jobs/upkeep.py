@@ -55,10 +55,11 @@ def compact_by_day(prices: DataFrame, news: DataFrame, folder: str) -> DataFrame
     Rows without a readable time go to the day ``undated``. Returns each day's totals, after
     checking that they add up to the rows of the source.
     """
+    bar_time, published = clock_time(F.col("timestamp")), publication_time(F.col("published_at"))
     copies = side_by_side(
         prices.sparkSession,
-        partial(_copy_by_day, prices, clock_time(F.col("timestamp")), folder, "stock_prices"),
-        partial(_copy_by_day, news, publication_time(F.col("published_at")), folder, "news_sentiment"),
+        partial(_copy_by_day, prices, bar_time, folder, "stock_prices"),
+        partial(_copy_by_day, news, published, folder, "news_sentiment"),
     )
     return reduce(DataFrame.union, copies)
 
@@ -95,7 +96,8 @@ def upsert_bar_history(bars: DataFrame, history: KeyedTable, quarantine: Quarant
 
 
 def _copy_by_day(rows: DataFrame, time: Column, folder: str, name: str) -> DataFrame:
-    copy = KeyedTable(rows.sparkSession, f"{folder}/{name}", rows.schema, ["ticker", "id"], "day", day_text(time))
+    path = f"{folder}/{name}"
+    copy = KeyedTable(rows.sparkSession, path, rows.schema, ["ticker", "id"], "day", day_text(time))
     copy.replace(rows)
     totals = checkpointed(
         copy.read_with_partition()

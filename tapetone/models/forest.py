@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapetone.models.inputs import INDICATOR_PREFIX, is_complete, with_direction
+from tapetone.operators.daily import DAY_KEY
 from tapetone.operators.features import MODEL_FEATURES
+from tapetone.schemas import FOREST_TREES
 from tapetone.session import scratch_folder
 from tapetone.sources.folders import Location
-from tapetone.sources.tables import DataFolder, replace_table
+from tapetone.sources.tables import DataFolder, no_rows, replace_table
 
 # Declaring both classes keeps the probability of a rise defined when only falls were seen.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 1_000, 1_000_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -31,7 +35,7 @@ class ForestSettings:
     rows and at least ``min_leaf_share`` of all rows.
     """
 
-    num_trees: int = 50
+    num_trees: int = 30
     max_depth: int = 4
     max_bins: int = 32
     min_leaf_rows: int = 20
@@ -47,6 +51,9 @@ class ForestSettings:
         return max(self.min_leaf_rows, math.ceil(self.min_leaf_share * training_rows))
 
 
+DEFAULT_SETTINGS = ForestSettings()
+
+
 @dataclass(frozen=True)
 class DirectionForest:
     """A fitted forest. One that had no rows to learn from has no pipeline and scores null."""
@@ -58,7 +65,9 @@ class DirectionForest:
     pipeline: PipelineModel | None
 
     @classmethod
-    def fit(cls, training: DataFrame, settings: ForestSettings = ForestSettings()) -> DirectionForest:
+    def fit(
+        cls, training: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS
+    ) -> DirectionForest:
         """Learn ``label`` from the features and a 0/1 indicator for each training ticker.
 
         A split on an indicator leaves only that ticker's rows on one side, so no tree can use
@@ -82,8 +91,8 @@ class DirectionForest:
             seed=settings.seed,
         )
         stages = [*_input_stages(settings.features, tickers), classifier]
-        pipeline = Pipeline(stages=stages).fit(training.withMetadata("label", _TWO_CLASSES))
-        return cls(spark, settings, rows, tickers, pipeline)
+        examples = _in_fixed_order(training, rows).withMetadata("label", _TWO_CLASSES)
+        return cls(spark, settings, rows, tickers, Pipeline(stages=stages).fit(examples))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DirectionForest:
@@ -131,17 +140,27 @@ class DirectionForest:
 
     def export(self, folder: str) -> None:
         """Write the two tables that ``SavedForest`` serves, from MLlib's own table of nodes."""
-        if not self.pipeline:
-            raise ValueError("a forest without training rows has no trees to export")
-        native = scratch_folder(self.spark, "forest-nodes")
-        self.pipeline.stages[-1].save(native)
+        trees = no_rows(self.spark, FOREST_TREES)
+        if self.pipeline:
+            native = scratch_folder(self.spark, "forest-nodes")
+            self.pipeline.stages[-1].save(native)
+            trees = _tree_lists(self.spark.read.parquet(f"{native}/data"), self.input_names)
         tables = DataFolder(self.spark, folder)
-        trees = _tree_lists(self.spark.read.parquet(f"{native}/data"), self.input_names)
         replace_table(trees, tables.path("forest_trees"))
         slots = F.posexplode(F.lit(self.input_names)).alias("slot", "feature_name")
         replace_table(self.spark.range(1).select(slots), tables.path("model_columns"))
 
 
+def _in_fixed_order(training: DataFrame, rows: int) -> DataFrame:
+    """Spread the rows evenly and sort them.
+
+    Trees sample rows by position, so a task that is run again must find them where they were.
+    """
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
+    return training.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
+
+
 def _tickers_with_rows(training: DataFrame, at_least: int) -> list[str]:
     frequent = training.groupBy("ticker").count().where(F.col("count") >= at_least)
     return sorted(row.ticker for row in frequent.collect())
@@ -149,9 +168,9 @@ def _tickers_with_rows(training: DataFrame, at_least: int) -> list[str]:
 
 def _input_stages(features: tuple[str, ...], tickers: list[str]) -> list:
     """The stages that build the input vector. Any other ticker gets all indicators 0."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(outputCol="features", handleInvalid="keep")
     if not tickers:
-        return [assembler]
+        return [assembler.setInputCols(list(features))]
     return [
         StringIndexerModel.from_labels(tickers, "ticker", "ticker_no", handleInvalid="keep"),
         OneHotEncoder(inputCol="ticker_no", outputCol="indicators", dropLast=True),

@@ -67,8 +67,9 @@ def _moments(training: DataFrame) -> tuple[dict[str, float], dict[str, float], s
         for name in MODEL_FEATURES
     ]
     means = [F.avg(name).alias(name) for name in MODEL_FEATURES]
-    row = training.agg(F.struct(*means), F.struct(*deviations), F.min("label"), F.max("label")).first()
-    return row[0].asDict(), row[1].asDict(), set(row[2:]) - {None}
+    labels = F.array_compact(F.array(F.min("label"), F.max("label")))
+    row = training.agg(F.struct(*means), F.struct(*deviations), labels).first()
+    return row[0].asDict(), row[1].asDict(), set(row[2])
 
 
 def _standardised(means: dict[str, float], deviations: dict[str, float]) -> dict[str, Column]:

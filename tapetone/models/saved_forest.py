@@ -29,10 +29,8 @@ class SavedForest:
         self.trees = trees
         self.input_names = input_names(columns)
         sizes = sorted(trees.select("tree_id", F.size("left_child")).collect())
-        if not sizes:
-            raise ValueError("the saved forest has no trees")
         self._tree_count = len(sizes)
-        self._slices = _id_ranges(sizes, max_nodes)
+        self._slices = _id_ranges(sizes, max_nodes) or [(0, 0)]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SavedForest:
@@ -43,14 +41,15 @@ class SavedForest:
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``p_up``, the mean share of rises in the leaves reached, and the call it leads to.
 
-        A row with a missing feature stays, with nulls.
+        A row with a missing feature stays, with nulls, as every row does if there are no trees.
         """
         inputs = F.when(is_complete(), input_values(self.input_names))
         scored = features.withColumn("p_up", self._first_slice(inputs))
         for id_range in self._slices[1:]:
             leaf_sum = self._leaf_sum(*id_range)
             scored = checkpointed(scored.withColumn("p_up", F.col("p_up") + leaf_sum(inputs)))
-        return with_direction(scored.withColumn("p_up", F.col("p_up") / self._tree_count))
+        mean = F.try_divide("p_up", F.lit(self._tree_count))
+        return with_direction(scored.withColumn("p_up", mean))
 
     @cached_property
     def _first_slice(self) -> Callable[[Column], Column]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapetone.functions.text import LABELS, lower_words
@@ -27,14 +27,13 @@ class ToneModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, buckets: int = 2**16, penalty: float = 0.001, iterations: int = 20
+        cls, labelled: DataFrame, buckets: int = 2**16, penalty: float = 1e-4, iterations: int = 20
     ) -> ToneModel:
         """Learn ``sentiment_label`` from ``headline``; repeated rows become one weighted row."""
         counts = labelled.groupBy("headline", "sentiment_label").agg(F.count("*").alias("copies"))
         label = (F.array_position(F.lit(list(LABELS)), F.col("sentiment_label")) - 1).cast("double")
-        examples = checkpointed(
-            _with_terms(counts).select("terms", "copies", label.alias("label", metadata=_THREE_CLASSES))
-        )
+        label = label.alias("label", metadata=_THREE_CLASSES)
+        examples = checkpointed(_with_terms(counts).select("terms", "copies", label))
         if examples.isEmpty():
             return cls(None)
         stages = [
@@ -65,6 +64,10 @@ class ToneModel:
 
 def _with_terms(headlines: DataFrame) -> DataFrame:
     words = F.col("terms")
-    pairs = F.transform(words, lambda word, place: F.concat(F.get(words, place - 1), F.lit(" "), word))
+
+    def with_word_before(word: Column, place: Column) -> Column:
+        return F.concat(F.get(words, place - 1), F.lit(" "), word)
+
+    pairs = F.array_compact(F.transform(words, with_word_before))
     split = headlines.withColumn("terms", lower_words(F.col("headline")))
-    return split.withColumn("terms", F.concat(words, F.array_compact(pairs)))
+    return split.withColumn("terms", F.concat(words, pairs))

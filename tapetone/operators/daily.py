@@ -22,9 +22,16 @@ _BIGINT_RANGE = Decimal(2**64)
 
 
 def timed_prices(prices: DataFrame) -> DataFrame:
-    """Stored prices with their ``bar_ts`` and ``date``, null if unreadable, and without NaN."""
-    timed = computed_once(prices, "bar_ts", clock_time(F.col("timestamp")))
-    return timed.withColumns({"date": event_date(F.col("bar_ts"))} | without_nan(PRICE_COLUMNS))
+    """Stored prices without NaN, and with ``bar_ts``, ``date`` and ``bar_order`` if readable.
+
+    The order within a day is by time and then id, packed into one number: with a struct as the
+    key, Spark would sort all rows to find each day's first and last instead of hashing them.
+    """
+    bar_ts = F.col("bar_ts")
+    bar_order = second_of_day(bar_ts).cast("int") * F.lit(_BIGINT_RANGE) + F.col("id")
+    return computed_once(prices, "bar_ts", clock_time(F.col("timestamp"))).withColumns(
+        {"date": event_date(bar_ts), "bar_order": bar_order} | without_nan(PRICE_COLUMNS)
+    )
 
 
 def timed_news(news: DataFrame) -> DataFrame:
@@ -35,14 +42,8 @@ def timed_news(news: DataFrame) -> DataFrame:
 
 
 def dated_prices(prices: DataFrame) -> DataFrame:
-    """The stored prices with a readable time, and their ``bar_order`` within the day.
-
-    The order is by time and then id, packed into one number: with a struct as the key, Spark
-    would have to sort all rows to find each day's first and last instead of hashing them.
-    """
-    second = second_of_day(F.col("bar_ts")).cast("int")
-    dated = timed_prices(prices).where(F.col("bar_ts").isNotNull())
-    return dated.withColumn("bar_order", second * F.lit(_BIGINT_RANGE) + F.col("id"))
+    """The stored prices with a readable time."""
+    return timed_prices(prices).where(F.col("bar_ts").isNotNull())
 
 
 def dated_news(news: DataFrame) -> DataFrame:
@@ -93,6 +94,11 @@ def roll_up_bars(bars: DataFrame, *more: Column) -> DataFrame:
     return bars.groupBy(*DAY_KEY).agg(*price_measures(), *more)
 
 
+def roll_up_news(news: DataFrame, *more: Column) -> DataFrame:
+    """Daily sentiment of any scored rows that have a ``date``."""
+    return news.groupBy(*DAY_KEY).agg(*sentiment_measures(), *more)
+
+
 def daily_prices(prices: DataFrame, *more: Column) -> DataFrame:
     """Open, close, high, low, volume and open-to-close return per ticker and day."""
     return roll_up_bars(dated_prices(prices), *more)
@@ -100,4 +106,4 @@ def daily_prices(prices: DataFrame, *more: Column) -> DataFrame:
 
 def daily_sentiment(news: DataFrame, *more: Column) -> DataFrame:
     """Mean score, scored articles and positive share per ticker and day."""
-    return dated_news(news).groupBy(*DAY_KEY).agg(*sentiment_measures(), *more)
+    return roll_up_news(dated_news(news), *more)

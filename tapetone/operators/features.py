@@ -96,9 +96,9 @@ def restated_features(stored: DataFrame, changed_days: DataFrame) -> DataFrame:
     def same_day(neighbour: Column) -> Column:
         return neighbour.over(stored_first).eqNullSafe(F.col("date"))
 
-    days = versions.withColumns(
-        {"superseded": same_day(F.lead("date")), "is_new": ~same_day(F.lag("date")) & F.col("changed")}
-    ).where(~F.col("superseded"))
+    is_new = F.col("changed") & ~same_day(F.lag("date"))
+    flagged = versions.withColumns({"superseded": same_day(F.lead("date")), "is_new": is_new})
+    days = flagged.where(~F.col("superseded"))
     reach = by_date().rowsBetween(1 - LONGEST_TREND, Window.currentRow)
     restated = with_trends(days).withColumn("affected", F.max("changed").over(reach))
     return restated.where("affected").select(*FEATURES.names, "is_new")

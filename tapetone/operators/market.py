@@ -11,7 +11,8 @@ from tapetone.operators.ranking import top_per_group
 def daily_movers(features: DataFrame, limit: int = 10) -> DataFrame:
     """Each day's biggest gainers and losers, with the sentiment around them."""
     move = F.col("daily_return")
-    sides = features.where(move != 0).withColumn("side", F.when(move > 0, "gainer").otherwise("loser"))
+    side = F.when(move > 0, "gainer").otherwise("loser")
+    sides = features.where(move != 0).withColumn("side", side)
     ranked = top_per_group(sides, ["date", "side"], [F.abs(move).desc(), F.asc("ticker")], limit)
     figures = ["daily_return", "day_close", "avg_sentiment", "num_articles"]
     return ranked.select("date", "side", "rank", "ticker", *figures)

@@ -67,19 +67,14 @@ def ticker_freshness(watchlists: DataFrame, prices: DataFrame, news: DataFrame)
     )
 
 
-def count_undated(timed: DataFrame) -> int:
-    """How many rows have no readable time, and so reach no daily figure."""
-    return timed.where(F.col("date").isNull()).count()
-
-
 def _findings(table_name: str, rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
     broken = F.explode(F.array(*(F.when(breaks, rule) for rule, breaks in rules.items())))
-    findings = rows.select(F.lit(table_name).alias("table_name"), "id", broken.alias("rule"), "ticker")
-    return findings.where(F.col("rule").isNotNull())
+    findings = rows.withColumn("rule", broken).where(F.col("rule").isNotNull())
+    return findings.select(F.lit(table_name).alias("table_name"), "id", "rule", "ticker")
 
 
 def _last_dates(timed: DataFrame, kind: str) -> DataFrame:
-    last = timed.groupBy("ticker").agg(F.max("date").alias("last_date"))
+    last = checkpointed(timed.groupBy("ticker").agg(F.max("date").alias("last_date")))
     newest = last.agg(F.max("last_date")).scalar()
     return last.select(
         "ticker",

@@ -1,13 +1,14 @@
 """The stored prices just before and just after each headline: a two-sided as-of join."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapetone.functions.numbers import relative_change
 from tapetone.functions.times import EXCHANGE_ZONE, event_date, exchange_time, whole_second
 from tapetone.operators.daily import DAY_KEY, dated_news, dated_prices
+from tapetone.operators.features import by_date
+
+_AROUND = ("time_before", "close_before", "time_after", "close_after")
 
 
 def price_reaction(prices: DataFrame, news: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
@@ -22,70 +23,64 @@ def price_reaction(prices: DataFrame, news: DataFrame, zone: str = EXCHANGE_ZONE
         .withColumn("second", whole_second(F.col("published_local")))
     )
     around = _closes_around(dated_prices(prices), published.select("ticker", "second"))
+    change = relative_change(F.col("close_before"), F.col("close_after")).alias("price_change")
     return published.join(around, ["ticker", "second"], "left").select(
-        "id",
-        "ticker",
-        "sentiment_label",
-        "published_local",
-        F.col("before.second").alias("time_before"),
-        F.col("before.close").alias("close_before"),
-        F.col("after.second").alias("time_after"),
-        F.col("after.close").alias("close_after"),
-        relative_change(F.col("before.close"), F.col("after.close")).alias("price_change"),
+        "id", "ticker", "sentiment_label", "published_local", *_AROUND, change
     )
 
 
 def _closes_around(bars: DataFrame, moments: DataFrame) -> DataFrame:
-    """The bars ``before`` and ``after`` each distinct ticker and ``second`` of ``moments``.
+    """The bars before and after each distinct ticker and ``second`` of ``moments``.
 
     Bars and moments are merged into one row per ticker and second, so a day of even the
     busiest ticker has at most 86,400. The search runs inside each day, and a second pass over
     one row per day supplies the bars that lie beyond it.
     """
-    closes = bars.where(F.col("close").isNotNull()).withColumnRenamed("bar_ts", "second")
-    bar = F.when(F.col("close").isNotNull(), F.struct("second", "close"))
+    # The join below implies the filter on dates for one side. Stated here, it holds for both,
+    # which lets the two passes share one scan and one shuffle.
     timeline = (
-        closes.select("ticker", "second", "id", "close")
+        bars.where(F.col("close").isNotNull())
+        .select("ticker", F.col("bar_ts").alias("second"), "id", "close")
         .unionByName(moments, allowMissingColumns=True)
-        .groupBy("ticker", "second")
+        .withColumn("date", event_date(F.col("second")))
+        .where(F.col("date").isNotNull())
+        .groupBy(*DAY_KEY, "second")
         .agg(F.max_by("close", "id").alias("close"), F.bool_or(F.col("id").isNull()).alias("asked"))
-        .withColumns({"date": event_date(F.col("second")), "bar": bar})
+        .withColumn("time", F.when(F.col("close").isNotNull(), F.col("second")))
     )
+
+    by_second = Window.partitionBy(*DAY_KEY).orderBy("second")
     within_day = timeline.withColumns(
         {
-            "before": F.coalesce("bar", _nearest("bar", DAY_KEY, F.asc("second"))),
-            "after": _nearest("bar", DAY_KEY, F.desc("second")),
+            "time_before": F.coalesce("time", _nearest("lag", "time", by_second)),
+            "close_before": F.coalesce("close", _nearest("lag", "close", by_second)),
+            "time_after": _nearest("lead", "time", by_second),
+            "close_after": _nearest("lead", "close", by_second),
         }
-    ).where("asked")
+    )
 
     days = timeline.groupBy(*DAY_KEY).agg(
-        _edge_bar(F.min, F.min_by).alias("first_bar"),
-        _edge_bar(F.max, F.max_by).alias("last_bar"),
-        F.bool_or("asked").alias("day_asked"),
+        F.min("time").alias("first_time"),
+        F.min_by("close", "time").alias("first_close"),
+        F.max("time").alias("last_time"),
+        F.max_by("close", "time").alias("last_close"),
+        F.bool_or("asked").alias("asked"),
     )
     beyond_day = days.withColumns(
         {
-            "earlier": _nearest("last_bar", ["ticker"], F.asc("date")),
-            "later": _nearest("first_bar", ["ticker"], F.desc("date")),
+            "far_time_before": _nearest("lag", "last_time", by_date()),
+            "far_close_before": _nearest("lag", "last_close", by_date()),
+            "far_time_after": _nearest("lead", "first_time", by_date()),
+            "far_close_after": _nearest("lead", "first_close", by_date()),
         }
-    ).where("day_asked")
-
-    return within_day.join(beyond_day, list(DAY_KEY)).select(
-        "ticker",
-        "second",
-        F.coalesce("before", "earlier").alias("before"),
-        F.coalesce("after", "later").alias("after"),
     )
 
-
-def _nearest(bar: str, group: Sequence[str], order: Column) -> Column:
-    """The nearest non-null ``bar`` among the group's rows that precede this one in ``order``."""
-    preceding = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.last(bar, ignorenulls=True).over(preceding)
+    found = within_day.where("asked").join(beyond_day.where("asked"), list(DAY_KEY))
+    nearer = [F.coalesce(name, f"far_{name}").alias(name) for name in _AROUND]
+    return found.select("ticker", "second", *nearer)
 
 
-def _edge_bar(extreme: Callable, value_at_extreme: Callable) -> Column:
-    """Aggregate: a day's first or last bar, built from scalars so that Spark can hash it."""
-    second = F.when(F.col("close").isNotNull(), F.col("second"))
-    bar = F.struct(extreme(second).alias("second"), value_at_extreme("close", second).alias("close"))
-    return F.when(extreme(second).isNotNull(), bar)
+def _nearest(lag_or_lead: str, name: str, window: WindowSpec) -> Column:
+    """The nearest non-null value in that direction; PySpark's own wrappers cannot skip nulls."""
+    offset, default, ignore_nulls = F.lit(1), F.lit(None), F.lit(True)
+    return F.call_function(lag_or_lead, F.col(name), offset, default, ignore_nulls).over(window)

@@ -37,6 +37,7 @@ def search_news(
         .select("ticker", "article_id", "published_utc")
     )
     newest_first = [F.desc_nulls_last("published_utc"), F.desc("article_id")]
-    found = top_per_group(mentions, ["ticker"], newest_first, page_size).join(articles, "article_id")
+    winners = top_per_group(mentions, ["ticker"], newest_first, page_size)
+    found = winners.join(articles, "article_id")
     source = F.col("source.name").alias("source")
     return found.select("ticker", "rank", "article_id", "title", source, "published_at")

@@ -6,6 +6,7 @@ words are joined to the lexicon, and their values are summed per headline. The s
 before the shuffle, so only a key and two numbers per headline cross the network.
 """
 
+from collections import namedtuple
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ NORMALISER = 15.0
 
 _NO_TONE = 1e-9
 
+Word = namedtuple("Word", ["written", "token", "kind", "valence"])
+
 
 def score_headlines(headlines: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``score`` from -1 to 1 and the ``label`` of each ``headline``, by its unique key.
@@ -52,8 +55,8 @@ def score_headlines(headlines: DataFrame, lexicon: DataFrame, key: Sequence[str]
         earlier = neighbour(-back)
         tone_words = tone_words.withColumn(
             "value",
-            F.when(earlier["kind"] == "booster", strengthened(value, earlier["valence"] * decay))
-            .when(earlier["kind"] == "negator", value * NEGATION_FACTOR)
+            F.when(earlier.kind == "booster", strengthened(value, earlier.valence * decay))
+            .when(earlier.kind == "negator", value * NEGATION_FACTOR)
             .otherwise(value),
         )
     return sum_to_scores(tone_words, key)
@@ -77,38 +80,33 @@ def tone_words_in_context(
     headline drops out.
     """
     place, contrast_at = F.col("place"), F.col("contrast_at")
+    lowered = F.transform("words", lambda word: F.lower(word))
+    may_contrast = F.lower(F.array_join("words", " ")).contains(CONTRAST_WORD)
+    first_contrast = F.when(may_contrast, F.array_position(lowered, CONTRAST_WORD)).otherwise(0) - 1
     context = {
-        "written": F.get("words", place),
+        "token": F.lower("written"),
         "contrast": F.when((contrast_at < 0) | (place == contrast_at), 1.0)
         .when(place < contrast_at, BEFORE_CONTRAST)
         .otherwise(AFTER_CONTRAST),
     }
-    context |= {_at(offset): F.get("words", place + offset) for offset in offsets}
+    context |= {_names(offset).written: F.get("words", place + offset) for offset in offsets}
     rows = (
-        split.withColumn("tokens", F.transform("words", lambda word: F.lower(word)))
-        .withColumn("contrast_at", F.array_position("tokens", CONTRAST_WORD) - 1)
-        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
+        split.withColumn("contrast_at", first_contrast)
+        .select("*", F.posexplode_outer("words").alias("place", "written"))
         .withColumns(context)
-        .drop("words", "tokens")
+        .drop("words")
         .join(lexicon.where(F.col("kind") == "tone").select("token", "valence"), "token", "left")
         .where(F.col("valence").isNotNull() | (F.coalesce(place, F.lit(0)) == 0))
     )
-    entries = lexicon.select(F.col("token").alias("entry"), "kind", F.col("valence").alias("step"))
-    for name in map(_at, offsets):
-        looked_up = F.struct(
-            F.col(name).alias("written"),
-            F.col("entry").alias("token"),
-            "kind",
-            F.col("step").alias("valence"),
-        )
-        rows = rows.withColumn("entry", F.lower(name)).join(entries, "entry", "left")
-        rows = rows.withColumn(name, looked_up).drop(*entries.columns)
+    for written, token, kind, valence in map(_names, offsets):
+        entries = lexicon.select("token", "kind", "valence").toDF(token, kind, valence)
+        rows = rows.withColumn(token, F.lower(written)).join(entries, token, "left")
     return rows
 
 
-def neighbour(offset: int) -> Column:
-    """The word so many places from a tone word: ``written``, ``token``, ``kind``, ``valence``."""
-    return F.col(_at(offset))
+def neighbour(offset: int) -> Word:
+    """The columns of the word that stands so many places after a tone word, or before it."""
+    return Word(*map(F.col, _names(offset)))
 
 
 def sum_to_scores(tone_words: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -136,5 +134,6 @@ def emphasis(text: Column) -> Column:
     return exclamations * EXCLAMATION_STEP + F.get(F.lit(list(QUESTION_STEPS)), questions)
 
 
-def _at(offset: int) -> str:
-    return f"before_{-offset}" if offset < 0 else f"after_{offset}"
+def _names(offset: int) -> Word:
+    side = "before" if offset < 0 else "after"
+    return Word(*(f"{field}_{abs(offset)}_{side}" for field in Word._fields))

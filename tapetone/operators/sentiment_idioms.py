@@ -21,7 +21,7 @@ from tapetone.operators.sentiment import (
     sum_to_scores,
     tone_words_in_context,
 )
-from tapetone.session import broadcast_if_small
+from tapetone.session import broadcast_if_small, computed_once
 
 # Phrases whose value replaces that of a tone word in or just after them.
 IDIOMS = {
@@ -54,6 +54,7 @@ def score_with_idioms(headlines: DataFrame, lexicon: DataFrame, key: list[str])
         emphasis(text).alias("emphasis"),
     ).withColumn("mixed_case", ~F.forall("words", is_all_capitals))
     tone_words = tone_words_in_context(split, broadcast_if_small(lexicon), _CONTEXT)
+    tone_words = computed_once(tone_words, "idiom", _idiom())
 
     value = F.col("value")
     rules = [
@@ -82,13 +83,13 @@ def _starting_value() -> Column:
 def _modified(value: Column, back: int) -> Column:
     """A value after the word ``back`` places earlier has boosted or negated it."""
     earlier = neighbour(-back)
-    step = (earlier["valence"] + _capitals_step(earlier["written"])) * BOOSTER_DECAY[back]
+    step = (earlier.valence + _capitals_step(earlier.written)) * BOOSTER_DECAY[back]
     boosted = strengthened(value, F.when(_has_kind(-back, "booster"), step).otherwise(0.0))
 
     def any_between(*tokens: str) -> Column:
         return reduce(or_, (_is(-nearer, *tokens) for nearer in range(1, back)), F.lit(False))
 
-    negates = _has_kind(-back, "negator") | earlier["token"].contains("n't")
+    negates = _has_kind(-back, "negator") | earlier.token.contains("n't")
     praises = _is(-back, "never") & any_between("so", "this")
     if back == 3:
         praises |= _is(-1, "so", "this")
@@ -101,11 +102,17 @@ def _modified(value: Column, back: int) -> Column:
     return F.when(_can_modify(back), boosted * factor).otherwise(value)
 
 
-def _idiomatic(value: Column) -> Column:
+def _idiom() -> Column:
+    """The value of the idiom that a tone word stands in or just after, if there is one."""
     idioms = F.map_from_arrays(F.lit(list(IDIOMS)), F.lit(list(IDIOMS.values())))
-    found = [F.try_element_at(idioms, _phrase(first, last)) for first, last in _IDIOM_SPANS]
+    phrases = F.array(*(_phrase(first, last) for first, last in _IDIOM_SPANS))
+    found = F.array_compact(F.transform(phrases, lambda phrase: F.try_element_at(idioms, phrase)))
+    return F.when(F.col("valence").isNotNull(), F.get(found, 0))
+
+
+def _idiomatic(value: Column) -> Column:
     hedged = _phrase(-3, -2).isin(*HEDGES) | _phrase(-2, -1).isin(*HEDGES)
-    return F.coalesce(*found, value) + F.when(hedged, HEDGE_STEP).otherwise(0.0)
+    return F.coalesce("idiom", value) + F.when(hedged, HEDGE_STEP).otherwise(0.0)
 
 
 def _denied_by_least() -> Column:
@@ -123,7 +130,7 @@ def _can_modify(back: int) -> Column:
 
 
 def _token(offset: int) -> Column:
-    return neighbour(offset)["token"] if offset else F.col("token")
+    return neighbour(offset).token if offset else F.col("token")
 
 
 def _phrase(first: int, last: int) -> Column:
@@ -135,4 +142,4 @@ def _is(offset: int, *tokens: str) -> Column:
 
 
 def _has_kind(offset: int, kind: str) -> Column:
-    return neighbour(offset)["kind"].eqNullSafe(kind)
+    return neighbour(offset).kind.eqNullSafe(kind)

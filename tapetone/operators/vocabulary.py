@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapetone.functions.text import lower_words
 from tapetone.operators.ranking import top_per_group
-from tapetone.session import broadcast_if_small
+from tapetone.session import broadcast_if_small, checkpointed
 
 
 def tone_words(news: DataFrame, lexicon: DataFrame, limit: int = 10) -> DataFrame:
@@ -37,7 +37,7 @@ def unknown_words(news: DataFrame, lexicon: DataFrame, min_share: float = 0.0015
     Words are counted inside each task before the shuffle and the lexicon is consulted once
     per distinct word. That takes one pass, as a sketch would, and gives exact counts.
     """
-    unknown = (
+    unknown = checkpointed(
         news.select(F.explode(lower_words(F.col("headline"))).alias("token"))
         .groupBy("token")
         .agg(F.count("*").alias("occurrences"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapetone.functions.times import month_start
 from tapetone.session import cached
 from tapetone.sources.folders import Location
 from tapetone.sources.tables import in_schema, no_rows, read_table
@@ -21,11 +22,6 @@ def without_matches(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
     return rows.join(theirs, same, "left_anti")
 
 
-def ticker_bucket(buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A partition for tables with a few rows per ticker. It must not change once written."""
-    return F.pmod(F.xxhash64("ticker"), F.lit(buckets))
-
-
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A partitioned Parquet table that one job maintains.
@@ -34,6 +30,9 @@ class KeyedTable:
     A change then reads and writes only the folders that its keys fall into. Spark swaps those
     in after every task has succeeded, so a failed job leaves the table as it was, and making
     the same change twice is harmless.
+
+    With ``gather``, rows are shuffled so that a small partition gets one file and a large one
+    is split over tasks. A table with only a few, large partitions can do without that shuffle.
     """
 
     spark: SparkSession
@@ -42,6 +41,7 @@ class KeyedTable:
     key: Sequence[str]
     partition_name: str
     partition: Column
+    gather: bool = True
 
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
@@ -82,13 +82,20 @@ class KeyedTable:
         return self.partition.cast("string")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives small partitions one file each and splits large ones over tasks.
-        return (
-            in_schema(rows, self.schema)
-            .withColumn(self.partition_name, self._folder)
-            .hint("rebalance", self.partition_name)
-            .sortWithinPartitions(self.partition_name, *self.key)
-            .write.format("parquet")
-            .partitionBy(self.partition_name)
-            .option("path", self.path)
-        )
+        rows = in_schema(rows, self.schema).withColumn(self.partition_name, self._folder)
+        if self.gather:
+            rows = rows.hint("rebalance", self.partition_name)
+        writer = rows.sortWithinPartitions(self.partition_name, *self.key).write.format("parquet")
+        return writer.partitionBy(self.partition_name).option("path", self.path)
+
+
+def monthly_table(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
+    """A row per ticker and date, in folders by month: a load touches all tickers but few days."""
+    month = month_start(F.col("date"))
+    return KeyedTable(spark, path, schema, ["ticker", "date"], "month", month, gather=False)
+
+
+def ticker_table(spark: SparkSession, path: str, schema: StructType, buckets: int) -> KeyedTable:
+    """A few rows per ticker, in folders by its hash. ``buckets`` must not change once written."""
+    bucket = F.pmod(F.xxhash64("ticker"), F.lit(buckets))
+    return KeyedTable(spark, path, schema, ["ticker"], "bucket", bucket)

@@ -153,9 +153,11 @@ class StoredTable:
         in_schema(rows, self._file_schema).write.parquet(folder.path)
         written = read_table(self.spark, folder.path, self.schema)
         required = schemas.required_columns(self.schema)
-        count, highest, incomplete = written.agg(
-            F.count("*"), F.max("id"), F.count_if(~all_present(required))
-        ).first()
+        # Two narrow scans: one reads the ids, and Parquet's null counts answer the other.
+        lacking = written.where(~all_present(required)).select(F.lit(True).alias("lacking"))
+        both = written.select("id").unionByName(lacking, allowMissingColumns=True)
+        totals = both.agg(F.count("id"), F.max("id"), F.count("lacking"))
+        count, highest, incomplete = totals.first()
         if incomplete:
             raise ConstraintError(f"{incomplete} rows for {self.path} lack one of {required}")
         (folder / _LOAD_FILE).write_json({"rows": count, "top_id": max(top_id, highest or 0)})

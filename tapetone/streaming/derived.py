@@ -12,34 +12,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapetone import schemas
-from tapetone.functions.times import month_start
-from tapetone.jobs.features import merge_changed_days
+from tapetone.jobs.features import feature_store, merge_changed_days
 from tapetone.models.saved_forest import SavedForest
 from tapetone.operators import daily
 from tapetone.operators.daily import DAY_KEY
 from tapetone.operators.features import SENTIMENT_FEATURES, latest_rows
 from tapetone.operators.news import rank_headlines, recent_headlines
 from tapetone.session import cached
-from tapetone.sources.keyed import DEFAULT_BUCKETS, KeyedTable, ticker_bucket
+from tapetone.sources.keyed import DEFAULT_BUCKETS, KeyedTable, monthly_table, ticker_table
 from tapetone.streaming.triggers import REFRESH_INTERVAL, start_batches
 
 
 def sentiment_store(spark: SparkSession, path: str) -> KeyedTable:
-    """Daily sentiment, in folders by month."""
-    month = month_start(F.col("date"))
-    return KeyedTable(spark, path, schemas.DAILY_SENTIMENT, DAY_KEY, "month", month)
+    """The table of daily sentiment."""
+    return monthly_table(spark, path, schemas.DAILY_SENTIMENT)
 
 
 def headline_store(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
-    """Each ticker's list of newest headlines, in folders by a hash of the ticker."""
-    bucket = ticker_bucket(buckets)
-    return KeyedTable(spark, path, schemas.RECENT_HEADLINES, ["ticker"], "bucket", bucket)
+    """The table of each ticker's newest headlines."""
+    return ticker_table(spark, path, schemas.RECENT_HEADLINES, buckets)
 
 
 def prediction_store(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
-    """Each ticker's current prediction, in folders by a hash of the ticker."""
-    bucket = ticker_bucket(buckets)
-    return KeyedTable(spark, path, schemas.PREDICTIONS, ["ticker"], "bucket", bucket)
+    """The table of each ticker's current prediction."""
+    return ticker_table(spark, path, schemas.PREDICTIONS, buckets)
 
 
 def stream_daily_sentiment(
@@ -105,6 +101,29 @@ def stream_predictions(
     return start_batches(_running_days(prices, news), predict_again, checkpoint, every)
 
 
+def start_derived(
+    prices: DataFrame,
+    news: DataFrame,
+    forest: SavedForest,
+    folder: str,
+    checkpoint: str,
+    every: timedelta | None = REFRESH_INTERVAL,
+) -> list[StreamingQuery]:
+    """Keep ``features``, ``predictions``, ``sentiment`` and ``headlines`` current in a folder."""
+    spark = prices.sparkSession
+    features = feature_store(spark, f"{folder}/features")
+    predictions = prediction_store(spark, f"{folder}/predictions")
+    sentiment = sentiment_store(spark, f"{folder}/sentiment")
+    headlines = headline_store(spark, f"{folder}/headlines")
+    return [
+        stream_predictions(
+            prices, news, forest, features, predictions, f"{checkpoint}/predictions", every
+        ),
+        stream_daily_sentiment(news, sentiment, f"{checkpoint}/sentiment", every),
+        stream_recent_headlines(news, headlines, f"{checkpoint}/headlines", every),
+    ]
+
+
 def _running_days(prices: DataFrame, news: DataFrame) -> DataFrame:
     """The running figures of each day with prices, from both streams in one aggregation.
 

@@ -24,7 +24,10 @@ _STATE_ON_DISK = {
 
 
 def start_batches(
-    stream: DataFrame, write: Callable[[DataFrame], object], checkpoint: str, every: timedelta | None
+    stream: DataFrame,
+    write: Callable[[DataFrame], object],
+    checkpoint: str,
+    every: timedelta | None,
 ) -> StreamingQuery:
     """Pass a stream's new or changed rows to ``write``, at start and then at each interval."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
