@@ -20,8 +20,9 @@ from tapetone.operators.search import DEFAULT_LANGUAGE
 from tapetone.plans import named_queries
 from tapetone.session import build_session
 from tapetone.sources.landed import FILE_FORMATS, Feed
+from tapetone.sources.results import replace_table, superseded_folders
 from tapetone.sources.stored import Store
-from tapetone.sources.tables import read_table, replace_table
+from tapetone.sources.tables import read_table
 from tapetone.streaming import derived, feeds, triggers
 
 _MINUTE = timedelta(minutes=1)
@@ -51,6 +52,7 @@ _HELP = {
     "responses_format": "file format of the news feed",
     "skip_repeats": "store no article that the table holds already",
     "store": "location of the stored tables",
+    "table": "location of a result table",
     "trees": "number of trees",
     "watchlists": "Parquet table of comma-separated ticker settings",
 }
@@ -173,9 +175,9 @@ def keep_predicting(
     once=False,
 ):
     """Keep features, predictions, daily sentiment and newest headlines current with the store."""
-    prices, news = (table.stream() for table in Store(spark, store).tables.values())
     forest, every = SavedForest.load(spark, model), _interval(refresh_minutes, once)
-    triggers.await_all(*derived.start_derived(prices, news, forest, output, checkpoint, every))
+    running = derived.start_derived(Store(spark, store), forest, output, checkpoint, every)
+    triggers.await_all(*running)
 
 
 @command
@@ -240,6 +242,13 @@ def compact(spark, *, store, output):
     upkeep.compact_by_day(*_stored(spark, store), output)
 
 
+@command
+def list_superseded(spark, *, table):
+    """Print the folders that a result table no longer uses, so that they can be expired."""
+    for folder in superseded_folders(spark, table):
+        print(folder)
+
+
 @command
 def query(spark, *, name, data, output=None):
     """Run a named query, and write its result or show the first rows."""

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +10,12 @@ from pyspark.sql import functions as F
 from tapetone.operators import daily, features
 from tapetone.operators.daily import DAY_KEY
 from tapetone.schemas import FEATURES
-from tapetone.session import cached, checkpointed
-from tapetone.sources.folders import Location
+from tapetone.session import cached, checkpointed, side_by_side
 from tapetone.sources.keyed import KeyedTable, monthly_table
-from tapetone.sources.stored import Store
+from tapetone.sources.stored import Bookmark, Store
 
 log = logging.getLogger(__name__)
 
-_BOOKMARKS = "_bookmarks.json"
-_UNDATED_REPORT = "_undated_rows.json"
-
 
 def feature_store(spark: SparkSession, path: str) -> KeyedTable:
     """The stored feature table."""
@@ -30,19 +27,19 @@ def build_features(prices: DataFrame, news: DataFrame, target: KeyedTable) -> di
 
     Those rows are rolled up too, under a null date, so that counting them needs no second scan.
     """
-    rows, dated = F.count("*").alias("rows"), F.col("date").isNotNull()
+    rows = F.count("*").alias("rows")
     with (
         cached(daily.roll_up_bars(daily.timed_prices(prices), rows)) as price_days,
         cached(daily.roll_up_news(daily.timed_news(news), rows)) as news_days,
     ):
-        days = features.with_day_sentiment(price_days.where(dated), news_days.drop("rows"))
-        target.replace(features.with_trends(days))
-        undated = {
-            name: rolled_up.where(~dated).agg(F.sum("rows")).first()[0] or 0
-            for name, rolled_up in {"stock_prices": price_days, "news_sentiment": news_days}.items()
-        }
+        undated_prices, undated_news = side_by_side(
+            target.spark, partial(_undated_rows, price_days), partial(_undated_rows, news_days)
+        )
+        undated = {"stock_prices": undated_prices, "news_sentiment": undated_news}
+        days = features.with_day_sentiment(price_days.drop("rows"), news_days.drop("rows"))
+        dated = days.where(F.col("date").isNotNull())
+        target.replace(features.with_trends(dated), undated_rows=undated)
     log.info("Rows without a readable time: %s", undated)
-    Location(target.spark, f"{target.path}/{_UNDATED_REPORT}").write_json(undated)
     return undated
 
 
@@ -55,32 +52,36 @@ def refresh_features(store: Store, target: KeyedTable) -> DataFrame:
 
     Returns the rows written, with ``is_new`` for those that replaced no stored row.
     """
-    covered = Location(store.spark, f"{target.path}/{_BOOKMARKS}")
+    covered = target.notes().get("covers", {})
     reached = {name: table.bookmark() for name, table in store.tables.items()}
-    bookmarks = covered.read_json() if covered.exists() else dict.fromkeys(reached, "")
-    added = [table.read_since(bookmarks[name]) for name, table in store.tables.items()]
+    added = [
+        table.read_since(Bookmark(*covered.get(name, ()))) for name, table in store.tables.items()
+    ]
     prices, news = store.prices.read(), store.news.read()
 
     if any(rows is None for rows in added):
-        target.replace(features.without_rounding_noise(features.feature_table(prices, news)))
-        written = target.read().withColumn("is_new", F.lit(True))
-    else:
-        with cached(_days_to_restate(target.read(), prices, *added)) as days:
-            # An offset can put a publication on the day before or after the one it names.
-            nearby_news = news.where(_text_within(F.col("published_at"), days, margin_days=1))
-            changed = features.with_day_sentiment(days, daily.daily_sentiment(nearby_news))
-            written = merge_changed_days(target, features.without_rounding_noise(changed))
-    covered.write_json(reached)
-    return written
-
-
-def merge_changed_days(target: KeyedTable, days: DataFrame) -> DataFrame:
+        rebuilt = features.without_rounding_noise(features.feature_table(prices, news))
+        target.replace(rebuilt, covers=reached)
+        return target.read().withColumn("is_new", F.lit(True))
+
+    with cached(_days_to_restate(target.read(), prices, *added)) as days:
+        # An offset can put a publication on the day before or after the one that it names.
+        nearby_news = news.where(_text_within(F.col("published_at"), days, margin_days=1))
+        changed = features.with_day_sentiment(days, daily.daily_sentiment(nearby_news))
+        return merge_changed_days(target, features.without_rounding_noise(changed), covers=reached)
+
+
+def merge_changed_days(target: KeyedTable, days: DataFrame, **notes: object) -> DataFrame:
     """Store new figures for some days, with the trends that they move, and return those rows."""
     restated = checkpointed(features.restated_features(target.read(), days))
-    target.upsert(restated)
+    target.upsert(restated, **notes)
     return restated
 
 
+def _undated_rows(rolled_up: DataFrame) -> int:
+    return rolled_up.where(F.col("date").isNull()).agg(F.sum("rows")).first()[0] or 0
+
+
 def _days_to_restate(
     stored: DataFrame, prices: DataFrame, added_prices: DataFrame, added_news: DataFrame
 ) -> DataFrame:

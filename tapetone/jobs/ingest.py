@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from tapetone.operators import bars as price_feed
 from tapetone.operators import responses as news_feed
-from tapetone.operators.repeats import first_sightings
+from tapetone.operators.repeats import unseen_articles
 from tapetone.operators.search import DEFAULT_LANGUAGE, search_news
 from tapetone.operators.sentiment import with_sentiment
 from tapetone.operators.watchlist import for_every_watched, missing_tickers, only_watched
 from tapetone.schemas import NEWS_SENTIMENT, STOCK_PRICES
 from tapetone.session import cached, side_by_side
-from tapetone.sources.keyed import without_matches
 from tapetone.sources.landed import Feed
+from tapetone.sources.results import replace_table
 from tapetone.sources.stored import Store
-from tapetone.sources.tables import replace_table
 
 PRICES, NEWS = "prices", "news"
 
@@ -95,8 +94,7 @@ def load_responses(
         if keep_repeats:
             rows = store.news.not_yet_loaded(rows, key)
         else:
-            held = store.news.read().select(*news_feed.SAME_ARTICLE).distinct()
-            rows = without_matches(first_sightings(rows), held, news_feed.SAME_ARTICLE)
+            rows = unseen_articles(rows, store.news.read())
         added = store.news.append(with_sentiment(rows, lexicon, key), order_by=["fetched_at", *key])
     return added.select(*LOADED_NEWS_COLUMNS)
 

@@ -14,8 +14,8 @@ from tapetone.operators.news import recent_headlines
 from tapetone.schemas import PREDICTIONS
 from tapetone.session import cached, side_by_side
 from tapetone.sources.landed import Feed
+from tapetone.sources.results import replace_table
 from tapetone.sources.stored import Store
-from tapetone.sources.tables import replace_table
 
 
 def predict_next_day(

@@ -49,10 +49,12 @@ def describe_tables(store: Store) -> DataFrame:
 
 def append_to_database(database: Database, prices: DataFrame, news: DataFrame) -> None:
     """Create both tables in a SQL database unless they exist, and append the rows to them."""
+    appends = []
     for name, rows in {"stock_prices": prices, "news_sentiment": news}.items():
         schema, _, _ = _DATABASE_TABLES[name]
         database.create_table(name, schema)
-        database.append(name, rows.select(*(column for column in schema.names if column != "id")))
+        appends.append(partial(database.append, name, rows.select(*schema.names)))
+    side_by_side(database.spark, *appends)
 
 
 def describe_database(database: Database) -> DataFrame:

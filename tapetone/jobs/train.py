@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import astuple, replace
 from datetime import date
 from functools import partial, reduce
 from itertools import product
@@ -26,8 +26,8 @@ from tapetone.operators.features import (
 )
 from tapetone.operators.outcomes import training_set
 from tapetone.session import checkpointed, side_by_side
-from tapetone.sources.folders import Location
-from tapetone.sources.tables import replace_table, small_table
+from tapetone.sources.results import replace_table
+from tapetone.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -180,7 +180,7 @@ def learn_headline_tone(news: DataFrame, model_folder: str) -> DataFrame:
     labelled = dated_news(news).where(F.col("sentiment_label").isin(*LABELS))
     fitting, testing = split_by_date(labelled.select("id", "date", "headline", "sentiment_label"))
     model = ToneModel.fit(fitting)
-    model.save(model_folder)
+    model.save(news.sparkSession, model_folder)
     return model.predict(testing).select("id", "sentiment_label", "predicted_label")
 
 
@@ -192,6 +192,8 @@ def _tested(forest: DirectionForest, testing: DataFrame, *kept: str) -> DataFram
 def _report_quality(tested: DataFrame, probabilities: Sequence[str], folder: str) -> None:
     spark = tested.sparkSession
     measured = side_by_side(spark, *(partial(quality, tested, name) for name in probabilities))
-    report = dict(zip(probabilities, map(asdict, measured), strict=True))
-    Location(spark, f"{folder}/quality.json").write_json(report)
+    report = dict(zip(probabilities, measured, strict=True))
     log.info("Quality on the test days: %s", report)
+    columns = "probability string, scored_rows long, accuracy double, auc double"
+    rows = [(name, *astuple(figures)) for name, figures in report.items()]
+    replace_table(small_table(spark, columns, rows), f"{folder}/quality")

@@ -4,6 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapetone import schemas
 from tapetone.functions.numbers import nan_to_null
@@ -13,12 +14,14 @@ from tapetone.operators.bars import BAR_KEY
 from tapetone.operators.daily import dated_prices, timed_prices
 from tapetone.operators.quality import broken_rules
 from tapetone.operators.repeats import distinct_prices
-from tapetone.operators.sentiment import score_headlines
+from tapetone.operators.sentiment import with_sentiment
 from tapetone.session import cached, checkpointed, side_by_side
+from tapetone.sources.folders import Location
 from tapetone.sources.keyed import KeyedTable
 from tapetone.sources.quarantine import Quarantine
+from tapetone.sources.results import replace_table
 from tapetone.sources.stored import StoredTable
-from tapetone.sources.tables import replace_table
+from tapetone.sources.tables import read_table
 
 
 def rescore_history(news: StoredTable, lexicon: DataFrame) -> DataFrame:
@@ -26,20 +29,17 @@ def rescore_history(news: StoredTable, lexicon: DataFrame) -> DataFrame:
 
     Returns, per old and new label, how many rows moved and by how much their scores changed.
     """
-    before = news.read()
-    scores = checkpointed(score_headlines(before, lexicon, ["id"]))
-    rescored = {"sentiment_score": F.col("score"), "sentiment_label": F.col("label")}
-    news.rewrite(lambda rows: rows.join(scores, "id").withColumns(rescored))
-
-    old_score = nan_to_null(F.col("sentiment_score"))
-    old_label = F.coalesce("sentiment_label", F.lit("none"))
+    old_label = F.coalesce("sentiment_label", F.lit("none")).alias("old_label")
+    old_score = nan_to_null(F.col("sentiment_score")).alias("old_score")
+    before = news.read().select("id", old_label, old_score)
+    news.rewrite(lambda rows: with_sentiment(rows, lexicon, ["id"]))
     return (
-        before.join(scores, "id")
-        .groupBy(old_label.alias("old_label"), F.col("label").alias("new_label"))
+        before.join(news.read(), "id")
+        .groupBy("old_label", F.col("sentiment_label").alias("new_label"))
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(old_score.isNull()).alias("unscored_before"),
-            F.avg(F.abs(F.col("score") - old_score)).alias("mean_change"),
+            F.count_if(F.col("old_score").isNull()).alias("unscored_before"),
+            F.avg(F.abs(F.col("sentiment_score") - F.col("old_score"))).alias("mean_change"),
         )
     )
 
@@ -96,11 +96,12 @@ def upsert_bar_history(bars: DataFrame, history: KeyedTable, quarantine: Quarant
 
 
 def _copy_by_day(rows: DataFrame, time: Column, folder: str, name: str) -> DataFrame:
-    path = f"{folder}/{name}"
-    copy = KeyedTable(rows.sparkSession, path, rows.schema, ["ticker", "id"], "day", day_text(time))
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    copy = KeyedTable(spark, path, rows.schema, ["ticker", "id"], "day", day_text(time))
     copy.replace(rows)
+    with_day = StructType(list(rows.schema)).add("day", "string")
     totals = checkpointed(
-        copy.read_with_partition()
+        read_table(spark, Location(spark, path).newest().path, with_day)
         .groupBy(F.lit(name).alias("table_name"), "day")
         .agg(
             F.count("*").alias("row_count"),

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from tapetone.models.inputs import INDICATOR_PREFIX, is_complete, with_direction
 from tapetone.operators.daily import DAY_KEY
 from tapetone.operators.features import MODEL_FEATURES
-from tapetone.schemas import FOREST_TREES
-from tapetone.session import scratch_folder
+from tapetone.schemas import FOREST_TREES, MODEL_COLUMNS
 from tapetone.sources.folders import Location
-from tapetone.sources.tables import DataFolder, no_rows, replace_table
+from tapetone.sources.tables import DataFolder, no_rows, small_table
 
 # Declaring both classes keeps the probability of a rise defined when only falls were seen.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -96,24 +95,26 @@ class DirectionForest:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DirectionForest:
-        saved = Location(spark, f"{folder}/forest.json").read_json()
+        """The model that was last saved in a folder."""
+        version = Location(spark, folder).newest()
+        saved = (version / "forest.json").read_json()
         features = tuple(saved["settings"].pop("features"))
         settings = ForestSettings(features=features, **saved["settings"])
-        pipeline = PipelineModel.load(f"{folder}/pipeline") if saved["trained_rows"] else None
+        pipeline = PipelineModel.load(f"{version.path}/pipeline") if saved["trained_rows"] else None
         return cls(spark, settings, saved["trained_rows"], saved["tickers"], pipeline)
 
     def save(self, folder: str) -> None:
-        """Save the model with its settings, input names and ticker vocabulary."""
-        if self.pipeline:
-            self.pipeline.write().overwrite().save(f"{folder}/pipeline")
-        Location(self.spark, f"{folder}/forest.json").write_json(
-            {
-                "settings": asdict(self.settings),
-                "trained_rows": self.trained_rows,
-                "input_names": self.input_names,
-                "tickers": self.tickers,
-            }
-        )
+        """Save the model as the folder's next version, with its settings, inputs and tickers."""
+        description = {
+            "settings": asdict(self.settings),
+            "trained_rows": self.trained_rows,
+            "input_names": self.input_names,
+            "tickers": self.tickers,
+        }
+        with Location(self.spark, folder).publishing() as version:
+            (version / "forest.json").write_json(description)
+            if self.pipeline:
+                self.pipeline.save(f"{version.path}/pipeline")
 
     @property
     def input_names(self) -> list[str]:
@@ -140,15 +141,17 @@ class DirectionForest:
 
     def export(self, folder: str) -> None:
         """Write the two tables that ``SavedForest`` serves, from MLlib's own table of nodes."""
+        slots = [(name, slot) for slot, name in enumerate(self.input_names)]
+        columns = small_table(self.spark, MODEL_COLUMNS.toDDL(), slots)
         trees = no_rows(self.spark, FOREST_TREES)
-        if self.pipeline:
-            native = scratch_folder(self.spark, "forest-nodes")
-            self.pipeline.stages[-1].save(native)
-            trees = _tree_lists(self.spark.read.parquet(f"{native}/data"), self.input_names)
-        tables = DataFolder(self.spark, folder)
-        replace_table(trees, tables.path("forest_trees"))
-        slots = F.posexplode(F.lit(self.input_names)).alias("slot", "feature_name")
-        replace_table(self.spark.range(1).select(slots), tables.path("model_columns"))
+        with Location(self.spark, folder).publishing() as version:
+            if self.pipeline:
+                self.pipeline.stages[-1].save(f"{version.path}/mllib")
+                nodes = self.spark.read.parquet(f"{version.path}/mllib/data")
+                trees = _tree_lists(nodes, self.input_names)
+            tables = DataFolder(self.spark, version.path)
+            trees.write.parquet(tables.path("forest_trees"))
+            columns.write.parquet(tables.path("model_columns"))
 
 
 def _in_fixed_order(training: DataFrame, rows: int) -> DataFrame:

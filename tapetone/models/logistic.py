@@ -48,10 +48,11 @@ class LogisticBaseline:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticBaseline:
-        return cls(**Location(spark, f"{folder}/logistic.json").read_json())
+        return cls(**(Location(spark, folder).newest() / "logistic.json").read_json())
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        Location(spark, f"{folder}/logistic.json").write_json(asdict(self))
+        with Location(spark, folder).publishing() as version:
+            (version / "logistic.json").write_json(asdict(self))
 
     def with_probability(self, features: DataFrame) -> DataFrame:
         """Add ``p_up``, the probability of a rise."""

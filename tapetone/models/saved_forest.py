@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tapetone.models.inputs import input_names, input_values, is_complete, with_direction
 from tapetone.session import checkpointed
+from tapetone.sources.folders import VERSION, Location
 from tapetone.sources.tables import DataFolder
 
 # About 40 MB of nodes. A larger forest is applied in slices of this size, one after another.
@@ -34,8 +35,9 @@ class SavedForest:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SavedForest:
-        """Open ``forest_trees.parquet`` and ``model_columns.parquet`` in a folder."""
-        tables = DataFolder(spark, folder)
+        """Open the two tables in a folder, or in its newest version if exports go there."""
+        place = Location(spark, folder)
+        tables = DataFolder(spark, place.newest().path if place.last_number(VERSION) else folder)
         return cls(tables["forest_trees"], tables["model_columns"])
 
     def predict(self, features: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapetone.functions.text import LABELS, lower_words
 from tapetone.session import checkpointed
+from tapetone.sources.folders import Location
 
 _THREE_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
 
@@ -45,13 +46,14 @@ class ToneModel:
         return cls(Pipeline(stages=stages).fit(examples))
 
     @classmethod
-    def load(cls, folder: str) -> ToneModel:
-        return cls(PipelineModel.load(f"{folder}/pipeline"))
+    def load(cls, spark: SparkSession, folder: str) -> ToneModel:
+        return cls(PipelineModel.load(Location(spark, folder).newest().path))
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model, if there was anything to fit it on."""
         if self.pipeline:
-            self.pipeline.write().overwrite().save(f"{folder}/pipeline")
+            with Location(spark, folder).publishing() as version:
+                self.pipeline.save(version.path)
 
     def predict(self, headlines: DataFrame) -> DataFrame:
         """Add each headline's ``predicted_label``; null if nothing was fitted."""

@@ -1,7 +1,6 @@
 """Top rows per group and gapless numbering, neither of which gathers a group in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,9 +31,11 @@ def with_ordinal(rows: DataFrame, order: str, name: str) -> DataFrame:
     The rows are sorted into ranges and checkpointed, so that no retry can move the bounds.
     Only each range's size is collected, to tell the ranges after it where to start.
     """
-    ranges = checkpointed(rows.orderBy(order).withColumn("range_no", F.spark_partition_id()))
-    sizes = dict(ranges.groupBy("range_no").count().collect())
-    starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
-    start = F.lit(list(starts)).cast("array<long>")[F.col("range_no")]
-    place = F.row_number().over(Window.partitionBy("range_no").orderBy(order))
-    return ranges.withColumn(name, start + place).drop("range_no")
+    places = {"range_no": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranges = checkpointed(rows.orderBy(order).withColumns(places))
+    extents = sorted(ranges.groupBy("range_no").agg(F.min(name), F.count("*")).collect())
+    shifts, next_ordinal = {}, 1
+    for range_no, first_place, size in extents:
+        shifts[range_no], next_ordinal = next_ordinal - first_place, next_ordinal + size
+    by_range = F.lit([shifts.get(range_no, 0) for range_no in range(max(shifts, default=0) + 1)])
+    return ranges.withColumn(name, F.col(name) + F.get(by_range, "range_no")).drop("range_no")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tapetone.functions.numbers import nan_to_null, total_volume
 from tapetone.operators.ranking import top_per_group
 from tapetone.operators.responses import ARTICLE_KEY, SAME_ARTICLE
+from tapetone.session import checkpointed, is_small
+from tapetone.sources.keyed import without_matches
 
 
 def distinct_prices(prices: DataFrame) -> DataFrame:
@@ -22,10 +24,19 @@ def distinct_news(news: DataFrame) -> DataFrame:
     return _last_stored(news, SAME_ARTICLE, raw_articles)
 
 
-def first_sightings(headlines: DataFrame) -> DataFrame:
-    """Each article of a feed once: as its earliest response brought it."""
+def unseen_articles(headlines: DataFrame, news: DataFrame) -> DataFrame:
+    """The feed's articles that the stored ``news`` lacks, each as its first response had it.
+
+    A load is usually tiny beside the table. Its hashes then sift the stored rows during their
+    scan, and only the few that may match are shuffled for the exact comparison.
+    """
     earliest = [F.asc(name) for name in ("fetched_at", *ARTICLE_KEY)]
-    return top_per_group(headlines, SAME_ARTICLE, earliest, 1).drop("rank")
+    offered = checkpointed(top_per_group(headlines, SAME_ARTICLE, earliest, 1).drop("rank"))
+    hashed = F.xxhash64(*SAME_ARTICLE).alias("hash")
+    held, hashes = news.select(*SAME_ARTICLE, hashed), offered.select(hashed)
+    if is_small(hashes):
+        held = held.join(F.broadcast(hashes), "hash", "left_semi")
+    return checkpointed(without_matches(offered, held.distinct(), SAME_ARTICLE))
 
 
 def _last_stored(rows: DataFrame, same: Sequence[str], total: Column) -> DataFrame:

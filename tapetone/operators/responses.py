@@ -17,14 +17,6 @@ PAGE_SIZE = 10
 _FIRST_ERROR_STATUS = 400
 _TOO_MANY_REQUESTS = 429
 
-# Spark's parser stops after the first JSON value, and so accepts a body with more text behind
-# it. Inside this envelope such text is a syntax error, a second page or a lost end mark.
-_ENVELOPE = (
-    StructType()
-    .add("pages", ArrayType(RESPONSE_BODY))
-    .add("ended", "boolean")
-    .add("error", "string")
-)
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
     "allowSingleQuotes": "false",
@@ -39,14 +31,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     so many and so many are ``titled``. A rejected one has no articles but keeps its ``raw``
     content. Bodies are parsed before the shuffle, which then carries only the fields in use.
     """
-    enveloped = F.concat(F.lit('{"pages":['), F.col("body"), F.lit('],"ended":true}'))
-    parsed = computed_once(responses, "json", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
+    parsed = computed_once(responses, "json", _enveloped(F.col("body"), RESPONSE_BODY))
     page = F.get("json.pages", 0)
-    is_one_object = (
-        F.col("json.error").isNull()
-        & F.col("json.ended").eqNullSafe(True)
-        & F.size("json.pages").eqNullSafe(1)
-        & page.isNotNull()
+    # A field of the wrong type reads as null but is flagged like a syntax error. A second
+    # parse without any fields, which only flagged bodies reach, tells the two apart.
+    is_one_object = _holds_one_object(F.col("json")) | _holds_one_object(
+        _enveloped(F.col("body"), StructType())
     )
     reason = (
         F.when(F.col("status").isNull(), "no_response")
@@ -124,3 +114,20 @@ def feed_health(parsed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
             F.count_if(received >= page_size).alias("full_pages"),
         )
     )
+
+
+def _enveloped(body: Column, schema: StructType) -> Column:
+    """Parse a body as the only element of ``pages``.
+
+    Spark's parser stops after the first JSON value, and so accepts a body with more text behind
+    it. Inside the envelope such text is a syntax error, a second page or a lost end mark.
+    """
+    envelope = StructType().add("pages", ArrayType(schema)).add("ended", "boolean")
+    text = F.concat(F.lit('{"pages":['), body, F.lit('],"ended":true}'))
+    return F.from_json(text, envelope.add("error", "string"), _STRICT_JSON)
+
+
+def _holds_one_object(envelope: Column) -> Column:
+    pages = envelope["pages"]
+    whole = envelope["error"].isNull() & envelope["ended"] & (F.size(pages) == 1)
+    return whole.eqNullSafe(True) & F.get(pages, 0).isNotNull()

@@ -17,21 +17,26 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_CONCURRENT_JOBS = 4
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split a hot join key even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Each load builds and compiles the same plans again. These keep the compiled code across
+    # batches and streams, and save several calls into the JVM for every column expression.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "tapetone", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """A session for these jobs. Sizing is left to ``settings`` or to the cluster's defaults."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -87,13 +92,17 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a table may be broadcast, by its measured size as JSON."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a lookup table for broadcast if its measured size allows.
 
     A larger one is left to a shuffled join, whose hot keys adaptive execution splits.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+    return F.broadcast(lookup) if is_small(lookup, max_bytes) else lookup
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -1,4 +1,9 @@
-"""Paths on whichever file system Spark itself reads and writes."""
+"""Paths on whichever file system Spark itself reads and writes.
+
+Nothing that exists is ever overwritten. New content is written to a hidden folder and then
+renamed to the next free number, such as ``version-0000002``, so readers see all of it or none
+of it, and a failed run leaves the last version as it was.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +15,13 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+VERSION = "version"
+
+
+def numbered(kind: str, number: int) -> str:
+    """A folder name that sorts by its number."""
+    return f"{kind}-{number:07d}"
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -17,7 +29,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self.name = self.path.rpartition("/")[2]
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -33,31 +46,47 @@ class Location:
         """The path with its scheme, independent of the working directory."""
         return self._files.makeQualified(self._path).toString()
 
-    def names(self, prefix: str) -> list[str]:
-        """The sorted names in this folder that start with ``prefix``; none if it is absent."""
-        found = self._files.globStatus((self / f"{prefix}*")._path) or []
-        return sorted(status.getPath().getName() for status in found)
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in this folder that match a glob; none if the folder is absent."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
 
     def write_json(self, value: Any) -> None:
-        """Write a small document, such as settings or a report."""
-        with closing(self._files.create(self._path, True)) as stream:
-            stream.write(json.dumps(value, indent=2, default=str).encode())
+        """Create a small document, such as settings or a report."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(json.dumps(value, indent=2).encode())
 
     def read_json(self) -> Any:
         with closing(self._files.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
-    @contextmanager
-    def staged(self, parent: Location) -> Iterator[Location]:
-        """Fill this folder out of sight, below ``parent``, and then publish it by one rename.
+    def last_number(self, kind: str) -> int:
+        """The highest number among the published subfolders of a kind; 0 without any."""
+        found = self._matches(f"{kind}-{'[0-9]' * 7}")
+        return int(found[-1].getPath().getName().rpartition("-")[2]) if found else 0
 
-        If the block fails, the hidden folder made for it is discarded and nothing appears.
-        """
-        hidden = parent / f"_staging-{uuid.uuid4().hex}"
-        content = hidden / "content"
+    def newest(self, kind: str = VERSION) -> Location:
+        """The subfolder that was published last."""
+        number = self.last_number(kind)
+        if not number:
+            raise FileNotFoundError(f"nothing has been written to {self.path} yet")
+        return self / numbered(kind, number)
+
+    @contextmanager
+    def publishing(self, kind: str = VERSION) -> Iterator[Location]:
+        """A hidden folder to fill, which becomes the next subfolder if the block succeeds."""
+        target = self / numbered(kind, self.last_number(kind) + 1)
+        hidden = self / f"_staging-{uuid.uuid4().hex}"
+        content = hidden / target.name
         try:
             yield content
-            if self.exists() or not self._files.rename(content._path, self._path):
-                raise FileExistsError(f"cannot publish {self.path}: another writer was first")
+            if target.exists() or not self._files.rename(content._path, target._path):
+                raise FileExistsError(f"cannot publish {target.path}: another writer was first")
         finally:
-            self._files.delete(hidden._path, True)
+            hidden.discard()
+
+    def discard(self) -> None:
+        """Remove a folder that the caller itself made during this run."""
+        self._files.delete(self._path, True)
+
+    def _matches(self, pattern: str) -> Any:
+        return self._files.globStatus((self / pattern)._path) or []

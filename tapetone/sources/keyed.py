@@ -1,19 +1,23 @@
 """Result tables that are kept current by key, one partition folder at a time."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapetone.functions.times import month_start
 from tapetone.session import cached
-from tapetone.sources.folders import Location
-from tapetone.sources.tables import in_schema, no_rows, read_table
+from tapetone.sources.folders import VERSION, Location
+from tapetone.sources.results import Manifest
+from tapetone.sources.tables import in_schema, read_folders
 
 DEFAULT_BUCKETS = 16
 
+# The further versions for which a replaced folder stays, so that running readers can finish.
+GRACE_VERSIONS = 3
+
 
 def without_matches(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key does not occur in ``others``, null equalling null."""
@@ -22,14 +26,13 @@ def without_matches(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
     return rows.join(theirs, same, "left_anti")
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(eq=False)
 class KeyedTable:
-    """A partitioned Parquet table that one job maintains.
+    """A partitioned result table that one job maintains.
 
     ``partition`` must depend on the key alone and take few values, such as days or buckets.
-    A change then reads and writes only the folders that its keys fall into. Spark swaps those
-    in after every task has succeeded, so a failed job leaves the table as it was, and making
-    the same change twice is harmless.
+    A change then reads and writes only the folders that its keys fall into, and making the
+    same change twice is harmless.
 
     With ``gather``, rows are shuffled so that a small partition gets one file and a large one
     is split over tasks. A table with only a few, large partitions can do without that shuffle.
@@ -42,51 +45,72 @@ class KeyedTable:
     partition_name: str
     partition: Column
     gather: bool = True
+    _idle_versions: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
-    def read(self) -> DataFrame:
-        """All rows; none before the first write."""
-        return self.read_with_partition().drop(self.partition_name)
-
-    def read_with_partition(self) -> DataFrame:
-        """All rows with the name of their folder, a filter on which skips the others."""
-        schema = StructType(list(self.schema)).add(self.partition_name, "string")
-        if not Location(self.spark, self.path).exists():
-            return no_rows(self.spark, schema)
-        return read_table(self.spark, self.path, schema)
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, such as days; none before the first write."""
+        if partitions is None:
+            return self._read(self._manifest().folders)
+        return self._read(self._folders_of(partitions))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` fall into."""
-        folders = [row[0] for row in rows.select(self._folder).distinct().collect()]
-        near = self.read_with_partition().where(F.col(self.partition_name).isin(folders))
-        return near.drop(self.partition_name)
+        return self.read(self._partitions_of(rows))
+
+    def notes(self) -> dict:
+        """The notes that came with the last change."""
+        return self._manifest().notes
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, **notes: object) -> None:
         """Make ``rows`` the whole table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        self._publish(rows, self._manifest().folders, notes)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, **notes: object) -> None:
         """Put ``rows`` in place of all stored rows that share a key with them."""
         with cached(in_schema(rows, self.schema)) as changes:
-            kept = without_matches(self.read_near(changes), changes, self.key)
-            writer = self._writer(kept.unionByName(changes))
-            writer.option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+            touched = self._folders_of(self._partitions_of(changes))
+            kept = without_matches(self._read(touched), changes, self.key)
+            self._publish(kept.union(changes), touched, notes)
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Append those ``rows`` whose key is not stored yet; no stored file is rewritten."""
+        """Add those ``rows`` whose key is not stored yet; no stored row is written again."""
         with cached(in_schema(rows, self.schema)) as offered:
-            missing = without_matches(offered, self.read_near(offered), self.key)
-            self._writer(missing).save(mode="append")
+            self._publish(without_matches(offered, self.read_near(offered), self.key), [], {})
+
+    def _manifest(self) -> Manifest:
+        table = Location(self.spark, self.path)
+        return Manifest.of(table.newest()) if table.last_number(VERSION) else Manifest()
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.select(self.partition.cast("string")).distinct().collect()]
+
+    def _folders_of(self, partitions: Iterable[object]) -> list[str]:
+        endings = tuple(f"/{self.partition_name}={value}" for value in partitions)
+        return [folder for folder in self._manifest().folders if folder.endswith(endings)]
 
-    @property
-    def _folder(self) -> Column:
-        return self.partition.cast("string")
+    def _read(self, folders: list[str]) -> DataFrame:
+        return read_folders(self.spark, self.path, folders, self.schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = in_schema(rows, self.schema).withColumn(self.partition_name, self._folder)
+    def _publish(self, rows: DataFrame, replaced: list[str], notes: dict) -> None:
+        name = self.partition_name
+        rows = in_schema(rows, self.schema).withColumn(name, self.partition.cast("string"))
         if self.gather:
-            rows = rows.hint("rebalance", self.partition_name)
-        writer = rows.sortWithinPartitions(self.partition_name, *self.key).write.format("parquet")
-        return writer.partitionBy(self.partition_name).option("path", self.path)
+            rows = rows.hint("rebalance", name)
+        with Location(self.spark, self.path).publishing() as version:
+            rows.sortWithinPartitions(name, *self.key).write.parquet(version.path, partitionBy=name)
+            written = [f"{version.name}/{folder}" for folder in version.names(f"{name}=*")]
+            in_use = sorted(set(self._manifest().folders) - set(replaced)) + written
+            Manifest(self.schema.jsonValue(), in_use, notes).write(version)
+        self._idle_versions |= dict.fromkeys(written, 0)
+        self._expire_own_folders(in_use)
+
+    def _expire_own_folders(self, in_use: list[str]) -> None:
+        """Keep a long-running stream from piling up versions. Earlier runs' folders all stay."""
+        for folder in self._idle_versions.keys() - in_use:
+            self._idle_versions[folder] += 1
+            if self._idle_versions[folder] > GRACE_VERSIONS:
+                Location(self.spark, f"{self.path}/{folder}").discard()
+                del self._idle_versions[folder]
 
 
 def monthly_table(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:

@@ -5,12 +5,12 @@ Both are plain Parquet::
     stock_prices/version-0000001/_table.json                   schema and adopted history
     stock_prices/version-0000001/load-0000001/part-*.parquet   one folder for each load
 
-A load or a new version is written to a hidden folder, checked, and then renamed into place.
-Readers see all of it or none of it, so a failed run stores nothing.
+A load is checked before it is published, so a failed or refused one stores nothing.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +18,11 @@ from pyspark.sql.types import StructType
 
 from tapetone import schemas
 from tapetone.functions.numbers import all_present
-from tapetone.sources.folders import Location
+from tapetone.sources.folders import VERSION, Location, numbered
 from tapetone.sources.quarantine import Quarantine
-from tapetone.sources.tables import in_schema, no_rows, read_table, stream_files
+from tapetone.sources.tables import in_schema, read_folders, read_table, stream_files
 
+_LOAD = "load"
 _TABLE_FILE = "_table.json"
 _LOAD_FILE = "_load.json"
 
@@ -30,6 +31,13 @@ class ConstraintError(ValueError):
     """Rows were refused because a required value is null or an id occurs twice."""
 
 
+class Bookmark(NamedTuple):
+    """A version of a stored table and the number of loads that it had."""
+
+    version: str = ""
+    loads: int = 0
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """An append-only table with required columns and a unique ``id``, for one writer."""
@@ -45,18 +53,22 @@ class StoredTable:
         ``history`` names the Parquet files of an earlier table with the same constraints.
         They become this table's first rows where they lie, and are never copied or changed.
         """
-        if self._root.names("version-"):
+        if self._root.last_number(VERSION):
             return
         top_id = 0
         if history:
             history = Location(self.spark, history).absolute()
             top_id = read_table(self.spark, history, self.schema).agg(F.max("id")).first()[0] or 0
-        with (self._root / _numbered("version", 1)).staged(self._root) as version:
+        with self._root.publishing() as version:
             self._describe(version, history, top_id)
 
+    def version(self) -> str:
+        """The name of the present version, which only a rewrite changes."""
+        return self._root.newest().name
+
     def stored_schema(self) -> StructType:
         """The schema that the table was created with."""
-        return StructType.fromJson(self._description()["schema"])
+        return StructType.fromJson(_description(self._root.newest())["schema"])
 
     def read(self) -> DataFrame:
         """All rows as they stand now; later loads do not change the result."""
@@ -64,40 +76,30 @@ class StoredTable:
 
     def read_with_origin(self) -> DataFrame:
         """All rows, with the poll or response that brought them where that is known."""
-        rows = self.read_loads(self.loads())
-        history = self._description()["history"]
+        version = self._root.newest()
+        rows, history = self._read_loads(version), _description(version)["history"]
         return read_table(self.spark, history, self._file_schema).union(rows) if history else rows
 
     def stream(self) -> DataFrame:
-        """All rows as a stream that goes on with each further load of this version."""
-        version = f"{self.path}/{self._version()}"
-        rows = stream_files(self.spark, version, self.schema, recursiveFileLookup=True)
-        history = self._description()["history"]
+        """All rows as a stream that goes on with each further load of the present version."""
+        version = self._root.newest()
+        rows = stream_files(self.spark, version.path, self.schema, recursiveFileLookup=True)
+        history = _description(version)["history"]
         if not history:
             return rows
         return stream_files(self.spark, history, self.schema).select(*self.schema.names).union(rows)
 
-    def loads(self) -> list[str]:
-        """The loads of the current version, oldest first, as paths below the table."""
-        version = self._version()
-        return [f"{version}/{name}" for name in (self._root / version).names("load-")]
-
-    def read_loads(self, loads: Sequence[str]) -> DataFrame:
-        """The rows of some loads, with the columns that tell where they came from."""
-        if not loads:
-            return no_rows(self.spark, self._file_schema)
-        folders = [f"{self.path}/{load}" for load in loads]
-        return self.spark.read.schema(self._file_schema).parquet(*folders)
-
-    def bookmark(self) -> str:
-        """A mark for the table's present state, to hand to ``read_since`` later."""
-        return max(self.loads(), default=self._version())
+    def bookmark(self) -> Bookmark:
+        """The table's present state, to hand to ``read_since`` later."""
+        version = self._root.newest()
+        return Bookmark(version.name, version.last_number(_LOAD))
 
-    def read_since(self, bookmark: str) -> DataFrame | None:
+    def read_since(self, bookmark: Bookmark) -> DataFrame | None:
         """The rows added after ``bookmark``; None if the table has been rewritten since."""
-        if not bookmark.startswith(self._version()):
+        version = self._root.newest()
+        if version.name != bookmark.version:
             return None
-        return self.read_loads([load for load in self.loads() if load > bookmark])
+        return self._read_loads(version, after=bookmark.loads)
 
     def not_yet_loaded(self, rows: DataFrame, origin: Sequence[str]) -> DataFrame:
         """The ``rows`` whose ``origin`` columns match no loaded row.
@@ -105,11 +107,11 @@ class StoredTable:
         The range of the first column is pushed into the scan, so Parquet skips the loads
         that lie outside it.
         """
-        loads = self.loads()
-        if not loads:
+        version = self._root.newest()
+        if not version.last_number(_LOAD):
             return rows
         least, greatest = rows.agg(F.min(origin[0]), F.max(origin[0])).first()
-        loaded = self.read_loads(loads).where(F.col(origin[0]).between(least, greatest))
+        loaded = self._read_loads(version).where(F.col(origin[0]).between(least, greatest))
         return rows.join(loaded.select(*origin), list(origin), "left_anti")
 
     def append(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -117,37 +119,38 @@ class StoredTable:
 
         Each task numbers its own range of the sorted rows, so the ids have gaps.
         """
-        loads = self.loads()
-        ids = F.monotonically_increasing_id() + (self._top_id(loads) + 1)
-        return self._add_load(rows.orderBy(*order_by).withColumn("id", ids), loads)
-
-    def insert(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` under the ids that they bring, and return them."""
-        return self._add_load(rows, self.loads(), check_ids=True)
+        version = self._root.newest()
+        with version.publishing(_LOAD) as load:
+            top_id = _top_id(version)
+            ids = F.monotonically_increasing_id() + (top_id + 1)
+            self._write_load(rows.orderBy(*order_by).withColumn("id", ids), load, top_id)
+        return read_folders(self.spark, version.path, [load.name], self._file_schema)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Store ``rows`` under the ids that they bring."""
+        version = self._root.newest()
+        with version.publishing(_LOAD) as load:
+            written = self._write_load(rows, load, _top_id(version))
+            ids = written.select("id").union(self.read().select("id"))
+            if repeated := ids.groupBy("id").count().where(F.col("count") > 1).count():
+                raise ConstraintError(f"{repeated} ids would occur twice in {self.path}")
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Publish ``change(all rows)``, which must keep the ids, as the next version.
 
         The present version stays on disk for running readers and for a rollback.
         """
-        loads = self.loads()
-        number = int(self._version().removeprefix("version-")) + 1
-        with (self._root / _numbered("version", number)).staged(self._root) as version:
+        start = self.bookmark()
+        with self._root.publishing() as version:
             self._describe(version, None, 0)
             rows = change(self.read_with_origin())
-            self._write_load(rows, version / _numbered("load", 1), self._top_id(loads))
-            if self.loads() != loads:
+            self._write_load(rows, version / numbered(_LOAD, 1), _top_id(self._root.newest()))
+            if self.bookmark() != start:
                 raise RuntimeError(f"{self.path} took a load during its rewrite; run it again")
 
-    def _add_load(self, rows: DataFrame, loads: list[str], check_ids: bool = False) -> DataFrame:
-        load = f"{self._version()}/{_numbered('load', len(loads) + 1)}"
-        with (self._root / load).staged(self._root) as folder:
-            written = self._write_load(rows, folder, self._top_id(loads))
-            if check_ids:
-                ids = written.select("id").union(self.read().select("id"))
-                if not ids.groupBy("id").count().where(F.col("count") > 1).isEmpty():
-                    raise ConstraintError(f"an id would occur twice in {self.path}")
-        return self.read_loads([load])
+    def _read_loads(self, version: Location, after: int = 0) -> DataFrame:
+        loads = [numbered(_LOAD, no + 1) for no in range(after, version.last_number(_LOAD))]
+        return read_folders(self.spark, version.path, loads, self._file_schema)
 
     def _write_load(self, rows: DataFrame, folder: Location, top_id: int) -> DataFrame:
         in_schema(rows, self._file_schema).write.parquet(folder.path)
@@ -167,20 +170,6 @@ class StoredTable:
         description = {"schema": self.schema.jsonValue(), "history": history, "top_id": top_id}
         (version / _TABLE_FILE).write_json(description)
 
-    def _description(self) -> dict:
-        return (self._root / f"{self._version()}/{_TABLE_FILE}").read_json()
-
-    def _top_id(self, loads: list[str]) -> int:
-        if not loads:
-            return self._description()["top_id"]
-        return (self._root / f"{loads[-1]}/{_LOAD_FILE}").read_json()["top_id"]
-
-    def _version(self) -> str:
-        versions = self._root.names("version-")
-        if not versions:
-            raise FileNotFoundError(f"there is no stored table at {self.path}; create it first")
-        return versions[-1]
-
     @property
     def _root(self) -> Location:
         return Location(self.spark, self.path)
@@ -218,6 +207,12 @@ class Store:
         return f"{self.location}/reports/{name}"
 
 
-def _numbered(kind: str, number: int) -> str:
-    """A folder name that sorts by its number."""
-    return f"{kind}-{number:07d}"
+def _description(version: Location) -> dict:
+    return (version / _TABLE_FILE).read_json()
+
+
+def _top_id(version: Location) -> int:
+    """The highest id so far, which each load records so that no scan has to find it."""
+    if not version.last_number(_LOAD):
+        return _description(version)["top_id"]
+    return (version.newest(_LOAD) / _LOAD_FILE).read_json()["top_id"]

@@ -1,4 +1,4 @@
-"""Parquet tables read under a declared schema, and results that a rerun replaces."""
+"""Parquet tables, read under a declared schema."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,6 +32,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_folders(
+    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Scan some Parquet folders below ``root`` as one table, which is empty without any."""
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*(f"{root}/{folder}" for folder in folders))
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options
 ) -> DataFrame:
@@ -62,12 +71,6 @@ def small_table(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> Dat
     return spark.createDataFrame(records, schema)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a derived result in place of its last edition and return what was written."""
-    rows.write.mode("overwrite").parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
-
-
 @dataclass(frozen=True)
 class DataFolder:
     """A folder that holds each input table as ``<name>.parquet``."""

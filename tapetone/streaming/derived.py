@@ -20,6 +20,7 @@ from tapetone.operators.features import SENTIMENT_FEATURES, latest_rows
 from tapetone.operators.news import rank_headlines, recent_headlines
 from tapetone.session import cached
 from tapetone.sources.keyed import DEFAULT_BUCKETS, KeyedTable, monthly_table, ticker_table
+from tapetone.sources.stored import Store
 from tapetone.streaming.triggers import REFRESH_INTERVAL, start_batches
 
 
@@ -56,7 +57,8 @@ def stream_recent_headlines(
     def merge_lists(batch: DataFrame) -> None:
         with cached(recent_headlines(batch)) as arrived:
             listed = target.read_near(arrived).join(arrived, "ticker", "left_semi")
-            target.upsert(rank_headlines(listed.unionByName(arrived).drop("rank").distinct()))
+            others = listed.join(arrived, "id", "left_anti")
+            target.upsert(rank_headlines(others.unionByName(arrived)))
 
     return start_batches(news, merge_lists, checkpoint, every)
 
@@ -102,15 +104,19 @@ def stream_predictions(
 
 
 def start_derived(
-    prices: DataFrame,
-    news: DataFrame,
+    store: Store,
     forest: SavedForest,
     folder: str,
     checkpoint: str,
     every: timedelta | None = REFRESH_INTERVAL,
 ) -> list[StreamingQuery]:
-    """Keep ``features``, ``predictions``, ``sentiment`` and ``headlines`` current in a folder."""
-    spark = prices.sparkSession
+    """Keep ``features``, ``predictions``, ``sentiment`` and ``headlines`` current in a folder.
+
+    The streams follow the present versions of the stored tables. Started again after a
+    rewrite, such as a rescoring, they take fresh checkpoints and restate every row.
+    """
+    spark, prices, news = store.spark, store.prices.stream(), store.news.stream()
+    checkpoint = f"{checkpoint}/prices-{store.prices.version()}/news-{store.news.version()}"
     features = feature_store(spark, f"{folder}/features")
     predictions = prediction_store(spark, f"{folder}/predictions")
     sentiment = sentiment_store(spark, f"{folder}/sentiment")

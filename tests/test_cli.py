@@ -5,6 +5,7 @@ import pytest
 from tapetone.cli import main
 from tapetone.plans.sql import statement
 from tapetone.schemas import PREDICTIONS
+from tapetone.sources.results import read_result
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -34,7 +35,7 @@ def test_setting_up_loading_and_predicting(spark, awkward_dir, tmp_path):
     run("predict-next-day", store=store, model=awkward_dir, output=output)
 
     expected = run_sql(statement("feeds_to_predictions"), awkward_dir)
-    assert_same_rows(spark.read.parquet(str(output)), expected.select(PREDICTIONS.names))
+    assert_same_rows(read_result(spark, str(output)), expected.select(PREDICTIONS.names))
 
 
 def test_running_a_named_query(spark, awkward_dir, capsys):

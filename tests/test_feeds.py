@@ -37,6 +37,13 @@ def test_articles_without_fields_are_received_but_not_titled(spark):
     assert flat == [(0, ""), (1, None), (2, None), (3, None), (4, " ")]
 
 
+def test_a_field_of_the_wrong_type_costs_no_other_article(spark):
+    odd = [{"source": "wire", "title": "a"}, {"source": [{}], "title": "b"}, {"title": "c"}]
+    parsed = parsed_bodies(spark, [json.dumps({"articles": odd}), '{"articles": "none"}'])
+    assert values(parsed, "reason", "received") == [(None, 0), (None, 3)]
+    assert values(flatten_articles(parsed), "title", "source") == [(t, None) for t in "abc"]
+
+
 def test_csv_lines_that_do_not_fit_are_quarantined_once(spark, store, tmp_path):
     good = [
         f'1," a,""b ",{TIMES},NaN,,28.799999237060547,1.0E-7,5.5',

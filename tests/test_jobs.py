@@ -12,6 +12,7 @@ from tapetone.jobs.features import feature_store, refresh_features
 from tapetone.operators.features import feature_table
 from tapetone.plans.workspace import Workspace
 from tapetone.sources.folders import Location
+from tapetone.sources.results import read_result
 from tests.builders import NAN, article, bar, frame, lexicon, price, response, values, watchlists
 from tests.comparing import assert_same_rows
 
@@ -28,7 +29,7 @@ def load_responses(spark, store, *responses, keep_repeats=True):
 
 
 def report(spark, store, name):
-    rows = spark.read.parquet(store.report_path(name))
+    rows = read_result(spark, store.report_path(name))
     return values(rows, *rows.columns)
 
 
@@ -150,12 +151,12 @@ def test_compaction_keeps_every_value_and_a_rerun_replaces_the_folders(spark, tm
     upkeep.compact_by_day(earlier, news, str(tmp_path))
     upkeep.compact_by_day(prices, news, str(tmp_path))
 
-    assert sorted(str(day.relative_to(tmp_path)) for day in tmp_path.glob("*/day=*")) == [
-        "news_sentiment/day=2025-01-06",
-        "stock_prices/day=2025-01-06",
-        "stock_prices/day=undated",
-    ]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "stock_prices")).drop("day"), prices)
+    def days(name):
+        return Location(spark, str(tmp_path / name)).newest().names("day=*")
+
+    assert days("stock_prices") == ["day=2025-01-06", "day=undated"]
+    assert days("news_sentiment") == ["day=2025-01-06"]
+    assert_same_rows(read_result(spark, str(tmp_path / "stock_prices")), prices)
 
 
 def test_merging_bars_again_changes_no_value(spark, store, tmp_path):
@@ -195,5 +196,5 @@ def test_a_dashboard_refresh_replaces_the_snapshot_and_both_series(spark, awkwar
 
     assert values(snapshot, "ticker") == ["HOT"]
     for name in ("price_series", "sentiment_series"):
-        series = spark.read.parquet(str(tmp_path / name))
+        series = read_result(spark, str(tmp_path / name))
         assert_same_rows(series, work.features.where(only_one).select(*series.columns))

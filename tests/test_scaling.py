@@ -55,8 +55,9 @@ def test_scoring_stays_in_the_jvm_and_shuffles_one_row_per_headline(spark, awkwa
     assert "Python" not in plan
 
 
-def test_a_body_is_parsed_once(spark, awkward_dir):
-    assert final_plan(loading.flatten_articles(spark, awkward_dir)).count("from_json") == 1
+def test_articles_are_parsed_once(spark, awkward_dir):
+    plan = final_plan(loading.flatten_articles(spark, awkward_dir))
+    assert plan.count("StructField(articles") == 1
 
 
 @pytest.mark.parametrize(

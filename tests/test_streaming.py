@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from tapetone import schemas
 from tapetone.jobs.features import feature_store
 from tapetone.jobs.ingest import load_status
+from tapetone.jobs.upkeep import rescore_history
+from tapetone.operators.features import feature_table
+from tapetone.operators.news import recent_headlines
 from tapetone.plans.sql import statement
 from tapetone.plans.workspace import Workspace
 from tapetone.sources.landed import Feed
+from tapetone.sources.results import read_result
 from tapetone.sources.tables import stream_files
 from tapetone.streaming import derived, feeds
 from tapetone.streaming.triggers import ONCE, await_all, start_batches
@@ -66,7 +70,8 @@ def test_a_scheduled_load_runs_at_start_and_again_for_later_files(spark, store,
 
     def wait_for_loads(count):
         deadline = time.monotonic() + 120
-        while len(store.prices.loads()) < count and query.isActive and time.monotonic() < deadline:
+        while store.prices.bookmark().loads < count:
+            assert query.isActive and time.monotonic() < deadline
             time.sleep(0.2)
 
     land_poll(1)
@@ -88,9 +93,7 @@ def test_derived_tables_take_late_rows_and_replays(spark, awkward_dir, store, tm
     work, checkpoint = Workspace(spark, awkward_dir), tmp_path / "checkpoint"
 
     def catch_up():
-        streams = store.prices.stream(), store.news.stream()
-        places = str(tmp_path), str(checkpoint)
-        await_all(*derived.start_derived(*streams, work.forest, *places, ONCE))
+        await_all(*derived.start_derived(store, work.forest, str(tmp_path), str(checkpoint), ONCE))
 
     early = (F.col("timestamp") > "2025-03-15") & (F.col("id") > 0)
     store.news.insert(work.news.where("id > 0"))
@@ -102,13 +105,20 @@ def test_derived_tables_take_late_rows_and_replays(spark, awkward_dir, store, tm
     catch_up()
 
     maintained = {
-        "feature_table": feature_store(spark, f"{tmp_path}/features"),
-        "predict_next_day": derived.prediction_store(spark, f"{tmp_path}/predictions"),
-        "daily_sentiment": derived.sentiment_store(spark, f"{tmp_path}/sentiment"),
-        "recent_headlines": derived.headline_store(spark, f"{tmp_path}/headlines"),
+        "features": "feature_table",
+        "predictions": "predict_next_day",
+        "sentiment": "daily_sentiment",
+        "headlines": "recent_headlines",
     }
-    for name, table in maintained.items():
-        assert_same_rows(table.read(), run_sql(statement(name), awkward_dir))
+    for table, name in maintained.items():
+        expected = run_sql(statement(name), awkward_dir)
+        assert_same_rows(read_result(spark, f"{tmp_path}/{table}"), expected)
+
+    rescore_history(store.news, work.lexicon)
+    catch_up()
+    news = store.news.read()
+    assert_same_rows(read_result(spark, f"{tmp_path}/features"), feature_table(work.prices, news))
+    assert_same_rows(read_result(spark, f"{tmp_path}/headlines"), recent_headlines(news))
 
 
 def test_an_old_row_never_moves_a_prediction_back_in_time(spark, awkward_dir, store, tmp_path):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tapetone.jobs.setup import append_to_database, create_tables
 from tapetone.schemas import DAILY_SENTIMENT, NEWS_SENTIMENT, STOCK_PRICES
 from tapetone.sources.database import Database
-from tapetone.sources.keyed import monthly_table
+from tapetone.sources.keyed import GRACE_VERSIONS, monthly_table
+from tapetone.sources.results import read_result, replace_table, superseded_folders
 from tapetone.sources.stored import ConstraintError, Store
 from tests.builders import NAN, article, frame, land, price, values
 
@@ -25,7 +26,7 @@ def data_files(folder):
 
 
 def failing(rows, column):
-    return rows.repartition(2).withColumn(column, F.raise_error("a task failed"))
+    return rows.repartition(2).withColumn(column, F.raise_error("a task failed").cast("long"))
 
 
 @pytest.mark.parametrize(
@@ -95,22 +96,59 @@ def test_a_table_must_be_created_before_use(spark, tmp_path):
         Store(spark, str(tmp_path)).prices.read()
 
 
-def test_an_upsert_rewrites_only_its_partitions_and_only_if_it_succeeds(spark, tmp_path):
-    def days(*rows):
-        figures = [("A", date(2025, month, day), 0.0, count, 0.0) for month, day, count in rows]
-        return frame(spark, DAILY_SENTIMENT, figures)
+def days(spark, *rows):
+    figures = [("A", date(2025, month, day), 0.0, count, 0.0) for month, day, count in rows]
+    return frame(spark, DAILY_SENTIMENT, figures)
+
+
+def test_replacing_a_result_removes_nothing_and_disturbs_no_reader(spark, tmp_path):
+    (tmp_path / "unrelated.txt").write_text("keep me")
+    first = replace_table(spark.range(1), str(tmp_path))
+    replace_table(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="a task failed"):
+        replace_table(failing(spark.range(3), "id"), str(tmp_path))
 
-    table = monthly_table(spark, str(tmp_path / "days"), DAILY_SENTIMENT)
-    table.upsert(days((1, 6, 1), (2, 3, 2), (2, 4, 3)))
-    january = data_files(tmp_path / "days" / "month=2025-01-01")
+    assert values(read_result(spark, str(tmp_path)), "id") == [0, 1]
+    assert values(first, "id") == [0]
+    assert (tmp_path / "unrelated.txt").exists()
+    assert superseded_folders(spark, str(tmp_path)) == [f"{tmp_path}/version-0000001/rows"]
+
+
+def test_an_upsert_rewrites_only_its_partitions_and_only_if_it_succeeds(spark, tmp_path):
+    table = monthly_table(spark, str(tmp_path), DAILY_SENTIMENT)
+    table.upsert(days(spark, (1, 6, 1), (2, 3, 2), (2, 4, 3)))
 
     with pytest.raises(Exception, match="a task failed"):
-        table.upsert(failing(days((2, 3, 0)), "num_articles"))
+        table.upsert(failing(days(spark, (2, 3, 0)), "num_articles"))
     assert values(table.read(), "num_articles") == [1, 2, 3]
 
-    table.upsert(days((2, 4, 30), (3, 3, 40)))
+    table.upsert(days(spark, (2, 4, 30), (3, 3, 40)))
     assert values(table.read(), "num_articles") == [1, 2, 30, 40]
-    assert january and data_files(tmp_path / "days" / "month=2025-01-01") == january
+    assert values(table.read([date(2025, 2, 1)]), "num_articles") == [2, 30]
+    assert superseded_folders(spark, table.path) == [f"{tmp_path}/version-0000001/month=2025-02-01"]
+
+
+def test_a_long_run_expires_only_folders_that_it_wrote(spark, tmp_path):
+    monthly_table(spark, str(tmp_path), DAILY_SENTIMENT).upsert(days(spark, (1, 6, 0)))
+    table = monthly_table(spark, str(tmp_path), DAILY_SENTIMENT)
+    table.upsert(days(spark, (2, 3, 99)))
+    for count in range(GRACE_VERSIONS + 2):
+        table.upsert(days(spark, (1, 6, count)))
+
+    superseded = superseded_folders(spark, table.path)
+    assert len(superseded) == 1 + GRACE_VERSIONS and "version-0000001" in superseded[0]
+    assert values(table.read(), "num_articles") == [GRACE_VERSIONS + 1, 99]
+
+
+def test_rows_that_a_retried_task_wrote_twice_reach_the_database_once(spark, tmp_path):
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    database.create_table("stock_prices", STOCK_PRICES)
+    rows = prices(spark, *(price(id, NOON, volume=id // 2) for id in range(40, 0, -1)))
+
+    database.append("stock_prices", rows.union(rows.where("id > 30")))
+
+    stored = values(database.scan("stock_prices", STOCK_PRICES), "id", "volume")
+    assert [volume for _, volume in stored] == [id // 2 for id in range(1, 41)]
 
 
 def test_values_survive_a_database_exactly(spark, tmp_path):

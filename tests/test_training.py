@@ -1,6 +1,5 @@
 """Fitted models: planted signals, round trips, held-out quality and degenerate inputs."""
 
-import json
 import random
 from dataclasses import replace
 from datetime import date, timedelta
@@ -19,6 +18,7 @@ from tapetone.operators.features import MODEL_FEATURES
 from tapetone.plans import headlines, training
 from tapetone.plans.workspace import Workspace
 from tapetone.schemas import NEWS_SENTIMENT
+from tapetone.sources.results import read_result
 from tests.builders import article, frame, values
 from tests.comparing import assert_same_rows
 
@@ -160,10 +160,10 @@ def test_the_logistic_fit_reaches_the_minimum(spark, history, tmp_path):
     assert [saved.intercept, *saved.weights.values()] == pytest.approx(weights, abs=1e-6)
 
 
-def test_held_out_quality_is_near_that_of_sentiment_and_is_reported(history, tmp_path):
+def test_held_out_quality_is_near_that_of_sentiment_and_is_reported(spark, history, tmp_path):
     tested = train.holdout(history, str(tmp_path))
     assert shortfall(history, tested) <= 0.07
-    reported = json.loads((tmp_path / "quality.json").read_text())["p_up"]
+    reported = read_result(spark, f"{tmp_path}/quality").first()
     assert reported["auc"] == pytest.approx(pairwise_auc(tested, "p_up"))
 
 
@@ -215,7 +215,7 @@ def test_every_later_headline_gets_a_tone_that_survives_saving(spark, tmp_path):
 
     tested = train.learn_headline_tone(news, str(tmp_path))
     assert values(tested, "predicted_label") == ["positive"] * 3
-    loaded = ToneModel.load(str(tmp_path))
+    loaded = ToneModel.load(spark, str(tmp_path))
     assert set(values(loaded.predict(news), "predicted_label")) == {"positive"}
     unfitted = train.learn_headline_tone(news.where("id >= 9"), str(tmp_path / "none"))
     assert values(unfitted, "predicted_label") == [None] * 3
