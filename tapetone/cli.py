@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapetone import schemas
 from tapetone.jobs import features, ingest, predict, setup, train, upkeep
-from tapetone.models.forest import DirectionForest, ForestSettings
+from tapetone.models.forest import ForestSettings
 from tapetone.models.saved_forest import SavedForest
 from tapetone.operators.responses import PAGE_SIZE
 from tapetone.operators.search import DEFAULT_LANGUAGE
@@ -35,7 +35,6 @@ _HELP = {
     "corpus": "Parquet table of raw articles",
     "data": "folder with one <table>.parquet for each input table",
     "depth": "greatest depth of a tree",
-    "export": "also write the model as tables, to this folder, for the --model of other commands",
     "language": "language code of the articles to search",
     "lexicon": "Parquet table of tone words, boosters and negators",
     "model": "folder of the model",
@@ -208,20 +207,11 @@ def run_cycle(
 
 @command
 def retrain(
-    spark,
-    *,
-    store,
-    model,
-    output,
-    trees=ForestSettings.num_trees,
-    depth=ForestSettings.max_depth,
-    export=None,
+    spark, *, store, model, output, trees=ForestSettings.num_trees, depth=ForestSettings.max_depth
 ):
-    """Fit the direction forest on all history, save it, and write its predictions."""
+    """Fit the forest on all history, save it for the other commands, and write its predictions."""
     settings = ForestSettings(num_trees=trees, max_depth=depth)
-    train.retrain_and_predict(*_stored(spark, store), model, output, settings)
-    if export:
-        DirectionForest.load(spark, model).export(export)
+    train.retrain_and_predict(*_stored(spark, store), model, output, settings, for_serving=True)
 
 
 @command

@@ -57,10 +57,12 @@ def retrain_and_predict(
     model_folder: str,
     target: str,
     settings: ForestSettings = DEFAULT_SETTINGS,
+    for_serving: bool = False,
 ) -> DataFrame:
     """Fit on all history, save the model, and write each ticker's prediction by the saved one."""
     features = checkpointed(feature_table(prices, news))
-    DirectionForest.fit(checkpointed(training_set(features)), settings).save(model_folder)
+    fitted = DirectionForest.fit(checkpointed(training_set(features)), settings)
+    fitted.save(model_folder, for_serving)
     forest = DirectionForest.load(prices.sparkSession, model_folder)
     predicted = forest.predict(latest_rows(features)).select(
         *DAY_KEY,

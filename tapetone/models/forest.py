@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ class ForestSettings:
     max_depth: int = 4
     max_bins: int = 32
     min_leaf_rows: int = 20
-    min_leaf_share: float = 0.002
+    min_leaf_share: float = 0.005
     row_share: float = 0.7
     input_share: float = 0.5
     seed: int = 7
@@ -55,13 +56,13 @@ DEFAULT_SETTINGS = ForestSettings()
 
 @dataclass(frozen=True)
 class DirectionForest:
-    """A fitted forest. One that had no rows to learn from has no pipeline and scores null."""
+    """A fitted forest. One that had no rows to learn from has no model and scores null."""
 
     spark: SparkSession
     settings: ForestSettings
     trained_rows: int
     tickers: list[str]
-    pipeline: PipelineModel | None
+    model: RandomForestClassificationModel | None
 
     @classmethod
     def fit(
@@ -89,9 +90,9 @@ class DirectionForest:
             featureSubsetStrategy=str(float(settings.input_share)),
             seed=settings.seed,
         )
-        stages = [*_input_stages(settings.features, tickers), classifier]
         examples = _in_fixed_order(training, rows).withMetadata("label", _TWO_CLASSES)
-        return cls(spark, settings, rows, tickers, Pipeline(stages=stages).fit(examples))
+        model = classifier.fit(with_input_vector(examples, settings.features, tickers))
+        return cls(spark, settings, rows, tickers, model)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DirectionForest:
@@ -100,11 +101,15 @@ class DirectionForest:
         saved = (version / "forest.json").read_json()
         features = tuple(saved["settings"].pop("features"))
         settings = ForestSettings(features=features, **saved["settings"])
-        pipeline = PipelineModel.load(f"{version.path}/pipeline") if saved["trained_rows"] else None
-        return cls(spark, settings, saved["trained_rows"], saved["tickers"], pipeline)
+        rows = saved["trained_rows"]
+        model = RandomForestClassificationModel.load(f"{version.path}/mllib") if rows else None
+        return cls(spark, settings, rows, saved["tickers"], model)
 
-    def save(self, folder: str) -> None:
-        """Save the model as the folder's next version, with its settings, inputs and tickers."""
+    def save(self, folder: str, for_serving: bool = False) -> None:
+        """Save the model as the folder's next version, with its settings, inputs and tickers.
+
+        ``for_serving`` adds the two tables that ``SavedForest`` reads.
+        """
         description = {
             "settings": asdict(self.settings),
             "trained_rows": self.trained_rows,
@@ -113,8 +118,10 @@ class DirectionForest:
         }
         with Location(self.spark, folder).publishing() as version:
             (version / "forest.json").write_json(description)
-            if self.pipeline:
-                self.pipeline.save(f"{version.path}/pipeline")
+            if self.model:
+                self.model.save(f"{version.path}/mllib")
+            if for_serving:
+                self._write_tables(DataFolder(self.spark, version.path))
 
     @property
     def input_names(self) -> list[str]:
@@ -122,10 +129,11 @@ class DirectionForest:
 
     def with_probability(self, features: DataFrame, name: str = "p_up") -> DataFrame:
         """Add the probability of a rise; null for a row with a missing feature."""
-        if not self.pipeline:
+        if not self.model:
             return features.withColumn(name, F.lit(None).cast("double"))
         p_up = F.when(is_complete(), vector_to_array(F.col("probability"))[1])
-        return self.pipeline.transform(features).select(*features.columns, p_up.alias(name))
+        inputs = with_input_vector(features, self.settings.features, self.tickers)
+        return self.model.transform(inputs).select(*features.columns, p_up.alias(name))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``p_up`` and the call that it leads to."""
@@ -134,24 +142,33 @@ class DirectionForest:
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity removed, with all indicators as ``ticker``."""
         names = self.settings.features
-        if not self.pipeline:
+        if not self.model:
             return dict.fromkeys([*names, "ticker"], 0.0)
-        shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
+        shares = self.model.featureImportances.toArray().tolist()
         return dict(zip(names, shares)) | {"ticker": math.fsum(shares[len(names) :])}
 
-    def export(self, folder: str) -> None:
-        """Write the two tables that ``SavedForest`` serves, from MLlib's own table of nodes."""
+    def _write_tables(self, tables: DataFolder) -> None:
+        trees = no_rows(self.spark, FOREST_TREES)
+        if self.model:
+            nodes = self.spark.read.parquet(f"{tables.root}/mllib/data")
+            trees = _tree_lists(nodes, self.input_names)
         slots = [(name, slot) for slot, name in enumerate(self.input_names)]
         columns = small_table(self.spark, MODEL_COLUMNS.toDDL(), slots)
-        trees = no_rows(self.spark, FOREST_TREES)
-        with Location(self.spark, folder).publishing() as version:
-            if self.pipeline:
-                self.pipeline.stages[-1].save(f"{version.path}/mllib")
-                nodes = self.spark.read.parquet(f"{version.path}/mllib/data")
-                trees = _tree_lists(nodes, self.input_names)
-            tables = DataFolder(self.spark, version.path)
-            trees.write.parquet(tables.path("forest_trees"))
-            columns.write.parquet(tables.path("model_columns"))
+        trees.write.parquet(tables.path("forest_trees"))
+        columns.write.parquet(tables.path("model_columns"))
+
+
+def with_input_vector(rows: DataFrame, features: Sequence[str], tickers: list[str]) -> DataFrame:
+    """Add the vector of the features and the tickers' indicators; any other ticker has all 0."""
+    stages, inputs = [], list(features)
+    if tickers:
+        stages = [
+            StringIndexerModel.from_labels(tickers, "ticker", "ticker_no", handleInvalid="keep"),
+            OneHotEncoder(inputCol="ticker_no", outputCol="indicators", dropLast=True),
+        ]
+        inputs.append("indicators")
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
+    return Pipeline(stages=stages).fit(rows).transform(rows)
 
 
 def _in_fixed_order(training: DataFrame, rows: int) -> DataFrame:
@@ -169,18 +186,6 @@ def _tickers_with_rows(training: DataFrame, at_least: int) -> list[str]:
     return sorted(row.ticker for row in frequent.collect())
 
 
-def _input_stages(features: tuple[str, ...], tickers: list[str]) -> list:
-    """The stages that build the input vector. Any other ticker gets all indicators 0."""
-    assembler = VectorAssembler(outputCol="features", handleInvalid="keep")
-    if not tickers:
-        return [assembler.setInputCols(list(features))]
-    return [
-        StringIndexerModel.from_labels(tickers, "ticker", "ticker_no", handleInvalid="keep"),
-        OneHotEncoder(inputCol="ticker_no", outputCol="indicators", dropLast=True),
-        assembler.setInputCols([*features, "indicators"]),
-    ]
-
-
 def _tree_lists(nodes: DataFrame, names: list[str]) -> DataFrame:
     """Turn one row per node into one row per tree, whose size the depth bounds.
 

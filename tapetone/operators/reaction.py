@@ -9,6 +9,7 @@ from tapetone.operators.daily import DAY_KEY, dated_news, dated_prices
 from tapetone.operators.features import by_date
 
 _AROUND = ("time_before", "close_before", "time_after", "close_after")
+_SALTS = 64
 
 
 def price_reaction(prices: DataFrame, news: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
@@ -21,10 +22,18 @@ def price_reaction(prices: DataFrame, news: DataFrame, zone: str = EXCHANGE_ZONE
         dated_news(news)
         .withColumn("published_local", exchange_time(F.col("published_utc"), zone))
         .withColumn("second", whole_second(F.col("published_local")))
+        .withColumn("salt", F.pmod(F.hash("id"), F.lit(_SALTS)))
+    )
+    # Copies of one article share a moment, so the join is salted. Each moment notes its salts
+    # as bits, and its answer is repeated for those alone.
+    moments = published.select("ticker", "second", F.expr("shiftleft(1L, salt)").alias("salts"))
+    around = (
+        _closes_around(dated_prices(prices), moments)
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.bit_get("salts", "salt") == 1)
     )
-    around = _closes_around(dated_prices(prices), published.select("ticker", "second"))
     change = relative_change(F.col("close_before"), F.col("close_after")).alias("price_change")
-    return published.join(around, ["ticker", "second"], "left").select(
+    return published.join(around, ["ticker", "second", "salt"], "left").select(
         "id", "ticker", "sentiment_label", "published_local", *_AROUND, change
     )
 
@@ -45,7 +54,7 @@ def _closes_around(bars: DataFrame, moments: DataFrame) -> DataFrame:
         .withColumn("date", event_date(F.col("second")))
         .where(F.col("date").isNotNull())
         .groupBy(*DAY_KEY, "second")
-        .agg(F.max_by("close", "id").alias("close"), F.bool_or(F.col("id").isNull()).alias("asked"))
+        .agg(F.max_by("close", "id").alias("close"), F.bit_or("salts").alias("salts"))
         .withColumn("time", F.when(F.col("close").isNotNull(), F.col("second")))
     )
 
@@ -64,7 +73,7 @@ def _closes_around(bars: DataFrame, moments: DataFrame) -> DataFrame:
         F.min_by("close", "time").alias("first_close"),
         F.max("time").alias("last_time"),
         F.max_by("close", "time").alias("last_close"),
-        F.bool_or("asked").alias("asked"),
+        F.count("salts").alias("moments"),
     )
     beyond_day = days.withColumns(
         {
@@ -75,9 +84,10 @@ def _closes_around(bars: DataFrame, moments: DataFrame) -> DataFrame:
         }
     )
 
-    found = within_day.where("asked").join(beyond_day.where("asked"), list(DAY_KEY))
+    asked = within_day.where(F.col("salts").isNotNull())
+    found = asked.join(beyond_day.where(F.col("moments") > 0), list(DAY_KEY))
     nearer = [F.coalesce(name, f"far_{name}").alias(name) for name in _AROUND]
-    return found.select("ticker", "second", *nearer)
+    return found.select("ticker", "second", "salts", *nearer)
 
 
 def _nearest(lag_or_lead: str, name: str, window: WindowSpec) -> Column:

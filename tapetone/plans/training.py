@@ -32,7 +32,7 @@ def retrain_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_retrained_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the forest, export it as the saved model's tables, and predict from those."""
     work = Workspace(spark, data_dir)
-    DirectionForest.fit(_training_rows(work)).export(work.output("model"))
+    DirectionForest.fit(_training_rows(work)).save(work.output("model"), for_serving=True)
     served = SavedForest.load(spark, work.output("model"))
     return predict.predict_next_day(work.prices, work.news, served, work.output("predictions"))
 

@@ -34,8 +34,9 @@ class KeyedTable:
     A change then reads and writes only the folders that its keys fall into, and making the
     same change twice is harmless.
 
-    With ``gather``, rows are shuffled so that a small partition gets one file and a large one
-    is split over tasks. A table with only a few, large partitions can do without that shuffle.
+    With ``gather``, rows are shuffled into even ranges of partition and key, so that a small
+    partition gets one file and a hot one is split over tasks. A table with only a few, large
+    partitions can do without that shuffle.
     """
 
     spark: SparkSession
@@ -95,7 +96,7 @@ class KeyedTable:
         name = self.partition_name
         rows = in_schema(rows, self.schema).withColumn(name, self.partition.cast("string"))
         if self.gather:
-            rows = rows.hint("rebalance", name)
+            rows = rows.repartitionByRange(name, *self.key)
         with Location(self.spark, self.path).publishing() as version:
             rows.sortWithinPartitions(name, *self.key).write.parquet(version.path, partitionBy=name)
             written = [f"{version.name}/{folder}" for folder in version.names(f"{name}=*")]

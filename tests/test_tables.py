@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tapetone.jobs.setup import append_to_database, create_tables
@@ -59,6 +60,19 @@ def test_new_ids_rise_with_the_order_across_tasks_and_loads(spark, store, settin
     assert len({id for id, _ in stored}) == len(stored)
 
 
+def test_a_load_whose_tasks_all_fail_once_stores_each_row_once(spark, store):
+    @F.pandas_udf("long")
+    def on_second_attempt(volume):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+        return volume
+
+    rows = prices(spark, *(price(None, NOON, volume=volume) for volume in range(100)))
+    store.prices.append(rows.withColumn("volume", on_second_attempt("volume")), ["volume"])
+    assert values(store.prices.read(), "volume") == list(range(100))
+    assert len(set(values(store.prices.read(), "id"))) == 100
+
+
 def test_adopted_history_is_read_in_place_and_never_changed(spark, tmp_path):
     history = land(tmp_path / "history", STOCK_PRICES, [price(41, NOON)])
     before = data_files(history)

@@ -69,13 +69,12 @@ def test_a_planted_feature_ranks_first_and_a_constant_one_gets_nothing(spark):
     assert sum(shares.values()) == pytest.approx(1)
 
 
-def test_fitted_loaded_and_exported_forests_agree(spark, tmp_path):
+def test_fitted_loaded_and_served_forests_agree(spark, tmp_path):
     def by_ticker(ticker, inputs):
         return ticker == "AAA" or (ticker != "BBB" and inputs["ma_7"] > 0)
 
     fitted = DirectionForest.fit(planted(spark, by_ticker), SMALL)
-    fitted.save(str(tmp_path))
-    fitted.export(str(tmp_path))
+    fitted.save(str(tmp_path), for_serving=True)
     loaded = DirectionForest.load(spark, str(tmp_path))
     fresh = planted(spark, by_ticker, ["UNSEEN", "BBB", "AAA"], days=30)
 
