@@ -19,6 +19,7 @@ from tapetone.operators.responses import PAGE_SIZE
 from tapetone.operators.search import DEFAULT_LANGUAGE
 from tapetone.plans import named_queries
 from tapetone.session import build_session
+from tapetone.sources.database import Database
 from tapetone.sources.landed import FILE_FORMATS, Feed
 from tapetone.sources.results import replace_table, superseded_folders
 from tapetone.sources.stored import Store
@@ -53,6 +54,7 @@ _HELP = {
     "store": "location of the stored tables",
     "table": "location of a result table",
     "trees": "number of trees",
+    "url": "JDBC address of the database",
     "watchlists": "Parquet table of comma-separated ticker settings",
 }
 _CHOICES = {"bars_format": FILE_FORMATS, "responses_format": FILE_FORMATS, "name": named_queries()}
@@ -72,6 +74,18 @@ def create_tables(spark, *, store, price_history=None, news_history=None, copy=F
     setup.create_tables(Store(spark, store), price_history, news_history, copy)
 
 
+@command
+def import_database(spark, *, store, url):
+    """Start the stored tables with the prices and news of a SQL database."""
+    setup.import_database(Database(spark, url), Store(spark, store))
+
+
+@command
+def export_database(spark, *, store, url):
+    """Append all stored prices and news to a SQL database, creating its tables if absent."""
+    setup.append_to_database(Database(spark, url), *_stored(spark, store))
+
+
 @command
 def load_prices(spark, *, store, bars, watchlists, bars_format="parquet"):
     """Store the last bar of each landed poll that is not stored yet."""
@@ -232,6 +246,13 @@ def compact(spark, *, store, output):
     upkeep.compact_by_day(*_stored(spark, store), output)
 
 
+@command
+def merge_bars(spark, *, store, bars, output, bars_format="parquet"):
+    """Merge all landed bars into a history with one row per ticker and bar time."""
+    feed, history = Feed.of_bars(spark, bars, bars_format), upkeep.bar_history(spark, output)
+    upkeep.merge_bars(feed, Store(spark, store), history)
+
+
 @command
 def list_superseded(spark, *, table):
     """Print the folders that a result table no longer uses, so that they can be expired."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapetone.operators import daily, features
 from tapetone.operators.daily import DAY_KEY
 from tapetone.schemas import FEATURES
-from tapetone.session import cached, checkpointed, side_by_side
+from tapetone.session import cached, side_by_side
 from tapetone.sources.keyed import KeyedTable, monthly_table
 from tapetone.sources.stored import Bookmark, Store
 
@@ -38,19 +38,17 @@ def build_features(prices: DataFrame, news: DataFrame, target: KeyedTable) -> di
         undated = {"stock_prices": undated_prices, "news_sentiment": undated_news}
         days = features.with_day_sentiment(price_days.drop("rows"), news_days.drop("rows"))
         dated = days.where(F.col("date").isNotNull())
-        target.replace(features.with_trends(dated), undated_rows=undated)
+        target.replace(features.with_trends(dated), {"undated_rows": undated})
     log.info("Rows without a readable time: %s", undated)
     return undated
 
 
-def refresh_features(store: Store, target: KeyedTable) -> DataFrame:
+def refresh_features(store: Store, target: KeyedTable) -> None:
     """Merge the loads since the last refresh into the feature table.
 
     The table remembers which loads it covers, so a refresh after any number of loads, or
     after a failed refresh, catches up, and one without new loads changes nothing. The first
     refresh builds the whole table, as does the first after a stored table was rewritten.
-
-    Returns the rows written, with ``is_new`` for those that replaced no stored row.
     """
     covered = target.notes().get("covers", {})
     reached = {name: table.bookmark() for name, table in store.tables.items()}
@@ -61,21 +59,19 @@ def refresh_features(store: Store, target: KeyedTable) -> DataFrame:
 
     if any(rows is None for rows in added):
         rebuilt = features.without_rounding_noise(features.feature_table(prices, news))
-        target.replace(rebuilt, covers=reached)
-        return target.read().withColumn("is_new", F.lit(True))
+        target.replace(rebuilt, {"covers": reached})
+        return
 
     with cached(_days_to_restate(target.read(), prices, *added)) as days:
         # An offset can put a publication on the day before or after the one that it names.
         nearby_news = news.where(_text_within(F.col("published_at"), days, margin_days=1))
         changed = features.with_day_sentiment(days, daily.daily_sentiment(nearby_news))
-        return merge_changed_days(target, features.without_rounding_noise(changed), covers=reached)
+        merge_changed_days(target, features.without_rounding_noise(changed), {"covers": reached})
 
 
-def merge_changed_days(target: KeyedTable, days: DataFrame, **notes: object) -> DataFrame:
-    """Store new figures for some days, with the trends that they move, and return those rows."""
-    restated = checkpointed(features.restated_features(target.read(), days))
-    target.upsert(restated, **notes)
-    return restated
+def merge_changed_days(target: KeyedTable, days: DataFrame, notes: dict | None = None) -> None:
+    """Store new figures for some days, together with the trends that they move."""
+    target.upsert(features.restated_features(target.read(), days), notes)
 
 
 def _undated_rows(rolled_up: DataFrame) -> int:

@@ -32,8 +32,8 @@ def create_tables(
 
     def start(table: StoredTable, history: str | None) -> None:
         table.create(None if copy else history)
-        if copy and history and table.read().isEmpty():
-            table.insert(read_table(store.spark, history, table.schema))
+        if copy and history:
+            _fill_if_empty(table, read_table(store.spark, history, table.schema))
 
     side_by_side(
         store.spark,
@@ -57,6 +57,13 @@ def append_to_database(database: Database, prices: DataFrame, news: DataFrame) -
     side_by_side(database.spark, *appends)
 
 
+def import_database(database: Database, store: Store) -> None:
+    """Start the stored tables with the rows and ids that a SQL database holds."""
+    create_tables(store)
+    for name, table in store.tables.items():
+        _fill_if_empty(table, database.scan(name, table.schema))
+
+
 def describe_database(database: Database) -> DataFrame:
     """Per table and ticker, totals by which a copy in a database can be checked."""
     summaries = (
@@ -74,6 +81,11 @@ def describe_database(database: Database) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
+def _fill_if_empty(table: StoredTable, history: DataFrame) -> None:
+    if table.read().isEmpty():
+        table.insert(history)
+
+
 def _describe(name: str, table: StoredTable) -> DataFrame:
     columns = [
         F.struct(

@@ -15,12 +15,13 @@ from tapetone.operators.daily import dated_prices, timed_prices
 from tapetone.operators.quality import broken_rules
 from tapetone.operators.repeats import distinct_prices
 from tapetone.operators.sentiment import with_sentiment
-from tapetone.session import cached, checkpointed, side_by_side
+from tapetone.session import cached, side_by_side
 from tapetone.sources.folders import Location
 from tapetone.sources.keyed import KeyedTable
+from tapetone.sources.landed import Feed
 from tapetone.sources.quarantine import Quarantine
 from tapetone.sources.results import replace_table
-from tapetone.sources.stored import StoredTable
+from tapetone.sources.stored import Store, StoredTable
 from tapetone.sources.tables import read_table
 
 
@@ -69,6 +70,14 @@ def bar_history(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.BAR_HISTORY, BAR_KEY, "day", day_text(F.col("bar_ts")))
 
 
+def merge_bars(feed: Feed, store: Store, history: KeyedTable) -> None:
+    """Merge the landed bars into the history, which starts from the stored prices."""
+    quarantine = store.quarantine("bar_history")
+    if not history.exists():
+        start_bar_history(store.prices.read(), history, quarantine)
+    upsert_bar_history(feed.read(quarantine), history, quarantine)
+
+
 def start_bar_history(prices: DataFrame, history: KeyedTable, quarantine: Quarantine) -> None:
     """Fill the history with the last stored version of each bar."""
     quarantine.add(
@@ -98,9 +107,9 @@ def upsert_bar_history(bars: DataFrame, history: KeyedTable, quarantine: Quarant
 def _copy_by_day(rows: DataFrame, time: Column, folder: str, name: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/{name}"
     copy = KeyedTable(spark, path, rows.schema, ["ticker", "id"], "day", day_text(time))
-    copy.replace(rows)
+    copy.replace(rows, expected_rows=rows.count())
     with_day = StructType(list(rows.schema)).add("day", "string")
-    totals = checkpointed(
+    return (
         read_table(spark, Location(spark, path).newest().path, with_day)
         .groupBy(F.lit(name).alias("table_name"), "day")
         .agg(
@@ -110,7 +119,3 @@ def _copy_by_day(rows: DataFrame, time: Column, folder: str, name: str) -> DataF
             F.max("id").alias("max_id"),
         )
     )
-    written, expected = totals.agg(F.sum("row_count")).first()[0] or 0, rows.count()
-    if written != expected:
-        raise RuntimeError(f"{copy.path} holds {written} rows, but its source has {expected}")
-    return totals

@@ -27,11 +27,10 @@ def split_by_date(rows: DataFrame, share: Fraction = FITTING_SHARE) -> tuple[Dat
 
     Only the dates are collected, and the calendar bounds their number.
     """
-    dates = sorted(row.date for row in rows.select("date").distinct().collect())
-    if not dates:
-        return rows, rows
-    first_test_date = dates[math.floor(len(dates) * share)]
-    return rows.where(F.col("date") < first_test_date), rows.where(F.col("date") >= first_test_date)
+    day = F.unix_date("date")
+    days = sorted(row[0] for row in rows.select(day).distinct().collect())
+    first_test_day = days[math.floor(len(days) * share)] if days else 0
+    return rows.where(day < first_test_day), rows.where(day >= first_test_day)
 
 
 def quality(scored: DataFrame, probability: str = "p_up") -> Quality:

@@ -6,12 +6,14 @@ parallel lists. The format belongs to no library, so a forest fitted anywhere ca
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapetone.models.inputs import input_names, input_values, is_complete, with_direction
@@ -19,8 +21,10 @@ from tapetone.session import checkpointed
 from tapetone.sources.folders import VERSION, Location
 from tapetone.sources.tables import DataFolder
 
-# About 40 MB of nodes. A larger forest is applied in slices of this size, one after another.
-MAX_BROADCAST_NODES = 1_000_000
+log = logging.getLogger(__name__)
+
+# About 50 MB in a worker. A larger forest is applied in slices of this size, one after another.
+MAX_BROADCAST_NODES = 250_000
 
 
 class SavedForest:
@@ -45,56 +49,64 @@ class SavedForest:
 
         A row with a missing feature stays, with nulls, as every row does if there are no trees.
         """
-        inputs = F.when(is_complete(), input_values(self.input_names))
-        scored = features.withColumn("p_up", self._first_slice(inputs))
+        scored = features.withColumn("p_up", self._first_slice)
         for id_range in self._slices[1:]:
-            leaf_sum = self._leaf_sum(*id_range)
-            scored = checkpointed(scored.withColumn("p_up", F.col("p_up") + leaf_sum(inputs)))
+            running_sum = F.col("p_up") + self._leaf_sum(*id_range)
+            scored = checkpointed(scored.withColumn("p_up", running_sum))
         mean = F.try_divide("p_up", F.lit(self._tree_count))
         return with_direction(scored.withColumn("p_up", mean))
 
     @cached_property
-    def _first_slice(self) -> Callable[[Column], Column]:
+    def _first_slice(self) -> Column:
         return self._leaf_sum(*self._slices[0])
 
-    def _leaf_sum(self, first_id: int, last_id: int) -> Callable[[Column], Column]:
-        """A function from an input array to the summed leaves of one slice of the trees."""
-        shipped = self.trees.sparkSession.sparkContext.broadcast(self._nodes(first_id, last_id))
-        width = len(self.input_names)
-
-        def leaf_sum(inputs):
-            present = inputs.drop_null()
-            columns = present.flatten().to_numpy().reshape(len(present), width).T.copy()
-            total = np.zeros(len(present))
-            for nodes in shipped.value:
-                reached = [(0, np.arange(len(present)))]
-                while reached:
-                    node, rows = reached.pop()
-                    left, right, slot, threshold, up_share = nodes[node]
-                    if left < 0:
-                        total[rows] += up_share
-                    elif len(rows):
-                        goes_left = columns[slot].take(rows) <= threshold
-                        reached.append((left, rows.compress(goes_left)))
-                        reached.append((right, rows.compress(~goes_left)))
-            missing = inputs.is_null().to_numpy(zero_copy_only=False)
-            sums = np.zeros(len(inputs))
-            sums[~missing] = total
-            return pa.array(sums, mask=missing)
-
-        return F.arrow_udf(leaf_sum, "double")
-
-    def _nodes(self, first_id: int, last_id: int) -> list[list[tuple]]:
-        """Each tree of a slice as a list of nodes, with slots in place of input names."""
-        slots = {"": -1} | {name: slot for slot, name in enumerate(self.input_names)}
-        forest = []
-        for tree in sorted(self.trees.where(F.col("tree_id").between(first_id, last_id)).collect()):
-            if unknown := set(tree.split_feature) - set(slots):
-                raise ValueError(f"tree {tree.tree_id} splits on unlisted inputs {sorted(unknown)}")
-            split_slots = [slots[name] for name in tree.split_feature]
-            lists = tree.left_child, tree.right_child, split_slots, tree.threshold, tree.up_share
-            forest.append(list(zip(*lists, strict=True)))
-        return forest
+    def _leaf_sum(self, first_id: int, last_id: int) -> Column:
+        """The summed leaves that a feature row reaches in one slice of the trees."""
+        trees = sorted(self.trees.where(F.col("tree_id").between(first_id, last_id)).collect())
+        split_on = {name for tree in trees for name in tree.split_feature if name}
+        if unlisted := sorted(split_on - set(self.input_names)):
+            log.warning("The forest splits on inputs that its columns do not list: %s", unlisted)
+        names = self.input_names + unlisted
+        slots = {name: slot for slot, name in enumerate(names)}
+        nodes = [_nodes(tree, slots) for tree in trees]
+        walk = _tree_walk(self.trees.sparkSession.sparkContext.broadcast(nodes), len(names))
+        return walk(F.when(is_complete(), input_values(names)))
+
+
+def _nodes(tree: Row, slots: dict[str, int]) -> list[tuple]:
+    """A tree as a list of nodes, with slots in place of input names."""
+    split_slots = map(slots.get, tree.split_feature)
+    lists = tree.left_child, tree.right_child, split_slots, tree.threshold, tree.up_share
+    return list(zip(*lists, strict=True))
+
+
+def _tree_walk(trees: Broadcast, width: int) -> Callable[[Column], Column]:
+    """A function from input arrays to summed leaves, which splits a whole batch at each node.
+
+    It refers to nothing in this package, so executors need not have it installed.
+    """
+
+    def leaf_sum(inputs):
+        present = inputs.drop_null()
+        columns = present.flatten().to_numpy().reshape(len(present), width).T.copy()
+        total = np.zeros(len(present))
+        for nodes in trees.value:
+            reached = [(0, np.arange(len(present)))]
+            while reached:
+                node, rows = reached.pop()
+                left, right, slot, threshold, up_share = nodes[node]
+                if left < 0:
+                    total[rows] += up_share
+                elif len(rows):
+                    goes_left = columns[slot].take(rows) <= threshold
+                    reached.append((left, rows.compress(goes_left)))
+                    reached.append((right, rows.compress(~goes_left)))
+        missing = inputs.is_null().to_numpy(zero_copy_only=False)
+        sums = np.zeros(len(inputs))
+        sums[~missing] = total
+        return pa.array(sums, mask=missing)
+
+    return F.arrow_udf(leaf_sum, "double")
 
 
 def _id_ranges(sizes: list[tuple[int, int]], max_nodes: int) -> list[tuple[int, int]]:

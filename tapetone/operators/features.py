@@ -1,5 +1,8 @@
 """The daily feature table: prices, their trends and the day's news, for every ticker."""
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -8,38 +11,48 @@ from tapetone.operators.daily import DAY_KEY, daily_prices, daily_sentiment
 from tapetone.operators.ranking import last_per_group, top_per_group
 from tapetone.operators.repeats import distinct_news, distinct_prices
 from tapetone.schemas import FEATURES
+from tapetone.session import sifted
 
 SENTIMENT_FEATURES = ("avg_sentiment", "num_articles", "positive_ratio")
 PRICE_FEATURES = ("day_volume", "daily_return", "ma_7", "ma_14", "volatility_7")
 MODEL_FEATURES = SENTIMENT_FEATURES + PRICE_FEATURES
 
-# Each trend column: its aggregate, the daily column that it reads, and the rows that it spans.
-_TRENDS = {
-    "ma_7": (F.avg, "day_close", 7),
-    "ma_14": (F.avg, "day_close", 14),
-    "volatility_7": (F.stddev_samp, "daily_return", 7),
-}
-LONGEST_TREND = max(rows for _, _, rows in _TRENDS.values())
-
 _ROUNDING_NOISE = 1e-12
 
 
+class Trend(NamedTuple):
+    """An aggregate of a daily column over a ticker's last so many rows."""
+
+    name: str
+    aggregate: Callable[[str], Column]
+    column: str
+    rows: int
+
+
+TRENDS = (
+    Trend("ma_7", F.avg, "day_close", 7),
+    Trend("ma_14", F.avg, "day_close", 14),
+    Trend("volatility_7", F.stddev_samp, "daily_return", 7),
+)
+LONGEST_TREND = max(trend.rows for trend in TRENDS)
+
+
 def by_date() -> WindowSpec:
     """A ticker's daily rows in order."""
     return Window.partitionBy("ticker").orderBy("date")
 
 
-def with_trends(days: DataFrame) -> DataFrame:
-    """Add the moving averages and the volatility.
+def with_trends(days: DataFrame, trends: Sequence[Trend] = TRENDS) -> DataFrame:
+    """Add the moving averages and the volatility, or other trends.
 
     They count a ticker's rows, not calendar days, and are null until their window is full and
     while any value in it is missing.
     """
-    trends = {}
-    for name, (aggregate, column, rows) in _TRENDS.items():
+    added = {}
+    for name, aggregate, column, rows in trends:
         frame = by_date().rowsBetween(1 - rows, Window.currentRow)
-        trends[name] = F.when(F.count(column).over(frame) == rows, aggregate(column).over(frame))
-    return days.withColumns(trends)
+        added[name] = F.when(F.count(column).over(frame) == rows, aggregate(column).over(frame))
+    return days.withColumns(added)
 
 
 def with_day_sentiment(days: DataFrame, sentiment: DataFrame) -> DataFrame:
@@ -82,26 +95,21 @@ def features_without_repeats(prices: DataFrame, news: DataFrame) -> DataFrame:
 
 
 def restated_features(stored: DataFrame, changed_days: DataFrame) -> DataFrame:
-    """The feature rows to write after some days changed, with a flag for those that are new.
+    """The feature rows to write after some days changed or were added.
 
     ``changed_days`` holds the final daily figures of those days, without trends. A changed
     day also moves the trends of the rows whose windows reach back to it, and of no others.
     """
-    history = stored.join(changed_days.select("ticker").distinct(), "ticker", "left_semi")
+    history = sifted(stored, changed_days.select("ticker").distinct())
     versions = history.withColumn("changed", F.lit(False)).unionByName(
         changed_days.withColumn("changed", F.lit(True)), allowMissingColumns=True
     )
     stored_first = Window.partitionBy("ticker").orderBy("date", "changed")
-
-    def same_day(neighbour: Column) -> Column:
-        return neighbour.over(stored_first).eqNullSafe(F.col("date"))
-
-    is_new = F.col("changed") & ~same_day(F.lag("date"))
-    flagged = versions.withColumns({"superseded": same_day(F.lead("date")), "is_new": is_new})
-    days = flagged.where(~F.col("superseded"))
+    superseded = F.lead("date").over(stored_first).eqNullSafe(F.col("date"))
+    days = versions.withColumn("superseded", superseded).where(~F.col("superseded"))
     reach = by_date().rowsBetween(1 - LONGEST_TREND, Window.currentRow)
     restated = with_trends(days).withColumn("affected", F.max("changed").over(reach))
-    return restated.where("affected").select(*FEATURES.names, "is_new")
+    return restated.where("affected").select(*FEATURES.names)
 
 
 def without_rounding_noise(features: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapetone.functions.numbers import nan_to_null, total_volume
 from tapetone.operators.ranking import top_per_group
 from tapetone.operators.responses import ARTICLE_KEY, SAME_ARTICLE
-from tapetone.session import checkpointed, is_small
+from tapetone.session import checkpointed, sifted
 from tapetone.sources.keyed import without_matches
 
 
@@ -33,9 +33,7 @@ def unseen_articles(headlines: DataFrame, news: DataFrame) -> DataFrame:
     earliest = [F.asc(name) for name in ("fetched_at", *ARTICLE_KEY)]
     offered = checkpointed(top_per_group(headlines, SAME_ARTICLE, earliest, 1).drop("rank"))
     hashed = F.xxhash64(*SAME_ARTICLE).alias("hash")
-    held, hashes = news.select(*SAME_ARTICLE, hashed), offered.select(hashed)
-    if is_small(hashes):
-        held = held.join(F.broadcast(hashes), "hash", "left_semi")
+    held = sifted(news.select(*SAME_ARTICLE, hashed), offered.select(hashed))
     return checkpointed(without_matches(offered, held.distinct(), SAME_ARTICLE))
 
 

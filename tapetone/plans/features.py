@@ -1,6 +1,7 @@
 """Queries on daily prices, daily sentiment and the features built from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapetone.jobs import features as feature_jobs
 from tapetone.jobs.ingest import ingest_both
@@ -22,9 +23,10 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     store = work.store("stock_prices", "news_sentiment")
     table = feature_jobs.feature_store(spark, work.output("features"))
     feature_jobs.refresh_features(store, table)
+    days_before = table.read().select(*daily.DAY_KEY, F.lit(False).alias("is_new"))
     ingest_both(work.price_feed, work.news_feed, work.watchlists, work.lexicon, store)
-    written = feature_jobs.refresh_features(store, table).select(*daily.DAY_KEY, "is_new")
-    return table.read().join(written, list(daily.DAY_KEY), "left").fillna(False, ["is_new"])
+    feature_jobs.refresh_features(store, table)
+    return table.read().join(days_before, list(daily.DAY_KEY), "left").fillna(True, ["is_new"])
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:

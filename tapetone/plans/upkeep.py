@@ -40,7 +40,5 @@ def upsert_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all feed bars into a history with one row per ticker and bar time."""
     work = Workspace(spark, data_dir)
     history = upkeep.bar_history(spark, work.output("bar_history"))
-    quarantine = work.store().quarantine("bar_history")
-    upkeep.start_bar_history(work.prices, history, quarantine)
-    upkeep.upsert_bar_history(work.bars, history, quarantine)
+    upkeep.merge_bars(work.price_feed, work.store("stock_prices"), history)
     return history.read()

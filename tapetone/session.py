@@ -105,6 +105,14 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(lookup) if is_small(lookup, max_bytes) else lookup
 
 
+def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, during their scan, the rows that match none of ``keys``, if those are few enough.
+
+    This only spares a later shuffle. With many keys it would cost one, so all rows are kept.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

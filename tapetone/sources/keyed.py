@@ -11,7 +11,7 @@ from tapetone.functions.times import month_start
 from tapetone.session import cached
 from tapetone.sources.folders import VERSION, Location
 from tapetone.sources.results import Manifest
-from tapetone.sources.tables import in_schema, read_folders
+from tapetone.sources.tables import in_schema, read_folders, read_table
 
 DEFAULT_BUCKETS = 16
 
@@ -48,6 +48,10 @@ class KeyedTable:
     gather: bool = True
     _idle_versions: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return Location(self.spark, self.path).last_number(VERSION) > 0
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those of some partitions, such as days; none before the first write."""
         if partitions is None:
@@ -62,11 +66,13 @@ class KeyedTable:
         """The notes that came with the last change."""
         return self._manifest().notes
 
-    def replace(self, rows: DataFrame, **notes: object) -> None:
-        """Make ``rows`` the whole table."""
-        self._publish(rows, self._manifest().folders, notes)
+    def replace(
+        self, rows: DataFrame, notes: dict | None = None, expected_rows: int | None = None
+    ) -> None:
+        """Make ``rows`` the whole table, unless other than ``expected_rows`` were written."""
+        self._publish(rows, self._manifest().folders, notes, expected_rows)
 
-    def upsert(self, rows: DataFrame, **notes: object) -> None:
+    def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Put ``rows`` in place of all stored rows that share a key with them."""
         with cached(in_schema(rows, self.schema)) as changes:
             touched = self._folders_of(self._partitions_of(changes))
@@ -76,11 +82,12 @@ class KeyedTable:
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those ``rows`` whose key is not stored yet; no stored row is written again."""
         with cached(in_schema(rows, self.schema)) as offered:
-            self._publish(without_matches(offered, self.read_near(offered), self.key), [], {})
+            self._publish(without_matches(offered, self.read_near(offered), self.key), replaced=[])
 
     def _manifest(self) -> Manifest:
-        table = Location(self.spark, self.path)
-        return Manifest.of(table.newest()) if table.last_number(VERSION) else Manifest()
+        if not self.exists():
+            return Manifest()
+        return Manifest.of(Location(self.spark, self.path).newest())
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [row[0] for row in rows.select(self.partition.cast("string")).distinct().collect()]
@@ -92,16 +99,26 @@ class KeyedTable:
     def _read(self, folders: list[str]) -> DataFrame:
         return read_folders(self.spark, self.path, folders, self.schema)
 
-    def _publish(self, rows: DataFrame, replaced: list[str], notes: dict) -> None:
+    def _publish(
+        self,
+        rows: DataFrame,
+        replaced: list[str],
+        notes: dict | None = None,
+        expected_rows: int | None = None,
+    ) -> None:
         name = self.partition_name
         rows = in_schema(rows, self.schema).withColumn(name, self.partition.cast("string"))
         if self.gather:
             rows = rows.repartitionByRange(name, *self.key)
         with Location(self.spark, self.path).publishing() as version:
             rows.sortWithinPartitions(name, *self.key).write.parquet(version.path, partitionBy=name)
+            if expected_rows is not None:
+                found = read_table(self.spark, version.path, self.schema).count()
+                if found != expected_rows:
+                    raise RuntimeError(f"{found} of {expected_rows} rows reached {self.path}")
             written = [f"{version.name}/{folder}" for folder in version.names(f"{name}=*")]
             in_use = sorted(set(self._manifest().folders) - set(replaced)) + written
-            Manifest(self.schema.jsonValue(), in_use, notes).write(version)
+            Manifest(self.schema.jsonValue(), in_use, notes or {}).write(version)
         self._idle_versions |= dict.fromkeys(written, 0)
         self._expire_own_folders(in_use)
 

@@ -8,7 +8,8 @@ Both are plain Parquet::
 A load is checked before it is published, so a failed or refused one stores nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -119,8 +120,7 @@ class StoredTable:
 
         Each task numbers its own range of the sorted rows, so the ids have gaps.
         """
-        version = self._root.newest()
-        with version.publishing(_LOAD) as load:
+        with self._next_load() as (version, load):
             top_id = _top_id(version)
             ids = F.monotonically_increasing_id() + (top_id + 1)
             self._write_load(rows.orderBy(*order_by).withColumn("id", ids), load, top_id)
@@ -128,8 +128,7 @@ class StoredTable:
 
     def insert(self, rows: DataFrame) -> None:
         """Store ``rows`` under the ids that they bring."""
-        version = self._root.newest()
-        with version.publishing(_LOAD) as load:
+        with self._next_load() as (version, load):
             written = self._write_load(rows, load, _top_id(version))
             ids = written.select("id").union(self.read().select("id"))
             if repeated := ids.groupBy("id").count().where(F.col("count") > 1).count():
@@ -148,6 +147,15 @@ class StoredTable:
             if self.bookmark() != start:
                 raise RuntimeError(f"{self.path} took a load during its rewrite; run it again")
 
+    @contextmanager
+    def _next_load(self) -> Iterator[tuple[Location, Location]]:
+        """The present version, and the hidden folder that will be its next load."""
+        version = self._root.newest()
+        with version.publishing(_LOAD) as load:
+            yield version, load
+            if self.version() != version.name:
+                raise RuntimeError(f"{self.path} was rewritten during a load; run it again")
+
     def _read_loads(self, version: Location, after: int = 0) -> DataFrame:
         loads = [numbered(_LOAD, no + 1) for no in range(after, version.last_number(_LOAD))]
         return read_folders(self.spark, version.path, loads, self._file_schema)

@@ -92,13 +92,10 @@ def stream_predictions(
 
     def predict_again(batch: DataFrame) -> None:
         with cached(batch) as days:
-            restated = latest_rows(merge_changed_days(features, days))
-        # A correction too old to reach a ticker's latest day leaves its prediction alone.
-        standing = target.read_near(restated).select("ticker", F.col("date").alias("standing"))
-        latest = restated.join(standing, "ticker", "left").where(
-            F.col("standing").isNull() | (F.col("date") >= F.col("standing"))
-        )
-        target.upsert(forest.predict(latest))
+            merge_changed_days(features, days)
+            tickers = days.select("ticker").distinct()
+            latest = latest_rows(features.read().join(tickers, "ticker", "left_semi"))
+            target.upsert(forest.predict(latest))
 
     return start_batches(_running_days(prices, news), predict_again, checkpoint, every)
 

@@ -4,8 +4,11 @@ import pytest
 
 from tapetone.cli import main
 from tapetone.plans.sql import statement
+from tapetone.plans.workspace import Workspace
 from tapetone.schemas import PREDICTIONS
+from tapetone.sources.database import Database
 from tapetone.sources.results import read_result
+from tapetone.sources.stored import Store
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -38,6 +41,18 @@ def test_setting_up_loading_and_predicting(spark, awkward_dir, tmp_path):
     assert_same_rows(read_result(spark, str(output)), expected.select(PREDICTIONS.names))
 
 
+def test_moving_the_store_through_a_database(spark, awkward_dir, tmp_path):
+    original = Workspace(spark, awkward_dir).store("stock_prices", "news_sentiment")
+    url, moved = Database.embedded(spark, f"{tmp_path}/db").url, Store(spark, f"{tmp_path}/store")
+
+    run("export-database", store=original.location, url=url)
+    run("import-database", store=moved.location, url=url)
+    run("refresh-features", store=moved.location, output=tmp_path / "features")
+
+    features = read_result(spark, f"{tmp_path}/features")
+    assert_same_rows(features, run_sql(statement("feature_table"), awkward_dir))
+
+
 def test_running_a_named_query(spark, awkward_dir, capsys):
     run("query", name="missing_tickers", data=awkward_dir)
     assert "ABSENT" in capsys.readouterr().out

@@ -1,7 +1,7 @@
 """What the batch jobs promise beyond their results: reports, retries and reruns."""
 
 import json
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,7 +97,7 @@ def test_an_untitled_article_uses_up_its_place_on_the_page(spark, store):
     assert report(spark, store, "search_counts") == [("AAA", 2, 1)]
 
 
-def test_a_refresh_restates_just_the_rows_that_late_ones_reach(spark, store, tmp_path):
+def test_a_refresh_catches_up_with_late_rows_and_with_a_rescoring(spark, store, tmp_path):
     history = [
         price(100 * n + day, f"2025-01-{day:02} 10:00:00", 10.0 + day, ticker=ticker)
         for n, ticker in enumerate(["AAA", "BBB"])
@@ -110,12 +110,12 @@ def test_a_refresh_restates_just_the_rows_that_late_ones_reach(spark, store, tmp
     load_polls(spark, store, bar(1, 0, "2025-01-01 10:00", close=99.0))
     load_responses(spark, store, response(1, "weak", published_at="2025-01-02T23:30:00-05:00"))
     load_responses(spark, store, response(2, "weak", published_at="1970-01-01T00:00:00Z"))
-    written = refresh_features(store, table)
+    refresh_features(store, table)
 
     assert_same_rows(table.read(), feature_table(store.prices.read(), store.news.read()))
-    reached = [("AAA", date(2025, 1, day), day == 1) for day in range(1, 17)]
-    assert values(written, "ticker", "date", "is_new") == reached
-    assert refresh_features(store, table).isEmpty()
+    files = sorted(table.read().inputFiles())
+    refresh_features(store, table)
+    assert sorted(table.read().inputFiles()) == files
 
     upkeep.rescore_history(store.news, lexicon(spark, {"weak": 1.0}))
     refresh_features(store, table)

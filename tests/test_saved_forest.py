@@ -53,6 +53,7 @@ def test_the_threshold_goes_left_and_an_even_chance_is_down(spark):
     assert calls == [(None, None, None), (0, "DOWN", 0.5), (1, "UP", 0.9)]
 
 
-def test_trees_must_split_on_the_models_own_inputs(spark):
-    with pytest.raises(ValueError, match="unlisted inputs"):
-        stump(spark, "ma_7", "ma_14").predict(days_with_ma_7(spark, 1.0))
+def test_an_input_that_only_the_trees_name_is_matched_too_but_reported(spark, caplog):
+    predicted = stump(spark, "ma_7", "ma_14").predict(days_with_ma_7(spark, 2.0))
+    assert values(predicted, "p_up") == [0.9]
+    assert "ma_7" in caplog.text

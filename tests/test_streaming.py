@@ -1,5 +1,6 @@
 """Streams end up with the batch results, whatever the arrival order, batches and restarts."""
 
+import os
 import time
 from dataclasses import replace
 from datetime import date, timedelta
@@ -155,6 +156,27 @@ def test_an_article_is_passed_on_once_across_batches_and_restarts(spark, store,
     assert values(table.read(), "headline") == ["a", "b", "b", "c"]
 
 
+def test_a_stream_takes_old_files_but_not_a_load_that_was_never_published(spark, store, tmp_path):
+    seen = []
+
+    def catch_up():
+        def record(batch):
+            seen.extend(values(batch, "id"))
+
+        await_all(start_batches(store.prices.stream(), record, f"{tmp_path}/checkpoint", ONCE))
+
+    version = Path(store.prices.path) / store.prices.version()
+    land(version / "_staging-of-a-killed-run" / "load", schemas.STOCK_PRICES, [price(9, "")])
+    store.prices.insert(frame(spark, schemas.STOCK_PRICES, [price(1, "")]))
+    catch_up()
+    store.prices.insert(frame(spark, schemas.STOCK_PRICES, [price(2, "")]))
+    for file in max(version.glob("load-*")).iterdir():
+        os.utime(file, (1, 1))
+    catch_up()
+
+    assert seen == [1, 2]
+
+
 def test_a_failed_stream_stops_the_others_and_is_reported(spark, tmp_path):
     folder = land(tmp_path / "prices", schemas.STOCK_PRICES, [price(1, "")])
     rows = stream_files(spark, folder, schemas.STOCK_PRICES)

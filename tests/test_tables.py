@@ -142,6 +142,13 @@ def test_an_upsert_rewrites_only_its_partitions_and_only_if_it_succeeds(spark, t
     assert superseded_folders(spark, table.path) == [f"{tmp_path}/version-0000001/month=2025-02-01"]
 
 
+def test_a_copy_that_lost_rows_is_not_published(spark, tmp_path):
+    table = monthly_table(spark, str(tmp_path), DAILY_SENTIMENT)
+    with pytest.raises(RuntimeError, match="1 of 2 rows"):
+        table.replace(days(spark, (1, 6, 1)), expected_rows=2)
+    assert table.read().isEmpty()
+
+
 def test_a_long_run_expires_only_folders_that_it_wrote(spark, tmp_path):
     monthly_table(spark, str(tmp_path), DAILY_SENTIMENT).upsert(days(spark, (1, 6, 0)))
     table = monthly_table(spark, str(tmp_path), DAILY_SENTIMENT)
