@@ -29,8 +29,11 @@ LOADED_NEWS_COLUMNS = (*news_feed.ARTICLE_KEY, *NEWS_SENTIMENT.names)
 
 
 def ingest_prices(feed: Feed, watchlists: DataFrame, store: Store) -> DataFrame:
-    """Load every poll that has landed in the price feed."""
-    return load_polls(feed.read(store.quarantine(PRICES)), watchlists, store)
+    """Load every poll that has landed in the price feed.
+
+    A garbled line stays as a blank bar, so that it rejects its poll if it is the last one.
+    """
+    return load_polls(feed.read(store.quarantine(PRICES), with_blanks=True), watchlists, store)
 
 
 def ingest_news(

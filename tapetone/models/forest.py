@@ -23,6 +23,9 @@ from tapetone.sources.tables import DataFolder, no_rows, small_table
 # Declaring both classes keeps the probability of a rise defined when only falls were seen.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# From fewer rows a tree might draw none at all.
+_MIN_ROWS_TO_SAMPLE = 50
+
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 1_000, 1_000_000
 
 
@@ -38,7 +41,7 @@ class ForestSettings:
     num_trees: int = 30
     max_depth: int = 4
     max_bins: int = 32
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 5
     min_leaf_share: float = 0.005
     row_share: float = 0.7
     input_share: float = 0.5
@@ -86,7 +89,7 @@ class DirectionForest:
             maxBins=settings.max_bins,
             minInstancesPerNode=leaf_rows,
             bootstrap=False,
-            subsamplingRate=settings.row_share if rows >= 2 * leaf_rows else 1.0,
+            subsamplingRate=settings.row_share if rows >= _MIN_ROWS_TO_SAMPLE else 1.0,
             featureSubsetStrategy=str(float(settings.input_share)),
             seed=settings.seed,
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -18,6 +18,7 @@ PENALTY = 0.005
 
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-13
+_FLAT_SLOPE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,8 @@ class LogisticBaseline:
         ).fit(training.select("label", vector.alias("features")))
         weights = dict(zip(MODEL_FEATURES, model.coefficients.toArray().tolist(), strict=True))
         steps = model.summary.totalIterations
-        return cls(means, deviations, weights, model.intercept, steps, steps < _MAX_ITERATIONS)
+        fitted = cls(means, deviations, weights, model.intercept, steps, converged=False)
+        return replace(fitted, converged=fitted._steepest_slope(training, penalty) < _FLAT_SLOPE)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticBaseline:
@@ -60,6 +62,15 @@ class LogisticBaseline:
         log_odds = sum(inputs[name] * weight for name, weight in self.weights.items())
         return features.withColumn("p_up", 1 / (1 + F.exp(-(log_odds + self.intercept))))
 
+    def _steepest_slope(self, training: DataFrame, penalty: float) -> float:
+        """The largest partial derivative of the penalised loss, which is 0 at its minimum."""
+        error = F.col("p_up") - F.col("label")
+        slopes = [
+            F.avg(error * value) + 2 * penalty * self.weights[name]
+            for name, value in _standardised(self.means, self.deviations).items()
+        ]
+        return max(map(abs, self.with_probability(training).agg(F.avg(error), *slopes).first()))
+
 
 def _moments(training: DataFrame) -> tuple[dict[str, float], dict[str, float], set[int]]:
     """Each feature's mean and sample deviation, and the labels that occur, in one pass."""

@@ -16,8 +16,8 @@ _REVISION_ORDER = ("polled_at", "poll_id", "bar_no")
 
 
 def last_bar_of_each_poll(bars: DataFrame) -> DataFrame:
-    """One row per poll and ticker, however often the poll landed."""
-    return last_per_group(bars, POLL_KEY, ["bar_ts", "bar_no"])
+    """One row per poll and ticker, however often it landed; an intact copy beats a blank."""
+    return last_per_group(bars, POLL_KEY, ["bar_ts", "bar_no", "volume"])
 
 
 def usable_bars(bars: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tapetone import schemas
+from tapetone.functions.numbers import all_present
 from tapetone.session import computed_once
 from tapetone.sources.quarantine import Quarantine
 from tapetone.sources.tables import stream_files
@@ -18,8 +19,14 @@ FILE_FORMATS = ("parquet", "csv", "json")
 _TEXT_LINES = StructType().add("value", "string")
 _CORRUPT = "_corrupt_record"
 
-# With Spark's default null marker a quoted empty string would turn into null as well.
-_CSV_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "escape": '"', "nullValue": "\x00"}
+_CSV_OPTIONS = {
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "escape": '"',
+    # Python's spelling; "NaN" is read as a number anyway.
+    "nanValue": "nan",
+    # With the default marker, a quoted empty string would turn into null as well.
+    "nullValue": "\x00",
+}
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 
@@ -27,9 +34,10 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "fa
 class Feed:
     """A landing folder with the schema of its records.
 
-    CSV and JSON files hold one record per line. They are read as text and parsed line by
-    line, so that a bad line keeps its raw text and file name, cannot swallow its neighbours,
-    and is bad whichever columns a query goes on to use.
+    JSON files hold one record per line, and so do CSV files, in the schema's order and with or
+    without a header. They are read as text and parsed line by line, so that a bad line keeps
+    its raw text and file name, cannot swallow its neighbours, and is bad whichever columns a
+    query goes on to use.
     """
 
     spark: SparkSession
@@ -52,10 +60,10 @@ class Feed:
         """The news feed: one raw answer for each search request."""
         return cls(spark, path, schemas.NEWS_RESPONSES, file_format)
 
-    def read(self, quarantine: Quarantine) -> DataFrame:
-        """The records of every landed file; lines that do not fit go to ``quarantine``."""
+    def read(self, quarantine: Quarantine, with_blanks: bool = False) -> DataFrame:
+        """The ``records`` of every file that has landed."""
         reader = self.spark.read.format(self._scan_format).schema(self._scan_schema)
-        return self.records(self._with_file(reader.load(self.path)), quarantine)
+        return self.records(self._with_file(reader.load(self.path)), quarantine, with_blanks)
 
     def stream(self) -> DataFrame:
         """The landed files as a stream; ``records`` parses each of its batches."""
@@ -64,23 +72,30 @@ class Feed:
             stream_files(self.spark, self.path, self._scan_schema, self._scan_format, **options)
         )
 
-    def records(self, landed: DataFrame, quarantine: Quarantine) -> DataFrame:
-        """Parse landed content, quarantine the bad lines and return the good ones."""
+    def records(
+        self, landed: DataFrame, quarantine: Quarantine, with_blanks: bool = False
+    ) -> DataFrame:
+        """Parse landed content, quarantine the bad lines and return the good ones.
+
+        ``with_blanks`` lets a bad line hold its place if its required fields are legible, as a
+        record whose other fields are null.
+        """
         if self.file_format == "parquet":
             return landed.select(*self.schema.names)
         if self.file_format == "csv":
             header = ",".join(f'"?{name}"?' for name in self.schema.names)
             landed = landed.where(~F.col("value").rlike(rf"\A{header}\z"))
         lines = computed_once(landed, "record", self._parse(F.col("value")))
-        fits = F.col("record")[_CORRUPT].isNull()
-        for name in schemas.required_columns(self.schema):
-            fits &= F.col("record")[name].isNotNull()
-        quarantine.add(
-            lines.where(~fits).select(
-                F.lit("bad_line").alias("reason"), F.col("value").alias("raw"), "file"
-            )
-        )
-        return lines.where(fits).select("record.*").drop(_CORRUPT)
+        identified = all_present(f"record.{name}" for name in schemas.required_columns(self.schema))
+        fits = identified & F.col("record")[_CORRUPT].isNull()
+        bad_lines = lines.where(~fits).select(F.col("value").alias("raw"), "file")
+        quarantine.add(bad_lines.withColumn("reason", F.lit("bad_line")))
+
+        def value(field: StructField) -> Column:
+            parsed = F.col("record")[field.name]
+            return (F.when(fits, parsed) if field.nullable else parsed).alias(field.name)
+
+        return lines.where(identified if with_blanks else fits).select(*map(value, self.schema))
 
     @property
     def _scan_format(self) -> str:

@@ -33,7 +33,8 @@ def stream_prices(
     """Append the last bar of each poll to the stored prices as polls land."""
 
     def load(landed: DataFrame) -> None:
-        load_polls(feed.records(landed, store.quarantine(PRICES)), watchlists, store)
+        bars = feed.records(landed, store.quarantine(PRICES), with_blanks=True)
+        load_polls(bars, watchlists, store)
 
     return start_batches(feed.stream(), load, checkpoint, every)
 

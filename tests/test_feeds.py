@@ -6,10 +6,11 @@ from datetime import datetime
 
 import pytest
 
+from tapetone.jobs.ingest import ingest_prices
 from tapetone.operators.responses import flatten_articles, parse_responses
 from tapetone.schemas import NEWS_RESPONSES, PRICE_BARS
 from tapetone.sources.landed import Feed
-from tests.builders import frame, values
+from tests.builders import frame, values, watchlists
 
 TIMES = "2025-01-06 14:31:00.000001,0,2025-03-09T02:30:00"
 
@@ -48,7 +49,7 @@ def test_csv_lines_that_do_not_fit_are_quarantined_once(spark, store, tmp_path):
     good = [
         f'1," a,""b ",{TIMES},NaN,,28.799999237060547,1.0E-7,5.5',
         f'2,"",{TIMES},1,1,1,1,',
-        f"3, c ,{TIMES},1,1,1,1,1",
+        f"3, c ,{TIMES},nan,1,1,1,1",
     ]
     bad = [
         f"4,AAA,{TIMES},1,1,1,1,n/a",
@@ -74,6 +75,18 @@ def test_csv_lines_that_do_not_fit_are_quarantined_once(spark, store, tmp_path):
     assert all(file.endswith("bars.csv") for file in values(quarantine.read(), "file"))
 
 
+def test_no_earlier_bar_stands_in_for_a_garbled_last_one(spark, store, tmp_path):
+    volumes = [(1, 0, 5), (1, 1, "n/a"), (2, 0, "n/a"), (2, 1, 6), (3, 0, "n/a"), (3, 0, 7)]
+    lines = [
+        f"{poll},AAA,2025-01-06 14:40:00,{no},2025-01-06 09:3{no}:00,1,1,1,1,{volume}"
+        for poll, no, volume in volumes
+    ]
+    (tmp_path / "bars.csv").write_text("\n".join(lines))
+    feed = Feed.of_bars(spark, str(tmp_path / "bars.csv"), "csv")
+    added = ingest_prices(feed, watchlists(spark, "AAA"), store)
+    assert values(added, "poll_id", "volume") == [(2, 6), (3, 7)]
+
+
 def test_a_cut_json_line_gives_no_partial_row(spark, store, tmp_path):
     rows = [(id, "AAA", 500, body, "t") for id, body in enumerate([None, "", '{"a":\n"é\\n"}'])]
     lines = [json.dumps(dict(zip(NEWS_RESPONSES.names, row, strict=True))) for row in rows]

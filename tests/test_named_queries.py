@@ -1,5 +1,6 @@
 """Every named query with a fixed result, against its SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -36,11 +37,28 @@ OPEN_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries, run a few at a time, since one small query leaves most cores idle."""
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["tables"]))
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 @pytest.mark.parametrize("tables", ["awkward_dir", "data_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
+def test_query_matches_its_sql(request, results, tables, name):
     folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder).toArrow()
+    result = results[name, folder].result()
     open_columns = OPEN_COLUMNS.get(STATEMENTS[name], [])
 
     assert result.num_rows > 0

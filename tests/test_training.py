@@ -22,7 +22,7 @@ from tapetone.sources.results import read_result
 from tests.builders import article, frame, values
 from tests.comparing import assert_same_rows
 
-SMALL = ForestSettings(num_trees=8, min_leaf_rows=5)
+SMALL = ForestSettings(num_trees=8)
 KEY = ["ticker", "date"]
 
 
