@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXCHANGE_ZONE = "America/New_York"
+CLOSING_HOUR = 16
 UNDATED = "undated"
 
 # Spark's cast alone also takes bare dates, single digits and stray white space.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapetone.functions.numbers import whole_volume, without_nan
 from tapetone.functions.times import clock_text, event_date
-from tapetone.operators.daily import roll_up_bars
+from tapetone.operators.daily import DAY_KEY, roll_up_bars
 from tapetone.operators.ranking import last_per_group
 from tapetone.schemas import PRICE_BARS, PRICE_COLUMNS
 
@@ -58,5 +58,32 @@ def session_prices(bars: DataFrame) -> DataFrame:
     return roll_up_bars(kept.withColumn("bar_order", F.col("bar_ts")))
 
 
+def poll_coverage(bars: DataFrame) -> DataFrame:
+    """Per ticker and day, how well the last bars of the polls stand in for the whole session.
+
+    Only those bars are stored, so this is the error that the polling interval puts into the
+    features. A bar that ends several polls counts each time in the volume, as it does there.
+    """
+    last_bars = usable_bars(last_bar_of_each_poll(bars)).withColumns(
+        {"date": event_date(F.col("bar_ts")), "bar_order": F.struct("bar_ts", *_REVISION_ORDER)}
+    )
+    sampled = roll_up_bars(last_bars).select(
+        *DAY_KEY,
+        F.col("bars").alias("polls"),
+        F.col("day_volume").alias("sampled_volume"),
+        F.col("daily_return").alias("sampled_return"),
+    )
+    days = session_prices(bars).join(sampled, list(DAY_KEY), "left")
+    return days.fillna(0, ["polls", "sampled_volume"]).select(
+        *DAY_KEY,
+        F.col("bars").alias("session_bars"),
+        "polls",
+        F.try_divide("sampled_volume", "day_volume").alias("volume_share"),
+        F.col("daily_return").alias("session_return"),
+        "sampled_return",
+        (F.signum("sampled_return") == F.signum("daily_return")).alias("same_direction"),
+    )
+
+
 def _cleaned(bars: DataFrame) -> DataFrame:
     return bars.withColumns(without_nan(PRICE_COLUMNS) | {"volume": whole_volume(F.col("volume"))})

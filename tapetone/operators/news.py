@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetone.functions.numbers import without_nan
-from tapetone.functions.times import clock_time, event_date, seconds_between, whole_second
+from tapetone.functions.times import (
+    CLOSING_HOUR,
+    EXCHANGE_ZONE,
+    clock_time,
+    event_date,
+    exchange_time,
+    seconds_between,
+    whole_second,
+)
 from tapetone.operators.daily import (
     DAY_KEY,
     daily_sentiment,
@@ -89,12 +97,51 @@ def point_in_time_sentiment(news: DataFrame) -> DataFrame:
 
 def news_without_prices(prices: DataFrame, news: DataFrame) -> DataFrame:
     """The news days that no feature row takes up, with the ticker's next day that has prices."""
+    days = _with_next_price_date(daily_sentiment(news), prices)
+    unpriced = days.where(~F.col("next_price_date").eqNullSafe(F.col("date")))
+    return unpriced.select(*DAILY_SENTIMENT.names, "next_price_date")
+
+
+def session_sentiment(
+    prices: DataFrame, news: DataFrame, closing_hour: int = CLOSING_HOUR, zone: str = EXCHANGE_ZONE
+) -> DataFrame:
+    """For each day with prices, the sentiment of all news since the ticker's previous close.
+
+    Calendar days lose the weekend's news and credit the evening's to a session that is over.
+    Here each headline goes to the first session that could react to it; a ticker's first
+    session takes all earlier news. ``carried_articles`` counts those from earlier dates.
+    """
+    local = exchange_time(F.col("published_utc"), zone)
+    score, rolled_over = F.col("sentiment_score"), F.hour("local") >= closing_hour
+    totals = (
+        dated_news(news)
+        .withColumn("local", local)
+        .withColumn("date", F.date_add(event_date(F.col("local")), rolled_over.cast("int")))
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.sum(score).alias("total"),
+            F.count(score).alias("scored"),
+            F.count(F.when(rolled_over, score)).alias("after_hours"),
+        )
+    )
+    is_session = F.col("date") == F.col("next_price_date")
+    carried = F.when(is_session, F.col("after_hours")).otherwise(F.col("scored"))
+    sessions = (
+        _with_next_price_date(totals, prices)
+        .where(F.col("next_price_date").isNotNull())
+        .groupBy("ticker", "next_price_date")
+        .agg(
+            F.try_divide(F.sum("total"), F.sum("scored")).alias("avg_sentiment"),
+            F.sum("scored").alias("num_articles"),
+            F.sum(carried).alias("carried_articles"),
+        )
+    )
+    return sessions.withColumnRenamed("next_price_date", "date").fillna(0)
+
+
+def _with_next_price_date(news_days: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each ticker's days with news or prices, and its first day with prices from each on."""
     priced = price_days(prices).withColumn("price_date", F.col("date"))
     from_the_end = Window.partitionBy("ticker").orderBy(F.desc("date"))
-    return (
-        daily_sentiment(news)
-        .join(priced, list(DAY_KEY), "full")
-        .withColumn("next_price_date", F.min("price_date").over(from_the_end))
-        .where(F.col("price_date").isNull())
-        .select(*DAILY_SENTIMENT.names, "next_price_date")
-    )
+    days = news_days.join(priced, list(DAY_KEY), "full")
+    return days.withColumn("next_price_date", F.min("price_date").over(from_the_end))

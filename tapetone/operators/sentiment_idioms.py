@@ -4,6 +4,7 @@ This extends ``sentiment`` by the rest of the published VADER rules. Words, emot
 boosters take their strength from the lexicon table alone. Emoji are read as their Unicode names.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -45,7 +46,7 @@ _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
 _CONTEXT = (-3, -2, -1, 1, 2)
 
 
-def score_with_idioms(headlines: DataFrame, lexicon: DataFrame, key: list[str]) -> DataFrame:
+def score_with_idioms(headlines: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``score`` and ``label`` of each ``headline`` under the full rules, by its unique key."""
     text = F.col("headline")
     split = headlines.select(

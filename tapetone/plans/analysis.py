@@ -38,6 +38,12 @@ def news_without_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.news_without_prices(work.prices, work.news)
 
 
+def session_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trading day's sentiment from all news since the previous close, weekends included."""
+    work = Workspace(spark, data_dir)
+    return news.session_sentiment(work.prices, work.news)
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model feature's approximate distribution, month by month."""
     return drift.monthly_quantiles(Workspace(spark, data_dir).features)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapetone.jobs.features import build_features, feature_store
 from tapetone.operators.dashboard import ticker_history
 from tapetone.operators.features import feature_table, restated_features
-from tapetone.operators.news import recent_headlines
+from tapetone.operators.news import recent_headlines, session_sentiment
 from tapetone.plans.workspace import Workspace
 from tapetone.schemas import NEWS_SENTIMENT, STOCK_PRICES
 from tests.builders import NAN, article, frame, price, values
@@ -120,6 +120,18 @@ def test_history_of_a_chosen_ticker(prices, news):
     assert ticker_history(prices, news, "CCC").isEmpty()
 
 
+def test_news_after_the_close_goes_to_the_next_session(spark, prices):
+    times = ["2024-01-05T20:59:59Z", "2024-01-05T21:00:00Z", "2024-01-07T12:00:00Z"]
+    times += ["2024-01-08T05:00:00Z", "2024-01-08T21:00:00Z"]
+    news = frame(spark, NEWS_SENTIMENT, [article(id, time) for id, time in enumerate(times)])
+    sessions = session_sentiment(prices, news)
+    assert values(sessions, "ticker", "date", "num_articles", "carried_articles") == [
+        ("AAA", FRIDAY, 1, 0),
+        ("AAA", MONDAY, 3, 2),
+        ("BBB", FRIDAY, 0, 0),
+    ]
+
+
 def test_undated_headlines_come_last_and_ties_go_to_the_higher_id(news):
     listed = recent_headlines(news).where(F.col("ticker") == "AAA")
     assert [id for _, id in values(listed, "rank", "id")] == [5, 4, 3, 2, 1, 6]
