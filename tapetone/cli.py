@@ -271,6 +271,7 @@ def query(spark, *, name, data, output=None):
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a subcommand for each command, and an option for each of its keywords."""
     parser = argparse.ArgumentParser(prog="tapetone", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(required=True, metavar="command")
     for function in _COMMANDS:
@@ -284,6 +285,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tapetone").setLevel(logging.INFO)

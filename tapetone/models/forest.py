@@ -49,6 +49,10 @@ class ForestSettings:
     features: tuple[str, ...] = MODEL_FEATURES
     ticker_indicators: bool = True
 
+    def __post_init__(self) -> None:
+        if self.ticker_indicators and self.min_leaf_share <= 0:
+            raise ValueError("min_leaf_share must be positive: it bounds the ticker indicators")
+
     def leaf_rows(self, training_rows: int) -> int:
         """The fewest rows that a leaf may hold."""
         return max(self.min_leaf_rows, math.ceil(self.min_leaf_share * training_rows))

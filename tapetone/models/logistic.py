@@ -50,9 +50,11 @@ class LogisticBaseline:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticBaseline:
+        """The model that was last saved in a folder."""
         return cls(**(Location(spark, folder).newest() / "logistic.json").read_json())
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Save all figures, and whether the fit converged, as the folder's next version."""
         with Location(spark, folder).publishing() as version:
             (version / "logistic.json").write_json(asdict(self))
 

@@ -1,7 +1,9 @@
 """Result tables that are kept current by key, one partition folder at a time."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +81,17 @@ class KeyedTable:
             kept = without_matches(self._read(touched), changes, self.key)
             self._publish(kept.union(changes), touched, notes)
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Add those ``rows`` whose key is not stored yet; no stored row is written again."""
+    def insert_missing(self, rows: DataFrame, max_folders: int = 24) -> None:
+        """Add those ``rows`` whose key is not stored yet, as a further folder per partition.
+
+        Only a partition that has ``max_folders`` already is written again, to merge them.
+        """
         with cached(in_schema(rows, self.schema)) as offered:
-            self._publish(without_matches(offered, self.read_near(offered), self.key), replaced=[])
+            near = self._folders_of(self._partitions_of(offered))
+            counts = Counter(map(basename, near))
+            crowded = [folder for folder in near if counts[basename(folder)] >= max_folders]
+            missing = without_matches(offered, self._read(near), self.key)
+            self._publish(missing.union(self._read(crowded)), crowded)
 
     def _manifest(self) -> Manifest:
         if not self.exists():
@@ -93,8 +102,8 @@ class KeyedTable:
         return [row[0] for row in rows.select(self.partition.cast("string")).distinct().collect()]
 
     def _folders_of(self, partitions: Iterable[object]) -> list[str]:
-        endings = tuple(f"/{self.partition_name}={value}" for value in partitions)
-        return [folder for folder in self._manifest().folders if folder.endswith(endings)]
+        names = {f"{self.partition_name}={value}" for value in partitions}
+        return [folder for folder in self._manifest().folders if basename(folder) in names]
 
     def _read(self, folders: list[str]) -> DataFrame:
         return read_folders(self.spark, self.path, folders, self.schema)

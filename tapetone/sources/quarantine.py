@@ -23,6 +23,7 @@ class Quarantine:
         return f"{self.root}/{self.feed}"
 
     def read(self) -> DataFrame:
+        """Every record refused so far."""
         if not Location(self.spark, self.path).exists():
             return no_rows(self.spark, schemas.QUARANTINE)
         return read_table(self.spark, self.path, schemas.QUARANTINE)

@@ -31,6 +31,7 @@ class Manifest:
 
     @classmethod
     def of(cls, version: Location) -> Manifest:
+        """The manifest of a published version."""
         return cls(**(version / _MANIFEST).read_json())
 
     def write(self, version: Location) -> None:

@@ -209,9 +209,11 @@ class Store:
         return {"stock_prices": self.prices, "news_sentiment": self.news}
 
     def quarantine(self, feed: str) -> Quarantine:
+        """Where the refused records of a feed go."""
         return Quarantine(self.spark, f"{self.location}/quarantine", feed)
 
     def report_path(self, name: str) -> str:
+        """The result table that loads write a report to."""
         return f"{self.location}/reports/{name}"
 
 

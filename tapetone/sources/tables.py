@@ -79,10 +79,12 @@ class DataFolder:
     root: str
 
     def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), _SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
+        """A table as a stream of its files."""
         return stream_files(self.spark, self.path(name), _SCHEMAS[name])

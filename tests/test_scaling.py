@@ -1,17 +1,22 @@
 """The properties of plans that small data cannot show: what is read, shuffled and broadcast."""
 
+import random
 import re
+from bisect import bisect_right
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tapetone.operators.ranking import with_ordinal
+from tapetone.operators.reaction import price_reaction
 from tapetone.plans import analysis, features, headlines, loading
 from tapetone.plans.sql import statement
 from tapetone.plans.workspace import Workspace
+from tapetone.schemas import NEWS_SENTIMENT, STOCK_PRICES
 from tapetone.session import broadcast_if_small, scratch_folder, shared_folder
-from tests.builders import values
+from tests.builders import article, frame, price, values
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -75,6 +80,22 @@ def test_the_price_reaction_scans_prices_once_and_pairs_by_key(spark, awkward_di
     assert_same_rows(reaction, run_sql(statement("headline_price_reaction"), awkward_dir))
 
 
+def test_the_price_reaction_on_a_day_too_busy_for_the_window_buffer(spark):
+    dice, midnight = random.Random(8), datetime(2025, 1, 6)
+    bar_seconds, news_seconds = (sorted(dice.sample(range(86_400), 6_000)) for _ in range(2))
+    bars = [price(s, str(midnight + timedelta(seconds=s)), float(s)) for s in bar_seconds]
+    news = [article(s, (midnight + timedelta(seconds=s)).isoformat()) for s in news_seconds]
+
+    reaction = price_reaction(
+        frame(spark, STOCK_PRICES, bars), frame(spark, NEWS_SENTIMENT, news), zone="UTC"
+    )
+
+    closes = [None, *bar_seconds, None]
+    places = {second: bisect_right(bar_seconds, second) for second in news_seconds}
+    expected = [(second, closes[place], closes[place + 1]) for second, place in places.items()]
+    assert values(reaction, "id", "close_before", "close_after") == expected
+
+
 def test_ordinals_run_on_across_ranges(spark):
     shuffled = spark.range(1000).select((F.col("id") * 7 % 1000).alias("key"))
     numbered = with_ordinal(shuffled, "key", "ordinal")

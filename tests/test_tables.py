@@ -142,6 +142,15 @@ def test_an_upsert_rewrites_only_its_partitions_and_only_if_it_succeeds(spark, t
     assert superseded_folders(spark, table.path) == [f"{tmp_path}/version-0000001/month=2025-02-01"]
 
 
+def test_inserts_keep_stored_rows_and_merge_crowded_partitions(spark, tmp_path):
+    table, folders = monthly_table(spark, str(tmp_path), DAILY_SENTIMENT), []
+    for day in (1, 2, 3):
+        table.insert_missing(days(spark, *{(1, 1, day), (1, day, day)}), max_folders=2)
+        folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert folders == [1, 2, 1]
+    assert values(table.read(), "num_articles") == [1, 2, 3]
+
+
 def test_a_copy_that_lost_rows_is_not_published(spark, tmp_path):
     table = monthly_table(spark, str(tmp_path), DAILY_SENTIMENT)
     with pytest.raises(RuntimeError, match="1 of 2 rows"):
@@ -172,6 +181,11 @@ def test_rows_that_a_retried_task_wrote_twice_reach_the_database_once(spark, tmp
     assert [volume for _, volume in stored] == [id // 2 for id in range(1, 41)]
 
 
+def test_postgresql_gets_its_own_type_for_long_text(spark):
+    definition = Database(spark, "jdbc:postgresql:news").table_definition("news", NEWS_SENTIMENT)
+    assert '"headline" TEXT NOT NULL, "source" TEXT,' in definition
+
+
 def test_values_survive_a_database_exactly(spark, tmp_path):
     database = Database.embedded(spark, str(tmp_path / "database"))
     headline = "株式 📉 " * 20_000
