@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,10 @@ from tapetone.sources.folders import Location
 PENALTY = 0.005
 
 _MAX_ITERATIONS = 200
-_TOLERANCE = 1e-13
-_FLAT_SLOPE = 1e-6
+_TOLERANCE = 1e-7
+
+# A Newton step leaves an error of about its own size squared.
+_FINAL_STEP = 1e-3
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class LogisticBaseline:
         weights = dict(zip(MODEL_FEATURES, model.coefficients.toArray().tolist(), strict=True))
         steps = model.summary.totalIterations
         fitted = cls(means, deviations, weights, model.intercept, steps, converged=False)
-        return replace(fitted, converged=fitted._steepest_slope(training, penalty) < _FLAT_SLOPE)
+        return fitted._after_newton_step(training, penalty)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticBaseline:
@@ -64,14 +67,29 @@ class LogisticBaseline:
         log_odds = sum(inputs[name] * weight for name, weight in self.weights.items())
         return features.withColumn("p_up", 1 / (1 + F.exp(-(log_odds + self.intercept))))
 
-    def _steepest_slope(self, training: DataFrame, penalty: float) -> float:
-        """The largest partial derivative of the penalised loss, which is 0 at its minimum."""
-        error = F.col("p_up") - F.col("label")
-        slopes = [
-            F.avg(error * value) + 2 * penalty * self.weights[name]
-            for name, value in _standardised(self.means, self.deviations).items()
-        ]
-        return max(map(abs, self.with_probability(training).agg(F.avg(error), *slopes).first()))
+    def _after_newton_step(self, training: DataFrame, penalty: float) -> LogisticBaseline:
+        """Finish the fit with one more pass, whose step also tells whether it has converged.
+
+        MLlib stops once the loss barely changes, which leaves the weights a few digits short.
+        """
+        inputs = [F.lit(1.0), *_standardised(self.means, self.deviations).values()]
+        rows = self.with_probability(training).select("label", "p_up", F.array(*inputs).alias("x"))
+        slots = range(len(inputs))
+        slopes = [f"avg((p_up - label) * x[{i}])" for i in slots]
+        curvatures = [f"avg(p_up * (1 - p_up) * x[{i}] * x[{j}])" for i in slots for j in slots]
+        averages = list(rows.selectExpr(*slopes, *curvatures).first())
+        gradient, *hessian = np.reshape(averages, (-1, len(slots)))
+
+        ridge = np.diag([0.0] + [2 * penalty] * len(self.weights))
+        start = np.array([self.intercept, *self.weights.values()])
+        step = np.linalg.solve(hessian + ridge, gradient + ridge @ start)
+        intercept, *weights = (start - step).tolist()
+        return replace(
+            self,
+            intercept=intercept,
+            weights=dict(zip(self.weights, weights, strict=True)),
+            converged=bool(np.abs(step).max() < _FINAL_STEP),
+        )
 
 
 def _moments(training: DataFrame) -> tuple[dict[str, float], dict[str, float], set[int]]:

@@ -13,6 +13,7 @@ from tapetone.operators.repeats import distinct_news, distinct_prices
 from tapetone.schemas import FEATURES
 from tapetone.session import sifted
 
+# The eight daily figures that a direction model reads: three from news and five from prices.
 SENTIMENT_FEATURES = ("avg_sentiment", "num_articles", "positive_ratio")
 PRICE_FEATURES = ("day_volume", "daily_return", "ma_7", "ma_14", "volatility_7")
 MODEL_FEATURES = SENTIMENT_FEATURES + PRICE_FEATURES

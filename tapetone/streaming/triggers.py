@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# How often, by default, each feed is loaded and the derived tables are refreshed.
 PRICE_INTERVAL = timedelta(minutes=15)
 NEWS_INTERVAL = timedelta(minutes=60)
 REFRESH_INTERVAL = timedelta(seconds=300)

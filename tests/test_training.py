@@ -153,10 +153,10 @@ def test_the_logistic_fit_reaches_the_minimum(spark, history, tmp_path):
         curvature = (design.T * (p_up * (1 - p_up))) @ design / len(rows) + ridge
         weights -= np.linalg.solve(curvature, gradient)
 
-    assert rows.p_up.to_numpy() == pytest.approx(p_up, abs=1e-7)
+    assert rows.p_up.to_numpy() == pytest.approx(p_up, abs=1e-9)
     saved = LogisticBaseline.load(spark, str(tmp_path))
     assert saved.converged
-    assert [saved.intercept, *saved.weights.values()] == pytest.approx(weights, abs=1e-6)
+    assert [saved.intercept, *saved.weights.values()] == pytest.approx(weights, abs=1e-9)
 
 
 def test_held_out_quality_is_near_that_of_sentiment_and_is_reported(spark, history, tmp_path):
