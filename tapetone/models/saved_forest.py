@@ -39,7 +39,7 @@ class SavedForest:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SavedForest:
-        """Open the two tables in a folder, or in its newest version if exports go there."""
+        """Open the two tables in a folder, or in its newest version if retraining saves there."""
         place = Location(spark, folder)
         tables = DataFolder(spark, place.newest().path if place.last_number(VERSION) else folder)
         return cls(tables["forest_trees"], tables["model_columns"])

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-MAX_CONCURRENT_JOBS = 4
+MAX_BROADCAST_BYTES = "spark.tapetone.maxBroadcastBytes"
+
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_CONCURRENT_JOBS = 4
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -92,17 +94,18 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
-def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether a table may be broadcast, by its measured size as JSON."""
-    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table's measured size, as JSON, is within the session's bound for broadcasts."""
+    bound = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= bound
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if its measured size allows.
 
     A larger one is left to a shuffled join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(lookup) if is_small(lookup, max_bytes) else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -115,6 +118,6 @@ def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -18,7 +18,7 @@ from tapetone.operators import daily
 from tapetone.operators.daily import DAY_KEY
 from tapetone.operators.features import SENTIMENT_FEATURES, latest_rows
 from tapetone.operators.news import rank_headlines, recent_headlines
-from tapetone.session import cached
+from tapetone.session import cached, sifted
 from tapetone.sources.keyed import DEFAULT_BUCKETS, KeyedTable, monthly_table, ticker_table
 from tapetone.sources.stored import Store
 from tapetone.streaming.triggers import REFRESH_INTERVAL, start_batches
@@ -93,9 +93,8 @@ def stream_predictions(
     def predict_again(batch: DataFrame) -> None:
         with cached(batch) as days:
             merge_changed_days(features, days)
-            tickers = days.select("ticker").distinct()
-            latest = latest_rows(features.read().join(tickers, "ticker", "left_semi"))
-            target.upsert(forest.predict(latest))
+            affected = sifted(features.read(), days.select("ticker").distinct())
+            target.upsert(forest.predict(latest_rows(affected)))
 
     return start_batches(_running_days(prices, news), predict_again, checkpoint, every)
 

@@ -49,9 +49,12 @@ def settings(spark):
 
     def change(changes):
         for key, value in changes.items():
-            original.setdefault(key, spark.conf.get(key))
+            original.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in original.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -9,13 +9,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tapetone.operators.bars import last_bar_of_each_poll
 from tapetone.operators.ranking import with_ordinal
 from tapetone.operators.reaction import price_reaction
+from tapetone.operators.watchlist import only_watched
 from tapetone.plans import analysis, features, headlines, loading
 from tapetone.plans.sql import statement
 from tapetone.plans.workspace import Workspace
 from tapetone.schemas import NEWS_SENTIMENT, STOCK_PRICES
-from tapetone.session import broadcast_if_small, scratch_folder, shared_folder
+from tapetone.session import MAX_BROADCAST_BYTES, broadcast_if_small, scratch_folder, shared_folder
 from tests.builders import article, frame, price, values
 from tests.comparing import assert_same_rows, run_sql
 
@@ -104,11 +106,27 @@ def test_ordinals_run_on_across_ranges(spark):
 
 
 @pytest.mark.parametrize(("max_bytes", "join"), [(10**6, "BroadcastHash"), (10, "SortMerge")])
-def test_only_a_lookup_of_checked_size_is_broadcast(spark, max_bytes, join):
-    lookup = broadcast_if_small(spark.range(100), max_bytes)
+def test_only_a_lookup_of_checked_size_is_broadcast(spark, settings, max_bytes, join):
+    settings({MAX_BROADCAST_BYTES: max_bytes})
+    lookup = broadcast_if_small(spark.range(100))
     assert join in final_plan(spark.range(1000).join(lookup, "id"))
 
 
+@pytest.mark.parametrize(
+    "query", [features.refresh_features, headlines.tone_words, loading.news_search]
+)
+def test_results_are_the_same_when_nothing_may_be_broadcast(spark, settings, awkward_dir, query):
+    settings({MAX_BROADCAST_BYTES: 0})
+    assert_same_rows(query(spark, awkward_dir), run_sql(statement(query.__name__), awkward_dir))
+
+
+def test_polls_are_cut_to_their_last_bar_before_a_large_watchlist(spark, settings, awkward_dir):
+    settings({MAX_BROADCAST_BYTES: 0})
+    work = Workspace(spark, awkward_dir)
+    plan = final_plan(only_watched(last_bar_of_each_poll(work.bars), work.watchlists))
+    assert plan.index("SortMergeJoin") < plan.index("WindowGroupLimit")
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "run"), scratch_folder(spark, "run")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
