@@ -8,7 +8,7 @@ from tapetone.functions.times import publication_time
 from tapetone.operators.ranking import top_per_group
 from tapetone.operators.responses import PAGE_SIZE
 from tapetone.operators.watchlist import watched_tickers
-from tapetone.session import broadcast_if_small
+from tapetone.session import broadcast_if_small, computed_once
 
 DEFAULT_LANGUAGE = "en"
 
@@ -31,7 +31,7 @@ def search_news(
     articles = corpus.where(F.col("lang") == language)
     text = F.concat_ws(" ", "title", "description", "content")
     mentions = (
-        articles.withColumn("published_utc", publication_time(F.col("published_at")))
+        computed_once(articles, "published_utc", publication_time(F.col("published_at")))
         .withColumn("word", F.explode(F.array_distinct(lower_words(text))))
         .join(broadcast_if_small(terms), "word")
         .select("ticker", "article_id", "published_utc")

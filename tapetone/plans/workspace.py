@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapetone.jobs.setup import create_tables
 from tapetone.models.saved_forest import SavedForest
 from tapetone.operators.features import feature_table
 from tapetone.session import scratch_folder
@@ -66,8 +67,8 @@ class Workspace:
     def store(self, *starting_with: str) -> Store:
         """This run's store. The named tables start with the given rows, the others empty."""
         store = Store(self.spark, self.output("store"))
-        for name, table in store.tables.items():
-            table.create(self.tables.path(name) if name in starting_with else None)
+        histories = {name: self.tables.path(name) for name in starting_with}
+        create_tables(store, histories.get("stock_prices"), histories.get("news_sentiment"))
         return store
 
     @cached_property

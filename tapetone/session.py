@@ -86,10 +86,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column, such as parsed text, that later filters will not compute again.
+    """Add a costly column, such as parsed text, that later steps will not compute again.
 
-    Catalyst pushes a filter below a projection by copying the projected expression into it.
-    It cannot do so below a generator, while filters on other columns still reach the scan.
+    Spark copies a projected expression into each filter that it pushes down, and into the loop
+    of a later explode. It leaves a generator alone, and other filters still reach the scan.
     """
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 

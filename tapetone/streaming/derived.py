@@ -5,7 +5,9 @@ new totals of the days that it changed, and those are upserted, so a replay writ
 values again instead of adding to them.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ def stream_daily_sentiment(
     news: DataFrame, target: KeyedTable, checkpoint: str, every: timedelta | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Keep each ticker's daily sentiment current."""
-    return start_batches(daily.daily_sentiment(news), target.upsert, checkpoint, every)
+    return _start_updates(daily.daily_sentiment(news), target.upsert, checkpoint, every)
 
 
 def stream_recent_headlines(
@@ -71,12 +73,8 @@ def stream_features(
     every: timedelta | None = REFRESH_INTERVAL,
 ) -> StreamingQuery:
     """Keep the feature table current."""
-
-    def merge_days(batch: DataFrame) -> None:
-        with cached(batch) as days:
-            merge_changed_days(target, days)
-
-    return start_batches(_running_days(prices, news), merge_days, checkpoint, every)
+    merge_days = partial(merge_changed_days, target)
+    return _start_updates(_running_days(prices, news), merge_days, checkpoint, every)
 
 
 def stream_predictions(
@@ -90,13 +88,12 @@ def stream_predictions(
 ) -> StreamingQuery:
     """Keep the feature table current, and with it each ticker's prediction."""
 
-    def predict_again(batch: DataFrame) -> None:
-        with cached(batch) as days:
-            merge_changed_days(features, days)
-            affected = sifted(features.read(), days.select("ticker").distinct())
-            target.upsert(forest.predict(latest_rows(affected)))
+    def predict_again(days: DataFrame) -> None:
+        merge_changed_days(features, days)
+        affected = sifted(features.read(), days.select("ticker").distinct())
+        target.upsert(forest.predict(latest_rows(affected)))
 
-    return start_batches(_running_days(prices, news), predict_again, checkpoint, every)
+    return _start_updates(_running_days(prices, news), predict_again, checkpoint, every)
 
 
 def start_derived(
@@ -126,6 +123,23 @@ def start_derived(
     ]
 
 
+def _start_updates(
+    totals: DataFrame, write: Callable[[DataFrame], None], checkpoint: str, every: timedelta | None
+) -> StreamingQuery:
+    """Pass the changed rows of a streaming aggregate to ``write``, cached.
+
+    They travel as one struct, which hides their partitioning. Spark does not find the cache of
+    a partitioned batch that a plan uses twice, and would update the state again for each use.
+    """
+
+    def unpack_and_write(batch: DataFrame) -> None:
+        with cached(batch.select("row.*")) as changed:
+            write(changed)
+
+    packed = totals.select(F.struct("*").alias("row"))
+    return start_batches(packed, unpack_and_write, checkpoint, every)
+
+
 def _running_days(prices: DataFrame, news: DataFrame) -> DataFrame:
     """The running figures of each day with prices, from both streams in one aggregation.
 

@@ -65,6 +65,7 @@ def test_a_scheduled_load_runs_at_start_and_again_for_later_files(spark, store,
     landing.mkdir()
 
     def land_poll(poll_id):
+        # One good line and one broken line, both made up for the test.
         line = f"{poll_id},AAA,2025-01-06 14:31:00,0,2025-01-06 09:30:00,1,1,1,1,1"
         (tmp_path / "poll.csv").write_text(f"{line}\nno bar")
         (tmp_path / "poll.csv").rename(landing / f"{poll_id}.csv")
@@ -138,6 +139,18 @@ def test_an_old_row_never_moves_a_prediction_back_in_time(spark, awkward_dir, st
     assert values(predictions.read(), "date") == [date(2025, 1, 30)]
 
 
+def test_a_batch_updates_its_state_only_once(spark, store, tmp_path):
+    rows = [price(day, f"2025-01-{day:02} 10:00:00") for day in range(1, 21)]
+    store.prices.insert(frame(spark, schemas.STOCK_PRICES, rows))
+    streams = store.prices.stream(), store.news.stream()
+    features = feature_store(spark, f"{tmp_path}/features")
+
+    query = derived.stream_features(*streams, features, f"{tmp_path}/checkpoint", ONCE)
+    await_all(query)
+
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == len(rows)
+
+
 def test_an_article_is_passed_on_once_across_batches_and_restarts(spark, store, tmp_path):
     landing, checkpoint = tmp_path / "responses", tmp_path / "checkpoint"
     feed = replace(Feed.of_responses(spark, str(landing)), files_per_batch=1)
