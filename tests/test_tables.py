@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tapetone.jobs.setup import append_to_database, create_tables
 from tapetone.schemas import DAILY_SENTIMENT, NEWS_SENTIMENT, STOCK_PRICES
 from tapetone.sources.database import Database
+from tapetone.sources.folders import Location
 from tapetone.sources.keyed import GRACE_VERSIONS, monthly_table
 from tapetone.sources.results import read_result, replace_table, superseded_folders
-from tapetone.sources.stored import ConstraintError, Store
+from tapetone.sources.stored import ConstraintError, Store, StoredTable
 from tests.builders import NAN, article, frame, land, price, values
 
 NOON = "2025-01-06 12:00:00"
@@ -105,6 +106,23 @@ def test_a_rewrite_does_not_drop_a_load_that_came_meanwhile(spark, store):
     assert values(store.prices.read(), "id") == [1]
 
 
+def test_a_load_does_not_land_in_a_version_that_was_replaced_meanwhile(spark, store, monkeypatch):
+    monkeypatch.setattr(StoredTable, "version", lambda _: "version-0000002")
+    with pytest.raises(RuntimeError, match="run it again"):
+        store.prices.insert(prices(spark, price(1, NOON)))
+    assert store.prices.read().isEmpty()
+
+
+def test_the_second_of_two_writers_is_refused(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    with pytest.raises(FileExistsError), folder.publishing() as slow:
+        (slow / "writer.json").write_json("slow")
+        with folder.publishing() as fast:
+            (fast / "writer.json").write_json("fast")
+    assert folder.names("*") == ["version-0000001"]
+    assert (folder.newest() / "writer.json").read_json() == "fast"
+
+
 def test_a_table_must_be_created_before_use(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store(spark, str(tmp_path)).prices.read()

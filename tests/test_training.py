@@ -91,6 +91,8 @@ def test_the_input_vector_does_not_grow_with_the_tickers(spark):
     rows = rare.union(planted(spark, by_ma_7, ["HOT"]))
     forest = DirectionForest.fit(rows, replace(SMALL, min_leaf_rows=1, min_leaf_share=0.01))
     assert (forest.trained_rows, forest.tickers) == (1080, ["HOT"])
+    with pytest.raises(ValueError, match="bounds the ticker indicators"):
+        replace(SMALL, min_leaf_share=0)
 
 
 @pytest.mark.parametrize(("label", "days"), [(0, 20), (1, 1)])
