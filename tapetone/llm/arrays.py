@@ -40,6 +40,18 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of two columns of 31-bit numbers, in order."""
+    packed = np.sort(first.astype(np.int64) << 32 | second)
+    packed = packed[run_starts(packed)]
+    return packed >> 32, packed & 0xFFFFFFFF
+
+
+def logistic(margins: np.ndarray) -> np.ndarray:
+    """Log-odds as probabilities, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * margins)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A fixed pseudo-random permutation of the unsigned 64-bit integers."""
     for shift, multiplier in _MIX_STEPS:

@@ -5,12 +5,24 @@ Every query takes a session and a folder that holds its tables as ``<name>.parqu
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapetone.llm import mixing, packing, token_files, urls
+from tapetone.llm import (
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    token_files,
+    urls,
+)
+from tapetone.llm.minhash import MinHash
+from tapetone.llm.pseudo_likelihood import MaskedLanguageModel
 from tapetone.llm.runtime import stored
 from tapetone.llm.tokenizing import Tokenization
+from tapetone.llm.toxicity import ToxicityModel
 from tapetone.session import scratch_folder
 
 URL_RULES = (
@@ -20,6 +32,7 @@ URL_RULES = (
     urls.Rule(urls.BLOCK, "net", "/es/"),
     urls.Rule(urls.BLOCK, "net", "/fr/"),
 )
+TOXIC_FROM = 0.5
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SETTINGS = {"total_share": 1.5, "max_epochs": 2}
 SEQUENCE_TOKENS = 2048
@@ -37,6 +50,31 @@ def word_tokenization(end_id: int, folder: str | None = None) -> Tokenization:
     return Tokenization(path, end_id, by_word=True)
 
 
+def is_held_out() -> Column:
+    """The fifth of the documents whose toxicity labels are kept back for testing."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model fitted on the labels of ``docs`` that are not held out."""
+    return ToxicityModel.fit(docs, corpus_table(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed checks and the boosted trees keep it."""
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality.judge_quality(docs, labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out."""
+    docs = corpus_table(spark, data_dir, "documents")
+    scored = toxicity_model(spark, docs, data_dir).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    matches = ["n_matches", "n_misspelt", "n_quoted"]
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *matches)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the URL rules or else by the reputation of its host."""
     return urls.filter_urls(corpus_table(spark, data_dir, "pages"), URL_RULES)
@@ -51,6 +89,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 400-byte string that occurs twice is removed."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return repeats.with_repeated_spans(docs).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(repeats.remaining_bytes(), 256).alias("kept_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors, among all, of each vector whose id is divisible by 50."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at 80% similarity of four-word shingles."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(docs, MinHash(shingle_words=4))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum from them."""
     docs = corpus_table(spark, data_dir, "documents")
@@ -65,3 +128,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack_documents(docs, word_tokenization(end_id=0), SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's masked pseudo-likelihood under a model trained on all of them."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return MaskedLanguageModel.fit(docs).score(docs)

@@ -1,15 +1,17 @@
 """How the corpus operators run: Arrow tasks, intermediate tables and joins on hot keys."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,10 +23,18 @@ Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 4 << 20
+DOCUMENT_KEY = "key struct<doc_id: long, text_hash: long>"
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _HOT_KEYS = 10_000
 _ROWS_PER_SALT = 256
+_RESULTS_PER_BATCH = 4096
+
+
+def document_key() -> Column:
+    """``key``, by which results find their document even if its id is null or used twice."""
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("key")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -42,11 +52,6 @@ def share_package(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
-def arrow_schema(columns: str) -> pa.Schema:
-    """The Arrow form of a column list in DDL."""
-    return to_arrow_schema(StructType.fromDDL(columns))
-
-
 def map_partitions(
     rows: DataFrame,
     transform: Callable[[Batches], Iterable[Columns]],
@@ -59,7 +64,7 @@ def map_partitions(
     A batch holds about ``batch_bytes`` of the column ``sized_by``, so that a task's memory
     follows that bound and the longest value, not the number of rows.
     """
-    schema = arrow_schema(columns)
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(batches: Batches) -> Batches:
         for result in transform(_sliced(batches, sized_by, batch_bytes) if sized_by else batches):
@@ -76,6 +81,23 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(transform, batches), columns, **sizing)
 
 
+def with_text_columns(
+    docs: DataFrame, compute: Callable[[pa.Array], Columns], columns: str
+) -> DataFrame:
+    """Add or replace ``columns`` by what ``compute`` derives from batches of valid ``text``."""
+    kind = StructType.fromDDL(columns)
+    schema = to_arrow_schema(kind)
+
+    def run(texts: pa.Array) -> pa.Array:
+        slices = _sliced(iter([pa.record_batch({"text": texts})]), "text", BATCH_BYTES)
+        parts = [pa.RecordBatch.from_pydict(dict(compute(some["text"])), schema) for some in slices]
+        return pa.concat_arrays([part.to_struct_array() for part in parts])
+
+    share_package(docs.sparkSession)
+    results = F.arrow_udf(run, kind)(F.make_valid_utf8("text"))
+    return docs.withColumns({name: results[name] for name in kind.names})
+
+
 def _sliced(batches: Batches, column: str, limit: int) -> Batches:
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
@@ -134,3 +156,36 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) ->
         "salt", F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
     )
     return left.drop("salts").join(right.drop("salts"), [key, "salt"]).drop("salt")
+
+
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    transform: Callable[[Iterator[dict]], Iterable[tuple]],
+    columns: str,
+) -> DataFrame:
+    """Stream each group's rows, in ``order``, through ``transform``, which yields result rows.
+
+    Unlike ``applyInArrow``, this costs nothing per group and never holds a whole group.
+    """
+    names = StructType.fromDDL(columns).names
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        records = chain.from_iterable(batch.to_pylist() for batch in batches)
+        results = chain.from_iterable(transform(g) for _, g in groupby(records, itemgetter(key)))
+        while some := list(islice(results, _RESULTS_PER_BATCH)):
+            yield dict(zip(names, map(list, zip(*some, strict=True)), strict=True))
+
+    grouped = rows.repartition(key).sortWithinPartitions(key, *order)
+    return map_partitions(grouped, run, columns, sized_by=None)
+
+
+def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """The rows of at most ``most`` labelled ids, chosen by hash, with their 0/1 ``label``.
+
+    Null labels are skipped, and an id with both labels counts as 1. Only the ids are moved.
+    """
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+    by_id = known.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
+    return rows.join(F.broadcast(by_id.orderBy(F.xxhash64("doc_id")).limit(most)), "doc_id")
