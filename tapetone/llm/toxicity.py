@@ -52,7 +52,7 @@ _SPELLINGS = MAX_EDITS + 1
 _SWEEPS = 40
 
 _CANDIDATES = 20_000
-_MIN_DOCUMENTS, _AMPLE_DOCUMENTS = 3, 8
+_MIN_DOCUMENTS, _AMPLE_DOCUMENTS = 3, 5
 _MIN_PRECISION = 0.7
 _TERMS_THAT_EXPLAIN = 2
 
@@ -131,10 +131,10 @@ class _Matches:
         return cls(owners, features, _context_scores(words, plain, places, owners))
 
     def evidence(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per text and feature the summed context scores, with diminishing returns above 1."""
+        """Per text and feature the summed context scores, with diminishing returns on repeats."""
         pairs, inverse = np.unique(self.owners << 32 | self.features, return_inverse=True)
-        totals = np.bincount(inverse, self.context, len(pairs))
-        return pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(totals, np.sqrt(totals))
+        totals = np.bincount(inverse, self.context) / np.sqrt(np.bincount(inverse))
+        return pairs >> 32, pairs & 0xFFFFFFFF, totals
 
 
 @lru_cache(maxsize=1)
@@ -201,7 +201,8 @@ def _learnt_terms(sample: DataFrame) -> list[str]:
     explained_by: dict[int, tuple] = defaultdict(tuple)
     for number, (word, clean) in enumerate(candidates):
         unexplained = [doc for doc in holders[number] if len(explained_by[doc]) < _TERMS_THAT_EXPLAIN]
-        company = len({explained_by[doc] for doc in holders[number]})
+        explained = set(holders[number]).difference(unexplained)
+        company = len(unexplained) + len({explained_by[doc] for doc in explained})
         support = max(len(unexplained), company if company >= _AMPLE_DOCUMENTS else 0)
         if support >= max(_MIN_DOCUMENTS, _MIN_PRECISION * (support + clean)):
             terms.append(word)
