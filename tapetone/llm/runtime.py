@@ -69,6 +69,8 @@ def map_partitions(
     def run(batches: Batches) -> Batches:
         for result in transform(_sliced(batches, sized_by, batch_bytes) if sized_by else batches):
             yield pa.RecordBatch.from_pydict(dict(result), schema)
+        # The worker lives on, and its next task may need the memory for something else.
+        pa.default_memory_pool().release_unused()
 
     share_package(rows.sparkSession)
     return rows.mapInArrow(run, columns)

@@ -131,9 +131,9 @@ class _Matches:
         return cls(owners, features, _context_scores(words, plain, places, owners))
 
     def evidence(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per text and feature the summed context scores, with diminishing returns on repeats."""
+        """Per text and feature the mean context score, which repeats can at most double."""
         pairs, inverse = np.unique(self.owners << 32 | self.features, return_inverse=True)
-        totals = np.bincount(inverse, self.context) / np.sqrt(np.bincount(inverse))
+        totals = 2 * np.bincount(inverse, self.context) / (np.bincount(inverse) + 1)
         return pairs >> 32, pairs & 0xFFFFFFFF, totals
 
 
@@ -200,17 +200,21 @@ def _learnt_terms(sample: DataFrame) -> list[str]:
     terms: list[str] = []
     explained_by: dict[int, tuple] = defaultdict(tuple)
     for number, (word, clean) in enumerate(candidates):
-        unexplained = [doc for doc in holders[number] if len(explained_by[doc]) < _TERMS_THAT_EXPLAIN]
-        explained = set(holders[number]).difference(unexplained)
-        company = len(unexplained) + len({explained_by[doc] for doc in explained})
-        support = max(len(unexplained), company if company >= _AMPLE_DOCUMENTS else 0)
+        support = _support([explained_by[doc] for doc in holders[number]])
         if support >= max(_MIN_DOCUMENTS, _MIN_PRECISION * (support + clean)):
             terms.append(word)
-            for doc in unexplained:
-                explained_by[doc] += (number,)
+            for doc in holders[number]:
+                explained_by[doc] = (*explained_by[doc], number)[:_TERMS_THAT_EXPLAIN]
     return terms
 
 
+def _support(explanations: list[tuple]) -> float:
+    """How many toxic documents speak for a word, given the terms that each is known to hold."""
+    unexplained = sum(1 - len(terms) / _TERMS_THAT_EXPLAIN for terms in explanations)
+    unrelated = explanations.count(()) + len(set(explanations) - {()})
+    return unrelated if unrelated >= _AMPLE_DOCUMENTS else unexplained
+
+
 def _document_counts(batch: pa.RecordBatch) -> Columns:
     words, plain = _plain_words(batch["text"])
     merged = plain.dictionary_encode()
