@@ -22,9 +22,8 @@ from tapetone.operators.features import (
     PRICE_FEATURES,
     SENTIMENT_FEATURES,
     feature_table,
-    latest_rows,
 )
-from tapetone.operators.outcomes import training_set
+from tapetone.operators.outcomes import TRAINING_COLUMNS, is_trainable, training_set, with_next_day
 from tapetone.session import checkpointed, side_by_side
 from tapetone.sources.results import replace_table
 from tapetone.sources.tables import small_table
@@ -60,11 +59,12 @@ def retrain_and_predict(
     for_serving: bool = False,
 ) -> DataFrame:
     """Fit on all history, save the model, and write each ticker's prediction by the saved one."""
-    features = checkpointed(feature_table(prices, news))
-    fitted = DirectionForest.fit(checkpointed(training_set(features)), settings)
-    fitted.save(model_folder, for_serving)
+    days = with_next_day(feature_table(prices, news)).select(*TRAINING_COLUMNS)
+    is_latest = F.col("next_date").isNull()
+    needed = checkpointed(days.where(is_trainable() | is_latest))
+    DirectionForest.fit(needed.where(is_trainable()), settings).save(model_folder, for_serving)
     forest = DirectionForest.load(prices.sparkSession, model_folder)
-    predicted = forest.predict(latest_rows(features)).select(
+    predicted = forest.predict(needed.where(is_latest)).select(
         *DAY_KEY,
         F.lit(forest.trained_rows).cast("long").alias("trained_rows"),
         F.col("p_up").isNotNull().alias("scored"),

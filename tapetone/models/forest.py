@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tapetone.models.inputs import INDICATOR_PREFIX, is_complete, with_direction
 from tapetone.operators.daily import DAY_KEY
 from tapetone.operators.features import MODEL_FEATURES
+from tapetone.operators.ranking import with_ordinal
 from tapetone.schemas import FOREST_TREES, MODEL_COLUMNS
 from tapetone.sources.folders import Location
 from tapetone.sources.tables import DataFolder, no_rows, small_table
@@ -23,10 +24,9 @@ from tapetone.sources.tables import DataFolder, no_rows, small_table
 # Declaring both classes keeps the probability of a rise defined when only falls were seen.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# From fewer rows a tree might draw none at all.
-_MIN_ROWS_TO_SAMPLE = 50
-
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 1_000, 1_000_000
+# MLlib holds four bytes for each row and input, so this keeps a task's rows within 256 MB.
+_MAX_TASK_CELLS = 64_000_000
+_MIN_TASK_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -34,28 +34,22 @@ class ForestSettings:
     """How a forest is grown.
 
     Each tree is fitted on ``row_share`` of the rows, drawn without replacement, and tries
-    ``input_share`` of the inputs at each split. A leaf must hold at least ``min_leaf_rows``
-    rows and at least ``min_leaf_share`` of all rows.
+    ``input_share`` of the inputs at each split. A leaf must hold at least ``min_leaf_rows`` rows.
+
+    MLlib's memory grows with rows times inputs, and each ticker is an input. Where that is too
+    much, ``max_rows`` bounds the labelled rows that are fitted on; they are chosen by hash.
     """
 
     num_trees: int = 30
     max_depth: int = 4
     max_bins: int = 32
     min_leaf_rows: int = 5
-    min_leaf_share: float = 0.005
     row_share: float = 0.7
     input_share: float = 0.5
     seed: int = 7
     features: tuple[str, ...] = MODEL_FEATURES
     ticker_indicators: bool = True
-
-    def __post_init__(self) -> None:
-        if self.ticker_indicators and self.min_leaf_share <= 0:
-            raise ValueError("min_leaf_share must be positive: it bounds the ticker indicators")
-
-    def leaf_rows(self, training_rows: int) -> int:
-        """The fewest rows that a leaf may hold."""
-        return max(self.min_leaf_rows, math.ceil(self.min_leaf_share * training_rows))
+    max_rows: int | None = None
 
 
 DEFAULT_SETTINGS = ForestSettings()
@@ -75,29 +69,26 @@ class DirectionForest:
     def fit(
         cls, training: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS
     ) -> DirectionForest:
-        """Learn ``label`` from the features and a 0/1 indicator for each training ticker.
-
-        A split on an indicator leaves only that ticker's rows on one side, so no tree can use
-        the indicator of a ticker with fewer rows than a leaf needs. Only the others take up a
-        place in the input vector. This rules out no tree, and it bounds the vector, which
-        MLlib holds densely for every row, at ``1 / min_leaf_share`` for any number of tickers.
-        """
+        """Learn ``label`` from the features and a 0/1 indicator for each training ticker."""
+        if settings.max_rows is not None:
+            keyed = training.withColumn("draw", F.xxhash64(F.lit(settings.seed), *DAY_KEY))
+            training = with_ordinal(keyed, "draw", "draw").where(F.col("draw") <= settings.max_rows)
         spark, rows = training.sparkSession, training.count()
         if rows == 0:
             return cls(spark, settings, 0, [], None)
-        leaf_rows = settings.leaf_rows(rows)
-        tickers = _tickers_with_rows(training, leaf_rows) if settings.ticker_indicators else []
+        tickers = _vocabulary(training) if settings.ticker_indicators else []
         classifier = RandomForestClassifier(
             numTrees=settings.num_trees,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
-            minInstancesPerNode=leaf_rows,
+            minInstancesPerNode=settings.min_leaf_rows,
             bootstrap=False,
-            subsamplingRate=settings.row_share if rows >= _MIN_ROWS_TO_SAMPLE else 1.0,
+            subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.input_share)),
             seed=settings.seed,
         )
-        examples = _in_fixed_order(training, rows).withMetadata("label", _TWO_CLASSES)
+        inputs = len(settings.features) + len(tickers)
+        examples = _in_fixed_order(training, rows, inputs).withMetadata("label", _TWO_CLASSES)
         model = classifier.fit(with_input_vector(examples, settings.features, tickers))
         return cls(spark, settings, rows, tickers, model)
 
@@ -106,8 +97,8 @@ class DirectionForest:
         """The model that was last saved in a folder."""
         version = Location(spark, folder).newest()
         saved = (version / "forest.json").read_json()
-        features = tuple(saved["settings"].pop("features"))
-        settings = ForestSettings(features=features, **saved["settings"])
+        values = {name: saved["settings"].get(name, v) for name, v in asdict(DEFAULT_SETTINGS).items()}
+        settings = ForestSettings(**values | {"features": tuple(values["features"])})
         rows = saved["trained_rows"]
         model = RandomForestClassificationModel.load(f"{version.path}/mllib") if rows else None
         return cls(spark, settings, rows, saved["tickers"], model)
@@ -155,12 +146,11 @@ class DirectionForest:
         return dict(zip(names, shares)) | {"ticker": math.fsum(shares[len(names) :])}
 
     def _write_tables(self, tables: DataFolder) -> None:
-        trees = no_rows(self.spark, FOREST_TREES)
-        if self.model:
-            nodes = self.spark.read.parquet(f"{tables.root}/mllib/data")
-            trees = _tree_lists(nodes, self.input_names)
         slots = [(name, slot) for slot, name in enumerate(self.input_names)]
         columns = small_table(self.spark, MODEL_COLUMNS.toDDL(), slots)
+        trees = no_rows(self.spark, FOREST_TREES)
+        if self.model:
+            trees = _tree_lists(self.spark.read.parquet(f"{tables.root}/mllib/data"), columns)
         trees.write.parquet(tables.path("forest_trees"))
         columns.write.parquet(tables.path("model_columns"))
 
@@ -175,29 +165,30 @@ def with_input_vector(rows: DataFrame, features: Sequence[str], tickers: list[st
         ]
         inputs.append("indicators")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
-    return Pipeline(stages=stages).fit(rows).transform(rows)
+    assembled = Pipeline(stages=stages).fit(rows).transform(rows)
+    # MLlib refuses a two-valued input on one row. A lone ticker's is constant, so it can be a number.
+    return assembled.withMetadata("features", {}) if len(tickers) == 1 else assembled
 
 
-def _in_fixed_order(training: DataFrame, rows: int) -> DataFrame:
+def _in_fixed_order(training: DataFrame, rows: int, inputs: int) -> DataFrame:
     """Spread the rows evenly and sort them.
 
     Trees sample rows by position, so a task that is run again must find them where they were.
     """
     cores = training.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
+    tasks = max(min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows * inputs / _MAX_TASK_CELLS))
     return training.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
 
 
-def _tickers_with_rows(training: DataFrame, at_least: int) -> list[str]:
-    frequent = training.groupBy("ticker").count().where(F.col("count") >= at_least)
-    return sorted(row.ticker for row in frequent.collect())
+def _vocabulary(training: DataFrame) -> list[str]:
+    return sorted(row.ticker for row in training.select("ticker").distinct().collect())
 
 
-def _tree_lists(nodes: DataFrame, names: list[str]) -> DataFrame:
+def _tree_lists(nodes: DataFrame, columns: DataFrame) -> DataFrame:
     """Turn one row per node into one row per tree, whose size the depth bounds.
 
     MLlib splits an indicator by naming the value that goes left. That becomes a threshold of
-    one half, with the children swapped if the value is 1.
+    one half, with the children swapped if the value is 1. A tree that drew no row has no vote.
     """
     left_value = F.get("split.leftCategoriesOrThreshold", 0)
     on_indicator = F.col("split.numCategories") > 0
@@ -206,13 +197,15 @@ def _tree_lists(nodes: DataFrame, names: list[str]) -> DataFrame:
     fields = {
         "left_child": F.when(swapped, right).otherwise(left),
         "right_child": F.when(swapped, left).otherwise(right),
-        "split_feature": F.coalesce(F.get(F.lit(names), "split.featureIndex"), F.lit("")),
+        "split_feature": F.coalesce("feature_name", F.lit("")),
         "threshold": F.when(on_indicator, 0.5).otherwise(F.coalesce(left_value, F.lit(0.0))),
         "up_share": label_counts[1] / (label_counts[0] + label_counts[1]),
     }
     node = F.struct("id", *(value.alias(name) for name, value in fields.items()))
     return (
         nodes.select(F.col("treeID").cast("long").alias("tree_id"), "nodeData.*")
+        .where(label_counts[0] + label_counts[1] > 0)
+        .join(columns, F.col("split.featureIndex") == F.col("slot"), "left")
         .groupBy("tree_id")
         .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
         .select("tree_id", *(f"nodes.{name}" for name in fields))

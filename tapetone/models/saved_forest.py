@@ -12,11 +12,18 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tapetone.models.inputs import input_names, input_values, is_complete, with_direction
+from tapetone.models.inputs import (
+    INDICATOR_PREFIX,
+    input_names,
+    input_values,
+    is_complete,
+    with_direction,
+)
 from tapetone.session import checkpointed
 from tapetone.sources.folders import VERSION, Location
 from tapetone.sources.tables import DataFolder
@@ -66,11 +73,13 @@ class SavedForest:
         split_on = {name for tree in trees for name in tree.split_feature if name}
         if unlisted := sorted(split_on - set(self.input_names)):
             log.warning("The forest splits on inputs that its columns do not list: %s", unlisted)
-        names = self.input_names + unlisted
-        slots = {name: slot for slot, name in enumerate(names)}
-        nodes = [_nodes(tree, slots) for tree in trees]
-        walk = _tree_walk(self.trees.sparkSession.sparkContext.broadcast(nodes), len(names))
-        return walk(F.when(is_complete(), input_values(names)))
+        indicators = sorted(name for name in split_on if name.startswith(INDICATOR_PREFIX))
+        figures = sorted(split_on.difference(indicators))
+        slots = {name: slot for slot, name in enumerate(figures + indicators)}
+        tickers = [name.removeprefix(INDICATOR_PREFIX) for name in indicators]
+        model = tickers, [_nodes(tree, slots) for tree in trees]
+        walk = _tree_walk(self.trees.sparkSession.sparkContext.broadcast(model), len(figures))
+        return walk(F.when(is_complete(), input_values(figures)), F.col("ticker"))
 
 
 def _nodes(tree: Row, slots: dict[str, int]) -> list[tuple]:
@@ -80,17 +89,21 @@ def _nodes(tree: Row, slots: dict[str, int]) -> list[tuple]:
     return list(zip(*lists, strict=True))
 
 
-def _tree_walk(trees: Broadcast, width: int) -> Callable[[Column], Column]:
-    """A function from input arrays to summed leaves, which splits a whole batch at each node.
+def _tree_walk(model: Broadcast, width: int) -> Callable[[Column, Column], Column]:
+    """A function from figures and ticker to summed leaves; it splits a whole batch at each node.
 
-    It refers to nothing in this package, so executors need not have it installed.
+    The slots from ``width`` on are indicators, and a row carries just the slot of its ticker. The
+    function refers to nothing in this package, so executors need not have it installed.
     """
 
-    def leaf_sum(inputs):
+    def leaf_sum(inputs, ticker):
+        known_tickers, trees = model.value
         present = inputs.drop_null()
         columns = present.flatten().to_numpy().reshape(len(present), width).T.copy()
+        numbers = pc.index_in(ticker.filter(inputs.is_valid()), pa.array(known_tickers, ticker.type))
+        ticker_slot = width + numbers.fill_null(-1).to_numpy()
         total = np.zeros(len(present))
-        for nodes in trees.value:
+        for nodes in trees:
             reached = [(0, np.arange(len(present)))]
             while reached:
                 node, rows = reached.pop()
@@ -98,7 +111,8 @@ def _tree_walk(trees: Broadcast, width: int) -> Callable[[Column], Column]:
                 if left < 0:
                     total[rows] += up_share
                 elif len(rows):
-                    goes_left = columns[slot].take(rows) <= threshold
+                    values = columns[slot].take(rows) if slot < width else ticker_slot[rows] == slot
+                    goes_left = values <= threshold
                     reached.append((left, rows.compress(goes_left)))
                     reached.append((right, rows.compress(~goes_left)))
         missing = inputs.is_null().to_numpy(zero_copy_only=False)

@@ -1,12 +1,14 @@
 """What happened the day after: labels to learn from, and checks on past predictions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetone.functions.numbers import all_present, share_where
 from tapetone.operators.daily import DAY_KEY
 from tapetone.operators.features import MODEL_FEATURES, by_date
 
+TRAINING_COLUMNS = (*DAY_KEY, *MODEL_FEATURES, "next_date", "label")
+
 # The lower edges, in percent, of the bands that confidence is reported in.
 CONFIDENCE_BANDS = range(50, 100, 5)
 
@@ -25,14 +27,17 @@ def with_next_day(days: DataFrame) -> DataFrame:
     return ahead.withColumn("label", (F.col("next_close") > F.col("day_close")).cast("int"))
 
 
+def is_trainable() -> Column:
+    """Whether a day has news, complete features and a known ``label``."""
+    return (F.col("num_articles") > 0) & all_present([*MODEL_FEATURES, "label"])
+
+
 def training_set(features: DataFrame) -> DataFrame:
     """The days with news, complete features and a known label.
 
     Labels are taken before the filter, so a day without news still counts as a next day.
     """
-    usable = (F.col("num_articles") > 0) & all_present([*MODEL_FEATURES, "label"])
-    labelled = with_next_day(features).where(usable)
-    return labelled.select(*DAY_KEY, *MODEL_FEATURES, "next_date", "label")
+    return with_next_day(features).where(is_trainable()).select(*TRAINING_COLUMNS)
 
 
 def accuracy_by_ticker(predicted: DataFrame) -> DataFrame:

@@ -86,13 +86,25 @@ def test_fitted_loaded_and_served_forests_agree(spark, tmp_path):
     assert_same_rows(SavedForest.load(spark, str(tmp_path)).predict(fresh), fitted.predict(fresh))
 
 
-def test_the_input_vector_does_not_grow_with_the_tickers(spark):
-    rare = planted(spark, by_ma_7, [f"T{n}" for n in range(500)], days=2)
-    rows = rare.union(planted(spark, by_ma_7, ["HOT"]))
-    forest = DirectionForest.fit(rows, replace(SMALL, min_leaf_rows=1, min_leaf_share=0.01))
-    assert (forest.trained_rows, forest.tickers) == (1080, ["HOT"])
-    with pytest.raises(ValueError, match="bounds the ticker indicators"):
-        replace(SMALL, min_leaf_share=0)
+def test_each_of_many_equal_tickers_has_an_indicator_that_can_be_learnt(spark, tmp_path):
+    tickers, rising = [f"T{n:03}" for n in range(500)], ("T007", "T250", "T499")
+    rows = planted(spark, lambda ticker, _: ticker in rising, tickers, days=12)
+    forest = DirectionForest.fit(rows, replace(SMALL, input_share=1.0))
+    forest.save(str(tmp_path), for_serving=True)
+
+    assert DirectionForest.load(spark, str(tmp_path)).tickers == tickers
+    assert forest.importances()["ticker"] > 0.9
+    served = SavedForest.load(spark, str(tmp_path)).predict(rows)
+    assert set(values(served.where("prediction = 1"), "ticker")) == set(rising)
+
+
+@pytest.mark.parametrize("rows", [49, 50])
+def test_trees_draw_their_share_of_the_rows_at_any_size(spark, tmp_path, rows):
+    forest = DirectionForest.fit(planted(spark, by_ma_7), replace(SMALL, max_rows=rows))
+    forest.save(str(tmp_path))
+    roots = spark.read.parquet(f"{tmp_path}/*/mllib/data").where("nodeData.id = 0")
+    assert forest.trained_rows == rows
+    assert roots.agg(F.avg("nodeData.rawCount")).first()[0] == pytest.approx(0.7 * rows, abs=4)
 
 
 @pytest.mark.parametrize(("label", "days"), [(0, 20), (1, 1)])
@@ -101,6 +113,8 @@ def test_one_label_is_predicted_with_certainty(spark, tmp_path, label, days):
     forest = DirectionForest.fit(rows, SMALL)
     assert set(values(forest.predict(rows), "p_up")) == {label}
     assert set(forest.importances().values()) == {0}
+    forest.save(f"{tmp_path}/forest", for_serving=True)
+    assert set(values(SavedForest.load(spark, f"{tmp_path}/forest").predict(rows), "p_up")) == {label}
     assert set(values(train.logistic_baseline(rows, str(tmp_path)), "p_up")) == {label}
 
 
