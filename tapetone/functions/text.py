@@ -1,5 +1,8 @@
 """Words of a text, and the labels that describe its tone."""
 
+import json
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +20,7 @@ _WORD = r"(?!\p{Punct})\S+(?<!\p{Punct})"
 _PUNCTUATED_WORD = r"(?<!\S)\p{Punct}*+(\S{3,})(?<!\p{Punct})\p{Punct}*"
 
 # The Unicode blocks of symbols, dingbats and pictographs.
-_EMOJI_RANGES = r"\x{2600}-\x{27BF}\x{2B00}-\x{2BFF}\x{1F300}-\x{1FAFF}"
-_EMOJI = f"[{_EMOJI_RANGES}]"
+_EMOJI = r"[\x{2600}-\x{27BF}\x{2B00}-\x{2BFF}\x{1F300}-\x{1FAFF}]"
 
 
 def words(text: Column) -> Column:
@@ -40,15 +42,38 @@ def words_and_emoticons(text: Column) -> Column:
 def spelt_out_emoji(text: Column) -> Column:
     """A text with each emoji replaced by its Unicode name, such as "grinning face"."""
 
-    def name_if_emoji(piece: Column) -> Column:
-        name = F.reflect(F.lit("java.lang.Character"), F.lit("getName"), F.ascii(piece))
-        padded = F.concat(F.lit(" "), F.lower(name), F.lit(" "))
-        return F.when(piece.rlike(_EMOJI), padded).otherwise(piece)
+    def name(piece: Column) -> Column:
+        official = F.reflect(F.lit("java.lang.Character"), F.lit("getName"), F.ascii(piece))
+        return F.when(piece.rlike(_EMOJI), F.lower(official))
+
+    return _with_descriptions(text, rf"{_EMOJI}\x{{FE0F}}?", name)
+
+
+def described_emoji(text: Column, descriptions: Mapping[str, str]) -> Column:
+    """A text with each listed emoji replaced by its description; the longest match counts.
+
+    An entry may have several code points, as flags, keycaps and emoji with a skin tone do.
+    """
+    if not descriptions:
+        return text
+    longest_first = sorted(descriptions, key=len, reverse=True)
+    pattern = "|".join("".join(rf"\x{{{ord(c):X}}}" for c in emoji) for emoji in longest_first)
+    table = literal_map(descriptions, "string")
+    return _with_descriptions(text, pattern, lambda piece: F.try_element_at(table, piece))
+
+
+def literal_map(entries: Mapping[str, object], value_type: str) -> Column:
+    """A small dictionary as one constant, however many entries it has."""
+    return F.from_json(F.lit(json.dumps(dict(entries))), f"map<string, {value_type}>")
+
+
+def _with_descriptions(text: Column, pattern: str, describe: Callable[[Column], Column]) -> Column:
+    def replaced(piece: Column) -> Column:
+        return F.coalesce(F.concat(F.lit(" "), describe(piece), F.lit(" ")), piece)
 
-    pieces = F.regexp_extract_all(text, F.lit(f"{_EMOJI}|[^{_EMOJI_RANGES}]+"), 0)
-    spelt_out = F.array_join(F.transform(pieces, name_if_emoji), "")
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s){pattern}|[A-Za-z ]+|."), 0)
     is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, text).otherwise(spelt_out)
+    return F.when(is_ascii, text).otherwise(F.array_join(F.transform(pieces, replaced), ""))
 
 
 def is_all_capitals(word: Column) -> Column:

@@ -1,17 +1,23 @@
 """Headline tone with the method's special cases: idioms, emoticons, emoji and special words.
 
-This extends ``sentiment`` by the rest of the published VADER rules. Words, emoticons and
-boosters take their strength from the lexicon table alone. Emoji are read as their Unicode names.
+This extends ``sentiment`` by the rest of the published VADER rules. Two optional tables
+supply what those rules know beyond single words: further lexicon entries, and emoji descriptions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetone.functions.text import is_all_capitals, spelt_out_emoji, words_and_emoticons
+from tapetone.functions.text import (
+    described_emoji,
+    is_all_capitals,
+    literal_map,
+    spelt_out_emoji,
+    words_and_emoticons,
+)
 from tapetone.operators.sentiment import (
     BOOSTER_DECAY,
     CAPITALS_STEP,
@@ -22,7 +28,7 @@ from tapetone.operators.sentiment import (
     sum_to_scores,
     tone_words_in_context,
 )
-from tapetone.session import broadcast_if_small, computed_once
+from tapetone.session import broadcast_if_small, computed_once, is_small
 
 # Phrases whose value replaces that of a tone word in or just after them.
 IDIOMS = {
@@ -37,7 +43,7 @@ IDIOMS = {
     "yeah right": -2.0,
 }
 # Two-word hedges, and what each adds to the tone word after it.
-HEDGES, HEDGE_STEP = ("just enough", "kind of", "sort of"), -0.293
+HEDGES = dict.fromkeys(["just enough", "kind of", "sort of"], -0.293)
 # "Never so good" praises rather than denies.
 NEVER_SO_FACTOR = 1.25
 
@@ -46,23 +52,44 @@ _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
 _CONTEXT = (-3, -2, -1, 1, 2)
 
 
-def score_with_idioms(headlines: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``score`` and ``label`` of each ``headline`` under the full rules, by its unique key."""
+def score_with_idioms(
+    headlines: DataFrame,
+    lexicon: DataFrame,
+    key: Sequence[str],
+    extras: DataFrame | None = None,
+    emoji: DataFrame | None = None,
+) -> DataFrame:
+    """The ``score`` and ``label`` of each ``headline`` under the full rules, by its unique key.
+
+    ``extras`` adds ``tone`` entries such as emoticons to the lexicon, and its ``idiom`` and
+    two-word ``booster`` entries stand in for the built-in ones. ``emoji`` has the description that
+    each emoji is read as; without it, an emoji is read as its Unicode name.
+    """
+    idioms, hedges = IDIOMS, HEDGES
+    if extras is not None:
+        idioms, hedges = (
+            _as_dictionary(extras.where(F.col("kind") == kind).select("token", "valence"))
+            for kind in ("idiom", "booster")
+        )
+        tones = extras.where(F.col("kind") == "tone")
+        lexicon = lexicon.join(tones, "token", "left_anti").unionByName(tones)
     text = F.col("headline")
-    split = headlines.select(
+    readable = spelt_out_emoji(text) if emoji is None else described_emoji(text, _as_dictionary(emoji))
+    split = computed_once(headlines, "readable", readable).select(
         *key,
-        words_and_emoticons(spelt_out_emoji(text)).alias("words"),
-        emphasis(text).alias("emphasis"),
-    ).withColumn("mixed_case", ~F.forall("words", is_all_capitals))
+        words_and_emoticons(F.col("readable")).alias("words"),
+        emphasis(F.col("readable")).alias("emphasis"),
+    )
+    split = split.withColumn("mixed_case", ~F.forall("words", is_all_capitals))
     tone_words = tone_words_in_context(split, broadcast_if_small(lexicon), _CONTEXT)
-    tone_words = computed_once(tone_words, "idiom", _idiom())
+    tone_words = computed_once(tone_words, "idiom", _idiom(idioms))
 
     value = F.col("value")
     rules = [
         _starting_value(),
         strengthened(value, _capitals_step(F.col("written"))),
         *(_modified(value, back) for back in BOOSTER_DECAY),
-        F.when(_can_modify(3), _idiomatic(value)).otherwise(value),
+        F.when(_can_modify(3), _idiomatic(value, hedges)).otherwise(value),
         F.when(_denied_by_least(), value * NEGATION_FACTOR).otherwise(value),
         F.when(F.col("valence").isNotNull() & (_phrase(0, 1) != "kind of"), value),
     ]
@@ -71,6 +98,12 @@ def score_with_idioms(headlines: DataFrame, lexicon: DataFrame, key: Sequence[st
     return sum_to_scores(tone_words, key)
 
 
+def _as_dictionary(pairs: DataFrame) -> dict:
+    if not is_small(pairs):
+        raise ValueError(f"a table of {pairs.columns} must be small enough to broadcast")
+    return dict(pairs.collect())
+
+
 def _starting_value() -> Column:
     """A word's valence, where "no" denies the tone words after it and then has none itself."""
     denied = _is(-1, "no") | _is(-2, "no") | (_is(-3, "no") & _is(-1, "or", "nor"))
@@ -103,17 +136,18 @@ def _modified(value: Column, back: int) -> Column:
     return F.when(_can_modify(back), boosted * factor).otherwise(value)
 
 
-def _idiom() -> Column:
+def _idiom(known: Mapping[str, float]) -> Column:
     """The value of the idiom that a tone word stands in or just after, if there is one."""
-    idioms = F.map_from_arrays(F.lit(list(IDIOMS)), F.lit(list(IDIOMS.values())))
+    idioms = literal_map(known, "double")
     phrases = F.array(*(_phrase(first, last) for first, last in _IDIOM_SPANS))
     found = F.array_compact(F.transform(phrases, lambda phrase: F.try_element_at(idioms, phrase)))
     return F.when(F.col("valence").isNotNull(), F.get(found, 0))
 
 
-def _idiomatic(value: Column) -> Column:
-    hedged = _phrase(-3, -2).isin(*HEDGES) | _phrase(-2, -1).isin(*HEDGES)
-    return F.coalesce("idiom", value) + F.when(hedged, HEDGE_STEP).otherwise(0.0)
+def _idiomatic(value: Column, hedges: Mapping[str, float]) -> Column:
+    steps = literal_map(hedges, "double")
+    far, near = (F.zeroifnull(F.try_element_at(steps, _phrase(at, at + 1))) for at in (-3, -2))
+    return F.coalesce("idiom", value) + far + near
 
 
 def _denied_by_least() -> Column:

@@ -15,7 +15,13 @@ def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def headline_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each headline's score and label, with idioms, emoticons, emoji and special words too."""
     work = Workspace(spark, data_dir)
-    return sentiment_idioms.score_with_idioms(work.news, work.lexicon, ["id"])
+    return _by_full_rules(work, work.news)
+
+
+def informal_headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score and label of each headline in a casual style, under the full rules."""
+    work = Workspace(spark, data_dir)
+    return _by_full_rules(work, work.tables["informal_headlines"])
 
 
 def recent_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +54,8 @@ def approx_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent headline words that the lexicon lacks, as candidates for extending it."""
     work = Workspace(spark, data_dir)
     return vocabulary.unknown_words(work.news, work.lexicon)
+
+
+def _by_full_rules(work: Workspace, headlines: DataFrame) -> DataFrame:
+    extras, emoji = map(work.tables.optional, ("lexicon_extras", "emoji_descriptions"))
+    return sentiment_idioms.score_with_idioms(headlines, work.lexicon, ["id"], extras, emoji)

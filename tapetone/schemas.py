@@ -99,6 +99,10 @@ LEXICON = (
     .add("valence", "double", False)
 )
 
+EMOJI_DESCRIPTIONS = StructType().add("emoji", "string", False).add("description", "string", False)
+
+INFORMAL_HEADLINES = StructType().add("id", "long", False).add("headline", "string", False)
+
 MODEL_COLUMNS = StructType().add("feature_name", "string", False).add("slot", "integer", False)
 
 FOREST_TREES = (
@@ -129,6 +133,24 @@ FEATURES = (
     .add("positive_ratio", "double")
 )
 
+DAY_TOTALS = (
+    StructType()
+    .add("ticker", "string", False)
+    .add("date", "date", False)
+    .add("open", "double")
+    .add("open_order", "decimal(38,0)")
+    .add("close", "double")
+    .add("close_order", "decimal(38,0)")
+    .add("high", "double")
+    .add("low", "double")
+    .add("volume", "decimal(38,0)")
+    .add("bars", "long")
+    .add("score_sum", "double")
+    .add("scored", "long")
+    .add("positives", "long")
+    .add("articles", "long")
+)
+
 DAILY_SENTIMENT = (
     StructType()
     .add("ticker", "string", False)

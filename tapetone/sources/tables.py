@@ -22,6 +22,9 @@ _SCHEMAS = {
     "stock_prices": schemas.STOCK_PRICES,
     "news_sentiment": schemas.NEWS_SENTIMENT,
     "lexicon": schemas.LEXICON,
+    "lexicon_extras": schemas.LEXICON,
+    "emoji_descriptions": schemas.EMOJI_DESCRIPTIONS,
+    "informal_headlines": schemas.INFORMAL_HEADLINES,
     "model_columns": schemas.MODEL_COLUMNS,
     "forest_trees": schemas.FOREST_TREES,
 }
@@ -85,6 +88,10 @@ class DataFolder:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), _SCHEMAS[name])
 
+    def optional(self, name: str) -> DataFrame | None:
+        """A table that the folder need not hold."""
+        return self[name] if Location(self.spark, self.path(name)).exists() else None
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
         return stream_files(self.spark, self.path(name), _SCHEMAS[name])

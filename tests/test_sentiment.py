@@ -2,11 +2,14 @@
 
 import math
 import random
+from functools import partial
 
 import pytest
 
 from tapetone.operators.sentiment import score_headlines
 from tapetone.operators.sentiment_idioms import score_with_idioms
+from tapetone.plans.headlines import informal_headline_sentiment
+from tapetone.schemas import EMOJI_DESCRIPTIONS, LEXICON
 from tests.builders import frame, lexicon, values
 
 CORE_SUMS = {
@@ -86,3 +89,27 @@ def test_the_full_rules_agree_with_the_core_where_no_special_case_applies(spark)
     plain = ["strong", "WEAK", "fair!", "very", "barely", "not", "but", "sales", "again??"]
     headlines = {" ".join(["today", *dice.choices(plain, k=n % 8)]) for n in range(500)}
     assert scores(spark, score_with_idioms, headlines) == scores(spark, score_headlines, headlines)
+
+
+def test_emoji_idioms_and_hedges_are_read_from_their_tables(spark):
+    described = {"❤️": "strong", "❤": "fair", "‼️": "very", "🇫🇷": "weak", "👍": "fair", "👍🏽": "strong"}
+    entries = [(":(", "tone", -1.9), ("fair wind", "idiom", 2.5), ("a bit", "booster", -0.5)]
+    tables = frame(spark, LEXICON, entries), frame(spark, EMOJI_DESCRIPTIONS, [*described.items()])
+    sums = {
+        "not so ❤️ weak": -1.48 + 1.48,
+        "sales❤": 0.1,
+        "‼️strong": 2.293,
+        "🇫🇷🇫🇷\n👍🏽👍": -2 - 2 + 2 + 0.1,
+        "undescribed 😀": 0,
+        "sales :(": -1.9,
+        "sales get a fair wind": 2.5,
+        "sales a bit strong": 1.5,
+    }
+    scorer = partial(score_with_idioms, extras=tables[0], emoji=tables[1])
+    assert scores(spark, scorer, sums) == pytest.approx(squeezed(sums))
+
+
+def test_every_informal_headline_is_scored(spark, data_dir):
+    scored = informal_headline_sentiment(spark, data_dir).collect()
+    assert len(scored) == spark.read.parquet(f"{data_dir}/informal_headlines.parquet").count()
+    assert {row.label for row in scored} == {"positive", "neutral", "negative"}
