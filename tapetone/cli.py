@@ -12,18 +12,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tapetone import schemas
-from tapetone.jobs import features, ingest, predict, setup, train, upkeep
+from tapetone.jobs import backfill, ingest, predict, report, setup, train, upkeep
+from tapetone.jobs import features as feature_jobs
 from tapetone.models.forest import ForestSettings
 from tapetone.models.saved_forest import SavedForest
+from tapetone.operators import dashboard
+from tapetone.operators.features import feature_table, latest_rows
 from tapetone.operators.responses import PAGE_SIZE
 from tapetone.operators.search import DEFAULT_LANGUAGE
 from tapetone.plans import named_queries
 from tapetone.session import build_session
 from tapetone.sources.database import Database
 from tapetone.sources.landed import FILE_FORMATS, Feed
-from tapetone.sources.results import replace_table, superseded_folders
+from tapetone.sources.results import read_result, replace_table, superseded_folders
 from tapetone.sources.stored import Store
-from tapetone.sources.tables import read_table
+from tapetone.sources.tables import read_table, small_table
 from tapetone.streaming import derived, feeds, triggers
 
 _MINUTE = timedelta(minutes=1)
@@ -36,8 +39,10 @@ _HELP = {
     "corpus": "Parquet table of raw articles",
     "data": "folder with one <table>.parquet for each input table",
     "depth": "greatest depth of a tree",
+    "features": "feature table that refresh-features maintains",
     "language": "language code of the articles to search",
     "lexicon": "Parquet table of tone words, boosters and negators",
+    "max_rows": "most labelled rows to fit on, or 0 for all",
     "model": "folder of the model",
     "name": "the query to run",
     "news_history": "Parquet table of earlier news",
@@ -53,8 +58,11 @@ _HELP = {
     "skip_repeats": "store no article that the table holds already",
     "store": "location of the stored tables",
     "table": "location of a result table",
+    "ticker": "the ticker to show",
+    "tickers": "the tickers to show",
     "trees": "number of trees",
     "url": "JDBC address of the database",
+    "view": "name under which SQL finds the report",
     "watchlists": "Parquet table of comma-separated ticker settings",
 }
 _CHOICES = {"bars_format": FILE_FORMATS, "responses_format": FILE_FORMATS, "name": named_queries()}
@@ -76,14 +84,14 @@ def create_tables(spark, *, store, price_history=None, news_history=None, copy=F
 
 @command
 def import_database(spark, *, store, url):
-    """Start the stored tables with the prices and news of a SQL database."""
+    """Start an empty store with the prices and news of a SQL database."""
     setup.import_database(Database(spark, url), Store(spark, store))
 
 
 @command
 def export_database(spark, *, store, url):
-    """Append all stored prices and news to a SQL database, creating its tables if absent."""
-    setup.append_to_database(Database(spark, url), *_stored(spark, store))
+    """Copy all stored prices and news to a SQL database whose tables are absent or empty."""
+    setup.export_database(Database(spark, url), Store(spark, store))
 
 
 @command
@@ -155,25 +163,68 @@ def keep_loading(
 @command
 def refresh_features(spark, *, store, output):
     """Build the feature table, or merge into it the loads that it does not cover yet."""
-    features.refresh_features(Store(spark, store), features.feature_store(spark, output))
+    feature_jobs.refresh_features(Store(spark, store), feature_jobs.FeatureStore(spark, output))
 
 
 @command
-def predict_next_day(spark, *, store, model, output):
-    """Write each ticker's next-day direction."""
-    predict.predict_next_day(*_stored(spark, store), SavedForest.load(spark, model), output)
+def backfill_news(spark, *, store, corpus, watchlists, lexicon, features, output):
+    """Store a corpus's unseen articles, refresh the features, and write what each day gained."""
+    gains = backfill.backfill_news_history(
+        read_table(spark, corpus, schemas.NEWS_ARTICLES),
+        _watchlists(spark, watchlists),
+        _lexicon(spark, lexicon),
+        Store(spark, store),
+        feature_jobs.FeatureStore(spark, features),
+    )
+    replace_table(gains, output)
+
+
+@command
+def predict_next_day(spark, *, store, model, output, features=None):
+    """Write each ticker's next-day direction, from stored features or else from raw rows."""
+    latest = latest_rows(_features(spark, store, features))
+    predict.write_predictions(latest, SavedForest.load(spark, model), output)
+
+
+@command
+def score_history(spark, *, store, model, output, features=None):
+    """Write the prediction for every ticker and day, from stored features or else from raw rows."""
+    days = _features(spark, store, features)
+    predict.write_predictions(days, SavedForest.load(spark, model), output)
+
+
+@command
+def refresh_dashboard(spark, *, store, model, output, features=None):
+    """Write the dashboard's snapshot, chart series and headline table."""
+    days, news = _features(spark, store, features), Store(spark, store).news.read()
+    predict.refresh_dashboard(days, news, SavedForest.load(spark, model), output)
 
 
 @command
-def score_history(spark, *, store, model, output):
-    """Write the prediction for every ticker and day."""
-    predict.score_history(*_stored(spark, store), SavedForest.load(spark, model), output)
+def serve(spark, *, store, features, model, output):
+    """Write the predictions, their history and the dashboard from stored features."""
+    days, news = read_result(spark, features), Store(spark, store).news.read()
+    predict.serve_features(days, news, SavedForest.load(spark, model), output)
 
 
 @command
-def refresh_dashboard(spark, *, store, model, output):
-    """Write the dashboard's snapshot and chart series."""
-    predict.refresh_dashboard(*_stored(spark, store), SavedForest.load(spark, model), output)
+def export_pages(spark, *, store, model, tickers, output):
+    """Write the whole dashboard page of each chosen ticker."""
+    chosen = small_table(spark, "ticker string", [(ticker,) for ticker in tickers])
+    predict.export_pages(chosen, *_stored(spark, store), SavedForest.load(spark, model), output)
+
+
+@command
+def ticker_history(spark, *, store, ticker, output):
+    """Write one ticker's daily features, oldest first."""
+    replace_table(dashboard.ticker_history(*_stored(spark, store), ticker), output)
+
+
+@command
+def period_report(spark, *, store, model, output, view=report.REPORT_NAME):
+    """Write each ticker's figures by week and month, and name them for SQL."""
+    forest = SavedForest.load(spark, model)
+    report.publish_period_report(*_stored(spark, store), forest, output, view)
 
 
 @command
@@ -221,10 +272,17 @@ def run_cycle(
 
 @command
 def retrain(
-    spark, *, store, model, output, trees=ForestSettings.num_trees, depth=ForestSettings.max_depth
+    spark,
+    *,
+    store,
+    model,
+    output,
+    trees=ForestSettings.num_trees,
+    depth=ForestSettings.max_depth,
+    max_rows=0,
 ):
     """Fit the forest on all history, save it for the other commands, and write its predictions."""
-    settings = ForestSettings(num_trees=trees, max_depth=depth)
+    settings = ForestSettings(num_trees=trees, max_depth=depth, max_rows=max_rows or None)
     train.retrain_and_predict(*_stored(spark, store), model, output, settings, for_serving=True)
 
 
@@ -255,7 +313,7 @@ def merge_bars(spark, *, store, bars, output, bars_format="parquet"):
 
 @command
 def list_superseded(spark, *, table):
-    """Print the folders that a result table no longer uses, so that they can be expired."""
+    """Print the versions that a result table no longer uses, so that they can be expired."""
     for folder in superseded_folders(spark, table):
         print(folder)
 
@@ -298,6 +356,8 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, details = f"--{name.replace('_', '-')}", {"help": _HELP[name]}
     if name in _CHOICES:
         details["choices"] = _CHOICES[name]
+    if name == "tickers":
+        details["nargs"] = "+"
     if default is parameter.empty:
         details["required"] = True
     elif default is False:
@@ -312,6 +372,10 @@ def _stored(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     return store.prices.read(), store.news.read()
 
 
+def _features(spark: SparkSession, store: str, path: str | None) -> DataFrame:
+    return read_result(spark, path) if path else feature_table(*_stored(spark, store))
+
+
 def _watchlists(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.WATCHLISTS)
 

@@ -36,6 +36,11 @@ def total_volume(volume: Column) -> Column:
     return F.try_sum(F.coalesce(volume, F.lit(0)))
 
 
+def exact_volume(volume: Column) -> Column:
+    """Aggregate: the summed volume as a decimal that cannot overflow, for sums of such sums."""
+    return F.sum(F.coalesce(volume, F.lit(0)).cast("decimal(38, 0)"))
+
+
 def relative_change(before: Column, after: Column) -> Column:
     """``(after - before) / before``; null if ``before`` is zero."""
     return F.try_divide(after - before, before)

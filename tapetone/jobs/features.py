@@ -1,28 +1,75 @@
 """Building the stored feature table, and bringing it up to date after a load."""
 
 import logging
-from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapetone.operators import daily, features
+from tapetone.operators import daily, features, totals
 from tapetone.operators.daily import DAY_KEY
-from tapetone.schemas import FEATURES
-from tapetone.session import cached, side_by_side
-from tapetone.sources.keyed import KeyedTable, monthly_table
+from tapetone.schemas import DAY_TOTALS, FEATURES
+from tapetone.session import cached, checkpointed, side_by_side
+from tapetone.sources.keyed import monthly_table, ticker_table
+from tapetone.sources.results import without_matches
 from tapetone.sources.stored import Bookmark, Store
 
 log = logging.getLogger(__name__)
 
+# The note on a feature table whose side tables are in step with it.
+_MAINTAINED = {"maintained": True}
 
-def feature_store(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored feature table."""
-    return monthly_table(spark, path, FEATURES)
 
+class FeatureStore:
+    """The stored feature table, with two side tables that keep its updates small.
 
-def build_features(prices: DataFrame, news: DataFrame, target: KeyedTable) -> dict[str, int]:
+    ``tails`` holds each ticker's last 14 rows, which is all that a new day or a prediction needs.
+    ``totals`` holds each day's mergeable totals, so that a refresh reads no old raw row.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = monthly_table(spark, path, FEATURES)
+        self.tails = ticker_table(spark, f"{path}/tails", FEATURES)
+        self.totals = monthly_table(spark, f"{path}/totals", DAY_TOTALS)
+
+    def read(self) -> DataFrame:
+        """The present version of every feature row."""
+        return self.table.read()
+
+    def latest(self, tickers: DataFrame | None = None) -> DataFrame:
+        """The most recent row of every ticker, or of some, after a refresh or a merge."""
+        tails = self.tails.read() if tickers is None else self.tails.read_matching(tickers)
+        return features.latest_rows(tails)
+
+    def replace(self, days: DataFrame) -> None:
+        """Make the daily figures of all days, with their trends, the whole table."""
+        with cached(features.with_trends(days)) as rows:
+            self.tails.replace(features.tail_rows(rows))
+            self.table.replace(rows, _MAINTAINED)
+
+    def merge(self, days: DataFrame) -> None:
+        """Store the final figures of some days, and the later rows whose trends they move.
+
+        Only a ticker whose prices changed before its latest day has its history read. The tails
+        are written first, so a merge that is repeated after a failure ends the same.
+        """
+        if not self.table.exists():
+            self.replace(days)
+            return
+        if self.table.notes() != _MAINTAINED:
+            self.tails.replace(features.tail_rows(self.read()))
+        stored = self.table.read_matching(days.select(*DAY_KEY))
+        changed = checkpointed(features.compared_with_stored(days, stored))
+        tails = checkpointed(self.tails.read_matching(changed.select("ticker").distinct()))
+        late = checkpointed(features.tickers_with_late_prices(changed, tails))
+        context = tails if late.isEmpty() else tails.union(self.table.read_matching(late))
+        written = checkpointed(features.restated_features(context, changed))
+        unchanged = without_matches(tails, written, DAY_KEY)
+        self.tails.upsert(features.tail_rows(unchanged.union(written)))
+        self.table.upsert(written, _MAINTAINED)
+
+
+def build_features(prices: DataFrame, news: DataFrame, target: FeatureStore) -> dict[str, int]:
     """Replace the feature table, and report the rows left out for their unreadable times.
 
     Those rows are rolled up too, under a null date, so that counting them needs no second scan.
@@ -33,72 +80,43 @@ def build_features(prices: DataFrame, news: DataFrame, target: KeyedTable) -> di
         cached(daily.roll_up_news(daily.timed_news(news), rows)) as news_days,
     ):
         undated_prices, undated_news = side_by_side(
-            target.spark, partial(_undated_rows, price_days), partial(_undated_rows, news_days)
+            prices.sparkSession, partial(_undated_rows, price_days), partial(_undated_rows, news_days)
         )
         undated = {"stock_prices": undated_prices, "news_sentiment": undated_news}
         days = features.with_day_sentiment(price_days.drop("rows"), news_days.drop("rows"))
         dated = days.where(F.col("date").isNotNull())
-        target.replace(features.with_trends(dated), {"undated_rows": undated})
+        target.table.replace(features.with_trends(dated), {"undated_rows": undated})
     log.info("Rows without a readable time: %s", undated)
     return undated
 
 
-def refresh_features(store: Store, target: KeyedTable) -> None:
-    """Merge the loads since the last refresh into the feature table.
+def refresh_features(store: Store, target: FeatureStore) -> None:
+    """Merge the loads since the last refresh into the feature table, reading no other raw row.
 
-    The table remembers which loads it covers, so a refresh after any number of loads, or
-    after a failed refresh, catches up, and one without new loads changes nothing. The first
-    refresh builds the whole table, as does the first after a stored table was rewritten.
+    The totals remember which loads they cover and are written last, so a refresh after any number
+    of loads, or after a failed refresh, catches up, and one without new loads changes nothing. The
+    first refresh builds the whole table, as does the first after a stored table was rewritten.
     """
-    covered = target.notes().get("covers", {})
+    notes = target.totals.notes() if target.table.notes() == _MAINTAINED else {}
+    covered = {name: Bookmark(*notes.get(name, ())) for name in store.tables}
     reached = {name: table.bookmark() for name, table in store.tables.items()}
-    added = [
-        table.read_since(Bookmark(*covered.get(name, ()))) for name, table in store.tables.items()
-    ]
-    prices, news = store.prices.read(), store.news.read()
-
-    if any(rows is None for rows in added):
-        rebuilt = features.without_rounding_noise(features.feature_table(prices, news))
-        target.replace(rebuilt, {"covers": reached})
+    if covered == reached:
         return
-
-    with cached(_days_to_restate(target.read(), prices, *added)) as days:
-        # An offset can put a publication on the day before or after the one that it names.
-        nearby_news = news.where(_text_within(F.col("published_at"), days, margin_days=1))
-        changed = features.with_day_sentiment(days, daily.daily_sentiment(nearby_news))
-        merge_changed_days(target, features.without_rounding_noise(changed), {"covers": reached})
-
-
-def merge_changed_days(target: KeyedTable, days: DataFrame, notes: dict | None = None) -> None:
-    """Store new figures for some days, together with the trends that they move."""
-    target.upsert(features.restated_features(target.read(), days), notes)
+    goes_on = all(covered[name].version == reached[name].version for name in reached)
+    rows = [
+        table.read_between(covered[name] if goes_on else None, reached[name])
+        for name, table in store.tables.items()
+    ]
+    added = checkpointed(totals.day_totals(*rows))
+    if goes_on:
+        earlier = target.totals.read_matching(added.select(*DAY_KEY))
+        merged = checkpointed(totals.merged_totals(earlier, added))
+        target.merge(features.without_rounding_noise(totals.day_figures(merged)))
+        target.totals.upsert(merged, reached)
+    else:
+        target.replace(features.without_rounding_noise(totals.day_figures(added)))
+        target.totals.replace(added, reached)
 
 
 def _undated_rows(rolled_up: DataFrame) -> int:
     return rolled_up.where(F.col("date").isNull()).agg(F.sum("rows")).first()[0] or 0
-
-
-def _days_to_restate(
-    stored: DataFrame, prices: DataFrame, added_prices: DataFrame, added_news: DataFrame
-) -> DataFrame:
-    """The price figures of each feature day that added rows fall on.
-
-    Days with added prices are rolled up again; days with only added news keep their figures.
-    """
-    key = list(DAY_KEY)
-    price_days = daily.price_days(added_prices)
-    nearby_prices = prices.where(_text_within(F.col("timestamp"), price_days))
-    repriced = daily.daily_prices(nearby_prices).join(price_days, key, "left_semi").drop("bars")
-    news_days = daily.dated_news(added_news).select(*key).distinct()
-    news_only = news_days.join(price_days, key, "left_anti")
-    return repriced.union(stored.join(news_only, key, "left_semi").select(*repriced.columns))
-
-
-def _text_within(time_text: Column, days: DataFrame, margin_days: int = 0) -> Column:
-    """Whether time text lies in the range of some days, as a filter that Parquet can apply."""
-    first, last = days.agg(F.min("date"), F.max("date")).first()
-    if first is None:
-        return F.lit(False)
-    margin = timedelta(days=margin_days)
-    first, last = max(first, date.min + margin) - margin, min(last, date.max - margin) + margin
-    return time_text.between(f"{first}", f"{last}~")

@@ -1,7 +1,7 @@
 """Loading the feeds into the stored tables.
 
-A load quarantines what it must refuse, writes its report, and stores the rest in one step. It
-passes over polls and responses that are stored already, so it can be retried, or pointed at a
+A load quarantines what it must refuse, stores the rest in one step, and then reports what it did.
+It passes over polls and responses that are stored already, so it can be retried, or pointed at a
 landing folder that keeps growing. Each load returns the rows that it added.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tapetone.operators import bars as price_feed
 from tapetone.operators import responses as news_feed
 from tapetone.operators.repeats import unseen_articles
-from tapetone.operators.search import DEFAULT_LANGUAGE, search_news
+from tapetone.operators.search import DEFAULT_LANGUAGE, all_mentions, search_news
 from tapetone.operators.sentiment import with_sentiment
 from tapetone.operators.watchlist import for_every_watched, missing_tickers, only_watched
 from tapetone.schemas import NEWS_SENTIMENT, STOCK_PRICES
@@ -61,14 +61,10 @@ def load_polls(bars: DataFrame, watchlists: DataFrame, store: Store) -> DataFram
     The report ``missing_tickers`` lists the watched tickers that this load had no bar for.
     """
     with cached(only_watched(price_feed.last_bar_of_each_poll(bars), watchlists)) as last_bars:
-        missing = missing_tickers(watchlists, last_bars)
-        side_by_side(
-            store.spark,
-            lambda: store.quarantine(PRICES).add(price_feed.rejected_bars(last_bars)),
-            lambda: replace_table(missing, store.report_path("missing_tickers")),
-        )
+        store.quarantine(PRICES).add(price_feed.rejected_bars(last_bars))
         rows = store.prices.not_yet_loaded(price_feed.price_rows(last_bars), price_feed.POLL_KEY)
         added = store.prices.append(rows, order_by=["polled_at", *price_feed.POLL_KEY])
+        replace_table(missing_tickers(watchlists, last_bars), store.report_path("missing_tickers"))
     return added.select(*LOADED_PRICE_COLUMNS)
 
 
@@ -83,22 +79,19 @@ def load_responses(
 
     Successive polls return the same articles. Without ``keep_repeats``, an article is stored
     only if the table does not hold it yet. The report ``ingest_counts`` has each watched
-    ticker's responses and articles in this load.
+    ticker's responses and articles in this load, and the rows that it really stored.
     """
-    key = news_feed.ARTICLE_KEY
-    with cached(only_watched(news_feed.parse_responses(responses), watchlists)) as parsed:
-        counts = for_every_watched(news_feed.load_counts(parsed), watchlists)
-        side_by_side(
-            store.spark,
-            lambda: store.quarantine(NEWS).add(news_feed.rejected_responses(parsed)),
-            lambda: replace_table(counts, store.report_path("ingest_counts")),
-        )
+    order = ["fetched_at", *news_feed.ARTICLE_KEY]
+    with cached(news_feed.parse_responses(only_watched(responses, watchlists))) as parsed:
+        store.quarantine(NEWS).add(news_feed.rejected_responses(parsed))
         rows = news_feed.headlines(news_feed.flatten_articles(parsed))
         if keep_repeats:
-            rows = store.news.not_yet_loaded(rows, key)
+            rows = store.news.not_yet_loaded(rows, news_feed.ARTICLE_KEY)
         else:
-            rows = unseen_articles(rows, store.news.read())
-        added = store.news.append(with_sentiment(rows, lexicon, key), order_by=["fetched_at", *key])
+            rows = unseen_articles(rows, store.news.read(), order)
+        added = store.news.append(with_sentiment(rows, lexicon), order)
+        received = news_feed.load_counts(parsed).drop("stored")
+        _report(received, added, watchlists, store.report_path("ingest_counts"))
     return added.select(*LOADED_NEWS_COLUMNS)
 
 
@@ -115,15 +108,28 @@ def search_and_store_news(
     Like a poll of the feed, every run stores what it finds, and an untitled article uses up a
     place on the page. The report ``search_counts`` has the articles found and stored.
     """
-    key = ["ticker", "article_id"]
-    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     with cached(search_news(corpus, watchlists, language, page_size)) as found:
-        titled = F.count_if(news_feed.is_title(F.col("title")))
-        counts = found.groupBy("ticker").agg(F.count("*").alias("found"), titled.alias("stored"))
-        replace_table(for_every_watched(counts, watchlists), store.report_path("search_counts"))
-        rows = news_feed.headlines(found).withColumn("fetched_at", F.lit(now))
-        added = store.news.append(with_sentiment(rows, lexicon, key), order_by=key)
-    return added.select("article_id", *NEWS_SENTIMENT.names)
+        added = _store_found(news_feed.headlines(found), lexicon, store)
+        _report(_counted(found, "found"), added, watchlists, store.report_path("search_counts"))
+    return added
+
+
+def store_archive(
+    archive: DataFrame,
+    watchlists: DataFrame,
+    lexicon: DataFrame,
+    store: Store,
+    language: str = DEFAULT_LANGUAGE,
+) -> DataFrame:
+    """Score and store, once, every titled article of a watched ticker that the table lacks.
+
+    The report ``backfill_counts`` has the articles found and stored.
+    """
+    with cached(all_mentions(archive, watchlists, language)) as found:
+        unseen = unseen_articles(news_feed.headlines(found), store.news.read(), ["article_id"])
+        added = _store_found(unseen, lexicon, store)
+        _report(_counted(found, "found"), added, watchlists, store.report_path("backfill_counts"))
+    return added
 
 
 def quarantine_rejects(
@@ -157,3 +163,19 @@ def load_status(store: Store) -> DataFrame:
     counts = ["price_rows", "news_rows", "added_prices", "added_news"]
     status = prices.join(news, "ticker", "full").fillna(0, counts)
     return status.select("ticker", *counts, "last_added_bar", "last_added_fetch")
+
+
+def _store_found(articles: DataFrame, lexicon: DataFrame, store: Store) -> DataFrame:
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    rows = with_sentiment(articles, lexicon).withColumn("fetched_at", F.lit(now))
+    added = store.news.append(rows, order_by=["ticker", "article_id"])
+    return added.select("article_id", *NEWS_SENTIMENT.names)
+
+
+def _counted(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("ticker").agg(F.count("*").alias(name))
+
+
+def _report(counts: DataFrame, added: DataFrame, watchlists: DataFrame, path: str) -> None:
+    with_stored = counts.join(_counted(added, "stored"), "ticker", "left")
+    replace_table(for_every_watched(with_stored, watchlists), path)

@@ -1,53 +1,79 @@
-"""Applying the saved forest: predictions, their history, the dashboard and the full cycle."""
+"""Applying the saved forest: predictions, their history, the dashboard and the full cycle.
 
+These jobs take feature rows, which may come from the stored feature table or from raw rows.
+"""
+
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tapetone.jobs.features import feature_store, refresh_features
+from tapetone.jobs.features import FeatureStore, refresh_features
 from tapetone.jobs.ingest import ingest_both
 from tapetone.jobs.setup import create_tables
 from tapetone.models.saved_forest import SavedForest
 from tapetone.operators import dashboard
-from tapetone.operators.features import MODEL_FEATURES, feature_table, latest_features, latest_rows
+from tapetone.operators.features import MODEL_FEATURES, feature_table, latest_rows
 from tapetone.operators.news import recent_headlines
 from tapetone.schemas import PREDICTIONS
-from tapetone.session import cached, side_by_side
+from tapetone.session import cached, matching, side_by_side
 from tapetone.sources.landed import Feed
 from tapetone.sources.results import replace_table
 from tapetone.sources.stored import Store
 
+log = logging.getLogger(__name__)
 
-def predict_next_day(
-    prices: DataFrame, news: DataFrame, forest: SavedForest, target: str
-) -> DataFrame:
-    """Write each ticker's prediction from its latest feature row."""
-    predicted = forest.predict(latest_features(prices, news))
-    return replace_table(predicted.select(*PREDICTIONS.names), target)
+Tables = dict[str, DataFrame]
 
 
-def score_history(
-    prices: DataFrame, news: DataFrame, forest: SavedForest, target: str
-) -> DataFrame:
-    """Write the prediction that each ticker's every day would have had."""
-    predicted = forest.predict(feature_table(prices, news))
-    return replace_table(predicted.select(*PREDICTIONS.names), target)
+def write_predictions(features: DataFrame, forest: SavedForest, target: str) -> DataFrame:
+    """Write the prediction for each feature row: the latest ones, or a whole history."""
+    return replace_table(forest.predict(features).select(*PREDICTIONS.names), target)
 
 
 def refresh_dashboard(
-    prices: DataFrame, news: DataFrame, forest: SavedForest, folder: str
-) -> DataFrame:
-    """Replace ``snapshot``, ``price_series`` and ``sentiment_series``; return the snapshot."""
-    with cached(feature_table(prices, news)) as features:
-        predicted = forest.predict(latest_rows(features))
-        shown = {
-            "snapshot": dashboard.snapshot(predicted, recent_headlines(news)),
-            "price_series": dashboard.price_series(features),
-            "sentiment_series": dashboard.sentiment_series(features),
-        }
-        writes = [partial(replace_table, rows, f"{folder}/{name}") for name, rows in shown.items()]
-        snapshot, _, _ = side_by_side(prices.sparkSession, *writes)
-    return snapshot
+    features: DataFrame, news: DataFrame, forest: SavedForest, folder: str
+) -> Tables:
+    """Replace ``snapshot``, ``price_series``, ``sentiment_series`` and ``headlines`` in a folder.
+
+    Each holds the tickers that have features. ``news`` is read for its headlines alone.
+    """
+    with cached(features), cached(latest_rows(features)) as latest:
+        with cached(recent_headlines(news).join(latest, "ticker", "left_semi")) as headlines:
+            shown = {
+                "snapshot": dashboard.snapshot(forest.predict(latest), headlines),
+                "price_series": dashboard.price_series(features),
+                "sentiment_series": dashboard.sentiment_series(features),
+                "headlines": headlines,
+            }
+            writes = [partial(replace_table, shown[name], f"{folder}/{name}") for name in shown]
+            return dict(zip(shown, side_by_side(news.sparkSession, *writes), strict=True))
+
+
+def serve_features(features: DataFrame, news: DataFrame, forest: SavedForest, folder: str) -> Tables:
+    """Replace the dashboard's tables, the prediction ``history`` and the latest ``predictions``."""
+    history = write_predictions(features, forest, f"{folder}/history")
+    predictions = replace_table(latest_rows(history), f"{folder}/predictions")
+    shown = refresh_dashboard(features, news, forest, folder)
+    return shown | {"history": history, "predictions": predictions}
+
+
+def export_pages(
+    tickers: DataFrame, prices: DataFrame, news: DataFrame, forest: SavedForest, folder: str
+) -> Tables:
+    """Replace the dashboard's tables for the chosen tickers, and list those ``without_prices``.
+
+    The choice is applied during both scans, so no other ticker's rows are aggregated.
+    """
+    with cached(tickers.select("ticker").distinct()) as chosen:
+        own_news = matching(news, chosen)
+        features = feature_table(matching(prices, chosen), own_news)
+        pages = refresh_dashboard(features, own_news, forest, folder)
+        unpriced = chosen.join(pages["snapshot"], "ticker", "left_anti")
+        pages["without_prices"] = replace_table(unpriced, f"{folder}/without_prices")
+    if count := pages["without_prices"].count():
+        log.warning("%d chosen tickers have no prices; see %s/without_prices", count, folder)
+    return pages
 
 
 def run_cycle(
@@ -66,9 +92,9 @@ def run_cycle(
     """
     create_tables(store)
     ingest_both(bars, responses, watchlists, lexicon, store)
-    features = feature_store(store.spark, f"{folder}/features")
+    features = FeatureStore(store.spark, f"{folder}/features")
     refresh_features(store, features)
     outputs = PREDICTIONS.names[2:]
-    predicted = forest.predict(latest_rows(features.read()))
+    predicted = forest.predict(features.latest())
     explained = predicted.select("ticker", "date", "day_close", *MODEL_FEATURES, *outputs)
     return replace_table(explained, f"{folder}/predictions")

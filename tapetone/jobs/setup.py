@@ -32,8 +32,8 @@ def create_tables(
 
     def start(table: StoredTable, history: str | None) -> None:
         table.create(None if copy else history)
-        if copy and history:
-            _fill_if_empty(table, read_table(store.spark, history, table.schema))
+        if copy and history and table.read().isEmpty():
+            table.insert(read_table(store.spark, history, table.schema))
 
     side_by_side(
         store.spark,
@@ -57,11 +57,22 @@ def append_to_database(database: Database, prices: DataFrame, news: DataFrame) -
     side_by_side(database.spark, *appends)
 
 
+def export_database(database: Database, store: Store) -> None:
+    """Copy the stored tables into a SQL database, which must not hold any of their rows yet."""
+    for name, table in store.tables.items():
+        database.create_table(name, table.schema)
+        if not database.scan(name, table.schema).isEmpty():
+            raise ValueError(f"the database's {name} has rows; an export would store them twice")
+    append_to_database(database, store.prices.read(), store.news.read())
+
+
 def import_database(database: Database, store: Store) -> None:
-    """Start the stored tables with the rows and ids that a SQL database holds."""
+    """Start the stored tables, which must be empty, with the rows and ids of a SQL database."""
     create_tables(store)
+    if filled := [name for name, table in store.tables.items() if not table.read().isEmpty()]:
+        raise ValueError(f"the store has rows in {filled}; import into an empty one")
     for name, table in store.tables.items():
-        _fill_if_empty(table, database.scan(name, table.schema))
+        table.insert(database.scan(name, table.schema))
 
 
 def describe_database(database: Database) -> DataFrame:
@@ -81,11 +92,6 @@ def describe_database(database: Database) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
-def _fill_if_empty(table: StoredTable, history: DataFrame) -> None:
-    if table.read().isEmpty():
-        table.insert(history)
-
-
 def _describe(name: str, table: StoredTable) -> DataFrame:
     columns = [
         F.struct(

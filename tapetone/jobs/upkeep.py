@@ -4,7 +4,6 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tapetone import schemas
 from tapetone.functions.numbers import nan_to_null
@@ -16,13 +15,11 @@ from tapetone.operators.quality import broken_rules
 from tapetone.operators.repeats import distinct_prices
 from tapetone.operators.sentiment import with_sentiment
 from tapetone.session import cached, side_by_side
-from tapetone.sources.folders import Location
 from tapetone.sources.keyed import KeyedTable
 from tapetone.sources.landed import Feed
 from tapetone.sources.quarantine import Quarantine
 from tapetone.sources.results import replace_table
 from tapetone.sources.stored import Store, StoredTable
-from tapetone.sources.tables import read_table
 
 
 def rescore_history(news: StoredTable, lexicon: DataFrame) -> DataFrame:
@@ -30,13 +27,13 @@ def rescore_history(news: StoredTable, lexicon: DataFrame) -> DataFrame:
 
     Returns, per old and new label, how many rows moved and by how much their scores changed.
     """
-    old_label = F.coalesce("sentiment_label", F.lit("none")).alias("old_label")
-    old_score = nan_to_null(F.col("sentiment_score")).alias("old_score")
-    before = news.read().select("id", old_label, old_score)
-    news.rewrite(lambda rows: with_sentiment(rows, lexicon, ["id"]))
+    old = {
+        "old_label": F.coalesce("sentiment_label", F.lit("none")),
+        "old_score": nan_to_null(F.col("sentiment_score")),
+    }
+    rescored = news.rewrite(lambda rows: with_sentiment(rows.withColumns(old), lexicon), list(old))
     return (
-        before.join(news.read(), "id")
-        .groupBy("old_label", F.col("sentiment_label").alias("new_label"))
+        rescored.groupBy("old_label", F.col("sentiment_label").alias("new_label"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.col("old_score").isNull()).alias("unscored_before"),
@@ -67,7 +64,7 @@ def compact_by_day(prices: DataFrame, news: DataFrame, folder: str) -> DataFrame
 
 def bar_history(spark: SparkSession, path: str) -> KeyedTable:
     """A price table with one row per ticker and bar time, in folders by day."""
-    return KeyedTable(spark, path, schemas.BAR_HISTORY, BAR_KEY, "day", day_text(F.col("bar_ts")))
+    return KeyedTable(spark, path, schemas.BAR_HISTORY, BAR_KEY, {"day": day_text(F.col("bar_ts"))})
 
 
 def merge_bars(feed: Feed, store: Store, history: KeyedTable) -> None:
@@ -100,17 +97,16 @@ def upsert_bar_history(bars: DataFrame, history: KeyedTable, quarantine: Quarant
     """
     quarantine.add(price_feed.rejected_bars(bars).distinct())
     with cached(price_feed.newest_revisions(price_feed.usable_bars(bars))) as winners:
-        held = history.read_near(winners).select(*BAR_KEY, F.lit("updated").alias("action"))
+        held = history.read_matching(winners.select(*BAR_KEY))
+        held = held.select(*BAR_KEY, F.lit("updated").alias("action"))
         history.upsert(winners.join(held, list(BAR_KEY), "left").fillna("inserted", ["action"]))
 
 
 def _copy_by_day(rows: DataFrame, time: Column, folder: str, name: str) -> DataFrame:
-    spark, path = rows.sparkSession, f"{folder}/{name}"
-    copy = KeyedTable(spark, path, rows.schema, ["ticker", "id"], "day", day_text(time))
-    copy.replace(rows, expected_rows=rows.count())
-    with_day = StructType(list(rows.schema)).add("day", "string")
+    order = ["day", "ticker", "id"]
+    ranges = rows.withColumn("day", day_text(time)).repartitionByRange(*order)
     return (
-        read_table(spark, Location(spark, path).newest().path, with_day)
+        replace_table(ranges.sortWithinPartitions(*order), f"{folder}/{name}", "day", rows.count())
         .groupBy(F.lit(name).alias("table_name"), "day")
         .agg(
             F.count("*").alias("row_count"),

@@ -56,14 +56,15 @@ def price_days(prices: DataFrame) -> DataFrame:
     return dated_prices(prices).select(*DAY_KEY).distinct()
 
 
-def price_measures() -> list[Column]:
-    """Aggregates over a day's bars. Each skips the bars that lack its own value."""
+def order_where_present(value: str) -> Column:
+    """A bar's place in its day, or null if it lacks the value, so that it is skipped."""
+    return F.when(F.col(value).isNotNull(), F.col("bar_order"))
 
-    def order_of(value: str) -> Column:
-        return F.when(F.col(value).isNotNull(), F.col("bar_order"))
 
-    day_open = F.min_by("open", order_of("open"))
-    day_close = F.max_by("close", order_of("close"))
+def price_measures() -> list[Column]:
+    """Aggregates over a day's bars. Each skips the bars that lack its own value."""
+    day_open = F.min_by("open", order_where_present("open"))
+    day_close = F.max_by("close", order_where_present("close"))
     return [
         day_open.alias("day_open"),
         day_close.alias("day_close"),

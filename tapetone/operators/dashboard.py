@@ -57,5 +57,15 @@ def snapshot(predicted: DataFrame, recent: DataFrame) -> DataFrame:
     )
 
 
+def page_rows(shown: DataFrame, headlines: DataFrame, chart: DataFrame) -> DataFrame:
+    """Whole pages as one table: each headline beside its ticker's snapshot and chart length.
+
+    A page without headlines has one row of rank 0.
+    """
+    lengths = chart.groupBy("ticker").agg(F.count("*").alias("chart_days"))
+    figures, table = shown.drop("headlines").join(lengths, "ticker"), headlines.drop("id")
+    return table.join(figures, "ticker", "right").fillna(0, ["rank"])
+
+
 def _percent(share: Column, places: int) -> Column:
     return F.concat(fixed_point(share * 100, places), F.lit("%"))

@@ -6,19 +6,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapetone.functions.numbers import total_volume
+from tapetone.functions.numbers import exact_volume
 from tapetone.operators.daily import DAY_KEY, daily_prices, daily_sentiment
 from tapetone.operators.ranking import last_per_group, top_per_group
 from tapetone.operators.repeats import distinct_news, distinct_prices
 from tapetone.schemas import FEATURES
-from tapetone.session import sifted
 
 # The eight daily figures that a direction model reads: three from news and five from prices.
 SENTIMENT_FEATURES = ("avg_sentiment", "num_articles", "positive_ratio")
 PRICE_FEATURES = ("day_volume", "daily_return", "ma_7", "ma_14", "volatility_7")
 MODEL_FEATURES = SENTIMENT_FEATURES + PRICE_FEATURES
 
-_ROUNDING_NOISE = 1e-12
+# How near to zero a mean score is stored as 0, and reported as 0.
+STORED_ZERO, REPORTED_ZERO = 1e-12, 1e-9
 
 
 class Trend(NamedTuple):
@@ -74,8 +74,12 @@ def feature_table(prices: DataFrame, news: DataFrame) -> DataFrame:
 def latest_features(prices: DataFrame, news: DataFrame) -> DataFrame:
     """Each ticker's most recent feature row, complete or not."""
     days = with_day_sentiment(daily_prices(prices), daily_sentiment(news))
-    in_reach = top_per_group(days, ["ticker"], [F.desc("date")], LONGEST_TREND)
-    return with_trends(in_reach).where(F.col("rank") == 1).select(*FEATURES.names)
+    return with_trends(tail_rows(days)).where(F.col("rank") == 1).select(*FEATURES.names)
+
+
+def tail_rows(days: DataFrame) -> DataFrame:
+    """The rows that each ticker's latest trends span, with their ``rank`` from the end."""
+    return top_per_group(days, ["ticker"], [F.desc("date")], LONGEST_TREND)
 
 
 def latest_rows(features: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def latest_rows(features: DataFrame) -> DataFrame:
 
 def features_without_repeats(prices: DataFrame, news: DataFrame) -> DataFrame:
     """The features with each bar and article counted once, beside the inflated totals."""
-    raw_volume = total_volume(F.col("raw_volume")).alias("raw_volume")
+    raw_volume = exact_volume(F.col("raw_volume")).try_cast("long").alias("raw_volume")
     raw_articles = F.sum("raw_articles").alias("raw_articles")
     days = with_day_sentiment(
         daily_prices(distinct_prices(prices), raw_volume),
@@ -95,30 +99,50 @@ def features_without_repeats(prices: DataFrame, news: DataFrame) -> DataFrame:
     return features.select(*FEATURES.names, "raw_volume", "raw_articles")
 
 
+def compared_with_stored(days: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give new daily figures the trends of their stored rows, and tell which ``moves_trends``.
+
+    A day does if it is new or its close or return differs. News alone moves none.
+    """
+    inputs = F.struct(*sorted({trend.column for trend in TRENDS}))
+    trends = [trend.name for trend in TRENDS]
+    earlier = stored.select(*DAY_KEY, *trends, inputs.alias("earlier"))
+    both = days.drop(*trends).join(earlier, list(DAY_KEY), "left")
+    return both.select(*FEATURES.names, (~inputs.eqNullSafe(F.col("earlier"))).alias("moves_trends"))
+
+
+def tickers_with_late_prices(changed_days: DataFrame, tails: DataFrame) -> DataFrame:
+    """The tickers whose trends move before their latest stored day."""
+    first = changed_days.where("moves_trends").groupBy("ticker").agg(F.min("date").alias("first"))
+    return tails.join(first, "ticker").where(F.col("first") < F.col("date")).select("ticker").distinct()
+
+
 def restated_features(stored: DataFrame, changed_days: DataFrame) -> DataFrame:
-    """The feature rows to write after some days changed or were added.
+    """The feature rows to write: the changed days, and the rows whose windows reach a moving one.
 
-    ``changed_days`` holds the final daily figures of those days, without trends. A changed
-    day also moves the trends of the rows whose windows reach back to it, and of no others.
+    ``changed_days`` comes from ``compared_with_stored``. ``stored`` must hold the 13 rows on each
+    side of every day that moves trends, and may hold others or hold them twice.
     """
-    history = sifted(stored, changed_days.select("ticker").distinct())
-    versions = history.withColumn("changed", F.lit(False)).unionByName(
-        changed_days.withColumn("changed", F.lit(True)), allowMissingColumns=True
-    )
-    stored_first = Window.partitionBy("ticker").orderBy("date", "changed")
+    versions = stored.unionByName(changed_days, allowMissingColumns=True)
+    is_changed = F.col("moves_trends").isNotNull()
+    stored_first = Window.partitionBy("ticker").orderBy("date", is_changed)
     superseded = F.lead("date").over(stored_first).eqNullSafe(F.col("date"))
     days = versions.withColumn("superseded", superseded).where(~F.col("superseded"))
+
     reach = by_date().rowsBetween(1 - LONGEST_TREND, Window.currentRow)
-    restated = with_trends(days).withColumn("affected", F.max("changed").over(reach))
-    return restated.where("affected").select(*FEATURES.names)
+    fresh = [trend._replace(name=f"fresh_{trend.name}") for trend in TRENDS]
+    days = with_trends(days, fresh).withColumn("moved", F.max("moves_trends").over(reach))
+    moved = F.col("moved")
+    trends = {t.name: F.when(moved, F.col(f"fresh_{t.name}")).otherwise(F.col(t.name)) for t in TRENDS}
+    return days.where(moved | is_changed).withColumns(trends).select(*FEATURES.names)
 
 
-def without_rounding_noise(features: DataFrame) -> DataFrame:
+def without_rounding_noise(features: DataFrame, within: float = STORED_ZERO) -> DataFrame:
     """Make the mean of scores that cancel out exactly 0.
 
     Four-place scores are not exact in binary, so such a mean would otherwise take its sign
     from the order of addition, and could fall on either side of a split at zero.
     """
     mean = F.col("avg_sentiment")
-    settled = F.when(F.abs(mean) <= _ROUNDING_NOISE, 0.0).otherwise(mean)
+    settled = F.when(F.abs(mean) <= within, 0.0).otherwise(mean)
     return features.withColumn("avg_sentiment", settled)

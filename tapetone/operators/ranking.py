@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tapetone.session import checkpointed
 
+_LIMIT_BEFORE_SHUFFLE = "spark.sql.optimizer.windowGroupLimitThreshold"
+_SALTS = 256
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], limit: int
@@ -14,8 +17,11 @@ def top_per_group(
     """Each group's first ``limit`` rows in ``order``, with their ``rank`` from 1.
 
     Spark applies a limit of up to 1,000 inside every input partition before it shuffles, so a
-    hot group sends only that many rows from each.
+    hot group sends only that many rows from each. A larger limit is first applied to salted parts.
     """
+    if limit > int(rows.sparkSession.conf.get(_LIMIT_BEFORE_SHUFFLE)):
+        part = Window.partitionBy(*group, F.xxhash64(*rows.columns) % _SALTS).orderBy(*order)
+        rows = rows.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= limit)
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
@@ -25,8 +31,8 @@ def last_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     return top_per_group(rows, group, [F.desc(name) for name in order], 1).drop("rank")
 
 
-def with_ordinal(rows: DataFrame, order: str, name: str) -> DataFrame:
-    """Number all rows from 1 by the unique column ``order``.
+def with_ordinal(rows: DataFrame, order: str | list[str], name: str) -> DataFrame:
+    """Number all rows from 1 by one or more ``order`` columns.
 
     The rows are sorted into ranges and checkpointed, so that no retry can move the bounds.
     Only each range's size is collected, to tell the ranges after it where to start.

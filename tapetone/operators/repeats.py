@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetone.functions.numbers import nan_to_null, total_volume
+from tapetone.functions.numbers import exact_volume, nan_to_null
 from tapetone.operators.ranking import top_per_group
-from tapetone.operators.responses import ARTICLE_KEY, SAME_ARTICLE
-from tapetone.session import checkpointed, sifted
-from tapetone.sources.keyed import without_matches
+from tapetone.operators.responses import SAME_ARTICLE
+from tapetone.session import checkpointed, matching
+from tapetone.sources.results import without_matches
 
 
 def distinct_prices(prices: DataFrame) -> DataFrame:
     """The last stored row of each ticker and timestamp, with the ``raw_volume`` of them all."""
-    raw_volume = total_volume(F.col("volume")).alias("raw_volume")
+    raw_volume = exact_volume(F.col("volume")).alias("raw_volume")
     return _last_stored(prices, ["ticker", "timestamp"], raw_volume)
 
 
@@ -24,16 +24,16 @@ def distinct_news(news: DataFrame) -> DataFrame:
     return _last_stored(news, SAME_ARTICLE, raw_articles)
 
 
-def unseen_articles(headlines: DataFrame, news: DataFrame) -> DataFrame:
-    """The feed's articles that the stored ``news`` lacks, each as its first response had it.
+def unseen_articles(headlines: DataFrame, news: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The articles that the stored ``news`` lacks, each as its first row in ``order`` had it.
 
-    A load is usually tiny beside the table. Its hashes then sift the stored rows during their
-    scan, and only the few that may match are shuffled for the exact comparison.
+    A load is usually tiny beside the table. The stored rows are then sifted during their scan,
+    and only those that match are shuffled.
     """
-    earliest = [F.asc(name) for name in ("fetched_at", *ARTICLE_KEY)]
+    earliest = [F.asc(name) for name in order]
     offered = checkpointed(top_per_group(headlines, SAME_ARTICLE, earliest, 1).drop("rank"))
     hashed = F.xxhash64(*SAME_ARTICLE).alias("hash")
-    held = sifted(news.select(*SAME_ARTICLE, hashed), offered.select(hashed))
+    held = matching(news.select(*SAME_ARTICLE, hashed), offered.select(hashed))
     return checkpointed(without_matches(offered, held.distinct(), SAME_ARTICLE))
 
 

@@ -31,7 +31,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     so many and so many are ``titled``. A rejected one has no articles but keeps its ``raw``
     content. Bodies are parsed before the shuffle, which then carries only the fields in use.
     """
-    parsed = computed_once(responses, "json", _enveloped(F.col("body"), RESPONSE_BODY))
+    good_body = F.when(F.col("status") < _FIRST_ERROR_STATUS, F.col("body"))
+    parsed = computed_once(responses, "json", _enveloped(good_body, RESPONSE_BODY))
     page = F.get("json.pages", 0)
     # A field of the wrong type reads as null but is flagged like a syntax error. A second
     # parse without any fields, which only flagged bodies reach, tells the two apart.

@@ -1,4 +1,4 @@
-"""Finding each watched ticker's newest articles in a raw corpus."""
+"""Finding the articles of a raw corpus that mention a watched ticker."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,13 @@ from tapetone.functions.times import publication_time
 from tapetone.operators.ranking import top_per_group
 from tapetone.operators.responses import PAGE_SIZE
 from tapetone.operators.watchlist import watched_tickers
-from tapetone.session import broadcast_if_small, computed_once
+from tapetone.session import computed_once, is_small
 
 DEFAULT_LANGUAGE = "en"
 
+_SIEVE_SIZE = 1 << 22
+_SALTS = 32
+
 
 def search_news(
     corpus: DataFrame,
@@ -27,17 +30,39 @@ def search_news(
     All tickers are searched in one pass, by joining words to tickers. Only ids and times go
     through that join and the ranking; the winners fetch their texts afterwards.
     """
-    terms = watched_tickers(watchlists).select("ticker", F.lower("ticker").alias("word"))
     articles = corpus.where(F.col("lang") == language)
-    text = F.concat_ws(" ", "title", "description", "content")
-    mentions = (
-        computed_once(articles, "published_utc", publication_time(F.col("published_at")))
-        .withColumn("word", F.explode(F.array_distinct(lower_words(text))))
-        .join(broadcast_if_small(terms), "word")
-        .select("ticker", "article_id", "published_utc")
-    )
+    timed = computed_once(articles, "published_utc", publication_time(F.col("published_at")))
+    mentions = _by_ticker(timed, watchlists).select("ticker", "article_id", "published_utc")
     newest_first = [F.desc_nulls_last("published_utc"), F.desc("article_id")]
     winners = top_per_group(mentions, ["ticker"], newest_first, page_size)
-    found = winners.join(articles, "article_id")
+    return _described(winners.join(articles, "article_id"), "ticker", "rank")
+
+
+def all_mentions(
+    corpus: DataFrame, watchlists: DataFrame, language: str = DEFAULT_LANGUAGE
+) -> DataFrame:
+    """Like ``search_news``, but with every article of each ticker, unranked."""
+    return _described(_by_ticker(corpus.where(F.col("lang") == language), watchlists), "ticker")
+
+
+def _by_ticker(articles: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """One row per article and watched ticker that it mentions.
+
+    With too many tickers to broadcast, a sieve of their hashes, of fixed size, drops most other
+    words before the shuffle, and salts spread those that are common.
+    """
+    terms = watched_tickers(watchlists).select("ticker", F.lower("ticker").alias("word"))
+    text = F.concat_ws(" ", "title", "description", "content")
+    words = articles.withColumn("word", F.explode(F.array_distinct(lower_words(text))))
+    if is_small(terms):
+        return words.join(F.broadcast(terms), "word")
+    hole = F.pmod(F.xxhash64("word"), F.lit(_SIEVE_SIZE)).alias("hole")
+    sifted = words.select("*", hole).join(F.broadcast(terms.select(hole).distinct()), "hole", "semi")
+    salted = sifted.withColumn("salt", F.pmod(F.hash("article_id"), F.lit(_SALTS)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+    return salted.join(terms.withColumn("salt", every_salt), ["word", "salt"])
+
+
+def _described(found: DataFrame, *leading: str) -> DataFrame:
     source = F.col("source.name").alias("source")
-    return found.select("ticker", "rank", "article_id", "title", source, "published_at")
+    return found.select(*leading, "article_id", "title", source, "published_at")

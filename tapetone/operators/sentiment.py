@@ -3,7 +3,7 @@
 The rules are the core of Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for
 Sentiment Analysis of Social Media Text" (ICWSM 2014). Headlines are exploded into words, the
 words are joined to the lexicon, and their values are summed per headline. The sum is taken
-before the shuffle, so only a key and two numbers per headline cross the network.
+before the shuffle, so one row per headline crosses the network.
 """
 
 from collections import namedtuple
@@ -62,12 +62,15 @@ def score_headlines(headlines: DataFrame, lexicon: DataFrame, key: Sequence[str]
     return sum_to_scores(tone_words, key)
 
 
-def with_sentiment(headlines: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each row the ``sentiment_score`` and ``sentiment_label`` of its headline."""
-    scores = score_headlines(headlines, lexicon, key).withColumnsRenamed(
+def with_sentiment(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Give each of these distinct rows the ``sentiment_score`` and label of its headline.
+
+    The other columns travel through the scoring, so the rows are scanned once and not joined back.
+    """
+    rows = headlines.drop("sentiment_score", "sentiment_label")
+    return score_headlines(rows, lexicon, rows.columns).withColumnsRenamed(
         {"score": "sentiment_score", "label": "sentiment_label"}
     )
-    return headlines.drop("sentiment_score", "sentiment_label").join(scores, list(key))
 
 
 def tone_words_in_context(

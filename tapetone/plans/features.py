@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapetone.jobs import backfill
 from tapetone.jobs import features as feature_jobs
 from tapetone.jobs.ingest import ingest_both
 from tapetone.operators import bars, daily, dashboard, features
@@ -12,7 +13,7 @@ from tapetone.plans.workspace import Workspace
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each ticker's daily prices, return, moving averages, volatility and sentiment."""
     work = Workspace(spark, data_dir)
-    table = feature_jobs.feature_store(spark, work.output("features"))
+    table = feature_jobs.FeatureStore(spark, work.output("features"))
     feature_jobs.build_features(work.prices, work.news, table)
     return table.read()
 
@@ -21,7 +22,7 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features, load both feeds, merge their effects in, and flag the new days."""
     work = Workspace(spark, data_dir)
     store = work.store("stock_prices", "news_sentiment")
-    table = feature_jobs.feature_store(spark, work.output("features"))
+    table = feature_jobs.FeatureStore(spark, work.output("features"))
     feature_jobs.refresh_features(store, table)
     days_before = table.read().select(*daily.DAY_KEY, F.lit(False).alias("is_new"))
     ingest_both(work.price_feed, work.news_feed, work.watchlists, work.lexicon, store)
@@ -29,6 +30,14 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().join(days_before, list(daily.DAY_KEY), "left").fillna(True, ["is_new"])
 
 
+def backfill_news_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the news history from the whole corpus, and show which days that makes trainable."""
+    work = Workspace(spark, data_dir)
+    archive, store = work.tables["news_articles"], work.store("stock_prices", "news_sentiment")
+    table = feature_jobs.FeatureStore(spark, work.output("features"))
+    return backfill.backfill_news_history(archive, work.watchlists, work.lexicon, store, table)
+
+
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's most recent feature row, for screening across tickers."""
     work = Workspace(spark, data_dir)

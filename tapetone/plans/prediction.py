@@ -1,23 +1,61 @@
 """Queries that apply the saved forest, and that check its past predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapetone.jobs import predict
+from tapetone.jobs import predict, report
+from tapetone.jobs.features import FeatureStore, refresh_features
+from tapetone.jobs.ingest import ingest_both
 from tapetone.models import inputs
-from tapetone.operators import outcomes
+from tapetone.operators import dashboard, outcomes
+from tapetone.operators.daily import DAY_KEY
+from tapetone.operators.features import latest_features
+from tapetone.operators.watchlist import watched_tickers
 from tapetone.plans.workspace import Workspace
+from tapetone.sources.results import read_result
 
 
 def predict_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each ticker's next-day direction and confidence, from its latest features."""
     work = Workspace(spark, data_dir)
-    return predict.predict_next_day(work.prices, work.news, work.forest, work.output("predictions"))
+    latest = latest_features(work.prices, work.news)
+    return predict.write_predictions(latest, work.forest, work.output("predictions"))
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard's data; return each ticker's figures, prediction and headlines."""
     work = Workspace(spark, data_dir)
-    return predict.refresh_dashboard(work.prices, work.news, work.forest, work.output("dashboard"))
+    folder = work.output("dashboard")
+    return predict.refresh_dashboard(work.features, work.news, work.forest, folder)["snapshot"]
+
+
+def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the page of every watched ticker; return each headline beside its page's figures."""
+    work = Workspace(spark, data_dir)
+    chosen = watched_tickers(work.watchlists)
+    pages = predict.export_pages(chosen, work.prices, work.news, work.forest, work.output("pages"))
+    return dashboard.page_rows(pages["snapshot"], pages["headlines"], pages["price_series"])
+
+
+def serve_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and refresh the features, then serve predictions and the dashboard from them alone."""
+    work = Workspace(spark, data_dir)
+    store, path = work.store("stock_prices", "news_sentiment"), work.output("features")
+    refresh_features(store, FeatureStore(spark, path))
+    ingest_both(work.price_feed, work.news_feed, work.watchlists, work.lexicon, store)
+    refresh_features(store, FeatureStore(spark, path))
+
+    features, key = read_result(spark, path), list(DAY_KEY)
+    served = predict.serve_features(features, store.news.read(), work.forest, work.output("served"))
+    latest = served["predictions"].select(*key, F.lit(True).alias("is_latest"))
+    scored = features.select(*key, "day_close", "num_articles").join(served["history"], key)
+    return scored.join(latest, key, "left").fillna(False, ["is_latest"])
+
+
+def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each ticker's prices, news tone and prediction record by week and month, for SQL."""
+    work = Workspace(spark, data_dir)
+    return report.publish_period_report(work.prices, work.news, work.forest, work.output("report"))
 
 
 def feeds_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +75,7 @@ def feeds_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the saved forest's prediction for every ticker and day."""
     work = Workspace(spark, data_dir)
-    return predict.score_history(work.prices, work.news, work.forest, work.output("history"))
+    return predict.write_predictions(work.features, work.forest, work.output("history"))
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,9 @@
-WITH pieces AS (
-    SELECT article_id,
-           unnest(string_split_regex(concat_ws(' ', title, description, content), '[[:space:]]'))
-               AS piece
-    FROM news_articles
-    WHERE lang = 'en'
-), mentions AS (
-    SELECT DISTINCT ticker, article_id
-    FROM pieces JOIN {{watched_tickers}}
-      ON lower(regexp_replace(piece, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')) = lower(ticker)
-)
 SELECT ticker,
        CAST(row_number() OVER (
            PARTITION BY ticker ORDER BY published_utc DESC NULLS LAST, article_id DESC
        ) AS INTEGER) AS rank,
        article_id, title, news_articles.source.name AS source, published_at
-FROM mentions
+FROM {{ticker_mentions}}
 JOIN news_articles USING (article_id)
 LEFT JOIN {{publication_times}} USING (published_at)
 QUALIFY rank <= 10

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapetone.jobs.features import feature_store
+from tapetone.jobs.features import FeatureStore
 from tapetone.jobs.ingest import LOADED_NEWS_COLUMNS, LOADED_PRICE_COLUMNS, NEWS
 from tapetone.plans.workspace import Workspace
 from tapetone.streaming import derived, feeds
@@ -56,7 +56,7 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feature table current over streams of the stored prices and news."""
     work = Workspace(spark, data_dir)
     prices, news = work.tables.stream("stock_prices"), work.tables.stream("news_sentiment")
-    table = feature_store(spark, work.output("features"))
+    table = FeatureStore(spark, work.output("features"))
     await_all(derived.stream_features(prices, news, table, work.output("checkpoint"), ONCE))
     return table.read()
 
@@ -65,7 +65,7 @@ def stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each ticker's prediction current over streams of the stored prices and news."""
     work = Workspace(spark, data_dir)
     prices, news = work.tables.stream("stock_prices"), work.tables.stream("news_sentiment")
-    features = feature_store(spark, work.output("features"))
+    features = FeatureStore(spark, work.output("features"))
     table = derived.prediction_store(spark, work.output("predictions"))
     await_all(
         derived.stream_predictions(

@@ -6,6 +6,7 @@ from tapetone.jobs import predict, train
 from tapetone.models.forest import DirectionForest
 from tapetone.models.saved_forest import SavedForest
 from tapetone.operators.daily import daily_prices
+from tapetone.operators.features import latest_features
 from tapetone.operators.outcomes import with_next_day
 from tapetone.plans.workspace import Workspace
 
@@ -34,7 +35,8 @@ def serve_retrained_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     DirectionForest.fit(_training_rows(work)).save(work.output("model"), for_serving=True)
     served = SavedForest.load(spark, work.output("model"))
-    return predict.predict_next_day(work.prices, work.news, served, work.output("predictions"))
+    latest = latest_features(work.prices, work.news)
+    return predict.write_predictions(latest, served, work.output("predictions"))
 
 
 def holdout_forest(spark: SparkSession, data_dir: str) -> DataFrame:

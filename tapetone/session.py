@@ -108,12 +108,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
-def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop, during their scan, the rows that match none of ``keys``, if those are few enough.
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal one of ``keys`` in its columns, null equalling null.
 
-    This only spares a later shuffle. With many keys it would cost one, so all rows are kept.
+    Few keys are broadcast, so that the other rows are dropped during their scan.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+    wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
+    same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
+    return rows.join(broadcast_if_small(wanted), same, "left_semi")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -73,12 +73,17 @@ class Location:
 
     @contextmanager
     def publishing(self, kind: str = VERSION) -> Iterator[Location]:
-        """A hidden folder to fill, which becomes the next subfolder if the block succeeds."""
+        """A hidden folder to fill, which becomes the next subfolder if the block succeeds.
+
+        A block that discards the folder again publishes nothing.
+        """
         target = self / numbered(kind, self.last_number(kind) + 1)
         hidden = self / f"_staging-{uuid.uuid4().hex}"
         content = hidden / target.name
         try:
             yield content
+            if not content.exists():
+                return
             if target.exists() or not self._files.rename(content._path, target._path):
                 raise FileExistsError(f"cannot publish {target.path}: another writer was first")
         finally:

@@ -1,152 +1,99 @@
-"""Result tables that are kept current by key, one partition folder at a time."""
+"""Result tables that are kept current by key, by appending only the rows that changed."""
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapetone.functions.times import month_start
-from tapetone.session import cached
-from tapetone.sources.folders import VERSION, Location
-from tapetone.sources.results import Manifest
-from tapetone.sources.tables import in_schema, read_folders, read_table
+from tapetone.session import matching
+from tapetone.sources.folders import VERSION, Location, numbered
+from tapetone.sources.results import BATCH, describe, newest_per_key, read_result
+from tapetone.sources.tables import in_schema, no_rows, read_table
 
-DEFAULT_BUCKETS = 16
+_NOTES = "_notes.json"
 
-# The further versions for which a replaced folder stays, so that running readers can finish.
-GRACE_VERSIONS = 3
 
-
-def without_matches(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key does not occur in ``others``, null equalling null."""
-    theirs = others.select(*(F.col(name).alias(f"their_{name}") for name in key))
-    same = [F.col(name).eqNullSafe(F.col(f"their_{name}")) for name in key]
-    return rows.join(theirs, same, "left_anti")
-
-
-@dataclass(eq=False)
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A partitioned result table that one job maintains.
+    """A result table that one job maintains. Making the same change twice is harmless.
 
-    ``partition`` must depend on the key alone and take few values, such as days or buckets.
-    A change then reads and writes only the folders that its keys fall into, and making the
-    same change twice is harmless.
-
-    With ``gather``, rows are shuffled into even ranges of partition and key, so that a small
-    partition gets one file and a hot one is split over tasks. A table with only a few, large
-    partitions can do without that shuffle.
+    ``partitions`` name the folders; each must depend on the key alone and take few values, such as
+    days. After ``fold_after`` batches, a plain rewrite folds them into a new version.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    partition_name: str
-    partition: Column
-    gather: bool = True
-    _idle_versions: dict[str, int] = field(default_factory=dict, init=False, repr=False)
+    partitions: dict[str, Column] = field(default_factory=dict)
+    fold_after: int = 288
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        return Location(self.spark, self.path).last_number(VERSION) > 0
+        return self._root.last_number(VERSION) > 0
+
+    def read(self) -> DataFrame:
+        """All rows; none before the first write."""
+        return read_result(self.spark, self.path) if self.exists() else no_rows(self.spark, self.schema)
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, such as days; none before the first write."""
-        if partitions is None:
-            return self._read(self._manifest().folders)
-        return self._read(self._folders_of(partitions))
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, whose columns are the key or a part of it.
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` fall into."""
-        return self.read(self._partitions_of(rows))
+        A whole key opens only the partitions that it falls into.
+        """
+        if not self.exists():
+            return self.read()
+        on_disk = StructType([*self.schema])
+        for name in ("batch", *self.partitions):
+            on_disk.add(name, "string")
+        rows = read_table(self.spark, self._root.newest().path, on_disk)
+        if set(keys.columns) == set(self.key):
+            for name, value in self.partitions.items():
+                wanted = keys.select(value.cast("string")).distinct().collect()
+                rows = rows.where(F.col(name).isin([row[0] for row in wanted]))
+        return newest_per_key(matching(rows, keys), self.key).select(*self.schema.names)
 
     def notes(self) -> dict:
         """The notes that came with the last change."""
-        return self._manifest().notes
+        return (self._root.newest().newest(BATCH) / _NOTES).read_json() if self.exists() else {}
 
-    def replace(
-        self, rows: DataFrame, notes: dict | None = None, expected_rows: int | None = None
-    ) -> None:
-        """Make ``rows`` the whole table, unless other than ``expected_rows`` were written."""
-        self._publish(rows, self._manifest().folders, notes, expected_rows)
+    def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        with self._root.publishing() as version:
+            describe(version, self.schema, self.key)
+            self._write(rows, version / numbered(BATCH, 1), notes)
 
     def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Put ``rows`` in place of all stored rows that share a key with them."""
-        with cached(in_schema(rows, self.schema)) as changes:
-            touched = self._folders_of(self._partitions_of(changes))
-            kept = without_matches(self._read(touched), changes, self.key)
-            self._publish(kept.union(changes), touched, notes)
-
-    def insert_missing(self, rows: DataFrame, max_folders: int = 24) -> None:
-        """Add those ``rows`` whose key is not stored yet, as a further folder per partition.
-
-        Only a partition that has ``max_folders`` already is written again, to merge them.
-        """
-        with cached(in_schema(rows, self.schema)) as offered:
-            near = self._folders_of(self._partitions_of(offered))
-            counts = Counter(map(basename, near))
-            crowded = [folder for folder in near if counts[basename(folder)] >= max_folders]
-            missing = without_matches(offered, self._read(near), self.key)
-            self._publish(missing.union(self._read(crowded)), crowded)
-
-    def _manifest(self) -> Manifest:
         if not self.exists():
-            return Manifest()
-        return Manifest.of(Location(self.spark, self.path).newest())
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return [row[0] for row in rows.select(self.partition.cast("string")).distinct().collect()]
-
-    def _folders_of(self, partitions: Iterable[object]) -> list[str]:
-        names = {f"{self.partition_name}={value}" for value in partitions}
-        return [folder for folder in self._manifest().folders if basename(folder) in names]
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        return read_folders(self.spark, self.path, folders, self.schema)
-
-    def _publish(
-        self,
-        rows: DataFrame,
-        replaced: list[str],
-        notes: dict | None = None,
-        expected_rows: int | None = None,
-    ) -> None:
-        name = self.partition_name
-        rows = in_schema(rows, self.schema).withColumn(name, self.partition.cast("string"))
-        if self.gather:
-            rows = rows.repartitionByRange(name, *self.key)
-        with Location(self.spark, self.path).publishing() as version:
-            rows.sortWithinPartitions(name, *self.key).write.parquet(version.path, partitionBy=name)
-            if expected_rows is not None:
-                found = read_table(self.spark, version.path, self.schema).count()
-                if found != expected_rows:
-                    raise RuntimeError(f"{found} of {expected_rows} rows reached {self.path}")
-            written = [f"{version.name}/{folder}" for folder in version.names(f"{name}=*")]
-            in_use = sorted(set(self._manifest().folders) - set(replaced)) + written
-            Manifest(self.schema.jsonValue(), in_use, notes or {}).write(version)
-        self._idle_versions |= dict.fromkeys(written, 0)
-        self._expire_own_folders(in_use)
-
-    def _expire_own_folders(self, in_use: list[str]) -> None:
-        """Keep a long-running stream from piling up versions. Earlier runs' folders all stay."""
-        for folder in self._idle_versions.keys() - in_use:
-            self._idle_versions[folder] += 1
-            if self._idle_versions[folder] > GRACE_VERSIONS:
-                Location(self.spark, f"{self.path}/{folder}").discard()
-                del self._idle_versions[folder]
+            self.replace(rows, notes)
+            return
+        version = self._root.newest()
+        with version.publishing(BATCH) as batch:
+            self._write(rows, batch, notes)
+        if version.last_number(BATCH) > self.fold_after:
+            self.replace(self.read(), notes)
+
+    @property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
+
+    def _write(self, rows: DataFrame, batch: Location, notes: dict | None) -> None:
+        """Rebalancing gives a small partition one file, and splits a hot one over tasks."""
+        folders = list(self.partitions)
+        rows = in_schema(rows, self.schema).withColumns(self.partitions).hint("rebalance", *folders)
+        rows.sortWithinPartitions(*folders, *self.key).write.parquet(batch.path, partitionBy=folders)
+        (batch / _NOTES).write_json(notes or {})
 
 
 def monthly_table(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
     """A row per ticker and date, in folders by month: a load touches all tickers but few days."""
-    month = month_start(F.col("date"))
-    return KeyedTable(spark, path, schema, ["ticker", "date"], "month", month, gather=False)
+    return KeyedTable(spark, path, schema, ["ticker", "date"], {"month": month_start(F.col("date"))})
 
 
-def ticker_table(spark: SparkSession, path: str, schema: StructType, buckets: int) -> KeyedTable:
-    """A few rows per ticker, in folders by its hash. ``buckets`` must not change once written."""
-    bucket = F.pmod(F.xxhash64("ticker"), F.lit(buckets))
-    return KeyedTable(spark, path, schema, ["ticker"], "bucket", bucket)
+def ticker_table(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
+    """A few rows per ticker, which are replaced together."""
+    return KeyedTable(spark, path, schema, ["ticker"])

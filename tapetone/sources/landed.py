@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tapetone import schemas
 from tapetone.functions.numbers import all_present
-from tapetone.session import computed_once
+from tapetone.session import checkpointed, computed_once
 from tapetone.sources.quarantine import Quarantine
 from tapetone.sources.tables import stream_files
 
@@ -75,7 +75,7 @@ class Feed:
     def records(
         self, landed: DataFrame, quarantine: Quarantine, with_blanks: bool = False
     ) -> DataFrame:
-        """Parse landed content, quarantine the bad lines and return the good ones.
+        """Parse landed content once, quarantine the bad lines and return the good ones.
 
         ``with_blanks`` lets a bad line hold its place if its required fields are legible, as a
         record whose other fields are null.
@@ -88,8 +88,9 @@ class Feed:
         lines = computed_once(landed, "record", self._parse(F.col("value")))
         identified = all_present(f"record.{name}" for name in schemas.required_columns(self.schema))
         fits = identified & F.col("record")[_CORRUPT].isNull()
-        bad_lines = lines.where(~fits).select(F.col("value").alias("raw"), "file")
-        quarantine.add(bad_lines.withColumn("reason", F.lit("bad_line")))
+        evidence = F.when(~fits, F.struct(F.col("value").alias("raw"), "file")).alias("evidence")
+        lines = checkpointed(lines.select("record", evidence))
+        quarantine.add(lines.where(~fits).select("evidence.*", F.lit("bad_line").alias("reason")))
 
         def value(field: StructField) -> Column:
             parsed = F.col("record")[field.name]

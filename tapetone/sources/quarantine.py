@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapetone import schemas
+from tapetone.session import cached
 from tapetone.sources.folders import Location
 from tapetone.sources.tables import in_schema, no_rows, read_table
 
@@ -32,9 +33,18 @@ class Quarantine:
         """Append the rejects that no earlier run has recorded.
 
         Each needs ``reason`` and ``raw``; ``record_id``, ``ticker`` and ``file`` are kept
-        where they are known.
+        where they are known. Their ranges are pushed into the scan of the earlier records.
         """
         rows = in_schema(rejects.withColumn("feed", F.lit(self.feed)), schemas.QUARANTINE)
-        rows = rows.withColumn("fingerprint", F.sha2(F.to_json(F.struct("*")), 256))
-        unseen = rows.join(self.read().select("fingerprint"), "fingerprint", "left_anti")
-        unseen.select(*schemas.QUARANTINE.names).write.mode("append").parquet(self.path)
+        with cached(rows.withColumn("fingerprint", F.sha2(F.to_json(F.struct("*")), 256))) as rows:
+            if Location(self.spark, self.path).exists():
+                rows = rows.join(self._near(rows).select("fingerprint"), "fingerprint", "left_anti")
+            if not rows.isEmpty():
+                rows.select(*schemas.QUARANTINE.names).write.mode("append").parquet(self.path)
+
+    def _near(self, rows: DataFrame) -> DataFrame:
+        names, earlier = ("record_id", "file"), self.read()
+        ranges = rows.agg(*(F.struct(F.min(name), F.max(name)) for name in names)).first()
+        for name, (least, greatest) in zip(names, ranges, strict=True):
+            earlier = earlier.where(F.col(name).isNull() | F.col(name).between(least, greatest))
+        return earlier

@@ -1,62 +1,85 @@
 """Derived tables, which a rerun replaces by publishing their next version.
 
-Each version has a manifest that names the Parquet folders of the table as it then stands. They
-are its own and, after an upsert, those of earlier versions that did not change::
+A version is a plain Parquet table. One that is kept current by key has a partition for each batch
+of changed rows, and a reader takes each key from the newest batch that has it::
 
-    features/version-0000001/month=2025-04-01/
-    features/version-0000002/month=2025-05-01/
-    features/version-0000002/_manifest.json
+    features/version-0000001/batch=no-0000001/month=2025-04-01/
+    features/version-0000001/batch=no-0000002/month=2025-04-01/
 """
 
-from __future__ import annotations
+from collections.abc import Sequence
 
-from dataclasses import asdict, dataclass, field
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapetone.sources.folders import VERSION, Location
-from tapetone.sources.tables import read_folders
-
-_MANIFEST = "_manifest.json"
+from tapetone.sources.folders import VERSION, Location, numbered
+from tapetone.sources.tables import read_table
 
+BATCH = "batch=no"
 
-@dataclass(frozen=True)
-class Manifest:
-    """A table's schema, its folders below the table's path, and what its job wants to recall."""
+_DESCRIPTION = "_table.json"
 
-    schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    notes: dict = field(default_factory=dict)
 
-    @classmethod
-    def of(cls, version: Location) -> Manifest:
-        """The manifest of a published version."""
-        return cls(**(version / _MANIFEST).read_json())
+def replace_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, expected_rows: int | None = None
+) -> DataFrame:
+    """Make ``rows`` the table at ``path``, and return them as written.
 
-    def write(self, version: Location) -> None:
-        (version / _MANIFEST).write_json(asdict(self))
+    Nothing is published if other than ``expected_rows`` were written.
+    """
+    spark = rows.sparkSession
+    with Location(spark, path).publishing() as version:
+        rows.write.parquet(version.path, partitionBy=partition_by)
+        if expected_rows is not None:
+            found = read_table(spark, version.path, rows.schema).count()
+            if found != expected_rows:
+                raise RuntimeError(f"{found} of {expected_rows} rows reached {path}")
+        describe(version, rows.schema)
+    return read_result(spark, path)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the table at ``path``, and return them as written."""
-    with Location(rows.sparkSession, path).publishing() as version:
-        rows.write.parquet(f"{version.path}/rows")
-        manifest = Manifest(rows.schema.jsonValue(), [f"{version.name}/rows"])
-        manifest.write(version)
-    return read_folders(rows.sparkSession, path, manifest.folders, rows.schema)
+def replace_named_table(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Replace a table, and point the catalog's view ``name`` at it for SQL users."""
+    spark, written = rows.sparkSession, replace_table(rows, path)
+    files = Location(spark, path).newest().absolute().replace("`", "``")
+    view = ".".join(f"`{part}`" for part in name.replace("`", "``").split("."))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
+    return written
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
     """The present rows of any table that a job has written or keeps current."""
-    manifest = Manifest.of(Location(spark, path).newest())
-    return read_folders(spark, path, manifest.folders, StructType.fromJson(manifest.schema))
+    version = Location(spark, path).newest()
+    description = (version / _DESCRIPTION).read_json()
+    schema, key = StructType.fromJson(description["schema"]), description["key"]
+    if version.last_number(BATCH) <= 1:
+        return read_table(spark, version.path, schema)
+    rows = read_table(spark, version.path, StructType([*schema]).add("batch", "string"))
+    in_first = F.col("batch") == numbered(BATCH, 1).partition("=")[2]
+    changed = newest_per_key(rows.where(~in_first), key)
+    return without_matches(rows.where(in_first), changed, key).union(changed).drop("batch")
+
+
+def describe(version: Location, schema: StructType, key: Sequence[str] = ()) -> None:
+    """Record what ``read_result`` needs to know about a version."""
+    (version / _DESCRIPTION).write_json({"schema": schema.jsonValue(), "key": list(key)})
+
+
+def newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's rows from the latest ``batch`` that has any."""
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
+    return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+
+def without_matches(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key does not occur in ``others``, null equalling null."""
+    theirs = others.select(*(F.col(name).alias(f"their_{name}") for name in key))
+    same = [F.col(name).eqNullSafe(F.col(f"their_{name}")) for name in key]
+    return rows.join(theirs, same, "left_anti")
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders that a table no longer uses, for its owner to expire."""
+    """The earlier versions of a table, for its owner to expire."""
     table = Location(spark, path)
-    newest = table.newest()
-    earlier = [version for version in table.names(f"{VERSION}-*") if version < newest.name]
-    found = {f"{old}/{name}" for old in earlier for name in (table / old).names("[^_]*")}
-    return [f"{table.path}/{folder}" for folder in sorted(found - set(Manifest.of(newest).folders))]
+    return [f"{table.path}/{version}" for version in table.names(f"{VERSION}-*")[:-1]]

@@ -5,10 +5,10 @@ Both are plain Parquet::
     stock_prices/version-0000001/_table.json                   schema and adopted history
     stock_prices/version-0000001/load-0000001/part-*.parquet   one folder for each load
 
-A load is checked before it is published, so a failed or refused one stores nothing.
+A load is checked before it is published, so a failed, refused or empty one adds no folder.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tapetone import schemas
 from tapetone.functions.numbers import all_present
+from tapetone.operators.ranking import with_ordinal
 from tapetone.sources.folders import VERSION, Location, numbered
 from tapetone.sources.quarantine import Quarantine
 from tapetone.sources.tables import in_schema, read_folders, read_table, stream_files
@@ -27,6 +28,9 @@ _LOAD = "load"
 _TABLE_FILE = "_table.json"
 _LOAD_FILE = "_load.json"
 
+# A load that recorded no range of origins may hold any.
+_ANY_ORIGIN = {"top_origin": 2**63 - 1, "first_origin": -(2**63), "last_origin": 2**63 - 1}
+
 
 class ConstraintError(ValueError):
     """Rows were refused because a required value is null or an id occurs twice."""
@@ -39,6 +43,16 @@ class Bookmark(NamedTuple):
     loads: int = 0
 
 
+class _LoadSummary(NamedTuple):
+    """The table's highest id and origin after a load, and that load's own size and origins."""
+
+    top_id: int
+    top_origin: int | None = None
+    rows: int = 0
+    first_origin: int | None = None
+    last_origin: int | None = None
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """An append-only table with required columns and a unique ``id``, for one writer."""
@@ -77,9 +91,7 @@ class StoredTable:
 
     def read_with_origin(self) -> DataFrame:
         """All rows, with the poll or response that brought them where that is known."""
-        version = self._root.newest()
-        rows, history = self._read_loads(version), _description(version)["history"]
-        return read_table(self.spark, history, self._file_schema).union(rows) if history else rows
+        return self.read_between(None, self.bookmark())
 
     def stream(self) -> DataFrame:
         """All rows as a stream that goes on with each further load of the present version."""
@@ -91,61 +103,65 @@ class StoredTable:
         return stream_files(self.spark, history, self.schema).select(*self.schema.names).union(rows)
 
     def bookmark(self) -> Bookmark:
-        """The table's present state, to hand to ``read_since`` later."""
+        """The table's present state, to hand to ``read_between`` later."""
         version = self._root.newest()
         return Bookmark(version.name, version.last_number(_LOAD))
 
-    def read_since(self, bookmark: Bookmark) -> DataFrame | None:
-        """The rows added after ``bookmark``; None if the table has been rewritten since."""
-        version = self._root.newest()
-        if version.name != bookmark.version:
-            return None
-        return self._read_loads(version, after=bookmark.loads)
+    def read_between(self, start: Bookmark | None, end: Bookmark) -> DataFrame:
+        """The rows added between two bookmarks of one version; without a start, all up to ``end``."""
+        version = self._root / end.version
+        rows = self._read_loads(version, range(start.loads + 1 if start else 1, end.loads + 1))
+        history = None if start else _description(version)["history"]
+        return read_table(self.spark, history, self._file_schema).union(rows) if history else rows
 
     def not_yet_loaded(self, rows: DataFrame, origin: Sequence[str]) -> DataFrame:
         """The ``rows`` whose ``origin`` columns match no loaded row.
 
-        The range of the first column is pushed into the scan, so Parquet skips the loads
-        that lie outside it.
+        Each load records the range of the polls or responses that it stored, and only the loads
+        whose range meets that of ``rows`` are opened.
         """
-        version = self._root.newest()
+        version, name = self._root.newest(), self.origin.names[0]
         if not version.last_number(_LOAD):
             return rows
-        least, greatest = rows.agg(F.min(origin[0]), F.max(origin[0])).first()
-        loaded = self._read_loads(version).where(F.col(origin[0]).between(least, greatest))
+        least, greatest = rows.agg(F.min(name), F.max(name)).first()
+        numbers = [] if least is None else _loads_meeting(version, least, greatest)
+        loaded = self._read_loads(version, numbers).where(F.col(name).between(least, greatest))
         return rows.join(loaded.select(*origin), list(origin), "left_anti")
 
     def append(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-        """Store ``rows`` under new ids that rise with ``order_by``, and return them.
-
-        Each task numbers its own range of the sorted rows, so the ids have gaps.
-        """
+        """Store ``rows`` under the next ids, in the order of ``order_by``, and return them."""
+        start = self.bookmark()
         with self._next_load() as (version, load):
-            top_id = _top_id(version)
-            ids = F.monotonically_increasing_id() + (top_id + 1)
-            self._write_load(rows.orderBy(*order_by).withColumn("id", ids), load, top_id)
-        return read_folders(self.spark, version.path, [load.name], self._file_schema)
+            earlier = _summary(version, version.last_number(_LOAD))
+            ranked = with_ordinal(rows, list(order_by), "id")
+            self._write_load(ranked.withColumn("id", F.col("id") + earlier.top_id), load, earlier)
+        return self.read_between(start, self.bookmark())
 
     def insert(self, rows: DataFrame) -> None:
         """Store ``rows`` under the ids that they bring."""
         with self._next_load() as (version, load):
-            written = self._write_load(rows, load, _top_id(version))
+            written = self._write_load(rows, load, _summary(version, version.last_number(_LOAD)))
             ids = written.select("id").union(self.read().select("id"))
             if repeated := ids.groupBy("id").count().where(F.col("count") > 1).count():
                 raise ConstraintError(f"{repeated} ids would occur twice in {self.path}")
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], noted: Sequence[str] = ()
+    ) -> DataFrame:
         """Publish ``change(all rows)``, which must keep the ids, as the next version.
 
-        The present version stays on disk for running readers and for a rollback.
+        Returns the rows as written, with the further columns ``noted``, which other readers do
+        not see. The present version stays on disk for running readers and for a rollback.
         """
-        start = self.bookmark()
+        start, first_load = self.bookmark(), numbered(_LOAD, 1)
+        earlier = _summary(self._root / start.version, start.loads)
         with self._root.publishing() as version:
             self._describe(version, None, 0)
-            rows = change(self.read_with_origin())
-            self._write_load(rows, version / numbered(_LOAD, 1), _top_id(self._root.newest()))
+            rows = change(self.read_between(None, start))
+            schema = self._write_load(rows, version / first_load, earlier, noted).schema
             if self.bookmark() != start:
                 raise RuntimeError(f"{self.path} took a load during its rewrite; run it again")
+        return read_table(self.spark, f"{self.path}/{version.name}/{first_load}", schema)
 
     @contextmanager
     def _next_load(self) -> Iterator[tuple[Location, Location]]:
@@ -155,23 +171,30 @@ class StoredTable:
             yield version, load
             if self.version() != version.name:
                 raise RuntimeError(f"{self.path} was rewritten during a load; run it again")
+            if not (load / _LOAD_FILE).read_json()["rows"]:
+                load.discard()
 
-    def _read_loads(self, version: Location, after: int = 0) -> DataFrame:
-        loads = [numbered(_LOAD, no + 1) for no in range(after, version.last_number(_LOAD))]
+    def _read_loads(self, version: Location, numbers: Iterable[int]) -> DataFrame:
+        loads = [numbered(_LOAD, number) for number in numbers]
         return read_folders(self.spark, version.path, loads, self._file_schema)
 
-    def _write_load(self, rows: DataFrame, folder: Location, top_id: int) -> DataFrame:
-        in_schema(rows, self._file_schema).write.parquet(folder.path)
-        written = read_table(self.spark, folder.path, self.schema)
+    def _write_load(
+        self, rows: DataFrame, folder: Location, earlier: _LoadSummary, noted: Sequence[str] = ()
+    ) -> DataFrame:
+        schema = StructType([*self._file_schema, *(rows.schema[name] for name in noted)])
+        in_schema(rows, schema).write.parquet(folder.path)
+        written, origin = read_table(self.spark, folder.path, schema), self.origin.names[0]
         required = schemas.required_columns(self.schema)
         # Two narrow scans: one reads the ids, and Parquet's null counts answer the other.
         lacking = written.where(~all_present(required)).select(F.lit(True).alias("lacking"))
-        both = written.select("id").unionByName(lacking, allowMissingColumns=True)
-        totals = both.agg(F.count("id"), F.max("id"), F.count("lacking"))
-        count, highest, incomplete = totals.first()
+        both = written.select("id", origin).unionByName(lacking, allowMissingColumns=True)
+        totals = both.agg(F.count("id"), F.max("id"), F.min(origin), F.max(origin), F.count("lacking"))
+        count, top_id, first, last, incomplete = totals.first()
         if incomplete:
             raise ConstraintError(f"{incomplete} rows for {self.path} lack one of {required}")
-        (folder / _LOAD_FILE).write_json({"rows": count, "top_id": max(top_id, highest or 0)})
+        top_origin = max({earlier.top_origin, last} - {None}, default=None)
+        summary = _LoadSummary(max(earlier.top_id, top_id or 0), top_origin, count, first, last)
+        (folder / _LOAD_FILE).write_json(summary._asdict())
         return written
 
     def _describe(self, version: Location, history: str | None, top_id: int) -> None:
@@ -221,8 +244,18 @@ def _description(version: Location) -> dict:
     return (version / _TABLE_FILE).read_json()
 
 
-def _top_id(version: Location) -> int:
-    """The highest id so far, which each load records so that no scan has to find it."""
-    if not version.last_number(_LOAD):
-        return _description(version)["top_id"]
-    return (version.newest(_LOAD) / _LOAD_FILE).read_json()["top_id"]
+def _summary(version: Location, load: int) -> _LoadSummary:
+    """What a load recorded, so that no scan has to find it; load 0 is the adopted history."""
+    if not load:
+        return _LoadSummary(_description(version)["top_id"])
+    return _LoadSummary(**_ANY_ORIGIN | (version / numbered(_LOAD, load) / _LOAD_FILE).read_json())
+
+
+def _loads_meeting(version: Location, least: int, greatest: int) -> Iterator[int]:
+    """The loads with origins in a range, going back only until all earlier origins lie below it."""
+    for number in range(version.last_number(_LOAD), 0, -1):
+        load = _summary(version, number)
+        if load.top_origin is None or load.top_origin < least:
+            return
+        if load.last_origin is not None and load.first_origin <= greatest and least <= load.last_origin:
+            yield number

@@ -7,21 +7,20 @@ values again instead of adding to them.
 
 from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapetone import schemas
-from tapetone.jobs.features import feature_store, merge_changed_days
+from tapetone.jobs.features import FeatureStore
 from tapetone.models.saved_forest import SavedForest
 from tapetone.operators import daily
 from tapetone.operators.daily import DAY_KEY
-from tapetone.operators.features import SENTIMENT_FEATURES, latest_rows
+from tapetone.operators.features import SENTIMENT_FEATURES
 from tapetone.operators.news import rank_headlines, recent_headlines
-from tapetone.session import cached, sifted
-from tapetone.sources.keyed import DEFAULT_BUCKETS, KeyedTable, monthly_table, ticker_table
+from tapetone.session import cached
+from tapetone.sources.keyed import KeyedTable, monthly_table, ticker_table
 from tapetone.sources.stored import Store
 from tapetone.streaming.triggers import REFRESH_INTERVAL, start_batches
 
@@ -31,14 +30,14 @@ def sentiment_store(spark: SparkSession, path: str) -> KeyedTable:
     return monthly_table(spark, path, schemas.DAILY_SENTIMENT)
 
 
-def headline_store(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def headline_store(spark: SparkSession, path: str) -> KeyedTable:
     """The table of each ticker's newest headlines."""
-    return ticker_table(spark, path, schemas.RECENT_HEADLINES, buckets)
+    return ticker_table(spark, path, schemas.RECENT_HEADLINES)
 
 
-def prediction_store(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def prediction_store(spark: SparkSession, path: str) -> KeyedTable:
     """The table of each ticker's current prediction."""
-    return ticker_table(spark, path, schemas.PREDICTIONS, buckets)
+    return ticker_table(spark, path, schemas.PREDICTIONS)
 
 
 def stream_daily_sentiment(
@@ -58,7 +57,7 @@ def stream_recent_headlines(
 
     def merge_lists(batch: DataFrame) -> None:
         with cached(recent_headlines(batch)) as arrived:
-            listed = target.read_near(arrived).join(arrived, "ticker", "left_semi")
+            listed = target.read_matching(arrived.select("ticker").distinct())
             others = listed.join(arrived, "id", "left_anti")
             target.upsert(rank_headlines(others.unionByName(arrived)))
 
@@ -68,30 +67,28 @@ def stream_recent_headlines(
 def stream_features(
     prices: DataFrame,
     news: DataFrame,
-    target: KeyedTable,
+    target: FeatureStore,
     checkpoint: str,
     every: timedelta | None = REFRESH_INTERVAL,
 ) -> StreamingQuery:
     """Keep the feature table current."""
-    merge_days = partial(merge_changed_days, target)
-    return _start_updates(_running_days(prices, news), merge_days, checkpoint, every)
+    return _start_updates(_running_days(prices, news), target.merge, checkpoint, every)
 
 
 def stream_predictions(
     prices: DataFrame,
     news: DataFrame,
     forest: SavedForest,
-    features: KeyedTable,
+    features: FeatureStore,
     target: KeyedTable,
     checkpoint: str,
     every: timedelta | None = REFRESH_INTERVAL,
 ) -> StreamingQuery:
-    """Keep the feature table current, and with it each ticker's prediction."""
+    """Keep the feature table current, and the prediction of each ticker that a batch touches."""
 
     def predict_again(days: DataFrame) -> None:
-        merge_changed_days(features, days)
-        affected = sifted(features.read(), days.select("ticker").distinct())
-        target.upsert(forest.predict(latest_rows(affected)))
+        features.merge(days)
+        target.upsert(forest.predict(features.latest(days.select("ticker").distinct())))
 
     return _start_updates(_running_days(prices, news), predict_again, checkpoint, every)
 
@@ -110,7 +107,7 @@ def start_derived(
     """
     spark, prices, news = store.spark, store.prices.stream(), store.news.stream()
     checkpoint = f"{checkpoint}/prices-{store.prices.version()}/news-{store.news.version()}"
-    features = feature_store(spark, f"{folder}/features")
+    features = FeatureStore(spark, f"{folder}/features")
     predictions = prediction_store(spark, f"{folder}/predictions")
     sentiment = sentiment_store(spark, f"{folder}/sentiment")
     headlines = headline_store(spark, f"{folder}/headlines")

@@ -16,9 +16,11 @@ from tapetone.jobs.ingest import NEWS, PRICES, load_polls, load_responses
 from tapetone.jobs.setup import create_tables
 from tapetone.operators.responses import SAME_ARTICLE, flatten_articles, headlines, parse_responses
 from tapetone.schemas import DISTINCT_ARTICLES
+from tapetone.session import cached
 from tapetone.sources.keyed import KeyedTable
 from tapetone.sources.landed import Feed
 from tapetone.sources.quarantine import Quarantine
+from tapetone.sources.results import without_matches
 from tapetone.sources.stored import Store
 from tapetone.streaming.triggers import NEWS_INTERVAL, PRICE_INTERVAL, start_batches
 
@@ -76,7 +78,7 @@ def start_ingest(
 def article_store(spark: SparkSession, path: str) -> KeyedTable:
     """The distinct articles, in folders by day of publication."""
     day = day_text(publication_time(F.col("published_at")))
-    return KeyedTable(spark, path, DISTINCT_ARTICLES, SAME_ARTICLE, "day", day)
+    return KeyedTable(spark, path, DISTINCT_ARTICLES, SAME_ARTICLE, {"day": day})
 
 
 def stream_distinct_articles(
@@ -94,6 +96,7 @@ def stream_distinct_articles(
 
     def append_unseen(landed: DataFrame) -> None:
         articles = headlines(flatten_articles(parse_responses(feed.records(landed, quarantine))))
-        target.insert_missing(articles.select(*SAME_ARTICLE).distinct())
+        with cached(articles.select(*SAME_ARTICLE).distinct()) as offered:
+            target.upsert(without_matches(offered, target.read_matching(offered), SAME_ARTICLE))
 
     return start_batches(feed.stream(), append_unseen, checkpoint, every)

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapetone import schemas
+from tapetone.sources.keyed import KeyedTable
 
 NAN = float("nan")
 
@@ -53,6 +54,11 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [tuple(row) if len(columns) > 1 else row[0] for row in found]
 
 
+def last_batch(table: KeyedTable) -> DataFrame:
+    """The rows that the last change wrote to a table."""
+    return table.spark.read.parquet(str(max(Path(table.path).glob("version-*/batch=*"))))
+
+
 def price(id, timestamp, close=10.0, *, ticker="AAA", open=10.0, high=12.0, low=8.0, volume=100):
     return id, ticker, timestamp, open, high, low, close, volume
 

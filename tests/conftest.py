@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tapetone-tests", "local[*, 2]", settings)

@@ -35,10 +35,25 @@ def test_setting_up_loading_and_predicting(spark, awkward_dir, tmp_path):
         checkpoint=tmp_path / "checkpoint",
     )
     run("create-tables", "--copy", store=store, **history)
-    run("predict-next-day", store=store, model=awkward_dir, output=output)
+    run("refresh-features", store=store, output=tmp_path / "features")
 
     expected = run_sql(statement("feeds_to_predictions"), awkward_dir)
-    assert_same_rows(read_result(spark, str(output)), expected.select(PREDICTIONS.names))
+    for source in ({}, {"features": tmp_path / "features"}):
+        run("predict-next-day", store=store, model=awkward_dir, output=output, **source)
+        assert_same_rows(read_result(spark, str(output)), expected.select(PREDICTIONS.names))
+
+
+def test_choosing_tickers(spark, awkward_dir, tmp_path):
+    store = Workspace(spark, awkward_dir).store("stock_prices", "news_sentiment").location
+    chosen = "--tickers", " HOT", "NEWS-ONLY", " HOT"
+    run("export-pages", *chosen, store=store, model=awkward_dir, output=tmp_path)
+    run("ticker-history", store=store, ticker="hot", output=tmp_path / "history")
+
+    def tickers(table):
+        return {row.ticker for row in read_result(spark, f"{tmp_path}/{table}").collect()}
+
+    assert tickers("snapshot") == tickers("headlines") == tickers("price_series") == {" HOT"}
+    assert (tickers("without_prices"), tickers("history")) == ({"NEWS-ONLY"}, {"hot"})
 
 
 def test_moving_the_store_through_a_database(spark, awkward_dir, tmp_path):
@@ -47,6 +62,9 @@ def test_moving_the_store_through_a_database(spark, awkward_dir, tmp_path):
 
     run("export-database", store=original.location, url=url)
     run("import-database", store=moved.location, url=url)
+    for again in ("export-database", "import-database"):
+        with pytest.raises(ValueError, match="has rows"):
+            run(again, store=moved.location, url=url)
     run("refresh-features", store=moved.location, output=tmp_path / "features")
 
     features = read_result(spark, f"{tmp_path}/features")

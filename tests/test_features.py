@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapetone.jobs.features import build_features, feature_store
 from tapetone.operators.dashboard import ticker_history
-from tapetone.operators.features import feature_table, restated_features
+from tapetone.operators.features import compared_with_stored, feature_table, restated_features
 from tapetone.operators.news import recent_headlines, session_sentiment
 from tapetone.plans.workspace import Workspace
 from tapetone.schemas import NEWS_SENTIMENT, STOCK_PRICES
@@ -93,7 +93,7 @@ def test_a_missing_close_blanks_every_window_that_holds_it(spark, news):
 def test_a_changed_day_restates_just_the_rows_that_reach_back_to_it(spark, news):
     stored = feature_table(rising_closes(spark), news)
     changed = stored.where(F.col("date") == "2024-03-02").withColumn("day_close", F.lit(115.0))
-    restated = restated_features(stored, changed)
+    restated = restated_features(stored, compared_with_stored(changed, stored))
     assert values(restated, "date") == values(stored, "date")[:14]
     assert values(restated, "ma_14")[-1] == 108.5
 

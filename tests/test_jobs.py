@@ -1,19 +1,33 @@
 """What the batch jobs promise beyond their results: reports, retries and reruns."""
 
 import json
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tapetone import schemas
-from tapetone.jobs import ingest, predict, upkeep
-from tapetone.jobs.features import feature_store, refresh_features
-from tapetone.operators.features import feature_table
+from tapetone.jobs import backfill, ingest, predict, upkeep
+from tapetone.jobs.features import FeatureStore, refresh_features
+from tapetone.jobs.report import publish_period_report
+from tapetone.operators.features import feature_table, latest_rows
 from tapetone.plans.workspace import Workspace
 from tapetone.sources.folders import Location
+from tapetone.sources.keyed import KeyedTable
 from tapetone.sources.results import read_result
-from tests.builders import NAN, article, bar, frame, lexicon, price, response, values, watchlists
+from tests.builders import (
+    NAN,
+    article,
+    bar,
+    frame,
+    last_batch,
+    lexicon,
+    price,
+    response,
+    values,
+    watchlists,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -70,10 +84,23 @@ def test_a_news_load_stores_each_response_once_but_keeps_repeated_articles(spark
     assert values(store.news.read(), "headline") == ["strong", "strong"]
     (reject,) = store.quarantine("news").read().collect()
     assert json.loads(reject.raw)["body"] == first[1][3]
-    counts = [("AAA", 2, 0, 3, 2), ("BBB", 1, 1, 0, 0), ("IDLE", 0, 0, 0, 0)]
+    counts = [("AAA", 2, 0, 3, 1), ("BBB", 1, 1, 0, 0), ("IDLE", 0, 0, 0, 0)]
     assert report(spark, store, "ingest_counts") == counts
 
 
+@pytest.mark.parametrize(("keep_repeats", "stored"), [(True, 3), (False, 2)])
+def test_a_report_counts_only_rows_that_were_stored(spark, store, monkeypatch, keep_repeats, stored):
+    feed = response(1, "strong", "weak"), response(2, "weak")
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(type(store.news), "append", lambda *_: 1 / 0)
+        load_responses(spark, store, *feed, keep_repeats=keep_repeats)
+    assert not Path(store.report_path("ingest_counts")).exists()
+
+    for expected in (stored, 0):
+        assert load_responses(spark, store, *feed, keep_repeats=keep_repeats).count() == expected
+        assert report(spark, store, "ingest_counts")[0] == ("AAA", 2, 0, 3, expected)
+
+
 def test_without_repeats_a_second_run_inserts_nothing(spark, store):
     responses = [response(id, "strong", "Strong", published_at=None) for id in (2, 1)]
     added = load_responses(spark, store, *responses, keep_repeats=False)
@@ -97,15 +124,73 @@ def test_an_untitled_article_uses_up_its_place_on_the_page(spark, store):
     assert report(spark, store, "search_counts") == [("AAA", 2, 1)]
 
 
-def test_a_refresh_catches_up_with_late_rows_and_with_a_rescoring(spark, store, tmp_path):
+def refreshed_history(spark, store, path):
+    """A feature table of two tickers, with the days 2 to 28 of January to March."""
     history = [
-        price(100 * n + day, f"2025-01-{day:02} 10:00:00", 10.0 + day, ticker=ticker)
-        for n, ticker in enumerate(["AAA", "BBB"])
-        for day in range(2, 31)
+        price(1000 * n + 31 * month + day, f"2025-0{month}-{day:02} 10:00:00", 10.0 + day, ticker=name)
+        for n, name in enumerate(["AAA", "BBB"])
+        for month in (1, 2, 3)
+        for day in range(2, 29)
     ]
     store.prices.insert(frame(spark, schemas.STOCK_PRICES, history))
-    table = feature_store(spark, str(tmp_path / "features"))
+    table = FeatureStore(spark, str(path))
     refresh_features(store, table)
+    return table
+
+
+def test_a_refresh_reads_no_old_raw_row_and_writes_only_what_changed(spark, store, tmp_path):
+    features = refreshed_history(spark, store, tmp_path / "features")
+    old_files = list(Path(store.location).rglob("*.parquet"))
+    added = [price(-1, "2025-01-05 11:00:00", 99.0), price(-2, "2025-03-31 10:00:00", ticker="BBB")]
+    store.prices.insert(frame(spark, schemas.STOCK_PRICES, added))
+    late_news = [article(1, "2025-02-10T12:00:00Z", ticker="BBB")]
+    store.news.insert(frame(spark, schemas.NEWS_SENTIMENT, late_news))
+    rebuilt = feature_table(store.prices.read(), store.news.read()).toArrow()
+    for file in old_files:
+        file.write_text("made unreadable for the test")
+
+    refresh_features(store, features)
+
+    assert_same_rows(features.read(), rebuilt)
+    moved = [("AAA", date(2025, 1, day)) for day in range(5, 19)]
+    single = [("BBB", date(2025, 2, 10)), ("BBB", date(2025, 3, 31))]
+    assert values(last_batch(features.table), "ticker", "date") == moved + single
+
+
+@pytest.mark.parametrize("failing", ["table", "totals"])
+def test_a_refresh_that_stopped_between_its_tables_counts_each_row_once(
+    spark, store, tmp_path, monkeypatch, failing
+):
+    features, upsert = refreshed_history(spark, store, tmp_path / "features"), KeyedTable.upsert
+    added = [price(-day, f"2025-03-{day} 11:00:00", 99.0) for day in (28, 29, 30)]
+    store.prices.insert(frame(spark, schemas.STOCK_PRICES, added))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        lost = getattr(features, failing)
+        broken.setattr(KeyedTable, "upsert", lambda *call: 1 / 0 if call[0] is lost else upsert(*call))
+        refresh_features(store, features)
+
+    refresh_features(store, features)
+
+    rebuilt = feature_table(store.prices.read(), store.news.read())
+    assert_same_rows(features.read(), rebuilt)
+    assert_same_rows(features.latest(), latest_rows(rebuilt))
+
+
+def test_a_backfill_reports_what_it_inserted_and_a_second_adds_nothing(spark, store, tmp_path):
+    features = refreshed_history(spark, store, tmp_path / "features")
+    titles = ["strong", "strong", "", *(f"story {n}" for n in range(11))]
+    archive = [(n, None, t, "aaa", None, "en", "2025-02-10T12:00:00Z") for n, t in enumerate(titles)]
+    inputs = frame(spark, schemas.NEWS_ARTICLES, archive), watchlists(spark, "AAA"), lexicon(spark)
+
+    for gains, stored in (([(date(2025, 2, 10), 12, True)], 12), ([], 0)):
+        days = backfill.backfill_news_history(*inputs, store, features)
+        gained = days.where("added_articles > 0 OR newly_trainable")
+        assert values(gained, "date", "added_articles", "newly_trainable") == gains
+        assert report(spark, store, "backfill_counts") == [("AAA", 14, stored)]
+
+
+def test_a_refresh_catches_up_with_late_rows_and_with_a_rescoring(spark, store, tmp_path):
+    table = refreshed_history(spark, store, tmp_path / "features")
 
     load_polls(spark, store, bar(1, 0, "2025-01-01 10:00", close=99.0))
     load_responses(spark, store, response(1, "weak", published_at="2025-01-02T23:30:00-05:00"))
@@ -156,7 +241,9 @@ def test_compaction_keeps_every_value_and_a_rerun_replaces_the_folders(spark, tm
 
     assert days("stock_prices") == ["day=2025-01-06", "day=undated"]
     assert days("news_sentiment") == ["day=2025-01-06"]
-    assert_same_rows(read_result(spark, str(tmp_path / "stock_prices")), prices)
+    compacted = read_result(spark, str(tmp_path / "stock_prices"))
+    assert_same_rows(compacted.drop("day"), prices)
+    assert values(compacted.where("day = 'undated'"), "id") == [2]
 
 
 def test_merging_bars_again_changes_no_value(spark, store, tmp_path):
@@ -186,15 +273,33 @@ def test_a_repeated_cycle_appends_nothing_and_predicts_the_same(spark, awkward_d
     assert_same_rows(second, first)
 
 
-def test_a_dashboard_refresh_replaces_the_snapshot_and_both_series(spark, awkward_dir, tmp_path):
-    work = Workspace(spark, awkward_dir)
-    only_one = F.col("ticker") == "HOT"
-    predict.refresh_dashboard(work.prices, work.news, work.forest, str(tmp_path))
-    snapshot = predict.refresh_dashboard(
-        work.prices.where(only_one), work.news, work.forest, str(tmp_path)
-    )
+def test_serving_stored_features_replaces_every_output(spark, awkward_dir, tmp_path):
+    work, folder = Workspace(spark, awkward_dir), str(tmp_path / "served")
+    stored = FeatureStore(spark, str(tmp_path / "features"))
+    refresh_features(work.store("stock_prices", "news_sentiment"), stored)
 
-    assert values(snapshot, "ticker") == ["HOT"]
+    from_raw = predict.serve_features(work.features, work.news, work.forest, folder)
+    predict.serve_features(stored.read().where("ticker = 'HOT'"), work.news, work.forest, folder)
+
+    assert len(from_raw) == 6
+    assert from_raw["headlines"].columns == schemas.RECENT_HEADLINES.names
+    for name, rows in from_raw.items():
+        assert_same_rows(read_result(spark, f"{folder}/{name}"), rows.where("ticker = 'HOT'"))
     for name in ("price_series", "sentiment_series"):
-        series = read_result(spark, str(tmp_path / name))
-        assert_same_rows(series, work.features.where(only_one).select(*series.columns))
+        assert_same_rows(from_raw[name], work.features.select(*from_raw[name].columns))
+
+
+def test_sql_finds_the_newest_period_report_by_name(spark, awkward_dir, tmp_path):
+    forest = Workspace(spark, awkward_dir).forest
+    news = frame(spark, schemas.NEWS_SENTIMENT, [article(1, "2025-02-02T12:00:00Z")])
+    bars = [price(1, "2025-01-30 10:00:00", 11.0, open=None), price(2, "2025-01-31 10:00:00", NAN)]
+    for rows in (bars[:1], bars):
+        prices = frame(spark, schemas.STOCK_PRICES, rows)
+        publish_period_report(prices, news, forest, str(tmp_path), "by_period")
+
+    figures = "period", "period_start", "trading_days", "period_volume", "period_return"
+    assert values(spark.sql("SELECT * FROM by_period"), *figures, "avg_sentiment") == [
+        ("month", date(2025, 1, 1), 2, 200, 0.1, None),
+        ("month", date(2025, 2, 1), 0, 0, None, 0.5),
+        ("week", date(2025, 1, 27), 2, 200, 0.1, 0.5),
+    ]

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapetone.operators.bars import last_bar_of_each_poll
-from tapetone.operators.ranking import with_ordinal
+from tapetone.operators.ranking import top_per_group, with_ordinal
 from tapetone.operators.reaction import price_reaction
+from tapetone.operators.sentiment import with_sentiment
 from tapetone.operators.watchlist import only_watched
-from tapetone.plans import analysis, features, headlines, loading
+from tapetone.plans import analysis, features, headlines, loading, upkeep
 from tapetone.plans.sql import statement
 from tapetone.plans.workspace import Workspace
 from tapetone.schemas import NEWS_SENTIMENT, STOCK_PRICES
@@ -62,6 +63,21 @@ def test_scoring_stays_in_the_jvm_and_shuffles_one_row_per_headline(spark, awkwa
     assert "Python" not in plan
 
 
+def test_rescoring_scans_the_news_once_and_joins_nothing_back(spark, awkward_dir):
+    work = Workspace(spark, awkward_dir)
+    scoring = final_plan(with_sentiment(work.news, work.lexicon))
+    assert scoring.count("news_sentiment.parquet") == len(shuffle_keys(scoring)) == 1
+    report = final_plan(upkeep.rescore_history(spark, awkward_dir))
+    assert "Join" not in report and report.count("FileScan") == 1
+
+
+def test_a_large_page_of_a_hot_group_is_ranked_in_salted_parts_first(spark):
+    rows = spark.range(3000).withColumn("ticker", F.col("id") % 2)
+    top = top_per_group(rows, ["ticker"], [F.asc("id")], 1001)
+    assert len(shuffle_keys(final_plan(top))) == 2
+    assert values(top, "id") == list(range(2002))
+
+
 def test_articles_are_parsed_once(spark, awkward_dir):
     plan = final_plan(loading.flatten_articles(spark, awkward_dir))
     assert plan.count("StructField(articles") == 1

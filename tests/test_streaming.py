@@ -11,19 +11,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tapetone import schemas
-from tapetone.jobs.features import feature_store
+from tapetone.jobs.features import FeatureStore
 from tapetone.jobs.ingest import load_status
 from tapetone.jobs.upkeep import rescore_history
 from tapetone.operators.features import feature_table
 from tapetone.operators.news import recent_headlines
 from tapetone.plans.sql import statement
 from tapetone.plans.workspace import Workspace
+from tapetone.session import MAX_BROADCAST_BYTES
 from tapetone.sources.landed import Feed
 from tapetone.sources.results import read_result
 from tapetone.sources.tables import stream_files
 from tapetone.streaming import derived, feeds
 from tapetone.streaming.triggers import ONCE, await_all, start_batches
-from tests.builders import frame, land, price, response, values, watchlists
+from tests.builders import frame, land, last_batch, price, response, values, watchlists
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -125,7 +126,7 @@ def test_derived_tables_take_late_rows_and_replays(spark, awkward_dir, store, tm
 
 def test_an_old_row_never_moves_a_prediction_back_in_time(spark, awkward_dir, store, tmp_path):
     forest = Workspace(spark, awkward_dir).forest
-    features = feature_store(spark, f"{tmp_path}/features")
+    features = FeatureStore(spark, f"{tmp_path}/features")
     predictions = derived.prediction_store(spark, f"{tmp_path}/predictions")
 
     for days in (range(2, 31), [1]):
@@ -139,11 +140,33 @@ def test_an_old_row_never_moves_a_prediction_back_in_time(spark, awkward_dir, st
     assert values(predictions.read(), "date") == [date(2025, 1, 30)]
 
 
+def test_a_batch_of_one_ticker_writes_only_its_rows_and_reads_no_old_month(
+    spark, awkward_dir, store, settings, tmp_path
+):
+    settings({MAX_BROADCAST_BYTES: 0})
+    forest = Workspace(spark, awkward_dir).forest
+    features = FeatureStore(spark, f"{tmp_path}/features")
+    predictions = derived.prediction_store(spark, f"{tmp_path}/predictions")
+
+    def arrive(rows):
+        store.prices.insert(frame(spark, schemas.STOCK_PRICES, rows))
+        inputs = store.prices.stream(), store.news.stream(), forest, features, predictions
+        await_all(derived.stream_predictions(*inputs, f"{tmp_path}/checkpoint", ONCE))
+
+    arrive([price(n, f"2025-01-{n // 2:02} 10:00:00", ticker="AB"[n % 2]) for n in range(2, 60)])
+    for file in (tmp_path / "features").glob("version-*/*/month=*/*.parquet"):
+        file.write_text("made unreadable for the test")
+    arrive([price(0, "2025-02-03 10:00:00", 24.0, ticker="A")])
+
+    assert values(last_batch(features.table), "ticker", "ma_14") == [("A", 11.0)]
+    assert values(last_batch(predictions), "ticker", "date") == [("A", date(2025, 2, 3))]
+
+
 def test_a_batch_updates_its_state_only_once(spark, store, tmp_path):
     rows = [price(day, f"2025-01-{day:02} 10:00:00") for day in range(1, 21)]
     store.prices.insert(frame(spark, schemas.STOCK_PRICES, rows))
     streams = store.prices.stream(), store.news.stream()
-    features = feature_store(spark, f"{tmp_path}/features")
+    features = FeatureStore(spark, f"{tmp_path}/features")
 
     query = derived.stream_features(*streams, features, f"{tmp_path}/checkpoint", ONCE)
     await_all(query)

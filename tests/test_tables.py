@@ -1,5 +1,6 @@
 """Stored tables, keyed result tables and the SQL database."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -11,10 +12,10 @@ from tapetone.jobs.setup import append_to_database, create_tables
 from tapetone.schemas import DAILY_SENTIMENT, NEWS_SENTIMENT, STOCK_PRICES
 from tapetone.sources.database import Database
 from tapetone.sources.folders import Location
-from tapetone.sources.keyed import GRACE_VERSIONS, monthly_table
+from tapetone.sources.keyed import monthly_table
 from tapetone.sources.results import read_result, replace_table, superseded_folders
 from tapetone.sources.stored import ConstraintError, Store, StoredTable
-from tests.builders import NAN, article, frame, land, price, values
+from tests.builders import NAN, article, frame, land, last_batch, price, values
 
 NOON = "2025-01-06 12:00:00"
 
@@ -58,7 +59,26 @@ def test_new_ids_rise_with_the_order_across_tasks_and_loads(spark, store, settin
         store.prices.append(rows, order_by=["volume"])
     stored = values(store.prices.read(), "id", "volume")
     assert [volume for _, volume in stored] == list(range(-1, 400))
-    assert len({id for id, _ in stored}) == len(stored)
+    assert [id for id, _ in stored] == [5, *range(900, 1300)]
+
+
+def test_a_load_opens_only_the_loads_that_it_overlaps_and_an_empty_one_adds_none(spark, store):
+    def polls(*ids):
+        rows = prices(spark, *(price(id, NOON) for id in ids))
+        return rows.withColumn("poll_id", F.col("id"))
+
+    for first in (0, 10, 20, 30, 40, 13):
+        store.prices.append(polls(first, first + 2), ["poll_id"])
+
+    def opened(*ids):
+        files = store.prices.not_yet_loaded(polls(*ids), ["poll_id"]).inputFiles()
+        return {Path(file).parent.name for file in files}
+
+    assert opened(50, 51) == set()
+    assert opened(12, 13) == {"load-0000002", "load-0000006"}
+    assert values(store.prices.not_yet_loaded(polls(11, 12, 42), ["poll_id"]), "poll_id") == [11]
+    assert store.prices.append(polls(), ["poll_id"]).isEmpty()
+    assert store.prices.bookmark().loads == 6
 
 
 def test_a_load_whose_tasks_all_fail_once_stores_each_row_once(spark, store):
@@ -143,10 +163,10 @@ def test_replacing_a_result_removes_nothing_and_disturbs_no_reader(spark, tmp_pa
     assert values(read_result(spark, str(tmp_path)), "id") == [0, 1]
     assert values(first, "id") == [0]
     assert (tmp_path / "unrelated.txt").exists()
-    assert superseded_folders(spark, str(tmp_path)) == [f"{tmp_path}/version-0000001/rows"]
+    assert superseded_folders(spark, str(tmp_path)) == [f"{tmp_path}/version-0000001"]
 
 
-def test_an_upsert_rewrites_only_its_partitions_and_only_if_it_succeeds(spark, tmp_path):
+def test_an_upsert_writes_only_its_rows_and_only_if_it_succeeds(spark, tmp_path):
     table = monthly_table(spark, str(tmp_path), DAILY_SENTIMENT)
     table.upsert(days(spark, (1, 6, 1), (2, 3, 2), (2, 4, 3)))
 
@@ -156,36 +176,24 @@ def test_an_upsert_rewrites_only_its_partitions_and_only_if_it_succeeds(spark, t
 
     table.upsert(days(spark, (2, 4, 30), (3, 3, 40)))
     assert values(table.read(), "num_articles") == [1, 2, 30, 40]
-    assert values(table.read([date(2025, 2, 1)]), "num_articles") == [2, 30]
-    assert superseded_folders(spark, table.path) == [f"{tmp_path}/version-0000001/month=2025-02-01"]
-
-
-def test_inserts_keep_stored_rows_and_merge_crowded_partitions(spark, tmp_path):
-    table, folders = monthly_table(spark, str(tmp_path), DAILY_SENTIMENT), []
-    for day in (1, 2, 3):
-        table.insert_missing(days(spark, *{(1, 1, day), (1, day, day)}), max_folders=2)
-        folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
-    assert folders == [1, 2, 1]
-    assert values(table.read(), "num_articles") == [1, 2, 3]
+    assert values(table.read_matching(days(spark, (2, 4, 0))[["ticker", "date"]]), "num_articles") == [30]
+    assert values(last_batch(table), "num_articles") == [30, 40]
 
 
 def test_a_copy_that_lost_rows_is_not_published(spark, tmp_path):
-    table = monthly_table(spark, str(tmp_path), DAILY_SENTIMENT)
     with pytest.raises(RuntimeError, match="1 of 2 rows"):
-        table.replace(days(spark, (1, 6, 1)), expected_rows=2)
-    assert table.read().isEmpty()
+        replace_table(days(spark, (1, 6, 1)), str(tmp_path), expected_rows=2)
+    assert not data_files(tmp_path)
 
 
-def test_a_long_run_expires_only_folders_that_it_wrote(spark, tmp_path):
-    monthly_table(spark, str(tmp_path), DAILY_SENTIMENT).upsert(days(spark, (1, 6, 0)))
-    table = monthly_table(spark, str(tmp_path), DAILY_SENTIMENT)
-    table.upsert(days(spark, (2, 3, 99)))
-    for count in range(GRACE_VERSIONS + 2):
-        table.upsert(days(spark, (1, 6, count)))
+def test_batches_are_folded_into_a_new_version_that_keeps_the_notes(spark, tmp_path):
+    table = replace(monthly_table(spark, str(tmp_path), DAILY_SENTIMENT), fold_after=2)
+    for count in (1, 2, 3):
+        table.upsert(days(spark, (1, 6, count), (2, count, 99)), {"count": count})
 
-    superseded = superseded_folders(spark, table.path)
-    assert len(superseded) == 1 + GRACE_VERSIONS and "version-0000001" in superseded[0]
-    assert values(table.read(), "num_articles") == [GRACE_VERSIONS + 1, 99]
+    assert superseded_folders(spark, table.path) == [f"{tmp_path}/version-0000001"]
+    assert values(last_batch(table), "num_articles") == [3, 99, 99, 99]
+    assert table.notes() == {"count": 3}
 
 
 def test_rows_that_a_retried_task_wrote_twice_reach_the_database_once(spark, tmp_path):
