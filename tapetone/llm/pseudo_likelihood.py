@@ -12,6 +12,7 @@ rest, none of which can be a hot key, are looked up by a join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,11 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetone.llm import arrays
-from tapetone.llm.runtime import Batches, Columns, map_batches, map_partitions, stored, working_tables
+from tapetone.llm.runtime import (
+    Batches,
+    Columns,
+    map_batches,
+    map_partitions,
+    stored,
+    working_tables,
+)
 from tapetone.llm.window_network import WindowNetwork
 from tapetone.llm.words import Words
 
 _SUMMANDS = "place int, value double"
+_PARTLY_SCORED = "doc_id long, n_tokens long, known double, rare array<long>"
 
 
 @dataclass(frozen=True)
@@ -38,6 +47,19 @@ class _Vocabulary:
     counts: np.ndarray
     classes: int
 
+    @classmethod
+    def of(cls, counts: DataFrame, most: int, classes: int) -> _Vocabulary:
+        """At most ``most`` words, by a threshold on their count, but enough to fill the classes."""
+        magnitude = F.floor(F.log2("count"))
+        taken, least = 0, math.inf
+        for power, words in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+            taken += words
+            least = power if taken <= most else least
+        first = counts.orderBy(F.desc("count"), "word").limit(classes)
+        top = counts.where(magnitude >= least).union(first).distinct().toArrow()
+        top = top.sort_by([("count", "descending"), ("word", "ascending")])
+        return cls(top["word"].to_numpy(), top["count"].to_numpy(), classes)
+
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's rank, or -1 for a rare one, and its class."""
         hashes, own = hashes.view(np.int64), self.classes // 2
@@ -78,8 +100,7 @@ class MaskedLanguageModel:
         texts = docs.select("text")
         counted = map_batches(texts, _word_counts, "word long, count long", batch_bytes=8 << 20)
         counts = stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-        top = counts.orderBy(F.desc("count"), "word").limit(max(broadcast_words, network.classes))
-        vocabulary = _Vocabulary(*(c.to_numpy() for c in top.toArrow().columns), network.classes)
+        vocabulary = _Vocabulary.of(counts, broadcast_words, network.classes)
 
         classifier = vocabulary.for_classes()
         by_class = map_batches(counts, partial(_class_counts, classifier), _SUMMANDS, sized_by=None)
@@ -104,7 +125,7 @@ class MaskedLanguageModel:
         """
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         score = partial(_scored, self.network, self.weights, self.vocabulary, self.class_counts)
-        scored = map_batches(texts, score, "doc_id long, n_tokens long, known double, rare array<long>")
+        scored = map_batches(texts, score, _PARTLY_SCORED)
         with working_tables(docs.sparkSession, "likelihoods") as keep:
             scored = keep(scored.withColumn("row", F.monotonically_increasing_id()))
             rare = scored.select("row", F.explode("rare").alias("word"))

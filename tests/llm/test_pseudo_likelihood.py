@@ -27,8 +27,10 @@ def test_probabilities_sum_to_one_and_the_gradient_matches_differences():
     contexts = SMALL.contexts(targets, np.array([0, 20, 20, 50]))
     assert contexts[19].tolist() == [targets[17], targets[18], 64, 64]
     nudge = chance.normal(0, 1e-6, len(weights))
-    low, high = (SMALL.log_probabilities(weights + s * nudge, contexts, targets).sum() for s in (1, -1))
-    assert SMALL.gradient(weights, contexts, targets) @ nudge == pytest.approx((high - low) / 2, rel=1e-4)
+    low = SMALL.log_probabilities(weights + nudge, contexts, targets).sum()
+    high = SMALL.log_probabilities(weights - nudge, contexts, targets).sum()
+    slope = SMALL.gradient(weights, contexts, targets) @ nudge
+    assert slope == pytest.approx((high - low) / 2, rel=1e-4)
 
 
 def test_held_out_text_is_predicted_from_both_sides(spark):
@@ -36,7 +38,8 @@ def test_held_out_text_is_predicted_from_both_sides(spark):
     fresh = pairs_text(999, 100).split()
     shuffled = random.Random(0).sample(fresh, len(fresh))
     held_out = documents(spark, [(0, " ".join(fresh)), (1, " ".join(shuffled)), (2, "unseen")])
-    scores = dict(MaskedLanguageModel.fit(corpus, SMALL).score(held_out).select("doc_id", "perplexity").collect())
+    model = MaskedLanguageModel.fit(corpus, SMALL)
+    scores = dict(model.score(held_out).select("doc_id", "perplexity").collect())
     # Seeing only one side, no model could do better than the square root of 12.
     assert scores[0] < 1.5
     assert scores[1] > 24 and 24 < scores[2] < math.inf
@@ -44,12 +47,16 @@ def test_held_out_text_is_predicted_from_both_sides(spark):
 
 def test_odd_rows_are_scored_and_joined_counts_equal_broadcast_ones(spark):
     docs = documents(spark, odd_texts())
-    broadcast, joined = (
-        sorted(MaskedLanguageModel.fit(docs, SMALL, 1, broadcast_words=n).score(docs).collect(), key=lambda r: r[1])
-        for n in (10**6, 0)
-    )
-    assert unordered(r[:2] for r in joined) == unordered((i, len(words_of(t))) for i, t in odd_texts())
-    assert [r.log_likelihood for r in joined] == pytest.approx([r.log_likelihood for r in broadcast])
+
+    def scored(broadcast_words):
+        model = MaskedLanguageModel.fit(docs, SMALL, rounds=1, broadcast_words=broadcast_words)
+        return model.score(docs).orderBy("n_tokens").collect()
+
+    broadcast, joined = scored(10**6), scored(0)
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text in odd_texts()]
+    assert unordered(row[:2] for row in joined) == unordered(sizes)
+    for one, other in zip(joined, broadcast, strict=True):
+        assert one.log_likelihood == pytest.approx(other.log_likelihood)
     assert all(r.log_likelihood < 0 if r.n_tokens else r[2:] == (0, None) for r in joined)
 
 
