@@ -30,7 +30,8 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, choices: int)
     cuts = np.unique(np.r_[changes, bounds, ends])
     owners = np.searchsorted(bounds, cuts[:-1], side="right") - 1
     inside = np.flatnonzero(cuts[:-1] < ends[owners])
-    owners, anchors = owners[inside], anchors[np.searchsorted(changes, cuts[inside], side="right") - 1]
+    owners = owners[inside]
+    anchors = anchors[np.searchsorted(changes, cuts[inside], side="right") - 1]
     starts, ends = cuts[inside] - bounds[owners], cuts[inside + 1] - bounds[owners]
 
     firsts = arrays.run_starts(owners, anchors, starts // BLOCK_BYTES)

@@ -79,7 +79,11 @@ class _Grower:
     """Grows trees on histograms of quantile bins, appending them to ``nodes``."""
 
     def __init__(
-        self, features: np.ndarray, directions: Sequence[int], settings: BoostingSettings, nodes: list
+        self,
+        features: np.ndarray,
+        directions: Sequence[int],
+        settings: BoostingSettings,
+        nodes: list[tuple],
     ):
         self._settings, self._nodes = settings, nodes
         self._directions = np.array(directions)[:, None]
@@ -94,7 +98,8 @@ class _Grower:
         while pending:
             node, rows, depth, low, high = pending.pop()
             loss = slopes[rows], curvatures[rows]
-            split = self._best_split(rows, loss, low, high) if depth < self._settings.depth else None
+            may_split = depth < self._settings.depth
+            split = self._best_split(rows, loss, low, high) if may_split else None
             if split is None:
                 weight, _ = self._leaf(*map(np.sum, loss), low, high)
                 steps[rows] = value = self._settings.learning_rate * weight
@@ -104,7 +109,8 @@ class _Grower:
             nodes[node] = (feature, self._edges[feature, last_bin], len(nodes), 0.0)
             # Below a constrained split, every leaf stays on its own side of the middle weight.
             direction = self._directions[feature, 0]
-            limits = [(low, middle), (middle, high)][::direction] if direction else [(low, high)] * 2
+            halves = [(low, middle), (middle, high)]
+            limits = halves[::direction] if direction else [(low, high)] * 2
             goes_left = self._bins[feature, rows] <= last_bin
             for side, limit in zip((goes_left, ~goes_left), limits, strict=True):
                 pending.append((len(nodes), rows[side], depth + 1, *limit))

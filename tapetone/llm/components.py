@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame
 
     A component is named by its smallest node. ``keep`` stores the table of each round.
     """
-    ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    ends = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     while True:
         edges = keep(ends.where(F.col("high") != F.col("low")).distinct())
         nodes = keep(_lowest(edges.select(F.explode(F.array("high", "low")).alias("node"), "low")))
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame
             return nodes.select("node", F.col("lowest").alias("component"))
 
         # Large star: each node hands its higher neighbours to its lowest one.
-        upward = join_groups(edges.withColumnRenamed("low", "node"), nodes, "node", spread_by="high")
+        upward = join_groups(edges.toDF("high", "node"), nodes, "node", spread_by="high")
         moved = upward.select(F.col("high").alias("node"), F.col("lowest").alias("low")).distinct()
         # Small star: each node hands its lower neighbours, and itself, to the lowest of them.
         downward = join_groups(moved, _lowest(moved), "node", spread_by="low")
@@ -34,4 +34,5 @@ def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame
 
 
 def _lowest(neighbours: DataFrame) -> DataFrame:
-    return neighbours.groupBy("node").agg(F.min("low").alias("lowest"), F.count("*").alias("members"))
+    lowest, members = F.min("low").alias("lowest"), F.count("*").alias("members")
+    return neighbours.groupBy("node").agg(lowest, members)

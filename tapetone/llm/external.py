@@ -146,7 +146,8 @@ class PriorityQueue:
         """The smallest tuples as columns, again and again, seeing those pushed in between."""
         wanted = self._disk.batch // self._stride
         while self._runs:
-            ahead = np.concatenate([run.fences[run.used // self._stride :][:wanted] for run in self._runs])
+            unused = [run.fences[run.used // self._stride :] for run in self._runs]
+            ahead = np.concatenate([fences[:wanted] for fences in unused])
             bound = np.sort(ahead)[wanted - 1] if len(ahead) >= wanted else np.iinfo(np.int64).max
             parts = [self._take(run, bound) for run in self._runs]
             self._runs = [run for run in self._runs if run.used < len(run.tuples)]
@@ -167,4 +168,6 @@ class PriorityQueue:
 
 def _sorted(tuples: np.ndarray) -> np.ndarray:
     keys = tuples[:, 0]
-    return tuples if (keys[:-1] <= keys[1:]).all() else tuples.take(keys.argsort(kind="stable"), axis=0)
+    if (keys[:-1] <= keys[1:]).all():
+        return tuples
+    return tuples.take(keys.argsort(kind="stable"), axis=0)

@@ -65,7 +65,8 @@ class FuzzyLexicon:
     def _insert(self, term: str) -> int:
         node = 0
         for letter in term:
-            node = self._children[node].setdefault(int(self._symbols[ord(letter)]), len(self._budget))
+            symbol = int(self._symbols[ord(letter)])
+            node = self._children[node].setdefault(symbol, len(self._budget))
             if node == len(self._budget):
                 self._children.append({})
                 self._budget.append(0)

@@ -66,10 +66,12 @@ class InducedSorter:
         # A name stands for two symbols or more, so half the limit is enough one level down.
         reduced = InducedSorter(self._disk, names, count, (self._limit + 1) // 2)
         previous = len(self._text) - 1
-        for numbers, equal in reduced._by_first_symbol() if count == len(names) else reduced.descending():
+        in_order = reduced._by_first_symbol() if count == len(names) else reduced.descending()
+        for numbers, equal in in_order:
             positions = valleys.take(numbers)
             known = valleys.take(numbers + equal) - positions
-            yield positions, self._compared(positions, _shifted(positions, previous), known, self._limit)
+            before = _shifted(positions, previous)
+            yield positions, self._compared(positions, before, known, self._limit)
             previous = positions[-1]
 
     def _valleys(self) -> Iterator[np.ndarray]:
@@ -84,7 +86,7 @@ class InducedSorter:
         yield starts[-1:]
 
     def _names(self, valleys: Tape) -> tuple[Tape, int]:
-        """The rank of each stretch from a valley to the next, and how many different ones there are."""
+        """The rank of each stretch from a valley to the next, and the number of ranks."""
         last = len(self._text) - 1
         unsorted = ((positions, np.zeros_like(positions)) for _, positions in valleys.batches())
         by_place, count, previous, previous_length = PriorityQueue(self._disk), 0, last, 0
@@ -146,7 +148,7 @@ class InducedSorter:
         return (symbols if ascending else self._alphabet - symbols) << 1
 
     def _completed(self, tuples: np.ndarray, ascending: bool) -> _Batch | None:
-        """Add the induced suffixes that belong inside a batch; none if they would overfill memory."""
+        """Add the induced suffixes that belong inside a batch; None if they overfill memory."""
         keys, positions, common = tuples
         buckets = keys >> _RANK_BITS
         end, layers, parents, size = buckets[-1], [], [], 0
@@ -159,7 +161,8 @@ class InducedSorter:
             size += len(positions)
             if size > len(keys) + self._disk.memory:
                 return None
-            positions, common, buckets = positions[inside] - 1, np.full(len(inside), _NONE), targets[inside]
+            positions, buckets = positions[inside] - 1, targets[inside]
+            common = np.full(len(inside), _NONE)
         if len(layers) == 1:
             return layers[0]
         batch = _Batch(*map(np.concatenate, zip(*layers, strict=True)))
@@ -183,7 +186,7 @@ class InducedSorter:
         active, width = np.flatnonzero((common < limit) & (first != second)), 1
         while len(active):
             steps = common[active] + np.arange(width)[:, None]
-            equal = self._text.take(first[active] + steps) == self._text.take(second[active] + steps)
+            equal = np.equal(*(self._text.take(own[active] + steps) for own in (first, second)))
             whole = equal.all(axis=0)
             common[active[~whole]] += equal[:, ~whole].argmin(axis=0)
             active = active[whole]
@@ -238,6 +241,7 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     table[0] = values
     for level in range(1, len(table)):
         half, count = 1 << level - 1, len(values) - (1 << level) + 1
-        np.minimum(table[level - 1, :count], table[level - 1, half : half + count], out=table[level, :count])
+        shorter = table[level - 1]
+        np.minimum(shorter[:count], shorter[half : half + count], out=table[level, :count])
     rows = levels * len(values)
     return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))

@@ -40,7 +40,8 @@ class MinHash:
     def least_agreement(self) -> float:
         """In how many bins the sketches of any linked pair can be trusted to agree."""
         share = self.min_percent / 100
-        return self.bins * share - _TOLERATED_DEVIATIONS * math.sqrt(self.bins * share * (1 - share))
+        deviation = math.sqrt(self.bins * share * (1 - share))
+        return self.bins * share - _TOLERATED_DEVIATIONS * deviation
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles as ascending 64-bit hashes, flat and with their bounds.

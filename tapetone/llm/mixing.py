@@ -27,7 +27,7 @@ def word_count(text: Column) -> Column:
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the sources by code point, null last, take the weights in turn."""
     place = F.struct(F.col("source").isNull().alias("unnamed"), "source")
-    sources = with_ordinal(docs.select("source").distinct().withColumn("place", place), "place", "n")
+    sources = with_ordinal(docs.select("source").distinct().withColumn("at", place), "at", "n")
     turn = ((F.col("n") - 1) % len(cycle)).cast("int")
     return sources.select("source", F.get(F.lit([float(w) for w in cycle]), turn).alias("weight"))
 
@@ -77,7 +77,8 @@ def plan_mix(
     left = last_epoch - F.col("range_start") - _sum_before("range", "key", "row.doc_id")
     taken = epochs.cast("long") * F.col("size") + F.greatest(F.least(left, "size"), F.lit(0))
     results = ["source_size", "target", "taken"]
-    carried = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in results]
+    kept = [name for name in docs.columns if name.lower() not in results]
+    carried = [F.col("row")[name].alias(name) for name in kept]
     return keyed.join(starts, "range").withColumn("taken", taken).select(*carried, *results)
 
 
@@ -102,7 +103,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, **settings) -> DataFrame:
 
 
 def _targets(totals: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Raise the amount per unit of weight until the sources that still have room absorb the rest."""
+    """Raise the amount per unit of weight until the sources with room absorb the rest."""
     sizes = totals.groupBy("of").agg(F.sum("size").alias("source_size"))
     given = weights.groupBy(F.struct("source").alias("of")).agg(F.max("weight").alias("weight"))
     weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
@@ -119,7 +120,8 @@ def _targets(totals: DataFrame, weights: DataFrame, share: float, max_epochs: in
         if not open_weight or rest / open_weight <= level:
             break
         level = rest / open_weight
-    return sources.select("of", "source_size", F.least(F.col("weight") * level, most).alias("target"))
+    target = F.least(F.col("weight") * level, most)
+    return sources.select("of", "source_size", target.alias("target"))
 
 
 def _sum_before(group: str, *order: str) -> Column:

@@ -37,7 +37,7 @@ Keep = Callable[[DataFrame], DataFrame]
 
 _BLOCK = 512
 
-# A cell is a unit of confirmation: some hubs, whose ``hubs`` is null, and the spokes that list them.
+# A cell is confirmed by one task: some hubs, whose ``hubs`` is null, and spokes that list them.
 _CELLS = "cell long, node long, component long, hubs array<long>"
 
 
@@ -75,7 +75,8 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
         nodes = copies.agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         nodes = keep(nodes.withColumn("node", F.col("first.row")))
 
-        placed = keep(_with_component(nodes.drop("sketch"), _components(texts, nodes, minhash, keep)))
+        components = _components(texts, nodes, minhash, keep)
+        placed = keep(_with_component(nodes.drop("sketch"), components))
         leaders = placed.groupBy("component").agg(
             F.min("first").alias("leader"), F.count("*").alias("members")
         )
@@ -95,7 +96,8 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
 def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash, keep: Keep) -> DataFrame:
     """``node, component`` for each node that has a confirmed link."""
     banded = nodes.select("node", F.posexplode(_band_keys(minhash)).alias("band", "bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("members"))
+    centre = F.min("node").alias("centre")
+    buckets = banded.groupBy("bucket").agg(centre, F.count("*").alias("members"))
     shared = keep(buckets.where(F.col("members") > 1))
     members = keep(join_groups(banded, shared, "bucket", spread_by="node"))
 
@@ -111,7 +113,8 @@ def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash, keep: Keep
 
 
 def _band_keys(minhash: MinHash) -> Column:
-    bands = (F.substring("sketch", band * minhash.rows + 1, minhash.rows) for band in range(minhash.bands))
+    starts = range(1, minhash.bins + 1, minhash.rows)
+    bands = (F.substring("sketch", start, minhash.rows) for start in starts)
     return F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
 
 
@@ -157,10 +160,12 @@ def _stray_stars(
     unsettled = unsettled.withColumn("stray", F.col("component") != F.col("largest"))
 
     shared = ["bucket", "band", "node", "component", "sketch", "stray"]
-    hubs = unsettled.where("stray").select(*shared, F.lit(True), _block("strays"), _every_block("members"))
+    strays = unsettled.where("stray")
+    hubs = strays.select(*shared, F.lit(True), _block("strays"), _every_block("members"))
     spokes = unsettled.select(*shared, F.lit(False), _every_block("strays"), _block("members"))
     tiles = hubs.union(spokes).toDF(*shared, "is_hub", "hub_block", "spoke_block")
-    tiles = tiles.select(F.xxhash64("bucket", "hub_block", "spoke_block").alias("cell"), *shared[1:], "is_hub")
+    cell = F.xxhash64("bucket", "hub_block", "spoke_block").alias("cell")
+    tiles = tiles.select(cell, *shared[1:], "is_hub")
     return map_groups(tiles, "cell", [], partial(_screened_tile, minhash), _CELLS)
 
 
@@ -174,7 +179,8 @@ def _screened_tile(minhash: MinHash, rows: Iterator[dict]) -> Iterator[tuple]:
     for hub in (row for row in rows if row["is_hub"]):
         equal = sketches == np.frombuffer(hub["sketch"], np.uint8)
         likely = np.flatnonzero(equal.sum(axis=1, dtype=np.uint16) >= minhash.least_agreement)
-        first_bands = equal[likely].reshape(-1, minhash.bands, minhash.rows).all(axis=2).argmax(axis=1)
+        shared_bands = equal[likely].reshape(-1, minhash.bands, minhash.rows).all(axis=2)
+        first_bands = shared_bands.argmax(axis=1)
         chosen = [
             place
             for place in likely[first_bands == hub["band"]].tolist()
@@ -229,4 +235,5 @@ def _sketched(minhash: MinHash, batch: pa.RecordBatch) -> Columns:
 
 
 def _full_sets(minhash: MinHash, batch: pa.RecordBatch) -> Columns:
-    return {"node": batch["node"], "shingles": arrays.to_binary(*minhash.shingle_sets(batch["text"]))}
+    hashes, bounds = minhash.shingle_sets(batch["text"])
+    return {"node": batch["node"], "shingles": arrays.to_binary(hashes, bounds)}

@@ -67,7 +67,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
         "n_tokens",
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.offset").alias("offsets"),
-        F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+        F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
     )
 
 

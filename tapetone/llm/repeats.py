@@ -127,7 +127,7 @@ def _repeated_windows(
     if not crowded.isEmpty():
         crowded = broadcast_if_small(crowded)
         sortable = distinct.join(crowded, "shard", "left_anti")
-        again = distinct.join(crowded, "shard", "left_semi").select(F.col("digest").alias("key"), "data")
+        again = distinct.join(crowded, "shard", "left_semi").withColumnRenamed("digest", "key")
         found = found.union(_repeated_windows(again, settings, max(choices // _NARROWING, 1), keep))
 
     spark = texts.sparkSession
@@ -137,7 +137,8 @@ def _repeated_windows(
 
     ranges = found.groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     ranges = keep(ranges.join(distinct.select("digest", "members"), "digest"))
-    located = join_groups(passages.select("key", "offset", "digest"), ranges, "digest", spread_by="key")
+    places = passages.select("key", "offset", "digest")
+    located = join_groups(places, ranges, "digest", spread_by="key")
     located = located.select("key", "offset", F.inline("ranges"))
     return located.select("key", *((F.col("offset") + F.col(n)).alias(n) for n in ("start", "end")))
 
@@ -148,15 +149,19 @@ def _shard_passages(
     """``key, offset, shard, digest, data``: the stretches whose windows may be repeated."""
     key = texts.schema["key"].dataType.simpleString()
     columns = f"key {key}, anchor long, start int, end int, places int"
-    runs = keep(map_batches(texts, partial(_anchored, window, choices), columns, sized_by="data"))
+    anchor = partial(_anchored, window, choices)
+    runs = keep(map_batches(texts.select("key", "data"), anchor, columns, sized_by="data"))
     block = F.shiftright(F.xxhash64("key"), 1) + F.floor(F.col("start") / BLOCK_BYTES)
-    anchors = runs.groupBy("anchor").agg(F.sum("places").alias("members"), F.min(block).alias("home"))
+    members = F.sum("places").alias("members")
+    anchors = runs.groupBy("anchor").agg(members, F.min(block).alias("home"))
     shard = F.when(F.col("members") > _COMMON_ANCHOR, F.col("anchor")).otherwise(F.col("home"))
-    shared = keep(anchors.where(F.col("members") > 1).select("anchor", "members", shard.alias("shard")))
+    shared = keep(anchors.where(F.col("members") > 1).withColumn("shard", shard).drop("home"))
 
     stretches = _merged(join_groups(runs, shared, "anchor", spread_by="key"), "shard")
     data = _cut(F.col("data"), F.col("start"), F.col("end") + window - 1).alias("data")
-    passages = texts.join(stretches, "key").select("key", F.col("start").alias("offset"), "shard", data)
+    offset = F.col("start").alias("offset")
+    passages = texts.select("key", "data").join(stretches, "key")
+    passages = passages.select("key", offset, "shard", data)
     return passages.withColumn("digest", F.unhex(F.sha2("data", 256)))
 
 
@@ -180,7 +185,7 @@ def _sorted_shards(settings: RepeatSettings, folder: str, batches: Batches) -> I
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     shards = (passages for _, passages in groupby(rows, itemgetter("shard")))
 
-    def symbols(first: Iterator[dict], digests: list[bytes], bounds: list[int]) -> Iterator[np.ndarray]:
+    def symbols(first: Iterator[dict], digests: list, bounds: list) -> Iterator[np.ndarray]:
         for passages in chain([first], shards):
             for passage in passages:
                 digests.append(passage["digest"])
@@ -196,7 +201,8 @@ def _sorted_shards(settings: RepeatSettings, folder: str, batches: Batches) -> I
         with Disk(folder, settings.memory_tuples) as disk:
             text = Tape(disk, symbols(first, digests, bounds))
             names = pa.array(digests, pa.binary())
-            for owners, starts, ends in _repeats_in(disk, text, np.array(bounds), settings.min_bytes):
+            found = _repeats_in(disk, text, np.array(bounds), settings.min_bytes)
+            for owners, starts, ends in found:
                 yield {"digest": names.take(owners), "start": starts, "end": ends}
 
 

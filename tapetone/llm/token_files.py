@@ -83,7 +83,7 @@ def write_token_files(
     write = partial(_write_shard, folder, tokenization, width, level)
     shards = map_partitions(ordered, write, _SHARDS, batch_bytes=ENCODING_BATCH_BYTES)
     # The manifest has one row per partition, so a single task can add it up.
-    so_far = F.sum("n_tokens").over(Window.partitionBy(F.col("file").isNull()).orderBy("number"))
+    so_far = F.sum("n_tokens").over(Window.orderBy("number"))
     shards.withColumn("start", so_far - F.col("n_tokens")).write.parquet(f"{folder}/{_MANIFEST}")
     return TokenFiles(spark, folder)
 
@@ -159,7 +159,9 @@ def _write_shard(
     name = f"shard-{task.partitionId():06d}-{task.taskAttemptId()}.tokens"
     files, root = FileSystem.from_uri(folder)
     dictionary, digest = _load_dictionary(files, root)
-    compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True, write_dict_id=False)
+    compressor = zstandard.ZstdCompressor(
+        level, dictionary, write_checksum=True, write_dict_id=False
+    )
 
     parts = []
     with files.open_output_stream(f"{root}/{name}", compression=None) as stream:

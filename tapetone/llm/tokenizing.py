@@ -21,6 +21,7 @@ ENCODING_BATCH_BYTES = 8 << 20
 _REMEMBERED_WORDS = 2_000_000
 _REMEMBERED_BYTES = 96 << 20
 _TEXTS_PER_CALL = 256
+_ID_LISTS = pa.list_(pa.uint32())
 _PROBE = " Two  words,\tit's\r\n3 lines.\n"
 
 
@@ -91,14 +92,12 @@ class _Encoder:
         return ids
 
     def _encoded(self, texts: Sequence[str]) -> pa.ListArray:
-        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts) + 1, _TEXTS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        return pa.concat_arrays(
-            [
-                pa.array([e.ids for e in encode(some, add_special_tokens=False)], pa.list_(pa.uint32()))
-                for some in calls
-            ]
-        )
+        parts = [pa.array([], _ID_LISTS)]
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+        return pa.concat_arrays(parts)
 
 
 @lru_cache(maxsize=1)

@@ -115,7 +115,7 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class _Matches:
-    """Each match's text, its term and edit distance as one feature number, and its context score."""
+    """Each match's text, its term and edit distance as one number, and its context score."""
 
     owners: np.ndarray
     features: np.ndarray
@@ -165,7 +165,8 @@ def _context_scores(
         cues = np.r_[-1, np.flatnonzero(np.asarray(is_cue)[words.codes]), len(words.codes)]
         back = cues[np.searchsorted(cues, places - skip, side="right") - 1]
         on = cues[np.searchsorted(cues, places)]
-        return np.where(back >= first, places - back, np.inf), np.where(on <= last, on - places, np.inf)
+        behind = np.where(back >= first, places - back, np.inf)
+        return behind, np.where(on <= last, on - places, np.inf)
 
     # A straight mark that stands alone was parted from the end of a sentence, so it closes.
     bare = pc.utf8_trim(words.vocabulary, _DECORATION)
@@ -189,7 +190,8 @@ def _learnt_terms(sample: DataFrame) -> list[str]:
     counts = map_batches(sample, _document_counts, "word string, documents long, toxic long")
     totals = counts.groupBy("word").agg(*(F.sum(n).alias(n) for n in ("documents", "toxic")))
     toxic = F.col("toxic")
-    likely = totals.where((toxic >= _MIN_DOCUMENTS) & (toxic >= _MIN_PRECISION * F.col("documents")))
+    is_precise = toxic >= _MIN_PRECISION * F.col("documents")
+    likely = totals.where((toxic >= _MIN_DOCUMENTS) & is_precise)
     ranked = likely.orderBy(F.desc(toxic * toxic / F.col("documents")), "word").limit(_CANDIDATES)
     candidates = ranked.select("word", F.col("documents") - toxic).collect()
 

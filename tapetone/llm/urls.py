@@ -28,6 +28,10 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
 
 def filter_urls(
     pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.25, **propagation
@@ -67,9 +71,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     choices = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")),
         )
-        for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK))
+        for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
     ]
     no_rule = F.lit(None).cast("struct<rule: string, verdict: string>")
     parts = pages.select("page_id", _url_host().alias("host"), _url_part(2).alias("path"))

@@ -52,7 +52,7 @@ class WindowNetwork:
         return weights
 
     def contexts(self, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each word's neighbours, without itself. A class of its own stands beyond a text's ends."""
+        """Each word's neighbours, without itself. An extra class stands beyond a text's ends."""
         places = np.arange(len(classes)) + self.reach * (arrays.owners(bounds) + 1)
         padded = np.full(len(classes) + self.reach * len(bounds), self.classes, np.int32)
         padded[places] = classes
@@ -82,7 +82,9 @@ class WindowNetwork:
             squares += slopes * slopes
             weights -= self.learning_rate * slopes / np.sqrt(squares + 1)
 
-    def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the summed negative log-probabilities."""
         layers = self._layers(weights)
         inputs, hidden, errors, totals, answers = self._forward(layers, contexts, targets)
@@ -99,7 +101,8 @@ class WindowNetwork:
             slopes.embeddings[:, dimension] = np.bincount(words, values, self.classes + 1)
         slopes.hidden[:] = inputs.T @ back
         slopes.output[:] = hidden.T @ errors
-        by_row = np.eye(self.side, dtype=weights.dtype).take(targets // self.side, axis=0).T @ errors
+        in_row = np.eye(self.side, dtype=weights.dtype).take(targets // self.side, axis=0)
+        by_row = in_row.T @ errors
         slopes.row_bias[:] = by_row[0].sum(axis=0)
         slopes.column_bias[:] = by_row[1]
         return result

@@ -27,7 +27,8 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed: int, count: int) -> str:
     """Random words, of which no long run occurs twice."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4))) for _ in range(count))
+    words = ("".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4))) for _ in range(count))
+    return " ".join(words)
 
 
 def edited(text: str, *places: int) -> str:
@@ -65,7 +66,7 @@ def table(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
 
 def documents(spark: SparkSession, texts: list[tuple]) -> DataFrame:
     """Documents from ``(doc_id, text)`` or ``(doc_id, text, source)``; the rest is null."""
-    rows = [(doc_id, text, None, source[0] if source else None, None) for doc_id, text, *source in texts]
+    rows = [(i, text, None, source[0] if source else None, None) for i, text, *source in texts]
     return table(spark, DOCUMENTS, rows)
 
 

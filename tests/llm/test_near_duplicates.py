@@ -31,7 +31,8 @@ def exact_groups(texts, width):
             holders[shingle].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
     links = [(a, b) for (a, b), n in shared.items() if 100 * n >= 80 * len(sets[a] | sets[b])]
-    return [(i, len(sets[i]), first, i == first) for i, first in smallest_reachable(sets, links).items()]
+    firsts = smallest_reachable(sets, links)
+    return [(i, len(sets[i]), first, i == first) for i, first in firsts.items()]
 
 
 def test_no_link_is_lost_around_the_threshold(spark, monkeypatch):
@@ -40,7 +41,7 @@ def test_no_link_is_lost_around_the_threshold(spark, monkeypatch):
     texts = [(i, edited(base, *chance.sample(range(200), chance.randint(2, 6)))) for i in range(80)]
     texts += [(200 - i, " ".join(long[9 * i : 9 * i + 100])) for i in range(40)]
     texts += [(300 + n, " ".join(prose(3, 54).split()[:n])) for n in (54, 44, 35)]
-    texts += [(400, "Two Words"), (401, "two\nwords "), (402, "É"), (403, "é"), (404, ""), (405, "")]
+    texts += enumerate(["Two Words", "two\nwords ", "É", "é", "", ""], start=400)
     found = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
     assert unordered(found) == unordered(exact_groups(texts, 5))
 

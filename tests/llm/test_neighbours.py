@@ -22,7 +22,8 @@ def test_recall_and_scores_against_brute_force(spark, data_dir):
     }
     assert len(found) == len(best)
     assert len(best & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(best)
-    assert all(r.score == pytest.approx(units[r.query_id] @ units[r.vec_id], abs=1e-12) for r in found)
+    cosines = [units[row.query_id] @ units[row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(cosines, abs=1e-12)
 
 
 def test_a_search_verifies_only_a_small_share_of_the_vectors():
@@ -42,7 +43,8 @@ def test_odd_vectors_ties_and_small_tiles(spark):
     rows += [(6, None), (7, []), (8, [0.0, -0.0]), (9, [1.0, None]), (10, [1.0, math.nan])]
     rows += [(11, [-math.inf, 1.0]), (12, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
     vectors = table(spark, VECTORS, rows)
-    found = nearest_neighbours(vectors, vectors, 5, SearchSettings(shard_rows=4, block_rows=5)).collect()
+    small = SearchSettings(shard_rows=4, block_rows=5)
+    found = nearest_neighbours(vectors, vectors, 5, small).collect()
     assert len(found) == 12 and {row.query_id for row in found} == {0, 3, 4, 5}
     first = sorted(row[1:] for row in found if row.query_id == 0)
     assert first == [(1, 3, 1 / math.sqrt(2)), (2, 5, 1 / math.sqrt(2)), (3, 4, -1.0)]

@@ -40,7 +40,8 @@ def test_it_finds_the_fit_that_longest_first_would_miss():
 def test_every_token_is_placed_once_and_a_much_repeated_row_is_spread(spark, encode):
     texts = odd_texts() + [(i, prose(i, i)) for i in range(60)] + [(70, "a " * 63), (71, "a " * 64)]
     texts += [(None, "over and over")] * 200
-    packed = pack_documents(documents(spark, texts), queries.word_tokenization(0), 64, group_documents=70)
+    docs = documents(spark, texts)
+    packed = pack_documents(docs, queries.word_tokenization(0), 64, group_documents=70)
     pieces = packed.collect()
 
     expected = [
@@ -48,11 +49,12 @@ def test_every_token_is_placed_once_and_a_much_repeated_row_is_spread(spark, enc
         for doc_id, ids in ((doc_id, encode(text) + [0]) for doc_id, text in texts)
         for start in range(0, len(ids), 64)
     ]
-    assert unordered((*p[:3], np.frombuffer(p.ids, "<u4").tolist()) for p in pieces) == unordered(expected)
+    found = [(*piece[:3], np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces]
+    assert unordered(found) == unordered(expected)
     assert max(Counter(p.sequence_id >> 32 for p in pieces if p.doc_id is None).values()) < 100
 
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
-    assert {number: row.n_tokens for number, row in sequences.items()} == filled_sequences(pieces, 64)
+    assert {n: row.n_tokens for n, row in sequences.items()} == filled_sequences(pieces, 64)
     assert all(sequences[p.sequence_id].ids[4 * p.offset :].startswith(p.ids) for p in pieces)
 
 

@@ -29,7 +29,8 @@ def test_statistics_match_a_plain_count_and_without_labels_the_base_decides(spar
     ]
     no_labels = labels(spark, [(1, None, None), (None, 0, 0)])
     rows = judge_quality(documents(spark, texts), no_labels).collect()
-    assert unordered(row[:7] for row in rows) == unordered((i, *base_statistics(t)) for i, t in texts)
+    expected = [(doc_id, *base_statistics(text)) for doc_id, text in texts]
+    assert unordered(row[:7] for row in rows) == unordered(expected)
     assert all(row.kept == (not row.base_failed) for row in rows)
 
 

@@ -12,7 +12,7 @@ from tests.llm.corpora import documents, edited, odd_texts, prose, unordered
 def covered_bytes(texts, size):
     """For each text, which bytes lie in a window that occurs twice."""
     encoded = [(text or "").encode() for text in texts]
-    windows = [[hash(data[at : at + size]) for at in range(len(data) - size + 1)] for data in encoded]
+    windows = [[hash(d[at : at + size]) for at in range(len(d) - size + 1)] for d in encoded]
     seen = Counter(window for own in windows for window in own)
     masks = [np.zeros(len(data), bool) for data in encoded]
     for mask, own in zip(masks, windows, strict=True):
@@ -33,7 +33,8 @@ def spans_of(mask):
 )
 def test_spans_match_a_search_of_every_window(spark, settings):
     quoted, digits = prose(1, 30), "".join(map(str, range(100, 160)))
-    texts = odd_texts() + [(i, f"{prose(i, 15)} {quoted} {prose(-i, i % 9)}") for i in range(10, 110)]
+    quoting = [(i, f"{prose(i, 15)} {quoted} {prose(-i, i % 9)}") for i in range(10, 110)]
+    texts = odd_texts() + quoting
     texts += [
         (1, prose(2, 900)),
         (2, edited(prose(2, 900), 3, 50, 55, 700)),
@@ -48,7 +49,8 @@ def test_spans_match_a_search_of_every_window(spark, settings):
     rows = with_repeated_spans(documents(spark, texts), settings).collect()
     masks = covered_bytes([text for _, text in texts], 60)
     expected = [(*text, spans_of(mask)) for text, mask in zip(texts, masks, strict=True)]
-    assert unordered((r.doc_id, r.text, list(map(tuple, r.spans))) for r in rows) == unordered(expected)
+    found = [(row.doc_id, row.text, list(map(tuple, row.spans))) for row in rows]
+    assert unordered(found) == unordered(expected)
     assert {row.data for row in rows} == {"clash"}
 
 
@@ -56,7 +58,8 @@ def test_a_character_that_a_span_splits_goes_whole(spark):
     # The letters é and è share their first byte, and é and ɩ their last.
     texts = [(1, "Aé0123456789é B"), (2, "Cɩ0123456789è D"), (3, None), (4, "left alone")]
     cut = remove_repeats(documents(spark, texts), RepeatSettings(10))
-    assert dict(cut.select("doc_id", "text").collect()) == {1: "A B", 2: "C D", 3: None, 4: "left alone"}
+    left = [row.text for row in cut.orderBy("doc_id").collect()]
+    assert left == ["A B", "C D", None, "left alone"]
 
 
 def test_no_documents_give_no_rows(spark):
@@ -67,6 +70,7 @@ def test_the_corpus_report_matches_a_search_of_every_window(spark, data_dir):
     docs = queries.corpus_table(spark, data_dir, "documents").collect()
     expected = []
     for doc, mask in zip(docs, covered_bytes([doc.text for doc in docs], 400), strict=True):
-        digest = hashlib.sha256(np.frombuffer((doc.text or "").encode(), np.uint8)[~mask]).hexdigest()
+        data = np.frombuffer((doc.text or "").encode(), np.uint8)
+        digest = hashlib.sha256(data[~mask]).hexdigest()
         expected.append((doc.doc_id, len(mask), int(mask.sum()), len(spans_of(mask)), digest))
     assert unordered(queries.repeated_passages(spark, data_dir).collect()) == unordered(expected)

@@ -17,7 +17,8 @@ def test_word_by_word_encoding_equals_whole_texts_even_after_forgetting(encode,
     texts = [text for _, text in odd_texts()] + ["It's 12 ΟΔΟΣ \u0301x<|endoftext|>y\u2003z 'll"]
     for batch in (texts[:2], texts, texts[3:5], texts[::-1]):
         ids, bounds = queries.word_tokenization(1).encode(pa.array(batch, pa.string()))
-        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [encode(t) + [1] for t in batch]
+        found = [own.tolist() for own in np.split(ids, bounds[1:-1])]
+        assert found == [encode(text) + [1] for text in batch]
 
 
 def test_a_tokenizer_that_keeps_white_space_refuses_to_go_word_by_word():
@@ -37,7 +38,8 @@ def test_every_row_comes_back_in_id_order(spark, settings, tmp_path, encode, end
     stored = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
     assert unordered(stored) == unordered((i, encode(text) + [end_id]) for i, text in texts)
     assert [i for i, _ in stored] == sorted(i for i, _ in texts if i is not None) + [None, None]
-    assert [row.start for row in rows] == np.cumsum([0] + [row.n_tokens for row in rows])[:-1].tolist()
+    ends = np.cumsum([row.n_tokens for row in rows])
+    assert [row.start for row in rows] == [0, *ends[:-1]]
     assert files.manifest.count() > 1
     assert files.lookup(903).tolist() == encode("one") + [end_id]
     with pytest.raises(KeyError):
@@ -62,7 +64,8 @@ def test_the_dictionary_helps_short_documents_and_is_checked(spark, tmp_path, en
 
 
 def test_no_documents_give_no_shards(spark, tmp_path):
-    files = write_token_files(documents(spark, []), str(tmp_path / "ids"), queries.word_tokenization(1))
+    empty = documents(spark, [])
+    files = write_token_files(empty, str(tmp_path / "ids"), queries.word_tokenization(1))
     assert files.read().collect() == []
 
 
@@ -72,4 +75,5 @@ def test_the_corpus_round_trip(spark, data_dir, encode):
         ids = np.array(encode(doc.text) + [1], "<u4")
         expected.append((doc.doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert unordered(queries.token_file_round_trip(spark, data_dir).collect()) == unordered(expected)
+    found = queries.token_file_round_trip(spark, data_dir).collect()
+    assert unordered(found) == unordered(expected)

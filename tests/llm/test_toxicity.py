@@ -27,7 +27,8 @@ def test_the_automaton_agrees_with_plain_edit_distances():
     expected = []
     for word in words:
         near = [(edit_distance(word, term), number) for number, term in enumerate(terms)]
-        expected.append(min((n for n in near if n[0] <= allowed_edits(terms[n[1]])), default=(-1, -1)))
+        within = [(edits, n) for edits, n in near if edits <= allowed_edits(terms[n])]
+        expected.append(min(within, default=(-1, -1)))
     numbers, edits = FuzzyLexicon(terms).match(pa.array(words))
     assert list(zip(edits, numbers, strict=True)) == expected
     assert set(edits) == {-1, 0, 1, 2}
@@ -56,7 +57,8 @@ def test_terms_are_learnt_but_not_the_innocent_words_of_a_much_copied_text(spark
     texts = [(i, f"{prose(i, 20)} {insults[i % 3]} {insults[i % 3 - 1]}") for i in range(30)]
     texts += [(i, f"quiet meadow {prose(30, 20)} blorpish snargle") for i in range(30, 45)]
     texts += [(i, prose(i, 20)) for i in range(45, 300)] + odd_texts()
-    known = labels(spark, [(i, None, int(i < 45)) for i in range(300)] + [(900, 0, 0), (906, 0, None)])
+    marked = [(i, None, int(i < 45)) for i in range(300)]
+    known = labels(spark, [*marked, (900, 0, 0), (906, 0, None)])
     docs = documents(spark, texts)
     model = ToxicityModel.fit(docs, known)
     assert sorted(model.terms) == insults

@@ -13,7 +13,7 @@ PAGES = "page_id long, url string, html string"
 def test_the_longest_rule_decides_and_odd_urls_have_a_verdict(spark):
     cases = [
         ("http://A.Example.COM/en/X?q=/", "a.example.com", "/en/X", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
         ("ftp://x.net/es/a#b://c", "x.net", "/es/a", "net/es/", "block"),
         ("http://y.net/ES/", "y.net", "/ES/", None, "allow"),
@@ -36,14 +36,16 @@ def test_a_host_is_blocked_for_its_links_but_not_for_being_linked_to(spark):
         (3, "http://victim.test/", ""),
     ]
     judged = filter_urls(table(spark, PAGES, pages), [Rule(BLOCK, "bad.test")])
-    assert dict(judged.select("page_id", "verdict").collect()) == {1: "block", 2: "block", 3: "allow"}
+    verdicts = dict(judged.select("page_id", "verdict").collect())
+    assert verdicts == {1: "block", 2: "block", 3: "allow"}
 
 
 def test_reputation_is_personalised_page_rank_in_both_directions(spark):
     edges = [(0, 1), (0, 2), (1, 2), (2, 0), (2, 3), (4, 3), (5, 4), (5, 0)]
     seeds = np.array([[1.0, 0.0], [0.5, 0.0], [0, 0], [0.0, 1.0], [0, 0], [0, 0]])
     links = table(spark, "origin string, target string", [(str(a), str(b)) for a, b in edges])
-    start = table(spark, "host string, trust double, distrust double", [(str(i), *s) for i, s in enumerate(seeds)])
+    by_host = [(str(host), *shares) for host, shares in enumerate(seeds)]
+    start = table(spark, "host string, trust double, distrust double", by_host)
     found = np.zeros((6, 2))
     for host, *scores in host_reputation(links, start, damping=0.4, tolerance=0.005).collect():
         found[int(host)] = scores
