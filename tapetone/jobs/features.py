@@ -80,7 +80,9 @@ def build_features(prices: DataFrame, news: DataFrame, target: FeatureStore) ->
         cached(daily.roll_up_news(daily.timed_news(news), rows)) as news_days,
     ):
         undated_prices, undated_news = side_by_side(
-            prices.sparkSession, partial(_undated_rows, price_days), partial(_undated_rows, news_days)
+            prices.sparkSession,
+            partial(_undated_rows, price_days),
+            partial(_undated_rows, news_days),
         )
         undated = {"stock_prices": undated_prices, "news_sentiment": undated_news}
         days = features.with_day_sentiment(price_days.drop("rows"), news_days.drop("rows"))

@@ -50,7 +50,9 @@ def refresh_dashboard(
             return dict(zip(shown, side_by_side(news.sparkSession, *writes), strict=True))
 
 
-def serve_features(features: DataFrame, news: DataFrame, forest: SavedForest, folder: str) -> Tables:
+def serve_features(
+    features: DataFrame, news: DataFrame, forest: SavedForest, folder: str
+) -> Tables:
     """Replace the dashboard's tables, the prediction ``history`` and the latest ``predictions``."""
     history = write_predictions(features, forest, f"{folder}/history")
     predictions = replace_table(latest_rows(history), f"{folder}/predictions")

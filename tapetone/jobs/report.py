@@ -36,7 +36,8 @@ def period_report(totals: DataFrame, checked: DataFrame) -> DataFrame:
         F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("period_start"))
         for period in PERIODS
     )
-    first_open, last_close = F.min_by("open", _date_with("open")), F.max_by("close", _date_with("close"))
+    first_open = F.min_by("open", _date_with("open"))
+    last_close = F.max_by("close", _date_with("close"))
     report = (
         days.select("*", F.inline(F.array(*periods)))
         .groupBy("ticker", "period", "period_start")

@@ -97,7 +97,8 @@ class DirectionForest:
         """The model that was last saved in a folder."""
         version = Location(spark, folder).newest()
         saved = (version / "forest.json").read_json()
-        values = {name: saved["settings"].get(name, v) for name, v in asdict(DEFAULT_SETTINGS).items()}
+        defaults = asdict(DEFAULT_SETTINGS)
+        values = {name: saved["settings"].get(name, defaults[name]) for name in defaults}
         settings = ForestSettings(**values | {"features": tuple(values["features"])})
         rows = saved["trained_rows"]
         model = RandomForestClassificationModel.load(f"{version.path}/mllib") if rows else None
@@ -166,7 +167,7 @@ def with_input_vector(rows: DataFrame, features: Sequence[str], tickers: list[st
         inputs.append("indicators")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
     assembled = Pipeline(stages=stages).fit(rows).transform(rows)
-    # MLlib refuses a two-valued input on one row. A lone ticker's is constant, so it can be a number.
+    # MLlib refuses a category on a single row. A lone ticker's is constant, so it can be a number.
     return assembled.withMetadata("features", {}) if len(tickers) == 1 else assembled
 
 

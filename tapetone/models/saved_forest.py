@@ -100,8 +100,8 @@ def _tree_walk(model: Broadcast, width: int) -> Callable[[Column, Column], Colum
         known_tickers, trees = model.value
         present = inputs.drop_null()
         columns = present.flatten().to_numpy().reshape(len(present), width).T.copy()
-        numbers = pc.index_in(ticker.filter(inputs.is_valid()), pa.array(known_tickers, ticker.type))
-        ticker_slot = width + numbers.fill_null(-1).to_numpy()
+        numbers = pc.index_in(ticker, pa.array(known_tickers, ticker.type))
+        ticker_slot = width + numbers.filter(inputs.is_valid()).fill_null(-1).to_numpy()
         total = np.zeros(len(present))
         for nodes in trees:
             reached = [(0, np.arange(len(present)))]

@@ -108,13 +108,15 @@ def compared_with_stored(days: DataFrame, stored: DataFrame) -> DataFrame:
     trends = [trend.name for trend in TRENDS]
     earlier = stored.select(*DAY_KEY, *trends, inputs.alias("earlier"))
     both = days.drop(*trends).join(earlier, list(DAY_KEY), "left")
-    return both.select(*FEATURES.names, (~inputs.eqNullSafe(F.col("earlier"))).alias("moves_trends"))
+    moves = ~inputs.eqNullSafe(F.col("earlier"))
+    return both.select(*FEATURES.names, moves.alias("moves_trends"))
 
 
 def tickers_with_late_prices(changed_days: DataFrame, tails: DataFrame) -> DataFrame:
     """The tickers whose trends move before their latest stored day."""
     first = changed_days.where("moves_trends").groupBy("ticker").agg(F.min("date").alias("first"))
-    return tails.join(first, "ticker").where(F.col("first") < F.col("date")).select("ticker").distinct()
+    after_first = tails.join(first, "ticker").where(F.col("first") < F.col("date"))
+    return after_first.select("ticker").distinct()
 
 
 def restated_features(stored: DataFrame, changed_days: DataFrame) -> DataFrame:
@@ -133,7 +135,10 @@ def restated_features(stored: DataFrame, changed_days: DataFrame) -> DataFrame:
     fresh = [trend._replace(name=f"fresh_{trend.name}") for trend in TRENDS]
     days = with_trends(days, fresh).withColumn("moved", F.max("moves_trends").over(reach))
     moved = F.col("moved")
-    trends = {t.name: F.when(moved, F.col(f"fresh_{t.name}")).otherwise(F.col(t.name)) for t in TRENDS}
+    trends = {
+        old.name: F.when(moved, F.col(new.name)).otherwise(F.col(old.name))
+        for old, new in zip(TRENDS, fresh, strict=True)
+    }
     return days.where(moved | is_changed).withColumns(trends).select(*FEATURES.names)
 
 

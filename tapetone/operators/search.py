@@ -57,7 +57,8 @@ def _by_ticker(articles: DataFrame, watchlists: DataFrame) -> DataFrame:
     if is_small(terms):
         return words.join(F.broadcast(terms), "word")
     hole = F.pmod(F.xxhash64("word"), F.lit(_SIEVE_SIZE)).alias("hole")
-    sifted = words.select("*", hole).join(F.broadcast(terms.select(hole).distinct()), "hole", "semi")
+    sieve = F.broadcast(terms.select(hole).distinct())
+    sifted = words.select("*", hole).join(sieve, "hole", "left_semi")
     salted = sifted.withColumn("salt", F.pmod(F.hash("article_id"), F.lit(_SALTS)))
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
     return salted.join(terms.withColumn("salt", every_salt), ["word", "salt"])

@@ -74,7 +74,10 @@ def score_with_idioms(
         tones = extras.where(F.col("kind") == "tone")
         lexicon = lexicon.join(tones, "token", "left_anti").unionByName(tones)
     text = F.col("headline")
-    readable = spelt_out_emoji(text) if emoji is None else described_emoji(text, _as_dictionary(emoji))
+    if emoji is None:
+        readable = spelt_out_emoji(text)
+    else:
+        readable = described_emoji(text, _as_dictionary(emoji))
     split = computed_once(headlines, "readable", readable).select(
         *key,
         words_and_emoticons(F.col("readable")).alias("words"),

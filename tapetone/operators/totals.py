@@ -10,9 +10,8 @@ from tapetone.operators.daily import DAY_KEY, dated_news, dated_prices, order_wh
 
 def day_totals(prices: DataFrame, news: DataFrame) -> DataFrame:
     """The totals of each ticker and day that has prices or news."""
-    bars = dated_prices(prices).withColumns(
-        {f"{name}_order": order_where_present(name) for name in ("open", "close")} | {"bars": F.lit(1)}
-    )
+    orders = {f"{name}_order": order_where_present(name) for name in ("open", "close")}
+    bars = dated_prices(prices).withColumns(orders | {"bars": F.lit(1)})
     articles = dated_news(news).withColumns(
         {
             "score_sum": F.col("sentiment_score"),

@@ -37,7 +37,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
-        return read_result(self.spark, self.path) if self.exists() else no_rows(self.spark, self.schema)
+        if not self.exists():
+            return no_rows(self.spark, self.schema)
+        return read_result(self.spark, self.path)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``, whose columns are the key or a part of it.
@@ -85,13 +87,15 @@ class KeyedTable:
         """Rebalancing gives a small partition one file, and splits a hot one over tasks."""
         folders = list(self.partitions)
         rows = in_schema(rows, self.schema).withColumns(self.partitions).hint("rebalance", *folders)
-        rows.sortWithinPartitions(*folders, *self.key).write.parquet(batch.path, partitionBy=folders)
+        ordered = rows.sortWithinPartitions(*folders, *self.key)
+        ordered.write.parquet(batch.path, partitionBy=folders)
         (batch / _NOTES).write_json(notes or {})
 
 
 def monthly_table(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
     """A row per ticker and date, in folders by month: a load touches all tickers but few days."""
-    return KeyedTable(spark, path, schema, ["ticker", "date"], {"month": month_start(F.col("date"))})
+    month = month_start(F.col("date"))
+    return KeyedTable(spark, path, schema, ["ticker", "date"], {"month": month})
 
 
 def ticker_table(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:

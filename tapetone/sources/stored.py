@@ -108,7 +108,7 @@ class StoredTable:
         return Bookmark(version.name, version.last_number(_LOAD))
 
     def read_between(self, start: Bookmark | None, end: Bookmark) -> DataFrame:
-        """The rows added between two bookmarks of one version; without a start, all up to ``end``."""
+        """The rows added between two bookmarks of a version; without a start, all earlier ones."""
         version = self._root / end.version
         rows = self._read_loads(version, range(start.loads + 1 if start else 1, end.loads + 1))
         history = None if start else _description(version)["history"]
@@ -188,7 +188,8 @@ class StoredTable:
         # Two narrow scans: one reads the ids, and Parquet's null counts answer the other.
         lacking = written.where(~all_present(required)).select(F.lit(True).alias("lacking"))
         both = written.select("id", origin).unionByName(lacking, allowMissingColumns=True)
-        totals = both.agg(F.count("id"), F.max("id"), F.min(origin), F.max(origin), F.count("lacking"))
+        origins = F.min(origin), F.max(origin)
+        totals = both.agg(F.count("id"), F.max("id"), *origins, F.count("lacking"))
         count, top_id, first, last, incomplete = totals.first()
         if incomplete:
             raise ConstraintError(f"{incomplete} rows for {self.path} lack one of {required}")
@@ -257,5 +258,6 @@ def _loads_meeting(version: Location, least: int, greatest: int) -> Iterator[int
         load = _summary(version, number)
         if load.top_origin is None or load.top_origin < least:
             return
-        if load.last_origin is not None and load.first_origin <= greatest and least <= load.last_origin:
+        first, last = load.first_origin, load.last_origin
+        if last is not None and first <= greatest and least <= last:
             yield number

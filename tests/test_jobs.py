@@ -5,7 +5,6 @@ from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tapetone import schemas
 from tapetone.jobs import backfill, ingest, predict, upkeep
@@ -89,7 +88,7 @@ def test_a_news_load_stores_each_response_once_but_keeps_repeated_articles(spark
 
 
 @pytest.mark.parametrize(("keep_repeats", "stored"), [(True, 3), (False, 2)])
-def test_a_report_counts_only_rows_that_were_stored(spark, store, monkeypatch, keep_repeats, stored):
+def test_a_report_counts_only_stored_rows(spark, store, monkeypatch, keep_repeats, stored):
     feed = response(1, "strong", "weak"), response(2, "weak")
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(type(store.news), "append", lambda *_: 1 / 0)
@@ -127,8 +126,8 @@ def test_an_untitled_article_uses_up_its_place_on_the_page(spark, store):
 def refreshed_history(spark, store, path):
     """A feature table of two tickers, with the days 2 to 28 of January to March."""
     history = [
-        price(1000 * n + 31 * month + day, f"2025-0{month}-{day:02} 10:00:00", 10.0 + day, ticker=name)
-        for n, name in enumerate(["AAA", "BBB"])
+        price(n + 31 * month + day, f"2025-0{month}-{day:02} 10:00:00", 10.0 + day, ticker=name)
+        for n, name in [(0, "AAA"), (1000, "BBB")]
         for month in (1, 2, 3)
         for day in range(2, 29)
     ]
@@ -166,7 +165,7 @@ def test_a_refresh_that_stopped_between_its_tables_counts_each_row_once(
     store.prices.insert(frame(spark, schemas.STOCK_PRICES, added))
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         lost = getattr(features, failing)
-        broken.setattr(KeyedTable, "upsert", lambda *call: 1 / 0 if call[0] is lost else upsert(*call))
+        broken.setattr(KeyedTable, "upsert", lambda t, *a: 1 / 0 if t is lost else upsert(t, *a))
         refresh_features(store, features)
 
     refresh_features(store, features)
@@ -179,7 +178,8 @@ def test_a_refresh_that_stopped_between_its_tables_counts_each_row_once(
 def test_a_backfill_reports_what_it_inserted_and_a_second_adds_nothing(spark, store, tmp_path):
     features = refreshed_history(spark, store, tmp_path / "features")
     titles = ["strong", "strong", "", *(f"story {n}" for n in range(11))]
-    archive = [(n, None, t, "aaa", None, "en", "2025-02-10T12:00:00Z") for n, t in enumerate(titles)]
+    noon = "2025-02-10T12:00:00Z"
+    archive = [(n, None, title, "aaa", None, "en", noon) for n, title in enumerate(titles)]
     inputs = frame(spark, schemas.NEWS_ARTICLES, archive), watchlists(spark, "AAA"), lexicon(spark)
 
     for gains, stored in (([(date(2025, 2, 10), 12, True)], 12), ([], 0)):

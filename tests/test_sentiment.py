@@ -92,7 +92,8 @@ def test_the_full_rules_agree_with_the_core_where_no_special_case_applies(spark)
 
 
 def test_emoji_idioms_and_hedges_are_read_from_their_tables(spark):
-    described = {"❤️": "strong", "❤": "fair", "‼️": "very", "🇫🇷": "weak", "👍": "fair", "👍🏽": "strong"}
+    described = {"❤️": "strong", "❤": "fair", "‼️": "very", "🇫🇷": "weak"}
+    described |= {"👍": "fair", "👍🏽": "strong"}
     entries = [(":(", "tone", -1.9), ("fair wind", "idiom", 2.5), ("a bit", "booster", -0.5)]
     tables = frame(spark, LEXICON, entries), frame(spark, EMOJI_DESCRIPTIONS, [*described.items()])
     sums = {

@@ -176,7 +176,8 @@ def test_an_upsert_writes_only_its_rows_and_only_if_it_succeeds(spark, tmp_path)
 
     table.upsert(days(spark, (2, 4, 30), (3, 3, 40)))
     assert values(table.read(), "num_articles") == [1, 2, 30, 40]
-    assert values(table.read_matching(days(spark, (2, 4, 0))[["ticker", "date"]]), "num_articles") == [30]
+    one_key = days(spark, (2, 4, 0)).select("ticker", "date")
+    assert values(table.read_matching(one_key), "num_articles") == [30]
     assert values(last_batch(table), "num_articles") == [30, 40]
 
 

@@ -114,7 +114,8 @@ def test_one_label_is_predicted_with_certainty(spark, tmp_path, label, days):
     assert set(values(forest.predict(rows), "p_up")) == {label}
     assert set(forest.importances().values()) == {0}
     forest.save(f"{tmp_path}/forest", for_serving=True)
-    assert set(values(SavedForest.load(spark, f"{tmp_path}/forest").predict(rows), "p_up")) == {label}
+    served = SavedForest.load(spark, f"{tmp_path}/forest")
+    assert set(values(served.predict(rows), "p_up")) == {label}
     assert set(values(train.logistic_baseline(rows, str(tmp_path)), "p_up")) == {label}
 
 

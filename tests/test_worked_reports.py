@@ -6,7 +6,16 @@ import pytest
 
 from tapetone import schemas
 from tapetone.models.inputs import model_inputs, with_direction
-from tapetone.operators import bars, features, market, news, outcomes, quality, responses, vocabulary
+from tapetone.operators import (
+    bars,
+    features,
+    market,
+    news,
+    outcomes,
+    quality,
+    responses,
+    vocabulary,
+)
 from tests.builders import NAN, article, bar, frame, lexicon, price, response, values, watchlists
 
 MON, TUE, WED, THU, FRI, SAT = (date(2025, 1, 6) + timedelta(days=n) for n in range(6))
@@ -78,12 +87,13 @@ def test_news_on_days_without_prices_names_the_next_day_with_them(spark):
 
 def test_only_days_on_which_some_ticker_traded_count_as_gaps(spark):
     traded = [("A", MON), ("A", FRI), ("B", TUE), ("B", THU), ("C", "2025-01-32")]
-    prices = stored_prices(spark, *(price(1, f"{day} 10:00:00", ticker=name) for name, day in traded))
+    prices = stored_prices(spark, *(price(1, f"{d} 10:00:00", ticker=t) for t, d in traded))
     assert rows(quality.price_day_gaps(prices)) == [("A", MON, FRI, 2)]
 
 
 def test_freshness_is_measured_against_unwatched_tickers_too(spark):
-    prices = stored_prices(spark, price(1, f"{MON} 10:00:00"), price(2, f"{THU} 10:00:00", ticker="X"))
+    unwatched = price(2, f"{THU} 10:00:00", ticker="X")
+    prices = stored_prices(spark, price(1, f"{MON} 10:00:00"), unwatched)
     stored = stored_news(spark, article(1, f"{MON}T23:00:00-05:00"), article(2, "soon"))
     fresh = quality.ticker_freshness(watchlists(spark, "AAA,NONE"), prices, stored)
     assert rows(fresh) == [("AAA", MON, TUE, 3, 0), ("NONE", None, None, None, None)]
@@ -154,7 +164,8 @@ def test_quotes_sessions_and_coverage_follow_the_newest_revision(spark):
 def test_the_latest_row_has_trends_over_exactly_its_own_windows(spark):
     history = [price(n, f"2025-01-{n:02} 10:00:00", float(n)) for n in range(1, 21)]
     prices = stored_prices(spark, *history, price(0, f"{MON} 10:00:00", None, ticker="NEW"))
-    latest = features.latest_features(prices, stored_news(spark, article(1, "2025-02-01T00:00:00Z")))
+    later_news = stored_news(spark, article(1, "2025-02-01T00:00:00Z"))
+    latest = features.latest_features(prices, later_news)
     expected = [("AAA", date(2025, 1, 20), 17.0, 13.5, 0), ("NEW", MON, None, None, 0)]
     assert values(latest, "ticker", "date", "ma_7", "ma_14", "num_articles") == expected
 
@@ -164,7 +175,8 @@ def test_the_last_copy_counts_and_an_overflowing_raw_volume_is_null(spark):
     prices = [price(n, f"{day} {hour}:00:00", volume=v) for n, (day, hour, v) in enumerate(volumes)]
     copies = stored_news(spark, *(article(n, f"{MON}T12:00:00Z", n / 4) for n in (1, 2)))
     table = features.features_without_repeats(stored_prices(spark, *prices), copies)
-    found = values(table, "day_volume", "raw_volume", "avg_sentiment", "num_articles", "raw_articles")
+    volumes = "day_volume", "raw_volume"
+    found = values(table, *volumes, "avg_sentiment", "num_articles", "raw_articles")
     assert found == [(7, 12, 0.5, 1, 2), (2**62 + 12, None, 0.0, 0, 0)]
 
 
