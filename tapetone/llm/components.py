@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never
-adds to the number of edges, and needs few rounds even for long chains.
+adds to the number of edges, and needs few steps even for long chains.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,7 @@ from tapetone.llm.runtime import join_groups
 def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node, component`` for each node that ``links`` (two columns) joins to another.
 
-    A component is named by its smallest node. ``keep`` stores the table of each round.
+    A component is named by its smallest node. ``keep`` stores the table of each step.
     """
     ends = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     while True:

@@ -215,7 +215,7 @@ def _chain_order(buckets: np.ndarray, parents: np.ndarray) -> np.ndarray:
     """Order sorted suffixes and, listed after them, those induced from the given ``parents``.
 
     In a bucket the induced ones come last, in the order of their parents. Chains of any length
-    are resolved together, by following twice as many parents in each round.
+    are resolved together, by following twice as many parents in each step.
     """
     given = len(buckets) - len(parents)
     roots = parents[parents < given]

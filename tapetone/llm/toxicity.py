@@ -51,7 +51,8 @@ _PRIOR_BIAS = -4.0
 _SPELLINGS = MAX_EDITS + 1
 _SWEEPS = 40
 
-_CANDIDATES = 20_000
+# These bound what the choice of terms collects from the labelled sample.
+_CANDIDATES, _CANDIDATES_PER_DOCUMENT = 20_000, 64
 _MIN_DOCUMENTS, _AMPLE_DOCUMENTS = 3, 5
 _MIN_PRECISION = 0.7
 _TERMS_THAT_EXPLAIN = 2
@@ -197,7 +198,7 @@ def _learnt_terms(sample: DataFrame) -> list[str]:
 
     find = partial(_occurrences, pa.array([word for word, _ in candidates], pa.string()))
     found = map_batches(sample.where(F.col("label") == 1), find, "candidate int, doc_id long")
-    holders = dict(found.groupBy("candidate").agg(F.collect_set("doc_id")).collect())
+    holders = defaultdict(list, found.groupBy("candidate").agg(F.collect_set("doc_id")).collect())
 
     terms: list[str] = []
     explained_by: dict[int, tuple] = defaultdict(tuple)
@@ -234,7 +235,8 @@ def _occurrences(candidates: pa.Array, batch: pa.RecordBatch) -> Columns:
     words, plain = _plain_words(batch["text"])
     numbers = pc.index_in(plain, candidates).fill_null(-1).to_numpy()[words.codes]
     owners, numbers = arrays.distinct_pairs(words.owners[numbers >= 0], numbers[numbers >= 0])
-    return {"candidate": numbers, "doc_id": batch["doc_id"].take(owners)}
+    best = np.arange(len(owners)) - np.searchsorted(owners, owners) < _CANDIDATES_PER_DOCUMENT
+    return {"candidate": numbers[best], "doc_id": batch["doc_id"].take(owners[best])}
 
 
 def _described(terms: tuple[str, ...], batch: pa.RecordBatch) -> Columns:

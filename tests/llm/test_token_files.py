@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark import TaskContext
 
 from tapetone.llm import queries, tokenizing
 from tapetone.llm.token_files import write_token_files
@@ -55,14 +56,27 @@ def test_the_dictionary_helps_short_documents_and_is_checked(spark, tmp_path, en
 
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(folder), queries.word_tokenization(1))
-    # Made-up damage: what a lost task would leave behind, and then the wrong dictionary.
-    (folder / "shard-000000-0.tokens").write_bytes(b"half a file")
-    assert files.read().count() == len(texts)
+    # Made-up damage: the folder gets the wrong dictionary.
     (folder / "dictionary.zstd").write_bytes(b"another dictionary")
     with pytest.raises(ValueError, match="dictionary"):
         files.lookup(3)
 
 
+class LostOnce(Tokenization):
+    def encode(self, texts):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+        return super().encode(texts)
+
+
+def test_what_a_lost_task_left_behind_is_never_read(spark, tmp_path):
+    tokenization = LostOnce(queries.word_tokenization(1).path, 1)
+    docs = documents(spark, [(i, prose(i, 5)) for i in range(20)])
+    files = write_token_files(docs, str(tmp_path / "ids"), tokenization)
+    assert len(list(tmp_path.glob("ids/*.tokens"))) == 2 * files.manifest.count()
+    assert [row.doc_id for row in files.read().orderBy("start").collect()] == list(range(20))
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     empty = documents(spark, [])
     files = write_token_files(empty, str(tmp_path / "ids"), queries.word_tokenization(1))
