@@ -17,7 +17,7 @@ from tapetone.jobs import features as feature_jobs
 from tapetone.models.forest import ForestSettings
 from tapetone.models.saved_forest import SavedForest
 from tapetone.operators import dashboard
-from tapetone.operators.features import feature_table, latest_rows
+from tapetone.operators.features import feature_table, latest_features, latest_rows
 from tapetone.operators.responses import PAGE_SIZE
 from tapetone.operators.search import DEFAULT_LANGUAGE
 from tapetone.plans import named_queries
@@ -182,7 +182,10 @@ def backfill_news(spark, *, store, corpus, watchlists, lexicon, features, output
 @command
 def predict_next_day(spark, *, store, model, output, features=None):
     """Write each ticker's next-day direction, from stored features or else from raw rows."""
-    latest = latest_rows(_features(spark, store, features))
+    if features:
+        latest = latest_rows(read_result(spark, features))
+    else:
+        latest = latest_features(*_stored(spark, store))
     predict.write_predictions(latest, SavedForest.load(spark, model), output)
 
 

@@ -53,9 +53,11 @@ def read_result(spark: SparkSession, path: str) -> DataFrame:
     version = Location(spark, path).newest()
     description = (version / _DESCRIPTION).read_json()
     schema, key = StructType.fromJson(description["schema"]), description["key"]
-    if version.last_number(BATCH) <= 1:
+    if not key:
         return read_table(spark, version.path, schema)
     rows = read_table(spark, version.path, StructType([*schema]).add("batch", "string"))
+    if version.last_number(BATCH) == 1:
+        return rows.drop("batch")
     in_first = F.col("batch") == numbered(BATCH, 1).partition("=")[2]
     changed = newest_per_key(rows.where(~in_first), key)
     return without_matches(rows.where(in_first), changed, key).union(changed).drop("batch")

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tapetone.jobs.features import build_features, feature_store
+from tapetone.jobs.features import FeatureStore, build_features
 from tapetone.operators.dashboard import ticker_history
 from tapetone.operators.features import compared_with_stored, feature_table, restated_features
 from tapetone.operators.news import recent_headlines, session_sentiment
@@ -108,7 +108,7 @@ def test_later_days_and_row_order_leave_earlier_features_alone(spark, awkward_di
 
 
 def test_a_rerun_replaces_the_table_and_reports_undated_rows(spark, prices, news, tmp_path):
-    table = feature_store(spark, str(tmp_path / "features"))
+    table = FeatureStore(spark, str(tmp_path / "features"))
     build_features(rising_closes(spark), news, table)
     assert build_features(prices, news, table) == {"stock_prices": 1, "news_sentiment": 2}
     assert_same_rows(table.read(), feature_table(prices, news))
