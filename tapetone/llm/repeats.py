@@ -151,13 +151,17 @@ def _shard_passages(
     columns = f"key {key}, anchor long, start int, end int, places int"
     anchor = partial(_anchored, window, choices)
     runs = keep(map_batches(texts.select("key", "data"), anchor, columns, sized_by="data"))
-    block = F.shiftright(F.xxhash64("key"), 1) + F.floor(F.col("start") / BLOCK_BYTES)
+    own_block = F.floor(F.col("start") / BLOCK_BYTES)
+    block = F.shiftright(F.xxhash64("key"), 1) + own_block
     members = F.sum("places").alias("members")
     anchors = runs.groupBy("anchor").agg(members, F.min(block).alias("home"))
     shard = F.when(F.col("members") > _COMMON_ANCHOR, F.col("anchor")).otherwise(F.col("home"))
     shared = keep(anchors.where(F.col("members") > 1).withColumn("shard", shard).drop("home"))
 
-    stretches = _merged(join_groups(runs, shared, "anchor", spread_by="key"), "shard")
+    # A text that repeats one word for long stays in blocks, which are mostly equal.
+    part = F.when(F.col("shard") == F.col("anchor"), own_block)
+    placed = join_groups(runs, shared, "anchor", spread_by="key").withColumn("part", part)
+    stretches = _merged(placed, "shard", "part")
     data = _cut(F.col("data"), F.col("start"), F.col("end") + window - 1).alias("data")
     offset = F.col("start").alias("offset")
     passages = texts.select("key", "data").join(stretches, "key")

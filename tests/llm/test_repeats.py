@@ -62,6 +62,12 @@ def test_a_character_that_a_span_splits_goes_whole(spark):
     assert left == ["A B", "C D", None, "left alone"]
 
 
+def test_megabytes_of_one_letter_or_word_go_as_one_span(spark):
+    texts = [(1, f"<{'a' * 3_000_000}>"), (2, f"({'spam ' * 600_000})")]
+    cut = remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(row.text, len(row.spans)) for row in cut] == [("<>", 1), ("()", 1)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
