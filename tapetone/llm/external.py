@@ -8,7 +8,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
+
+from tapetone.llm.arrays import run_starts
 
 _BATCHES_IN_MEMORY = 32
 _FENCES_PER_BATCH = 256
@@ -52,7 +55,10 @@ class Disk:
 
 @dataclass(frozen=True)
 class _Parked:
-    """An array in a file, which can be sliced like one in memory."""
+    """An array in a file, which can be sliced like one in memory.
+
+    On a mounted file system it is mapped, so that a slice costs only what is then looked at.
+    """
 
     files: FileSystem
     path: str
@@ -63,11 +69,18 @@ class _Parked:
         return self.size
 
     def __getitem__(self, part: slice) -> np.ndarray:
+        if isinstance(self.files, LocalFileSystem):
+            return self._mapped[part]
         start, end, _ = part.indices(self.size)
         with self.files.open_input_file(self.path) as file:
             content = file.read_at((end - start) * self.row.itemsize, start * self.row.itemsize)
         return np.frombuffer(content, self.row)
 
+    @cached_property
+    def _mapped(self) -> np.ndarray:
+        with pa.memory_map(self.path) as file:
+            return np.frombuffer(file.read_buffer(), self.row)
+
 
 class Tape:
     """A read-only array in pages, all but the last of them on disk."""
@@ -99,12 +112,13 @@ class Tape:
         """The values at these places, reading each page once; the nearest for one out of range."""
         if len(self._pages) == 1:
             return self._pages[0].take(places, mode="clip")
-        pages, offsets = np.divmod(places.clip(0, len(self) - 1), self._page_size)
-        values = np.empty(places.shape, self._pages[-1].dtype)
-        for number in np.unique(pages):
-            on_page = pages == number
-            values[on_page] = self._pages[number][:][offsets[on_page]]
-        return values
+        pages, offsets = np.divmod(places.ravel().clip(0, len(self) - 1), self._page_size)
+        values, order = np.empty(places.size, self._pages[-1].dtype), np.argsort(pages)
+        for on_page in np.split(order, run_starts(pages[order]))[1:]:
+            wanted = offsets[on_page]
+            stretch = self._pages[pages[on_page[0]]][wanted.min() : wanted.max() + 1]
+            values[on_page] = stretch[wanted - wanted.min()]
+        return values.reshape(places.shape)
 
     def count_below(self, values: np.ndarray) -> np.ndarray:
         """How many entries of an ascending tape are less than each value."""

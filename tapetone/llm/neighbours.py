@@ -92,7 +92,9 @@ class CollisionIndex:
         hits = NormalDist(count * hit, math.sqrt(count * hit * (1 - hit)))
         self._threshold = max(1, math.floor(hits.inv_cdf(1 - settings.recall)))
 
-    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query: np.ndarray, k: int, barred: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The rows that were verified, none of them flagged in ``barred``, and their cosines."""
         query = _rescaled(query)
         norm = np.sqrt(np.square(query).sum())

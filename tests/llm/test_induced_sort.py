@@ -3,6 +3,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from tapetone.llm.external import Disk, PriorityQueue, Tape
 from tapetone.llm.induced_sort import InducedSorter
@@ -34,7 +35,11 @@ def test_order_and_prefixes_match_a_plain_sort(tmp_path, name, memory, limit):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_queue_holds_far_more_than_its_memory(tmp_path):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_queue_holds_far_more_than_its_memory(tmp_path, monkeypatch, mounted):
+    if not mounted:
+        store = SubTreeFileSystem(str(tmp_path.parent), LocalFileSystem())
+        monkeypatch.setattr(Disk, "_place", (store, tmp_path.name))
     count, seen = 1_000_003, 0
     tracemalloc.start()
     with Disk(str(tmp_path), memory=32_768) as disk:
