@@ -35,7 +35,8 @@ from tapetone.llm.runtime import (
 
 Keep = Callable[[DataFrame], DataFrame]
 
-_BLOCK = 512
+# About how many spokes a centre's cell holds, and how many hubs and spokes a tile holds.
+_STAR_BLOCK, _TILE_BLOCK = 128, 512
 
 # A cell is confirmed by one task: some hubs, whose ``hubs`` is null, and spokes that list them.
 _CELLS = "cell long, node long, component long, hubs array<long>"
@@ -123,20 +124,20 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _block(size: str) -> Column:
-    """A node's block among those that a group of ``size`` nodes is dealt into."""
-    return F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / _BLOCK))
+def _block(size: str, nodes: int) -> Column:
+    """A node's block, when a group of ``size`` is dealt into blocks of about so many ``nodes``."""
+    return F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / nodes))
 
 
-def _every_block(size: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / _BLOCK) - 1))
+def _every_block(size: str, nodes: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / nodes) - 1))
 
 
 def _centre_stars(members: DataFrame) -> DataFrame:
-    """Cells that pair each member once with each of its centres."""
+    """Cells that pair each member with each of its centres, in just one bucket that they share."""
     edges = members.where(F.col("node") != F.col("centre")).groupBy("centre", "node")
-    edges = edges.agg(F.max("members").alias("members"))
-    edges = edges.withColumn("cell", F.xxhash64("centre", _block("members")))
+    edges = edges.agg(*(F.min_by(name, "band").alias(name) for name in ("bucket", "members")))
+    edges = edges.withColumn("cell", F.xxhash64("bucket", _block("members", _STAR_BLOCK)))
     spokes = edges.select("cell", "node", F.array("centre").alias("hubs"))
     hubs = edges.select("cell", F.col("centre").alias("node")).distinct()
     return spokes.unionByName(hubs, allowMissingColumns=True).withColumn("component", F.col("node"))
@@ -160,9 +161,9 @@ def _stray_stars(
     unsettled = unsettled.withColumn("stray", F.col("component") != F.col("largest"))
 
     shared = ["bucket", "band", "node", "component", "sketch", "stray"]
-    strays = unsettled.where("stray")
-    hubs = strays.select(*shared, F.lit(True), _block("strays"), _every_block("members"))
-    spokes = unsettled.select(*shared, F.lit(False), _every_block("strays"), _block("members"))
+    own, every = (partial(block, nodes=_TILE_BLOCK) for block in (_block, _every_block))
+    hubs = unsettled.where("stray").select(*shared, F.lit(True), own("strays"), every("members"))
+    spokes = unsettled.select(*shared, F.lit(False), every("strays"), own("members"))
     tiles = hubs.union(spokes).toDF(*shared, "is_hub", "hub_block", "spoke_block")
     cell = F.xxhash64("bucket", "hub_block", "spoke_block").alias("cell")
     tiles = tiles.select(cell, *shared[1:], "is_hub")

@@ -36,7 +36,8 @@ def exact_groups(texts, width):
 
 
 def test_no_link_is_lost_around_the_threshold(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "_STAR_BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "_TILE_BLOCK", 8)
     chance, base, long = random.Random(0), prose(1, 200), prose(2, 600).split()
     texts = [(i, edited(base, *chance.sample(range(200), chance.randint(2, 6)))) for i in range(80)]
     texts += [(200 - i, " ".join(long[9 * i : 9 * i + 100])) for i in range(40)]
