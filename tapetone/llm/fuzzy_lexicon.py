@@ -3,6 +3,8 @@
 The Levenshtein automata of all terms are laid over one trie, so a state of the product is a set
 of trie nodes, each with the fewest edits that reach it. States and transitions are made when a
 word first needs them and kept in a table, through which a whole batch of words walks at once.
+
+A term that ends in ``*`` is a stem, and also matches its inflections and compounds.
 """
 
 from collections.abc import Sequence
@@ -14,16 +16,21 @@ import pyarrow.compute as pc
 from tapetone.llm import arrays
 
 MAX_EDITS = 2
+ANY_ENDING = "*"
 
 _LETTERS_PER_EDIT = 5
-_DEAD, _START, _UNKNOWN = 0, 1, -1
+_START, _UNKNOWN = 1, -1
 _OTHER_LETTER = 0
 _MAX_TABLE_CELLS = 16 << 20
 
 
 def allowed_edits(term: str) -> int:
-    """One edit from five letters and two from ten; shorter terms lie too close to other words."""
-    return min(len(term) // _LETTERS_PER_EDIT, MAX_EDITS)
+    """One edit from five letters and two from ten; shorter terms lie too close to other words.
+
+    A stem lies close to many more, so it allows one edit less.
+    """
+    edits = min(len(term.removesuffix(ANY_ENDING)) // _LETTERS_PER_EDIT, MAX_EDITS)
+    return max(edits - term.endswith(ANY_ENDING), 0)
 
 
 class FuzzyLexicon:
@@ -40,6 +47,8 @@ class FuzzyLexicon:
         self._children: list[dict[int, int]] = [{}]
         self._budget = [max(map(allowed_edits, terms), default=0)]
         self._term_at: dict[int, int] = {}
+        # A stem's last letter leads to an ending, which reads any letter and leads to itself.
+        self._ending_of: dict[int, int] = {}
         for number, term in enumerate(terms):
             self._term_at.setdefault(self._insert(term), number)
         self._forget_states()
@@ -57,8 +66,8 @@ class FuzzyLexicon:
         while len(walking):
             states[walking] = self._advance(states[walking], symbols[bounds[walking] + depth])
             depth += 1
-            goes_on = (states[walking] != _DEAD) & (bounds[walking] + depth < bounds[walking + 1])
-            walking = walking[goes_on]
+            has_more = bounds[walking] + depth < bounds[walking + 1]
+            walking = walking[has_more & ~self._settled[states[walking]]]
         edits, terms = self._accepted[states].T
         return terms, edits
 
@@ -66,18 +75,24 @@ class FuzzyLexicon:
         node = 0
         for letter in term:
             symbol = int(self._symbols[ord(letter)])
-            node = self._children[node].setdefault(symbol, len(self._budget))
+            parent, node = node, self._children[node].setdefault(symbol, len(self._budget))
             if node == len(self._budget):
                 self._children.append({})
                 self._budget.append(0)
             self._budget[node] = max(self._budget[node], allowed_edits(term))
+        if term.endswith(ANY_ENDING):
+            self._ending_of[parent] = self._ending_of[node] = node
         return node
 
+    def _is_ending(self, node: int) -> bool:
+        return self._ending_of.get(node) == node
+
     def _forget_states(self) -> None:
         self._numbers: dict[tuple, int] = {}
         self._states: list[tuple] = []
         self._table = np.full((2, self._width), _UNKNOWN, np.int32)
         self._accepted = np.full((2, 2), -1)
+        self._settled = np.zeros(2, bool)
         start: dict[int, int] = {}
         self._reach(start, 0, 0)
         for reached in ({}, start):
@@ -96,6 +111,8 @@ class FuzzyLexicon:
         reached: dict[int, int] = {}
         for node, edits in zip(*state, strict=True):
             children = self._children[node]
+            if self._is_ending(node):
+                self._reach(reached, node, edits)
             if symbol in children:
                 self._reach(reached, children[symbol], edits)
             if edits < self._budget[node]:
@@ -104,9 +121,11 @@ class FuzzyLexicon:
         return reached
 
     def _reach(self, reached: dict[int, int], node: int, edits: int) -> None:
-        """Arrive at a node, and at those that lie some deleted letters beyond it."""
+        """Arrive at a node, at its ending, and at those that lie some deleted letters beyond."""
         if edits < reached.get(node, self._budget[node] + 1):
             reached[node] = edits
+            if node in self._ending_of:
+                self._reach(reached, self._ending_of[node], edits)
             if edits < self._budget[node]:
                 for child in self._children[node].values():
                     self._reach(reached, child, edits + 1)
@@ -120,6 +139,9 @@ class FuzzyLexicon:
             if number == len(self._table):
                 self._table = np.vstack([self._table, np.full_like(self._table, _UNKNOWN)])
                 self._accepted = np.vstack([self._accepted, self._accepted])
+                self._settled = np.tile(self._settled, 2)
+            # No further letter changes a state that is empty or holds only endings.
+            self._settled[number] = all(map(self._is_ending, nodes))
             ends = [(reached[node], self._term_at[node]) for node in nodes if node in self._term_at]
             within = [end for end in ends if end[0] <= allowed_edits(self._terms[end[1]])]
             self._accepted[number] = min(within, default=(-1, -1))

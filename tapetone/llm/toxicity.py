@@ -4,12 +4,13 @@ Every word of a text is matched against a lexicon within a small edit distance.
 each match scores its context: a term in quotation marks or in reported speech counts for little,
 and one aimed at the reader for more. A logistic model turns the matches into a probability.
 
-The lexicon and the weights are learnt from a bounded sample of labelled documents. Scoring needs
-only the text, and shuffles nothing.
+The lexicon, of words and of the stems of word families, and the weights are learnt from a bounded
+sample of labelled documents. Scoring needs only the text, and shuffles nothing.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,12 +20,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapetone.llm import arrays
-from tapetone.llm.fuzzy_lexicon import MAX_EDITS, FuzzyLexicon
-from tapetone.llm.runtime import Columns, labelled_sample, map_batches, with_text_columns
+from tapetone.llm.fuzzy_lexicon import ANY_ENDING, MAX_EDITS, FuzzyLexicon
+from tapetone.llm.runtime import (
+    Columns,
+    labelled_sample,
+    map_batches,
+    with_text_columns,
+    working_tables,
+)
 from tapetone.llm.words import Words
 
 # Punctuation that parts words, and marks that are dropped only from their ends ("id!ot" stays).
@@ -57,6 +64,10 @@ _MIN_DOCUMENTS, _AMPLE_DOCUMENTS = 3, 5
 _MIN_PRECISION = 0.7
 _TERMS_THAT_EXPLAIN = 2
 
+# The lengths of stem that are tried, and the chance that any one is taken by mere coincidence.
+_STEM_LETTERS = range(3, 13)
+_STEM_RISK = 0.05
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -81,8 +92,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn terms and weights from at most ``max_labelled`` ids of ``labels.toxic``.
 
-        ``known_terms`` join the lexicon whatever the labels say. Null labels are skipped; without
-        terms or toxic examples, the model finds nothing toxic.
+        ``known_terms`` join the lexicon whatever the labels say; one that ends in ``*`` is a stem.
+        Null labels are skipped; without terms or toxic examples, the model finds nothing toxic.
         """
         sample = labelled_sample(_texts(docs), labels, "toxic", max_labelled)
         terms = tuple(dict.fromkeys([*known_terms, *_learnt_terms(sample)]))
@@ -183,16 +194,58 @@ def _context_scores(
 
 
 def _learnt_terms(sample: DataFrame) -> list[str]:
+    """Words, then stems, so that a stem is weighed by just the words that are too rare to list."""
+    counts = map_batches(sample, _document_counts, "word string, documents long, toxic long")
+    with working_tables(sample.sparkSession, "lexicon") as keep:
+        totals = keep(counts.groupBy("word").agg(*_sums("documents", "toxic")))
+        return [*_learnt_words(sample, totals), *_learnt_stems(totals)]
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _marks_toxicity() -> Column:
+    return F.col("toxic") >= F.greatest(F.lit(_MIN_DOCUMENTS), _MIN_PRECISION * F.col("documents"))
+
+
+def _learnt_stems(totals: DataFrame) -> list[str]:
+    """Beginnings that too many different words of toxic documents share for it to be chance.
+
+    Each word has one vote, so the copies of a document add nothing. The evidence is the exponent
+    of Chernoff's bound. Of stems that extend each other, the one with the most is taken.
+    """
+    words = totals.withColumn("vote", F.col("toxic") / F.col("documents"))
+    count, usual = words.agg(F.count("*"), F.avg("vote")).first()
+    if not count or not 0 < usual < _MIN_PRECISION:
+        return []
+    lengths = words.withColumn("letters", F.explode(F.lit(list(_STEM_LETTERS))))
+    families = (
+        lengths.where(F.col("letters") <= F.length("word"))
+        .groupBy(F.left("word", "letters").alias("stem"))
+        .agg(F.count("*").alias("words"), *_sums("vote", "documents", "toxic"))
+    )
+    share = F.col("vote") / F.col("words")
+    against = F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0.0))
+    evidence = F.round(F.col("words") * (share * F.log(share / usual) + against), 6)
+    is_evident = (share >= _MIN_PRECISION) & (evidence >= math.log(count / _STEM_RISK))
+    ranked = families.where(_marks_toxicity() & is_evident).orderBy(F.desc(evidence), F.desc("stem"))
+
+    stems: list[str] = []
+    for (stem,) in ranked.select("stem").take(_CANDIDATES):
+        if not any(stem.startswith(taken) or taken.startswith(stem) for taken in stems):
+            stems.append(stem)
+    return [stem + ANY_ENDING for stem in stems]
+
+
+def _learnt_words(sample: DataFrame, totals: DataFrame) -> list[str]:
     """Words that mark toxic documents, the commonest first.
 
     Every rare word of a much-copied toxic document looks toxic too. So a word is taken only if it
     explains documents that earlier terms do not, or else stands beside many different terms.
     """
-    counts = map_batches(sample, _document_counts, "word string, documents long, toxic long")
-    totals = counts.groupBy("word").agg(*(F.sum(n).alias(n) for n in ("documents", "toxic")))
     toxic = F.col("toxic")
-    is_precise = toxic >= _MIN_PRECISION * F.col("documents")
-    likely = totals.where((toxic >= _MIN_DOCUMENTS) & is_precise)
+    likely = totals.where(_marks_toxicity())
     ranked = likely.orderBy(F.desc(toxic * toxic / F.col("documents")), "word").limit(_CANDIDATES)
     candidates = ranked.select("word", F.col("documents") - toxic).collect()
 

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tapetone.llm import queries
 from tapetone.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
@@ -11,19 +12,21 @@ from tapetone.llm.toxicity import ToxicityModel
 from tests.llm.corpora import documents, labels, odd_texts, prose
 
 
-def edit_distance(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
+def edit_distance(word, term):
+    row = list(range(len(word) + 1))
+    for i, x in enumerate(term.removesuffix("*"), 1):
         above, row = row, [i]
-        for j, y in enumerate(b, 1):
+        for j, y in enumerate(word, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
-    return row[-1]
+    return min(row) if term.endswith("*") else row[-1]
 
 
-def test_the_automaton_agrees_with_plain_edit_distances():
+@pytest.mark.parametrize("stems", [[], ["abé*", "abéab*", "bbaab*", "aaaaaaaaab*", "éébabéabba*"]])
+def test_the_automaton_agrees_with_plain_edit_distances(stems):
     chance = random.Random(0)
     spell = ["".join(chance.choices("abé", k=chance.randint(1, 12))) for _ in range(1200)]
     terms, words = list(dict.fromkeys(spell[:25])), [*spell, "", "😀", spell[0] + "😀", "a" * 500]
+    terms, words = terms + stems, words + [f"{stem}b" for stem in stems] + ["ébabéabbaéé"]
     expected = []
     for word in words:
         near = [(edit_distance(word, term), number) for number, term in enumerate(terms)]
@@ -69,6 +72,18 @@ def test_terms_are_learnt_but_not_the_innocent_words_of_a_much_copied_text(spark
     assert all(0 <= row.score <= 1 and row.label == "clash" for row in rows)
 
 
+def test_a_family_of_rare_words_is_learnt_by_its_stem(spark):
+    texts = [(i, f"{prose(i, 20)} grumbo{prose(-i, 1)}{i}") for i in range(1, 25)]
+    texts += [(i, f"{prose(i, 20)} grumble") for i in range(25, 200)]
+    known = labels(spark, [(i, None, int(i < 25)) for i, _ in texts])
+    model = ToxicityModel.fit(documents(spark, texts), known)
+    assert model.terms == ("grumbo*",)
+
+    unseen = ["Grumboface!", "grumbo" + "o" * 3_000_000, "grumbling", "a degrumbo"]
+    rows = model.score(documents(spark, list(enumerate(unseen)))).orderBy("doc_id").collect()
+    assert [row.score >= 0.5 for row in rows] == [True, True, False, False]
+
+
 def test_nothing_to_learn_from_finds_nothing_toxic(spark):
     model = ToxicityModel.fit(documents(spark, []), labels(spark, []))
     assert model.score(documents(spark, [])).collect() == []
@@ -78,5 +93,5 @@ def test_nothing_to_learn_from_finds_nothing_toxic(spark):
 def test_held_out_labels_are_predicted(spark, data_dir):
     scores = queries.toxicity_scores(spark, data_dir).where("held_out")
     rows = scores.join(queries.corpus_table(spark, data_dir, "labels"), "doc_id").collect()
-    assert np.mean([row.predicted for row in rows if row.toxic]) > 0.5
+    assert np.mean([row.predicted for row in rows if row.toxic]) > 0.8
     assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.03
