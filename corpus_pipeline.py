@@ -6,7 +6,7 @@ a lost executor costs only a part of one stage. All but the last return the colu
 ``documents``; further columns are dropped, and no rows give no rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapetone.llm import mixing, near_duplicates, packing, queries, repeats
@@ -14,8 +14,11 @@ from tapetone.llm.runtime import stored, working_tables
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# Short enough to catch a passage of fifty words, even if they are short ones.
-REPEATED_PASSAGE_BYTES = 200
+# A repeat is a passage from so many words or bytes; anything shorter is just a common phrase.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 400
+
+# Short enough to find a passage of fifty words, even if they are short ones.
+SHORTEST_REPEAT_BYTES = 200
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +41,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, and drop the documents that keep no word.
 
-    Null and empty texts stay as they are. Repeated rows are copies, so long ones go.
+    Shorter repeats, such as a quoted sentence, stay as they are, and so do null and empty texts.
+    Repeated rows are copies, so long ones go.
     """
-    settings = repeats.RepeatSettings(min_bytes=REPEATED_PASSAGE_BYTES)
-    cut = repeats.remove_repeats(docs.select(DOCUMENT_COLUMNS), settings)
+    settings = repeats.RepeatSettings(min_bytes=SHORTEST_REPEAT_BYTES)
+    cut = repeats.remove_repeats(docs.select(DOCUMENT_COLUMNS), settings, only_if=_is_passage)
     return _recounted(cut.where((F.size("spans") == 0) | F.col("text").rlike(r"\S")))
 
 
@@ -83,5 +87,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(last_stage(spark, docs, sf_dir), last_name)
 
 
+def _is_passage(text: Column) -> Column:
+    return (F.octet_length(text) >= PASSAGE_BYTES) | (mixing.word_count(text) >= PASSAGE_WORDS)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)

@@ -84,14 +84,22 @@ def with_repeated_spans(docs: DataFrame, settings: RepeatSettings = RepeatSettin
     return rows.select(row.alias("row")).select("row.*")
 
 
-def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    settings: RepeatSettings = RepeatSettings(),
+    only_if: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """``with_repeated_spans`` with the spans cut out of ``text``; a null text stays null.
 
+    ``only_if`` is a condition on a span's text. A span that fails it is neither cut nor listed.
     A character that a span covers in part is removed whole.
     """
+    spanned = with_repeated_spans(docs, settings)
+    if only_if:
+        spanned = spanned.withColumn("spans", F.filter("spans", lambda at: only_if(_span_text(at))))
     parts = F.transform(_parts(), lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
     cut = F.when(F.size("spans") > 0, F.array_join(parts, "")).otherwise(F.col("text"))
-    return with_repeated_spans(docs, settings).withColumn("text", cut)
+    return spanned.withColumn("text", cut)
 
 
 def remaining_bytes() -> Column:
@@ -99,6 +107,11 @@ def remaining_bytes() -> Column:
     return F.array_join(_parts(), "").cast("binary")
 
 
+def _span_text(span: Column) -> Column:
+    data = _cut(F.col("text").cast("binary"), span.start, span.end)
+    return F.make_valid_utf8(data.cast("string"))
+
+
 def _parts() -> Column:
     """The bytes between the spans, as strings that may begin or end inside a character."""
     data = F.col("text").cast("binary")

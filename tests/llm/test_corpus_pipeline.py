@@ -6,7 +6,7 @@ import corpus_pipeline
 from tapetone.llm.runtime import stored
 from tests.llm.corpora import documents, edited, labels, odd_texts, prose, words_of
 
-PASSAGE = prose(500, 51)
+PASSAGE, SENTENCE = prose(500, 51), prose(501, 40)
 CLEAN = [(i, prose(i, 80), f"source{i % 3}") for i in range(60)]
 TOXIC = [(i, f"{prose(i, 80)} snargle", "source0") for i in range(100, 120)]
 PLANTED = [
@@ -14,6 +14,8 @@ PLANTED = [
     (201, edited(prose(2, 80), 79)),
     (202, f"{prose(202, 70)}[{PASSAGE}]"),
     (203, f"({PASSAGE}){prose(203, 70)}"),
+    (204, f"{prose(204, 70)} {SENTENCE}"),
+    (205, f"{SENTENCE} {prose(205, 70)}<{PASSAGE}>"),
 ]
 
 
