@@ -21,6 +21,7 @@ from tapetone.sources.folders import Location
 
 Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]
+Keep = Callable[[DataFrame], DataFrame]
 
 BATCH_BYTES = 4 << 20
 DOCUMENT_KEY = "key struct<doc_id: long, text_hash: long>"
@@ -114,7 +115,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """A function like ``stored`` whose tables are removed when the block ends."""
     folder = Location(spark, scratch_folder(spark, purpose))
     paths: list[str] = []
@@ -148,6 +149,14 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) ->
     largest groups are salted by the column ``spread_by``, and only those keys are broadcast. No
     other group can hold more than a ten-thousandth of the rows.
     """
+    left, right = salted(rows, groups, key, spread_by)
+    return left.join(right, [key, "salt"]).drop("salt")
+
+
+def salted(
+    rows: DataFrame, groups: DataFrame, key: str, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides of ``join_groups`` with their ``salt``, for a join that is made many times."""
     most = 4 * shuffle_partitions(rows.sparkSession)
     salts = F.least(F.ceil(F.col("members") / _ROWS_PER_SALT), F.lit(most))
     large = groups.where(F.col("members") > _ROWS_PER_SALT).orderBy(F.desc("members"), key)
@@ -157,7 +166,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) ->
     right = groups.join(hot, key, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
     )
-    return left.drop("salts").join(right.drop("salts"), [key, "salt"]).drop("salt")
+    return left.drop("salts"), right.drop("salts")
 
 
 def map_groups(

@@ -3,15 +3,19 @@
 Reputation comes from two personalised PageRank runs over the links between hosts. Trust starts
 at the hosts that the rules allow and follows links, since good sites rarely link to bad ones.
 Distrust starts at the hosts that they block and runs against links, to whoever points at them.
+
+Besides the links in its pages, a host is linked both ways with the domain that it lies under. So
+a new subdomain, which nobody links to yet, starts with the reputation of its siblings.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetone.llm.runtime import join_groups, stored, working_tables
+from tapetone.llm.runtime import Keep, join_groups, salted, stored, working_tables
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -19,6 +23,9 @@ _URL = r"://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _KINDS = ("trust", "distrust")
+# All but a host's first label, if two or more remain; a port is dropped, and an address has none.
+_PARENT = r"^[^.]+\.(.+\.[^.:0-9][^.:]*)(?::[0-9]*)?$"
+_STEPS_PER_SUM = 16
 
 
 class Rule(NamedTuple):
@@ -34,14 +41,19 @@ class Rule(NamedTuple):
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.25, **propagation
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    threshold: float = 0.25,
+    shared_domains: Sequence[str] = (),
+    **propagation,
 ) -> DataFrame:
     """Judge every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``page_id, host, path, rule, verdict, trust, distrust``. The longest rule that fits
     decides. Without one, a page is blocked if its host's distrust exceeds its trust by
     ``threshold`` or more. A host is a seed in proportion to the share of its pages that the rules
-    allow or block, and ``propagation`` holds the settings of ``host_reputation``.
+    allow or block, and ``propagation`` holds the settings of ``host_reputation``. Hosts under
+    ``shared_domains``, such as a public suffix or a blog service, are not taken for siblings.
 
     A null URL, or one without ``://``, has an empty host and path, no reputation, and is allowed.
     Null HTML has no links. Repeated rows and null ids are judged like any other, further columns
@@ -53,7 +65,8 @@ def filter_urls(
         for kind, verdict in zip(_KINDS, (ALLOW, BLOCK), strict=True)
     ]
     seeds = stored(ruled.groupBy("host").agg(F.count("*").alias("members"), *shares), "url-seeds")
-    reputation = host_reputation(host_links(pages), seeds, **propagation)
+    links = host_links(pages).union(domain_links(seeds, shared_domains)).distinct()
+    reputation = host_reputation(links, seeds, **propagation)
     hosts = seeds.select("host", "members").join(reputation, "host", "left").fillna(0.0, _KINDS)
 
     by_links = F.when(F.col("distrust") - F.col("trust") >= threshold, BLOCK).otherwise(ALLOW)
@@ -89,6 +102,16 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where((F.col("origin") != "") & (F.col("origin") != F.col("target"))).distinct()
 
 
+def domain_links(hosts: DataFrame, shared_domains: Sequence[str] = ()) -> DataFrame:
+    """``origin, target``: both directions between each ``host`` and the domain right above it.
+
+    Top-level domains and ``shared_domains`` have many owners, and so are linked with nothing.
+    """
+    pairs = hosts.select("host", F.regexp_extract("host", _PARENT, 1).alias("parent"))
+    owned = pairs.where(~F.col("parent").isin("", *shared_domains))
+    return owned.union(owned.select("parent", "host")).toDF("origin", "target")
+
+
 def host_reputation(
     links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
@@ -97,40 +120,59 @@ def host_reputation(
     ``links`` holds distinct ``origin, target`` pairs, and ``seeds`` each ``host`` once with its
     starting ``trust`` and ``distrust``. A walk goes on with probability ``damping``, and returns
     to the seeds otherwise or at a dead end. Each kind of score sums to that of its seeds, so a
-    threshold means the same on a graph of any size. Steps are taken until the mass that is still
-    walking is below ``tolerance`` of what set out.
+    threshold means the same on a graph of any size. Steps are taken until the mass that is not
+    accounted for is below ``tolerance`` of what set out.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     with working_tables(links.sparkSession, "reputation") as keep:
         routes = keep(links.select(F.inline(F.array(*map(_route, _KINDS)))))
         exits = keep(routes.groupBy("node").agg(F.count("*").alias("members")))
-        start = seeds.unpivot("host", list(_KINDS), "kind", "walking").where(F.col("walking") > 0)
-        node = F.struct("kind", "host").alias("node")
-        state = keep(start.select(node, "walking", F.col("walking").alias("visits")))
-        set_out = walking = _totals(state, "walking")
-
-        while any(walking[kind] > tolerance * set_out[kind] for kind in set_out):
-            leaving = state.where(F.col("walking") > 0).join(exits, "node")
-            share = damping * F.col("walking") / F.col("members")
-            arrived = join_groups(routes, leaving, "node", spread_by="next").select(
-                F.col("next").alias("node"), share.alias("walking"), share.alias("visits")
-            )
-            everywhere = arrived.unionByName(state.withColumn("walking", F.lit(0.0)))
-            sums = [F.sum(name).alias(name) for name in ("walking", "visits")]
-            state = keep(everywhere.groupBy("node").agg(*sums))
-            walking = _totals(state, "walking")
-
-        visits = _totals(state, "visits")
-        scores = [
-            F.sum(F.when(F.col("node.kind") == kind, F.col("visits")).otherwise(0.0))
-            * (set_out[kind] / visits[kind] if kind in visits else 0.0)
-            for kind in _KINDS
-        ]
-        by_host = state.groupBy("node.host").agg(*scores).toDF("host", *_KINDS)
+        routes, exits = map(keep, salted(routes, exits, "node", spread_by="next"))
+        start = seeds.unpivot("host", list(_KINDS), "kind", "mass").where(F.col("mass") > 0)
+        start = keep(start.select(F.struct("kind", "host").alias("node"), "mass"))
+
+        def step(frontier: DataFrame) -> DataFrame:
+            moves = frontier.join(exits, "node").join(routes, ["node", "salt"])
+            share = damping * F.col("mass") / F.col("members")
+            return _added(moves.select(F.col("next").alias("node"), share.alias("mass")))
+
+        visits = _visits(start, step, damping, tolerance, keep)
+        set_out, reached = _totals(start), _totals(visits)
+        scores = [_mass_of(kind) * (set_out[kind] / (reached[kind] or 1.0)) for kind in _KINDS]
+        by_host = visits.groupBy("node.host").agg(*scores).toDF("host", *_KINDS)
         return stored(by_host, "host-reputation")
 
 
+def _visits(
+    start: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    damping: float,
+    tolerance: float,
+    keep: Keep,
+) -> DataFrame:
+    """``node, mass``: the sum of ``start`` and of all the frontiers that follow from it.
+
+    The slowest mass to fade is that caught inside sites, where it stays or swings to and fro. Once
+    a frontier only repeats the one two steps before it, the rest is a geometric series. See
+    Haveliwala et al., "Computing PageRank using Power Extrapolation" (2003).
+    """
+    fading, set_out = damping**2, _totals(start)
+    previous, frontier, visited = start.limit(0), start, [start]
+    walking = unforeseen = set_out
+    while any(min(walking[kind], unforeseen[kind]) > tolerance * set_out[kind] for kind in _KINDS):
+        earlier, previous, frontier = previous, frontier, keep(step(frontier))
+        walking = _totals(frontier)
+        unforeseen = _totals(_times(_added(frontier, _times(earlier, -fading)), 1 / (1 - fading)))
+        visited.append(frontier)
+        if len(visited) > _STEPS_PER_SUM:
+            visited = [keep(_added(*visited))]
+
+    repeating = F.col("node.kind").isin([k for k in _KINDS if unforeseen[k] < walking[k]])
+    rest = _times(previous.union(frontier).where(repeating), fading / (1 - fading))
+    return keep(_added(*visited, rest))
+
+
 def _route(kind: str) -> Column:
     """A link as the step of one kind of walk: trust follows it, distrust runs against it."""
     ends = ("origin", "target") if kind == "trust" else ("target", "origin")
@@ -138,8 +180,20 @@ def _route(kind: str) -> Column:
     return F.struct(here.alias("node"), there.alias("next"))
 
 
-def _totals(state: DataFrame, column: str) -> dict[str, float]:
-    return dict(state.groupBy("node.kind").agg(F.sum(column)).collect())
+def _added(*parts: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts).groupBy("node").agg(F.sum("mass").alias("mass"))
+
+
+def _times(masses: DataFrame, factor: float) -> DataFrame:
+    return masses.withColumn("mass", F.col("mass") * factor)
+
+
+def _totals(masses: DataFrame) -> dict[str, float]:
+    return masses.agg(*(_mass_of(kind).alias(kind) for kind in _KINDS)).first().asDict()
+
+
+def _mass_of(kind: str) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("node.kind") == kind, F.abs("mass"))), F.lit(0.0))
 
 
 def _url_part(group: int) -> Column:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tapetone.llm.queries import URL_RULES
-from tapetone.llm.urls import BLOCK, Rule, filter_urls, host_reputation
+from tapetone.llm.urls import BLOCK, Rule, domain_links, filter_urls, host_reputation
 from tests.llm.corpora import table, unordered
 
 PAGES = "page_id long, url string, html string"
@@ -40,14 +40,46 @@ def test_a_host_is_blocked_for_its_links_but_not_for_being_linked_to(spark):
     assert verdicts == {1: "block", 2: "block", 3: "allow"}
 
 
-def test_reputation_is_personalised_page_rank_in_both_directions(spark):
-    edges = [(0, 1), (0, 2), (1, 2), (2, 0), (2, 3), (4, 3), (5, 4), (5, 0)]
+def test_a_host_is_linked_with_the_domain_that_owns_it(spark):
+    hosts = ["a.b.site.test", "m.site.test:8080", "site.test", "10.0.0.1", "i.blogs.test", "", None]
+    links = domain_links(table(spark, "host string", [(host,) for host in hosts]), ["blogs.test"])
+    owned = [("a.b.site.test", "b.site.test"), ("m.site.test:8080", "site.test")]
+    assert unordered(links.collect()) == unordered(owned + [pair[::-1] for pair in owned])
+
+
+def test_a_new_subdomain_shares_the_distrust_of_its_siblings_but_not_of_fellow_tenants(spark):
+    blocked = [f"{name}.{domain}.test" for name in "abc" for domain in ("spam", "blogs")]
+    hosts = [*blocked, "new.spam.test", "new.blogs.test"]
+    pages = table(spark, PAGES, [(i, f"http://{host}/", None) for i, host in enumerate(hosts)])
+    rules = [Rule(BLOCK, host) for host in blocked]
+    judged = filter_urls(pages, rules, shared_domains=["blogs.test"]).collect()
+    assert {row.host for row in judged if row.verdict == BLOCK} == {*blocked, "new.spam.test"}
+
+
+def test_a_hub_hands_an_equal_share_to_each_of_its_many_targets(spark):
+    links = table(spark, "origin string, target string", [("hub", str(n)) for n in range(2000)])
+    seeds = table(spark, "host string, trust double, distrust double", [("hub", 1.0, 0.0)])
+    trust = dict(host_reputation(links, seeds, damping=0.5).select("host", "trust").collect())
+    assert trust.pop("hub") == pytest.approx(2 / 3)
+    assert list(trust.values()) == pytest.approx([1 / 6000] * 2000)
+
+
+@pytest.mark.parametrize(
+    ("edges", "damping"),
+    [
+        ([(0, 1), (0, 2), (1, 2), (2, 0), (2, 3), (4, 3), (5, 4), (5, 0)], 0.4),
+        ([(0, 2), (2, 0), (1, 2), (2, 1), (4, 2), (2, 4), (5, 3)], 0.99),
+    ],
+    ids=["cycles and dead ends", "a closed site, where mass hardly fades"],
+)
+def test_reputation_is_personalised_page_rank_both_ways(spark, monkeypatch, edges, damping):
+    monkeypatch.setattr("tapetone.llm.urls._STEPS_PER_SUM", 3)
     seeds = np.array([[1.0, 0.0], [0.5, 0.0], [0, 0], [0.0, 1.0], [0, 0], [0, 0]])
     links = table(spark, "origin string, target string", [(str(a), str(b)) for a, b in edges])
     by_host = [(str(host), *shares) for host, shares in enumerate(seeds)]
     start = table(spark, "host string, trust double, distrust double", by_host)
     found = np.zeros((6, 2))
-    for host, *scores in host_reputation(links, start, damping=0.4, tolerance=0.005).collect():
+    for host, *scores in host_reputation(links, start, damping, tolerance=0.005).collect():
         found[int(host)] = scores
 
     forward = np.zeros((6, 6))
@@ -55,7 +87,7 @@ def test_reputation_is_personalised_page_rank_in_both_directions(spark):
     for kind, graph in enumerate((forward, forward.T)):
         exits, home = graph.sum(axis=1, keepdims=True), seeds[:, kind]
         steps = np.where(exits > 0, graph / np.maximum(exits, 1), home / home.sum())
-        exact = np.linalg.solve(np.eye(6) - 0.4 * steps.T, 0.6 * home)
+        exact = np.linalg.solve(np.eye(6) - damping * steps.T, (1 - damping) * home)
         assert found[:, kind] == pytest.approx(exact, abs=0.003)
 
 
