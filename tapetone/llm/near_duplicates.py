@@ -9,7 +9,7 @@
    These stars are screened by sketch, in tiles of bounded size, and confirmed in the same way.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -25,6 +25,7 @@ from tapetone.llm.minhash import MinHash
 from tapetone.llm.runtime import (
     DOCUMENT_KEY,
     Columns,
+    Keep,
     document_key,
     join_groups,
     map_batches,
@@ -33,8 +34,6 @@ from tapetone.llm.runtime import (
     working_tables,
 )
 
-Keep = Callable[[DataFrame], DataFrame]
-
 # About how many spokes a centre's cell holds, and how many hubs and spokes a tile holds.
 _STAR_BLOCK, _TILE_BLOCK = 128, 512
 
@@ -61,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """
     kept = _groups(docs, minhash).where("kept").select("key")
     rows = docs.select(document_key(), F.struct("*").alias("row"))
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
 def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -103,7 +102,8 @@ def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash, keep: Keep
     members = keep(join_groups(banded, shared, "bucket", spread_by="node"))
 
     wanted = nodes.join(members, "node", "left_semi").select("first.key", "node")
-    candidates = texts.join(wanted, "key").dropDuplicates(["key"]).select("node", "text")
+    # Nothing needs the join's partitioning, so Spark may split a row that is repeated very often.
+    candidates = texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"])
     sets = keep(map_batches(candidates, partial(_full_sets, minhash), "node long, shingles binary"))
 
     components = connected_components(_confirmed(_centre_stars(members), sets, minhash), keep)
