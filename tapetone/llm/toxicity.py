@@ -64,7 +64,7 @@ _MIN_DOCUMENTS, _AMPLE_DOCUMENTS = 3, 5
 _MIN_PRECISION = 0.7
 _TERMS_THAT_EXPLAIN = 2
 
-# The lengths of stem that are tried, and the chance that any one is taken by mere coincidence.
+# The lengths of stem that are tried, and roughly the chance that one is taken by coincidence.
 _STEM_LETTERS = range(3, 13)
 _STEM_RISK = 0.05
 
@@ -229,7 +229,8 @@ def _learnt_stems(totals: DataFrame) -> list[str]:
     against = F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0.0))
     evidence = F.round(F.col("words") * (share * F.log(share / usual) + against), 6)
     is_evident = (share >= _MIN_PRECISION) & (evidence >= math.log(count / _STEM_RISK))
-    ranked = families.where(_marks_toxicity() & is_evident).orderBy(F.desc(evidence), F.desc("stem"))
+    likely = families.where(_marks_toxicity() & is_evident)
+    ranked = likely.orderBy(F.desc(evidence), F.desc("stem"))
 
     stems: list[str] = []
     for (stem,) in ranked.select("stem").take(_CANDIDATES):
