@@ -48,6 +48,10 @@ _NARROWING = 16
 # A shard's text has one symbol per byte, a separator after each passage, and an end mark.
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 
+# In UTF-8, the most bytes of a character, and the range of all but its first.
+_LONGEST_CHARACTER = 4
+_CONTINUATION = b"\x80", b"\xbf"
+
 
 @dataclass(frozen=True)
 class RepeatSettings:
@@ -97,14 +101,14 @@ def remove_repeats(
     spanned = with_repeated_spans(docs, settings)
     if only_if:
         spanned = spanned.withColumn("spans", F.filter("spans", lambda at: only_if(_span_text(at))))
-    parts = F.transform(_parts(), lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
+    parts = _parts(F.transform("spans", _whole_characters))
     cut = F.when(F.size("spans") > 0, F.array_join(parts, "")).otherwise(F.col("text"))
     return spanned.withColumn("text", cut)
 
 
 def remaining_bytes() -> Column:
     """Exactly the bytes of ``text`` that lie outside ``spans``; none for a null text."""
-    return F.array_join(_parts(), "").cast("binary")
+    return F.array_join(_parts(F.col("spans")), "").cast("binary")
 
 
 def _span_text(span: Column) -> Column:
@@ -112,11 +116,23 @@ def _span_text(span: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
-def _parts() -> Column:
+def _whole_characters(span: Column) -> Column:
+    """A span widened to take in the characters that it covers in part."""
+    data = F.col("text").cast("binary")
+
+    def boundary(edge: Column, step: int) -> Column:
+        places = [edge + step * distance for distance in range(_LONGEST_CHARACTER)]
+        found = (F.when(~_cut(data, at, at + 1).between(*_CONTINUATION), at) for at in places)
+        return F.coalesce(*found, edge)
+
+    return F.struct(boundary(span.start, -1).alias("start"), boundary(span.end, 1).alias("end"))
+
+
+def _parts(spans: Column) -> Column:
     """The bytes between the spans, as strings that may begin or end inside a character."""
     data = F.col("text").cast("binary")
-    starts = F.array_prepend("spans.end", F.lit(0).cast("long"))
-    ends = F.array_append("spans.start", F.octet_length("text").cast("long"))
+    starts = F.array_prepend(spans.end, F.lit(0).cast("long"))
+    ends = F.array_append(spans.start, F.octet_length("text").cast("long"))
     return F.zip_with(starts, ends, lambda start, end: _cut(data, start, end).cast("string"))
 
 

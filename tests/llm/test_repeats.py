@@ -80,3 +80,11 @@ def test_the_corpus_report_matches_a_search_of_every_window(spark, data_dir):
         digest = hashlib.sha256(data[~mask]).hexdigest()
         expected.append((doc.doc_id, len(mask), int(mask.sum()), len(spans_of(mask)), digest))
     assert unordered(queries.repeated_passages(spark, data_dir).collect()) == unordered(expected)
+
+
+def test_replacement_characters_beside_a_cut_stay(spark):
+    # Made-up damaged text. "é" and "ũ" share their last byte, the emoji their first three.
+    passage = prose(1, 80)
+    texts = [(1, f"�a�é{passage}😀�b�"), (2, f"ũ{passage}😁")]
+    cut = remove_repeats(documents(spark, texts)).select("doc_id", "text")
+    assert dict(cut.collect()) == {1: "�a��b�", 2: ""}
