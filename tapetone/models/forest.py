@@ -1,4 +1,8 @@
-"""Training the next-day direction forest with MLlib."""
+"""Training the next-day direction forest.
+
+MLlib expands every row to all indicators, which costs rows times tickers. Where that is more than
+a little, ``SparseForest`` grows the trees from the same inputs and by the same settings.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapetone.models.inputs import INDICATOR_PREFIX, is_complete, with_direction
+from tapetone.models.saved_forest import SavedForest
+from tapetone.models.sparse_forest import SparseForest
 from tapetone.operators.daily import DAY_KEY
 from tapetone.operators.features import MODEL_FEATURES
 from tapetone.operators.ranking import with_ordinal
@@ -28,6 +34,9 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MAX_TASK_CELLS = 64_000_000
 _MIN_TASK_ROWS = 1_000
 
+# The most rows times tickers that are left to MLlib.
+_MAX_INDICATOR_CELLS = 10_000_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -36,8 +45,7 @@ class ForestSettings:
     Each tree is fitted on ``row_share`` of the rows, drawn without replacement, and tries
     ``input_share`` of the inputs at each split. A leaf must hold at least ``min_leaf_rows`` rows.
 
-    MLlib's memory grows with rows times inputs, and each ticker is an input. Where that is too
-    much, ``max_rows`` bounds the labelled rows that are fitted on; they are chosen by hash.
+    If set, ``max_rows`` bounds the labelled rows that are fitted on; they are chosen by hash.
     """
 
     num_trees: int = 30
@@ -63,7 +71,7 @@ class DirectionForest:
     settings: ForestSettings
     trained_rows: int
     tickers: list[str]
-    model: RandomForestClassificationModel | None
+    model: RandomForestClassificationModel | SparseForest | None
 
     @classmethod
     def fit(
@@ -77,6 +85,8 @@ class DirectionForest:
         if rows == 0:
             return cls(spark, settings, 0, [], None)
         tickers = _vocabulary(training) if settings.ticker_indicators else []
+        if rows * len(tickers) > _MAX_INDICATOR_CELLS:
+            return cls(spark, settings, rows, tickers, SparseForest.fit(training, rows, settings))
         classifier = RandomForestClassifier(
             numTrees=settings.num_trees,
             maxDepth=settings.max_depth,
@@ -101,7 +111,10 @@ class DirectionForest:
         values = {name: saved["settings"].get(name, defaults[name]) for name in defaults}
         settings = ForestSettings(**values | {"features": tuple(values["features"])})
         rows = saved["trained_rows"]
-        model = RandomForestClassificationModel.load(f"{version.path}/mllib") if rows else None
+        if (version / "sparse").exists():
+            model = SparseForest.load(version / "sparse")
+        else:
+            model = RandomForestClassificationModel.load(f"{version.path}/mllib") if rows else None
         return cls(spark, settings, rows, saved["tickers"], model)
 
     def save(self, folder: str, for_serving: bool = False) -> None:
@@ -117,7 +130,9 @@ class DirectionForest:
         }
         with Location(self.spark, folder).publishing() as version:
             (version / "forest.json").write_json(description)
-            if self.model:
+            if isinstance(self.model, SparseForest):
+                self.model.save(version / "sparse")
+            elif self.model:
                 self.model.save(f"{version.path}/mllib")
             if for_serving:
                 self._write_tables(DataFolder(self.spark, version.path))
@@ -130,6 +145,8 @@ class DirectionForest:
         """Add the probability of a rise; null for a row with a missing feature."""
         if not self.model:
             return features.withColumn(name, F.lit(None).cast("double"))
+        if isinstance(self.model, SparseForest):
+            return SavedForest(self.model.trees, self._columns()).with_probability(features, name)
         p_up = F.when(is_complete(), vector_to_array(F.col("probability"))[1])
         inputs = with_input_vector(features, self.settings.features, self.tickers)
         return self.model.transform(inputs).select(*features.columns, p_up.alias(name))
@@ -143,14 +160,21 @@ class DirectionForest:
         names = self.settings.features
         if not self.model:
             return dict.fromkeys([*names, "ticker"], 0.0)
-        shares = self.model.featureImportances.toArray().tolist()
+        if isinstance(self.model, SparseForest):
+            shares = [self.model.shares.get(name, 0.0) for name in self.input_names]
+        else:
+            shares = self.model.featureImportances.toArray().tolist()
         return dict(zip(names, shares)) | {"ticker": math.fsum(shares[len(names) :])}
 
-    def _write_tables(self, tables: DataFolder) -> None:
+    def _columns(self) -> DataFrame:
         slots = [(name, slot) for slot, name in enumerate(self.input_names)]
-        columns = small_table(self.spark, MODEL_COLUMNS.toDDL(), slots)
-        trees = no_rows(self.spark, FOREST_TREES)
-        if self.model:
+        return small_table(self.spark, MODEL_COLUMNS.toDDL(), slots)
+
+    def _write_tables(self, tables: DataFolder) -> None:
+        columns, trees = self._columns(), no_rows(self.spark, FOREST_TREES)
+        if isinstance(self.model, SparseForest):
+            trees = self.model.trees
+        elif self.model:
             trees = _tree_lists(self.spark.read.parquet(f"{tables.root}/mllib/data"), columns)
         trees.write.parquet(tables.path("forest_trees"))
         columns.write.parquet(tables.path("model_columns"))

@@ -56,12 +56,15 @@ class SavedForest:
 
         A row with a missing feature stays, with nulls, as every row does if there are no trees.
         """
-        scored = features.withColumn("p_up", self._first_slice)
+        return with_direction(self.with_probability(features))
+
+    def with_probability(self, features: DataFrame, name: str = "p_up") -> DataFrame:
+        """Add just the probability of a rise."""
+        scored = features.withColumn(name, self._first_slice)
         for id_range in self._slices[1:]:
-            running_sum = F.col("p_up") + self._leaf_sum(*id_range)
-            scored = checkpointed(scored.withColumn("p_up", running_sum))
-        mean = F.try_divide("p_up", F.lit(self._tree_count))
-        return with_direction(scored.withColumn("p_up", mean))
+            running_sum = F.col(name) + self._leaf_sum(*id_range)
+            scored = checkpointed(scored.withColumn(name, running_sum))
+        return scored.withColumn(name, F.try_divide(name, F.lit(self._tree_count)))
 
     @cached_property
     def _first_slice(self) -> Column:
