@@ -1,15 +1,19 @@
 """Forests over so many tickers that no row may be expanded to all indicators."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tapetone.models import forest, sparse_forest
 from tapetone.models.forest import DirectionForest, ForestSettings
+from tapetone.models.saved_forest import SavedForest
 from tapetone.models.sparse_forest import SparseForest
 from tapetone.operators.features import MODEL_FEATURES
 from tapetone.session import checkpointed
 from tests.builders import values
+from tests.comparing import assert_same_rows
 from tests.test_training import KEY, SMALL, by_ma_7, planted
 
 TICKERS = [f"T{n:04}" for n in range(1500)]
@@ -86,3 +90,15 @@ def test_a_wide_forest_is_certain_of_a_single_label(wide, label):
     fitted = DirectionForest.fit(wide.withColumn("label", F.lit(label)), SMALL)
     assert set(values(fitted.predict(wide), "p_up")) == {label}
     assert set(fitted.importances().values()) == {0}
+
+
+def test_a_served_wide_forest_knows_single_tickers(spark, wide, tmp_path):
+    rising = ["T0007", "T0750", "T1499"]
+    rows = wide.withColumn("label", F.col("ticker").isin(rising).cast("int"))
+    fitted = DirectionForest.fit(rows, replace(SMALL, input_share=1.0))
+    fitted.save(str(tmp_path), for_serving=True)
+    served = SavedForest.load(spark, str(tmp_path))
+
+    assert served.input_names == fitted.input_names
+    assert set(values(served.predict(rows).where("prediction = 1"), "ticker")) == set(rising)
+    assert_same_rows(served.predict(rows), fitted.predict(rows))
