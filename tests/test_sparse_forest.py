@@ -1,11 +1,13 @@
 """Forests over so many tickers that no row may be expanded to all indicators."""
 
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tapetone.jobs import train
 from tapetone.models import forest, sparse_forest
 from tapetone.models.forest import DirectionForest, ForestSettings
 from tapetone.models.saved_forest import SavedForest
@@ -102,3 +104,11 @@ def test_a_served_wide_forest_knows_single_tickers(spark, wide, tmp_path):
     assert served.input_names == fitted.input_names
     assert set(values(served.predict(rows).where("prediction = 1"), "ticker")) == set(rising)
     assert_same_rows(served.predict(rows), fitted.predict(rows))
+
+
+def test_a_month_of_many_tickers_is_predicted_from_all_earlier_rows(wide, tmp_path):
+    rows = wide.withColumns({name: F.date_add(name, 23) for name in ("date", "next_date")})
+    tested = train.walk_forward(rows, str(tmp_path), SMALL)
+    assert values(tested, "month_start", "fit_rows") == [(date(2025, 2, 1), 10_500)] * 3000
+    assert tested.where("prediction = label").count() > 2850
+    assert [folder.name for folder in tmp_path.iterdir()] == ["2025-02"]
