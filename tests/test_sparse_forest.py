@@ -112,3 +112,11 @@ def test_a_month_of_many_tickers_is_predicted_from_all_earlier_rows(wide, tmp_pa
     assert values(tested, "month_start", "fit_rows") == [(date(2025, 2, 1), 10_500)] * 3000
     assert tested.where("prediction = label").count() > 2850
     assert [folder.name for folder in tmp_path.iterdir()] == ["2025-02"]
+
+
+def test_wide_forests_are_tuned_over_the_whole_grid(spark, wide, tmp_path):
+    tuned = train.tune(wide, str(tmp_path), tree_counts=(4, 8), depths=(3, 6)).collect()
+    (best,) = [row for row in tuned if row.best]
+    assert [(row.fit_rows, row.test_rows) for row in tuned] == [(12_000, 3000)] * 4
+    assert best.auc == max(row.auc for row in tuned) > 0.99
+    assert DirectionForest.load(spark, str(tmp_path)).model.trees.count() == best.num_trees
