@@ -120,3 +120,10 @@ def test_wide_forests_are_tuned_over_the_whole_grid(spark, wide, tmp_path):
     assert [(row.fit_rows, row.test_rows) for row in tuned] == [(12_000, 3000)] * 4
     assert best.auc == max(row.auc for row in tuned) > 0.99
     assert DirectionForest.load(spark, str(tmp_path)).model.trees.count() == best.num_trees
+
+
+def test_a_planted_feature_ranks_first_among_many_tickers(wide):
+    ranked = train.feature_importance(wide, SMALL).orderBy("rank").collect()
+    shares = {row.feature: row.importance for row in ranked}
+    assert ranked[0].feature == "ma_7" and shares["num_articles"] == 0
+    assert len(shares) == 9 and sum(shares.values()) == pytest.approx(1)
