@@ -14,6 +14,7 @@ from tapetone.models.saved_forest import SavedForest
 from tapetone.models.sparse_forest import SparseForest
 from tapetone.operators.features import MODEL_FEATURES
 from tapetone.session import checkpointed
+from tapetone.sources.results import read_result
 from tests.builders import values
 from tests.comparing import assert_same_rows
 from tests.test_training import KEY, SMALL, by_ma_7, planted
@@ -127,3 +128,9 @@ def test_a_planted_feature_ranks_first_among_many_tickers(wide):
     shares = {row.feature: row.importance for row in ranked}
     assert ranked[0].feature == "ma_7" and shares["num_articles"] == 0
     assert len(shares) == 9 and sum(shares.values()) == pytest.approx(1)
+
+
+def test_later_days_of_many_tickers_are_predicted_and_reported(spark, wide, tmp_path):
+    tested = train.holdout(wide, str(tmp_path), SMALL)
+    assert values(tested, "fit_rows") == [12_000] * 3000
+    assert read_result(spark, f"{tmp_path}/quality").first()["auc"] > 0.99
