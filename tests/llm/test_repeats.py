@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tapetone.llm import queries
+from tapetone.llm import queries, repeats
 from tapetone.llm.repeats import RepeatSettings, remove_repeats, with_repeated_spans
 from tests.llm.corpora import documents, edited, odd_texts, prose, unordered
 
@@ -54,6 +54,29 @@ def test_spans_match_a_search_of_every_window(spark, settings):
     assert {row.data for row in rows} == {"clash"}
 
 
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """The number of rows that each join of places to their group makes."""
+    counts, join = [], repeats.join_groups
+
+    def counting(*args, **options):
+        joined = join(*args, **options)
+        counts.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(repeats, "join_groups", counting)
+    return counts
+
+
+@pytest.mark.parametrize("size", [200])
+def test_a_phrase_that_crowds_a_shard_is_not_cut_into_its_windows(spark, joined_rows, size):
+    texts = [(i, f"{prose(i, 9)} {'again and ' * (100 + i)}{prose(-i - 1, 9)}") for i in range(60)]
+    rows = with_repeated_spans(documents(spark, texts), RepeatSettings(size, shard_bytes=30_000))
+    found = [list(map(tuple, row.spans)) for row in rows.orderBy("doc_id").collect()]
+    assert found == [spans_of(mask) for mask in covered_bytes([text for _, text in texts], size)]
+    assert max(joined_rows) < 20 * len(texts)
+
+
 def test_a_character_that_a_span_splits_goes_whole(spark):
     # The letters é and è share their first byte, and é and ɩ their last.
     texts = [(1, "Aé0123456789é B"), (2, "Cɩ0123456789è D"), (3, None), (4, "left alone")]
