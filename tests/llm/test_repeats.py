@@ -68,7 +68,7 @@ def joined_rows(monkeypatch):
     return counts
 
 
-@pytest.mark.parametrize("size", [200])
+@pytest.mark.parametrize("size", [200, 400])
 def test_a_phrase_that_crowds_a_shard_is_not_cut_into_its_windows(spark, joined_rows, size):
     texts = [(i, f"{prose(i, 9)} {'again and ' * (100 + i)}{prose(-i - 1, 9)}") for i in range(60)]
     rows = with_repeated_spans(documents(spark, texts), RepeatSettings(size, shard_bytes=30_000))
