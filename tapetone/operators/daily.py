@@ -21,6 +21,11 @@ DAY_KEY = ("ticker", "date")
 _BIGINT_RANGE = Decimal(2**64)
 
 
+def order_in_day(second: Column, bar_id: Column) -> Column:
+    """A decimal that sorts by the second of the day and then by id."""
+    return second.cast("int") * F.lit(_BIGINT_RANGE) + bar_id
+
+
 def timed_prices(prices: DataFrame) -> DataFrame:
     """Stored prices without NaN, and with ``bar_ts``, ``date`` and ``bar_order`` if readable.
 
@@ -28,7 +33,7 @@ def timed_prices(prices: DataFrame) -> DataFrame:
     key, Spark would sort all rows to find each day's first and last instead of hashing them.
     """
     bar_ts = F.col("bar_ts")
-    bar_order = second_of_day(bar_ts).cast("int") * F.lit(_BIGINT_RANGE) + F.col("id")
+    bar_order = order_in_day(second_of_day(bar_ts), F.col("id"))
     return computed_once(prices, "bar_ts", clock_time(F.col("timestamp"))).withColumns(
         {"date": event_date(bar_ts), "bar_order": bar_order} | without_nan(PRICE_COLUMNS)
     )

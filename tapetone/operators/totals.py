@@ -5,13 +5,24 @@ from pyspark.sql import functions as F
 
 from tapetone.functions.numbers import exact_volume, relative_change
 from tapetone.functions.text import POSITIVE
-from tapetone.operators.daily import DAY_KEY, dated_news, dated_prices, order_where_present
+from tapetone.functions.times import second_of_day
+from tapetone.operators.daily import (
+    DAY_KEY,
+    dated_news,
+    dated_prices,
+    order_in_day,
+    order_where_present,
+)
+
+# A long has so many bits to spare beside the second of the day.
+_ID_BITS = 46
+
+# Longs hold the sums of a volume's parts of this width over trillions of bars a day.
+_PART_BITS = 21
 
 
 def day_totals(prices: DataFrame, news: DataFrame) -> DataFrame:
     """The totals of each ticker and day that has prices or news."""
-    orders = {f"{name}_order": order_where_present(name) for name in ("open", "close")}
-    bars = dated_prices(prices).withColumns(orders | {"bars": F.lit(1)})
     articles = dated_news(news).withColumns(
         {
             "score_sum": F.col("sentiment_score"),
@@ -21,12 +32,13 @@ def day_totals(prices: DataFrame, news: DataFrame) -> DataFrame:
         }
     )
     news_days = articles.groupBy(*DAY_KEY).agg(*_news_totals())
-    return bars.groupBy(*DAY_KEY).agg(*_price_totals()).join(news_days, list(DAY_KEY), "full")
+    return _price_days(prices).join(news_days, list(DAY_KEY), "full")
 
 
 def merged_totals(earlier: DataFrame, added: DataFrame) -> DataFrame:
     """The totals that the rows behind both would have together."""
-    return earlier.unionByName(added).groupBy(*DAY_KEY).agg(*_price_totals(), *_news_totals())
+    days = earlier.unionByName(added).groupBy(*DAY_KEY)
+    return days.agg(*_price_totals(exact_volume(F.col("volume"))), *_news_totals())
 
 
 def day_figures(totals: DataFrame) -> DataFrame:
@@ -43,7 +55,35 @@ def day_figures(totals: DataFrame) -> DataFrame:
     return figures.fillna(0, ["avg_sentiment", "num_articles", "positive_ratio"])
 
 
-def _price_totals() -> list[Column]:
+def _price_days(prices: DataFrame) -> DataFrame:
+    """Roll bars up in longs, and make the slow wide decimals only for each day.
+
+    The order of bars stays a decimal if their ids lie too far apart for a long.
+    """
+    least, greatest = (found or 0 for found in prices.agg(F.min("id"), F.max("id")).first())
+    orders = {f"{name}_order": order_where_present(name) for name in ("open", "close")}
+    bars, widened = dated_prices(prices), {}
+    if greatest - least < 2**_ID_BITS:
+        second = F.shiftleft(second_of_day(F.col("bar_ts")), _ID_BITS)
+        bars = bars.withColumn("bar_order", second + (F.col("id") - least))
+        for name in orders:
+            bar_id = F.col(name) % 2**_ID_BITS + least
+            widened[name] = order_in_day(F.shiftright(name, _ID_BITS), bar_id)
+    days = bars.withColumns(orders | {"bars": F.lit(1)}).groupBy(*DAY_KEY)
+    return days.agg(*_price_totals(_volume_by_parts())).withColumns(widened)
+
+
+def _volume_by_parts() -> Column:
+    """Aggregate: ``exact_volume`` of longs, from the sums of their high, middle and low bits."""
+    volume = F.coalesce("volume", F.lit(0)).cast("long")
+    total = F.sum(F.shiftright(volume, 2 * _PART_BITS)).cast("decimal(38, 0)")
+    for shift in (_PART_BITS, 0):
+        part = F.shiftright(volume, shift).bitwiseAND(2**_PART_BITS - 1)
+        total = total * 2**_PART_BITS + F.sum(part)
+    return total
+
+
+def _price_totals(volume: Column) -> list[Column]:
     return [
         F.min_by("open", "open_order").alias("open"),
         F.min("open_order").alias("open_order"),
@@ -51,7 +91,7 @@ def _price_totals() -> list[Column]:
         F.max("close_order").alias("close_order"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        exact_volume(F.col("volume")).alias("volume"),
+        volume.alias("volume"),
         F.sum("bars").alias("bars"),
     ]
 
