@@ -61,19 +61,23 @@ def with_day_sentiment(days: DataFrame, sentiment: DataFrame) -> DataFrame:
     return days.join(sentiment, list(DAY_KEY), "left").fillna(0, list(SENTIMENT_FEATURES))
 
 
+def daily_figures(prices: DataFrame, news: DataFrame) -> DataFrame:
+    """Each ticker's daily prices beside the day's sentiment: the features without their trends."""
+    return with_day_sentiment(daily_prices(prices), daily_sentiment(news))
+
+
 def feature_table(prices: DataFrame, news: DataFrame) -> DataFrame:
     """One feature row per ticker and day with prices.
 
     The two roll-ups are joined while both are still partitioned by ticker and day, so the
     join costs no shuffle and the windows cost one.
     """
-    days = with_day_sentiment(daily_prices(prices), daily_sentiment(news))
-    return with_trends(days).select(*FEATURES.names)
+    return with_trends(daily_figures(prices, news)).select(*FEATURES.names)
 
 
 def latest_features(prices: DataFrame, news: DataFrame) -> DataFrame:
     """Each ticker's most recent feature row, complete or not."""
-    days = with_day_sentiment(daily_prices(prices), daily_sentiment(news))
+    days = daily_figures(prices, news)
     return with_trends(tail_rows(days)).where(F.col("rank") == 1).select(*FEATURES.names)
 
 

@@ -6,9 +6,10 @@ from tapetone.jobs import predict, train
 from tapetone.models.forest import DirectionForest
 from tapetone.models.saved_forest import SavedForest
 from tapetone.operators.daily import daily_prices
-from tapetone.operators.features import latest_features
+from tapetone.operators.features import daily_figures, latest_features
 from tapetone.operators.outcomes import with_next_day
 from tapetone.plans.workspace import Workspace
+from tapetone.session import cached
 
 
 def next_day_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +34,12 @@ def retrain_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_retrained_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the forest, export it as the saved model's tables, and predict from those."""
     work = Workspace(spark, data_dir)
-    DirectionForest.fit(_training_rows(work)).save(work.output("model"), for_serving=True)
-    served = SavedForest.load(spark, work.output("model"))
-    latest = latest_features(work.prices, work.news)
-    return predict.write_predictions(latest, served, work.output("predictions"))
+    # The training rows and the latest features both start from these, so raw rows are read once.
+    with cached(daily_figures(work.prices, work.news)):
+        DirectionForest.fit(_training_rows(work)).save(work.output("model"), for_serving=True)
+        served = SavedForest.load(spark, work.output("model"))
+        latest = latest_features(work.prices, work.news)
+        return predict.write_predictions(latest, served, work.output("predictions"))
 
 
 def holdout_forest(spark: SparkSession, data_dir: str) -> DataFrame:

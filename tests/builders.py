@@ -48,6 +48,18 @@ def land(folder: Path, schema: StructType, rows: list[tuple]) -> str:
     return str(folder)
 
 
+def counted(rows):
+    """The same rows, and an accumulator of how many of them have been computed."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def passing(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(passing, rows.schema), computed
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The given columns sorted, nulls first: tuples, or plain values for a single column."""
     found = rows.select(*columns).orderBy(*columns).collect()

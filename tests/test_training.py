@@ -19,7 +19,7 @@ from tapetone.plans import headlines, training
 from tapetone.plans.workspace import Workspace
 from tapetone.schemas import NEWS_SENTIMENT
 from tapetone.sources.results import read_result
-from tests.builders import article, frame, values
+from tests.builders import article, counted, frame, values
 from tests.comparing import assert_same_rows
 
 SMALL = ForestSettings(num_trees=8)
@@ -235,3 +235,14 @@ def test_every_later_headline_gets_a_tone_that_survives_saving(spark, tmp_path):
     assert set(values(loaded.predict(news), "predicted_label")) == {"positive"}
     unfitted = train.learn_headline_tone(news.where("id >= 9"), str(tmp_path / "none"))
     assert values(unfitted, "predicted_label") == [None] * 3
+
+
+def test_retraining_and_serving_read_the_raw_rows_once(spark, awkward_dir, monkeypatch):
+    work = Workspace(spark, awkward_dir)
+    sizes = work.prices.count(), work.news.count()
+    (prices, bars_read), (news, articles_read) = counted(work.prices), counted(work.news)
+    monkeypatch.setattr(Workspace, "prices", prices)
+    monkeypatch.setattr(Workspace, "news", news)
+
+    assert training.serve_retrained_forest(spark, awkward_dir).where("p_up >= 0").count() > 0
+    assert (bars_read.value, articles_read.value) == sizes
