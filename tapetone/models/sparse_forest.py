@@ -4,6 +4,7 @@ A row has just one indicator set, so its ticker stands for all of them and the w
 rows alone. All trees grow together, one Spark job for each level. The rows are partitioned by
 ticker, so that a task can judge its tickers' indicators by itself. Only each node's best indicator
 and its label counts by feature and bin are shuffled, and only the chosen splits are collected.
+Each partition is binned once into a block of a few megabytes, which is all that a level reads.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ _RANK_MARKS = 10_000
 # A node's counts take 2 KB in each task. A level with more nodes takes several jobs.
 _NODES_PER_JOB, _NODES_PER_GROUP = 16_384, 64
 
-_COUNTS = "node long, counts array<int>, ticker string, rows long, rises long"
+_BLOCKS = "tickers array<string>, arrays binary"
+_COUNTS = "node long, counts binary, ticker string, rows long, rises long"
 _SPLITS = "node long, gain double, slot long, cut long, ticker string, rows long, rises long"
 
 
@@ -73,12 +75,13 @@ class SparseForest:
         """Learn ``label`` from all of the ``rows`` training rows."""
         examples = _by_ticker(training, rows, settings)
         edges = _bin_edges(examples, rows, settings)
-        nodes, done = _roots(examples, settings), 0
+        blocks = checkpointed(_per_task(examples, partial(splits.packed, edges), _BLOCKS))
+        nodes, done = _roots(blocks, settings), 0
         while done < len(nodes):
             turn = range(done, min(len(nodes), done + _NODES_PER_JOB))
             impure = (number for number in turn if 0 < nodes[number].rises < nodes[number].rows)
             if wanted := [number for number in impure if nodes[number].depth < settings.max_depth]:
-                _split(examples, nodes, wanted, edges, settings)
+                _split(blocks, nodes, wanted, edges, settings)
             done = turn.stop
         trees = small_table(training.sparkSession, FOREST_TREES.toDDL(), _tree_rows(nodes, edges))
         return cls(trees, _shares(nodes, edges))
@@ -132,15 +135,15 @@ def _bin_edges(examples: DataFrame, rows: int, settings: ForestSettings) -> dict
     return edges
 
 
-def _roots(examples: DataFrame, settings: ForestSettings) -> list[_Node]:
+def _roots(blocks: DataFrame, settings: ForestSettings) -> list[_Node]:
     count = partial(splits.root_counts, settings.num_trees, settings.row_share)
-    counted = _per_task(examples, count, "tree long, rows long, rises long")
+    counted = _per_task(blocks, count, "tree long, rows long, rises long")
     totals = sorted(counted.groupBy("tree").sum("rows", "rises").collect())
     return [_Node(tree, 0, rows, rises) for tree, rows, rises in totals]
 
 
 def _split(
-    examples: DataFrame, nodes: list[_Node], wanted: list[int], edges: dict, rules: ForestSettings
+    blocks: DataFrame, nodes: list[_Node], wanted: list[int], edges: dict, rules: ForestSettings
 ) -> None:
     """Give the wanted nodes their best splits, and append their children."""
     search = splits.Search(
@@ -159,7 +162,7 @@ def _split(
         chosen = [dict(zip(schema.names, split, strict=True)) for split in search.choose(counted)]
         return pa.Table.from_pylist(chosen, schema)
 
-    counted = _per_task(examples, search.count, _COUNTS)
+    counted = _per_task(blocks, search.count, _COUNTS)
     groups = counted.withColumn("group", F.floor(F.col("node") / _NODES_PER_GROUP)).groupBy("group")
     for number, *split, rows, rises in sorted(groups.applyInArrow(choose, _SPLITS).collect()):
         node = nodes[number]

@@ -4,6 +4,7 @@ This module refers to nothing else in the package, so executors need not have it
 """
 
 from collections.abc import Iterator
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+class Block(NamedTuple):
+    """All rows of some tickers. ``codes`` has each feature's bins, then the tickers' numbers."""
+
+    tickers: pa.Array
+    ticker_draws: np.ndarray
+    codes: np.ndarray
+    labels: np.ndarray
+    draws: np.ndarray
+
+
 class Search(NamedTuple):
     """The trees so far, the ``wanted`` nodes among them, and the rules for splitting those.
 
@@ -26,36 +37,29 @@ class Search(NamedTuple):
     input_share: float
     seed: int
 
-    def count(self, rows: pa.Table) -> Iterator[dict]:
-        """Per node, the label counts by feature and bin, and the best of these rows' tickers.
-
-        ``rows`` must hold all rows of its tickers, so that their counts are final.
-        """
-        tickers = rows["ticker"].combine_chunks().dictionary_encode()
-        binned = [np.searchsorted(cuts, rows[name].to_numpy()) for name, cuts in self.edges.items()]
-        codes = np.stack([*binned, tickers.indices.to_numpy()]).astype(np.int32)
-        labels, ticker_draws = rows["label"].to_numpy(), np.zeros(len(tickers.dictionary), np.int64)
-        ticker_draws[codes[-1]] = rows["ticker_draw"].to_numpy()
-        for nodes, drawn, places in self._reached(rows, codes, tickers.dictionary):
-            cells, size = places * 2 * self.bins + labels[drawn], len(nodes) * 2 * self.bins
-            counts = [np.bincount(cells + 2 * own[drawn], minlength=size) for own in codes[:-1]]
-            counts = np.array(counts, np.int32).reshape(-1, len(nodes), 2 * self.bins)
-            bounds = np.arange(len(nodes) + 1) * len(binned) * 2 * self.bins
-            best = self._best_tickers(nodes, places, codes[-1][drawn], labels[drawn], ticker_draws)
-            yield {
-                "node": nodes,
-                "counts": pa.ListArray.from_arrays(bounds, counts.swapaxes(0, 1).ravel()),
-                "ticker": tickers.dictionary.take(best[0]),
-                "rows": best[1],
-                "rises": best[2],
-            }
+    def count(self, blocks: pa.Table) -> Iterator[dict]:
+        """Per block and node, the label counts by feature and bin, and the best of its tickers."""
+        for block in _unpacked(blocks):
+            *features, tickers = 2 * block.codes.astype(np.int32) + block.labels
+            for nodes, drawn, places in self._reached(block):
+                cells, size = places * (2 * self.bins), len(nodes) * 2 * self.bins
+                counts = [np.bincount(cells + own.take(drawn), minlength=size) for own in features]
+                counts = np.array(counts, np.int32).reshape(-1, len(nodes), 2 * self.bins)
+                best = self._best_tickers(nodes, places, tickers.take(drawn), block.ticker_draws)
+                yield {
+                    "node": nodes,
+                    "counts": [own.tobytes() for own in counts.swapaxes(0, 1).copy()],
+                    "ticker": block.tickers.take(best[0]),
+                    "rows": best[1],
+                    "rises": best[2],
+                }
 
     def choose(self, counted: pa.Table) -> Iterator[tuple]:
         """Each node's best split, if any gains, with the rows and rises that it sends right."""
         counted = counted.sort_by([("node", "ascending"), ("ticker", "ascending")])
         owners, rows, rises = (counted[name].to_numpy() for name in ("node", "rows", "rises"))
         width, ticker_gains = len(self.edges), self._gain(owners, rows, rises)
-        counts = pc.list_flatten(counted["counts"]).to_numpy()
+        counts = np.frombuffer(b"".join(counted["counts"].to_pylist()), np.int32)
         counts = counts.reshape(len(owners), width, self.bins, 2)
         feature_draws = _mixed(np.arange(width), self.seed)
         for node, first, size in zip(*np.unique(owners, return_index=True, return_counts=True)):
@@ -71,32 +75,35 @@ class Search(NamedTuple):
             if best[0] > 0:
                 yield node, *best
 
-    def _reached(self, rows: pa.Table, codes: np.ndarray, tickers: pa.Array) -> Iterator[tuple]:
+    def _reached(self, block: Block) -> Iterator[tuple]:
         """Per tree: its wanted nodes, the drawn rows that reach one, and that one's place."""
         tree, depth, slot, cut, left = (
             self.nodes[name].to_numpy() for name in ("tree", "depth", "slot", "cut", "left")
         )
         # Codes from low to high go right. None does at a leaf, which is its own left child.
-        own = pc.index_in(self.nodes["ticker"], tickers).fill_null(-1).to_numpy()
-        on_ticker, offset = slot == len(self.edges), slot * len(rows)
+        own = pc.index_in(self.nodes["ticker"], block.tickers).fill_null(-1).to_numpy()
+        on_ticker, offset = slot == len(self.edges), slot * len(block.labels)
         low = np.where(on_ticker, own, cut + 1)
         high = np.where(left < 0, -1, np.where(on_ticker, own, self.bins))
         left = np.where(left < 0, np.arange(len(left)), left)
-        draws, places = rows["draw"].to_numpy(), np.full(len(left), -1)
+        places = np.full(len(left), -1)
         for root in np.unique(tree[self.wanted]):
             nodes = self.wanted[tree[self.wanted] == root]
             places[nodes] = np.arange(len(nodes))
-            drawn = np.flatnonzero(_is_drawn(draws, root, self.row_share))
+            drawn = np.flatnonzero(_is_drawn(block.draws, root, self.row_share))
             at = np.full(len(drawn), root)
             for _ in range(depth[nodes].max()):
-                code = codes.take(offset[at] + drawn)
+                code = block.codes.take(offset[at] + drawn)
                 at = left[at] + ((low[at] <= code) & (code <= high[at]))
             inside = places[at] >= 0
             yield nodes, drawn[inside], places[at[inside]]
 
-    def _best_tickers(self, nodes, places, tickers, labels, draws) -> np.ndarray:
-        """For each node, the number, rows and rises of the tried ticker that gains most."""
-        keys = np.sort((places * len(draws) + tickers) * 2 + labels)
+    def _best_tickers(self, nodes, places, labelled, draws) -> np.ndarray:
+        """For each node, the number, rows and rises of the tried ticker that gains most.
+
+        ``labelled`` has each row's ticker number, followed by one bit for its label.
+        """
+        keys = np.sort(places * (2 * len(draws)) + labelled)
         firsts = np.flatnonzero(np.diff(keys >> 1, prepend=-1))
         rows, rises = np.diff(firsts, append=len(keys)), np.add.reduceat(keys & 1, firsts)
         places, tickers = np.divmod(keys[firsts] >> 1, len(draws))
@@ -124,12 +131,34 @@ def rank_marks(features: tuple[str, ...], step: int, rows: pa.Table) -> Iterator
     yield {name: np.sort(rows[name].to_numpy())[first::step] for name in features}
 
 
-def root_counts(trees: int, row_share: float, rows: pa.Table) -> Iterator[dict]:
+def packed(edges: dict[str, np.ndarray], rows: pa.Table) -> Iterator[dict]:
+    """Bin ``rows`` into a block. They must be all of their tickers', for its counts to be final."""
+    tickers = rows["ticker"].combine_chunks().dictionary_encode()
+    binned = [np.searchsorted(cuts, rows[name].to_numpy()) for name, cuts in edges.items()]
+    codes = np.stack([*binned, tickers.indices.to_numpy()])
+    ticker_draws, arrays = np.zeros(len(tickers.dictionary), np.int64), BytesIO()
+    ticker_draws[codes[-1]] = rows["ticker_draw"].to_numpy()
+    np.savez(
+        arrays,
+        ticker_draws=ticker_draws,
+        codes=codes.astype(np.min_scalar_type(codes.max())),
+        labels=rows["label"].to_numpy().astype(np.int8),
+        draws=rows["draw"].to_numpy(),
+    )
+    yield {"tickers": [tickers.dictionary.to_pylist()], "arrays": [arrays.getvalue()]}
+
+
+def root_counts(trees: int, row_share: float, blocks: pa.Table) -> Iterator[dict]:
     """The rows that each tree draws, and the rises among them."""
-    draws, labels = rows["draw"].to_numpy(), rows["label"].to_numpy()
-    for tree in range(trees):
-        drawn = labels[_is_drawn(draws, tree, row_share)]
-        yield {"tree": [tree], "rows": [len(drawn)], "rises": [drawn.sum()]}
+    for block in _unpacked(blocks):
+        for tree in range(trees):
+            drawn = block.labels[_is_drawn(block.draws, tree, row_share)]
+            yield {"tree": [tree], "rows": [len(drawn)], "rises": [drawn.sum()]}
+
+
+def _unpacked(blocks: pa.Table) -> Iterator[Block]:
+    for tickers, arrays in zip(blocks["tickers"], blocks["arrays"], strict=True):
+        yield Block(tickers.values, **np.load(BytesIO(arrays.as_py())))
 
 
 def _is_drawn(draws: np.ndarray, turn, share: float) -> np.ndarray:

@@ -134,3 +134,16 @@ def test_later_days_of_many_tickers_are_predicted_and_reported(spark, wide, tmp_
     tested = train.holdout(wide, str(tmp_path), SMALL)
     assert values(tested, "fit_rows") == [12_000] * 3000
     assert read_result(spark, f"{tmp_path}/quality").first()["auc"] > 0.99
+
+
+def test_monthly_fits_do_not_convert_their_rows_again_at_each_level(wide, tmp_path, monkeypatch):
+    converted, per_task = [], sparse_forest._per_task
+
+    def counting(rows, *how):
+        converted.append(rows.count())
+        return per_task(rows, *how)
+
+    monkeypatch.setattr(sparse_forest, "_per_task", counting)
+    rows = wide.withColumns({name: F.date_add(name, 23) for name in ("date", "next_date")})
+    assert train.walk_forward(rows, str(tmp_path), SMALL).first().fit_rows == 10_500
+    assert len(converted) > 3 and sum(converted) < 3 * 10_500
