@@ -5,6 +5,7 @@ exchange's clock and news on the UTC date of publication; rows without a readabl
 none.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,10 @@ from tapetone.session import computed_once
 
 DAY_KEY = ("ticker", "date")
 
+# A long has so many bits to spare beside the second of the day.
+ID_BITS = 46
+
+_TOP_ID = 2**ID_BITS - 1
 _BIGINT_RANGE = Decimal(2**64)
 
 
@@ -61,15 +66,19 @@ def price_days(prices: DataFrame) -> DataFrame:
     return dated_prices(prices).select(*DAY_KEY).distinct()
 
 
-def order_where_present(value: str) -> Column:
+def order_where_present(value: str, order: str = "bar_order") -> Column:
     """A bar's place in its day, or null if it lacks the value, so that it is skipped."""
-    return F.when(F.col(value).isNotNull(), F.col("bar_order"))
+    return F.when(F.col(value).isNotNull(), F.col(order))
 
 
 def price_measures() -> list[Column]:
     """Aggregates over a day's bars. Each skips the bars that lack its own value."""
     day_open = F.min_by("open", order_where_present("open"))
     day_close = F.max_by("close", order_where_present("close"))
+    return _price_measures(day_open, day_close)
+
+
+def _price_measures(day_open: Column, day_close: Column) -> list[Column]:
     return [
         day_open.alias("day_open"),
         day_close.alias("day_close"),
@@ -107,9 +116,35 @@ def roll_up_news(news: DataFrame, *more: Column) -> DataFrame:
 
 def daily_prices(prices: DataFrame, *more: Column) -> DataFrame:
     """Open, close, high, low, volume and open-to-close return per ticker and day."""
-    return roll_up_bars(dated_prices(prices), *more)
+    bars = _with_short_order(dated_prices(prices))
+    day_open, day_close = _outermost("open", F.min, F.min_by), _outermost("close", F.max, F.max_by)
+    return bars.groupBy(*DAY_KEY).agg(*_price_measures(day_open, day_close), *more)
 
 
 def daily_sentiment(news: DataFrame, *more: Column) -> DataFrame:
     """Mean score, scored articles and positive share per ticker and day."""
     return roll_up_news(dated_news(news), *more)
+
+
+def _with_short_order(bars: DataFrame) -> DataFrame:
+    """Add ``short_order``, a long that sorts by time and id far faster than a wide decimal.
+
+    An id outside its range is clamped, and only such bars keep a ``bar_order`` to break the tie.
+    """
+    bar_id = F.col("id")
+    clamped = F.when(bar_id < 0, 0).when(bar_id > _TOP_ID, _TOP_ID).otherwise(bar_id)
+    short_order = F.shiftleft(second_of_day(F.col("bar_ts")), ID_BITS) + clamped
+    tie_break = F.when(_may_tie(F.col("short_order")), F.col("bar_order"))
+    return bars.withColumn("short_order", short_order).withColumn("bar_order", tie_break)
+
+
+def _may_tie(short_order: Column) -> Column:
+    return short_order.bitwiseAND(_TOP_ID).isin(0, _TOP_ID)
+
+
+def _outermost(value: str, extreme: Callable, value_at_extreme: Callable) -> Column:
+    """Aggregate: the value of the day's first or last bar that has one."""
+    short_order = order_where_present(value, "short_order")
+    tied = _may_tie(extreme(short_order))
+    untied = value_at_extreme(value, order_where_present(value))
+    return F.when(tied, untied).otherwise(value_at_extreme(value, short_order))

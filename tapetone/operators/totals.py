@@ -8,15 +8,13 @@ from tapetone.functions.text import POSITIVE
 from tapetone.functions.times import second_of_day
 from tapetone.operators.daily import (
     DAY_KEY,
+    ID_BITS,
     dated_news,
     dated_prices,
     order_in_day,
     order_where_present,
 )
 
-# A long has so many bits to spare beside the second of the day.
-_ID_BITS = 46
-
 # Longs hold the sums of a volume's parts of this width over trillions of bars a day.
 _PART_BITS = 21
 
@@ -63,12 +61,12 @@ def _price_days(prices: DataFrame) -> DataFrame:
     least, greatest = (found or 0 for found in prices.agg(F.min("id"), F.max("id")).first())
     orders = {f"{name}_order": order_where_present(name) for name in ("open", "close")}
     bars, widened = dated_prices(prices), {}
-    if greatest - least < 2**_ID_BITS:
-        second = F.shiftleft(second_of_day(F.col("bar_ts")), _ID_BITS)
+    if greatest - least < 2**ID_BITS:
+        second = F.shiftleft(second_of_day(F.col("bar_ts")), ID_BITS)
         bars = bars.withColumn("bar_order", second + (F.col("id") - least))
         for name in orders:
-            bar_id = F.col(name) % 2**_ID_BITS + least
-            widened[name] = order_in_day(F.shiftright(name, _ID_BITS), bar_id)
+            bar_id = F.col(name) % 2**ID_BITS + least
+            widened[name] = order_in_day(F.shiftright(name, ID_BITS), bar_id)
     days = bars.withColumns(orders | {"bars": F.lit(1)}).groupBy(*DAY_KEY)
     return days.agg(*_price_totals(_volume_by_parts())).withColumns(widened)
 
