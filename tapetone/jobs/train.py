@@ -82,7 +82,7 @@ def holdout(
     fitting, testing = split_by_date(training)
     forest = DirectionForest.fit(fitting, settings)
     forest.save(model_folder)
-    tested = _tested(forest, testing)
+    tested = checkpointed(_tested(forest, testing))
     _report_quality(tested, ["p_up"], model_folder)
     return tested
 

@@ -246,3 +246,16 @@ def test_retraining_and_serving_read_the_raw_rows_once(spark, awkward_dir, monke
 
     assert training.serve_retrained_forest(spark, awkward_dir).where("p_up >= 0").count() > 0
     assert (bars_read.value, articles_read.value) == sizes
+
+
+def test_held_out_rows_are_scored_once_for_the_report_and_the_result(spark, tmp_path, monkeypatch):
+    scorings, predict = [], DirectionForest.predict
+
+    def counting(forest, rows):
+        predicted, computed = counted(predict(forest, rows))
+        scorings.append(computed)
+        return predicted
+
+    monkeypatch.setattr(DirectionForest, "predict", counting)
+    tested = train.holdout(planted(spark, by_ma_7), str(tmp_path), SMALL).collect()
+    assert [computed.value for computed in scorings] == [len(tested)] == [64]
