@@ -120,13 +120,12 @@ def tune(
     """Try each size and depth on the later days, and save the best; ties go to the simplest."""
     fitting, testing = split_by_date(training)
 
-    def trial(num_trees: int, max_depth: int) -> tuple[DirectionForest, float | None]:
-        tried = replace(settings, num_trees=num_trees, max_depth=max_depth)
-        forest = DirectionForest.fit(fitting, tried)
+    def trial(forest: DirectionForest) -> tuple[DirectionForest, float | None]:
         return forest, quality(forest.with_probability(testing)).auc
 
     grid = sorted(set(product(tree_counts, depths)))
-    trials = side_by_side(training.sparkSession, *(partial(trial, *point) for point in grid))
+    forests = DirectionForest.fit_grid(fitting, grid, settings)
+    trials = side_by_side(training.sparkSession, *(partial(trial, forest) for forest in forests))
     best, _ = max(trials, key=lambda tried: -1.0 if tried[1] is None else tried[1])
     best.save(model_folder)
     test_rows = testing.count()

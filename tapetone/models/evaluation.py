@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetone.functions.numbers import share_where
+from tapetone.session import cached
 
 FITTING_SHARE = Fraction(4, 5)
 
@@ -35,10 +36,11 @@ def split_by_date(rows: DataFrame, share: Fraction = FITTING_SHARE) -> tuple[Dat
 
 def quality(scored: DataFrame, probability: str = "p_up") -> Quality:
     """Accuracy and the exact area under the ROC curve, in which ties count half."""
-    known = scored.select("label", probability).where(F.col(probability).isNotNull())
     right = (F.col(probability) > 0.5) == (F.col("label") == 1)
-    rows, rises, accuracy = known.agg(F.count("*"), F.sum("label"), share_where(right)).first()
-    if not rises or rises == rows:
-        return Quality(rows, accuracy, None)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability, numBins=0)
-    return Quality(rows, accuracy, evaluator.evaluate(known))
+    with cached(scored.select("label", probability)) as scores:
+        known = scores.where(F.col(probability).isNotNull())
+        rows, rises, accuracy = known.agg(F.count("*"), F.sum("label"), share_where(right)).first()
+        if not rises or rises == rows:
+            return Quality(rows, accuracy, None)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability, numBins=0)
+        return Quality(rows, accuracy, evaluator.evaluate(known))

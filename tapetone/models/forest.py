@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -24,6 +25,7 @@ from tapetone.operators.daily import DAY_KEY
 from tapetone.operators.features import MODEL_FEATURES
 from tapetone.operators.ranking import with_ordinal
 from tapetone.schemas import FOREST_TREES, MODEL_COLUMNS
+from tapetone.session import side_by_side
 from tapetone.sources.folders import Location
 from tapetone.sources.tables import DataFolder, no_rows, small_table
 
@@ -78,29 +80,28 @@ class DirectionForest:
         cls, training: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS
     ) -> DirectionForest:
         """Learn ``label`` from the features and a 0/1 indicator for each training ticker."""
+        return cls.fit_grid(training, [(settings.num_trees, settings.max_depth)], settings)[0]
+
+    @classmethod
+    def fit_grid(
+        cls, training: DataFrame, grid: Sequence[tuple[int, int]], settings: ForestSettings
+    ) -> list[DirectionForest]:
+        """A forest for each number of trees and depth, each as if it were fitted alone."""
+        variants = [replace(settings, num_trees=trees, max_depth=depth) for trees, depth in grid]
         if settings.max_rows is not None:
             keyed = training.withColumn("draw", F.xxhash64(F.lit(settings.seed), *DAY_KEY))
             training = with_ordinal(keyed, "draw", "draw").where(F.col("draw") <= settings.max_rows)
         spark, rows = training.sparkSession, training.count()
         if rows == 0:
-            return cls(spark, settings, 0, [], None)
+            return [cls(spark, variant, 0, [], None) for variant in variants]
         tickers = _vocabulary(training) if settings.ticker_indicators else []
         if rows * len(tickers) > _MAX_INDICATOR_CELLS:
-            return cls(spark, settings, rows, tickers, SparseForest.fit(training, rows, settings))
-        classifier = RandomForestClassifier(
-            numTrees=settings.num_trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            minInstancesPerNode=settings.min_leaf_rows,
-            bootstrap=False,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.input_share)),
-            seed=settings.seed,
-        )
-        inputs = len(settings.features) + len(tickers)
-        examples = _in_fixed_order(training, rows, inputs).withMetadata("label", _TWO_CLASSES)
-        model = classifier.fit(with_input_vector(examples, settings.features, tickers))
-        return cls(spark, settings, rows, tickers, model)
+            models = SparseForest.fit_grid(training, rows, grid, settings)
+        else:
+            fits = (partial(_fit_expanded, training, rows, tickers, own) for own in variants)
+            models = side_by_side(spark, *fits)
+        fitted = zip(variants, models, strict=True)
+        return [cls(spark, variant, rows, tickers, model) for variant, model in fitted]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DirectionForest:
@@ -195,6 +196,24 @@ def with_input_vector(rows: DataFrame, features: Sequence[str], tickers: list[st
     return assembled.withMetadata("features", {}) if len(tickers) == 1 else assembled
 
 
+def _fit_expanded(
+    training: DataFrame, rows: int, tickers: list[str], settings: ForestSettings
+) -> RandomForestClassificationModel:
+    classifier = RandomForestClassifier(
+        numTrees=settings.num_trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        bootstrap=False,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.input_share)),
+        seed=settings.seed,
+    )
+    inputs = len(settings.features) + len(tickers)
+    examples = _in_fixed_order(training, rows, inputs).withMetadata("label", _TWO_CLASSES)
+    return classifier.fit(with_input_vector(examples, settings.features, tickers))
+
+
 def _in_fixed_order(training: DataFrame, rows: int, inputs: int) -> DataFrame:
     """Spread the rows evenly and sort them.
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import TYPE_CHECKING
 
@@ -28,7 +28,7 @@ from tapetone.models import splits
 from tapetone.models.inputs import INDICATOR_PREFIX
 from tapetone.operators.daily import DAY_KEY
 from tapetone.schemas import FOREST_TREES
-from tapetone.session import checkpointed
+from tapetone.session import checkpointed, side_by_side
 from tapetone.sources.folders import Location
 from tapetone.sources.tables import read_table, small_table
 
@@ -73,18 +73,34 @@ class SparseForest:
     @classmethod
     def fit(cls, training: DataFrame, rows: int, settings: ForestSettings) -> SparseForest:
         """Learn ``label`` from all of the ``rows`` training rows."""
+        return cls.fit_grid(training, rows, [(settings.num_trees, settings.max_depth)], settings)[0]
+
+    @classmethod
+    def fit_grid(
+        cls,
+        training: DataFrame,
+        rows: int,
+        grid: Sequence[tuple[int, int]],
+        settings: ForestSettings,
+    ) -> list[SparseForest]:
+        """A forest for each number of trees and depth, from rows that are binned once for all.
+
+        No split depends on the levels below it, so forests of one size share their upper levels.
+        """
+        spark = training.sparkSession
         examples = _by_ticker(training, rows, settings)
         edges = _bin_edges(examples, rows, settings)
         blocks = checkpointed(_per_task(examples, partial(splits.packed, edges), _BLOCKS))
-        nodes, done = _roots(blocks, settings), 0
-        while done < len(nodes):
-            turn = range(done, min(len(nodes), done + _NODES_PER_JOB))
-            impure = (number for number in turn if 0 < nodes[number].rises < nodes[number].rows)
-            if wanted := [number for number in impure if nodes[number].depth < settings.max_depth]:
-                _split(blocks, nodes, wanted, edges, settings)
-            done = turn.stop
-        trees = small_table(training.sparkSession, FOREST_TREES.toDDL(), _tree_rows(nodes, edges))
-        return cls(trees, _shares(nodes, edges))
+        deepest = dict(sorted(grid))
+        sizes = (replace(settings, num_trees=n, max_depth=depth) for n, depth in deepest.items())
+        growths = (partial(_grow, blocks, edges, size) for size in sizes)
+        grown = dict(zip(deepest, side_by_side(spark, *growths), strict=True))
+
+        def forest(nodes: list[_Node]) -> SparseForest:
+            trees = small_table(spark, FOREST_TREES.toDDL(), _tree_rows(nodes, edges))
+            return cls(trees, _shares(nodes, edges))
+
+        return [forest(_down_to(grown[trees], depth)) for trees, depth in grid]
 
     @classmethod
     def load(cls, folder: Location) -> SparseForest:
@@ -135,6 +151,24 @@ def _bin_edges(examples: DataFrame, rows: int, settings: ForestSettings) -> dict
     return edges
 
 
+def _grow(blocks: DataFrame, edges: dict, settings: ForestSettings) -> list[_Node]:
+    """The nodes of all trees, level after level."""
+    nodes, done = _roots(blocks, settings), 0
+    while done < len(nodes):
+        turn = range(done, min(len(nodes), done + _NODES_PER_JOB))
+        impure = (number for number in turn if 0 < nodes[number].rises < nodes[number].rows)
+        if wanted := [number for number in impure if nodes[number].depth < settings.max_depth]:
+            _split(blocks, nodes, wanted, edges, settings)
+        done = turn.stop
+    return nodes
+
+
+def _down_to(nodes: list[_Node], depth: int) -> list[_Node]:
+    """The upper levels, with the nodes at ``depth`` as leaves."""
+    upper = (node for node in nodes if node.depth <= depth)
+    return [replace(node, left=-1) if node.depth == depth else node for node in upper]
+
+
 def _roots(blocks: DataFrame, settings: ForestSettings) -> list[_Node]:
     count = partial(splits.root_counts, settings.num_trees, settings.row_share)
     counted = _per_task(blocks, count, "tree long, rows long, rises long")

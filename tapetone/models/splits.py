@@ -105,7 +105,11 @@ class Search(NamedTuple):
         """
         keys = np.sort(places * (2 * len(draws)) + labelled)
         firsts = np.flatnonzero(np.diff(keys >> 1, prepend=-1))
-        rows, rises = np.diff(firsts, append=len(keys)), np.add.reduceat(keys & 1, firsts)
+        rows = np.diff(firsts, append=len(keys))
+        # Deep in a tree, few tickers have enough rows in any one node to fill a leaf.
+        enough = np.flatnonzero(rows >= self.min_leaf_rows)
+        firsts, rows, rises_before = firsts[enough], rows[enough], np.r_[0, (keys & 1).cumsum()]
+        rises = rises_before[firsts + rows] - rises_before[firsts]
         places, tickers = np.divmod(keys[firsts] >> 1, len(draws))
         tried = _is_drawn(draws[tickers], nodes[places], self.input_share)
         gains, most = self._gain(nodes[places], rows, rises) * tried, np.zeros(len(nodes))

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -147,3 +148,20 @@ def test_monthly_fits_do_not_convert_their_rows_again_at_each_level(wide, tmp_pa
     rows = wide.withColumns({name: F.date_add(name, 23) for name in ("date", "next_date")})
     assert train.walk_forward(rows, str(tmp_path), SMALL).first().fit_rows == 10_500
     assert len(converted) > 3 and sum(converted) < 3 * 10_500
+
+
+def test_tuning_bins_its_rows_once_and_grows_no_level_twice(wide, tmp_path, monkeypatch):
+    binning, splitting = Mock(wraps=sparse_forest._bin_edges), Mock(wraps=sparse_forest._split)
+    monkeypatch.setattr(sparse_forest, "_bin_edges", binning)
+    monkeypatch.setattr(sparse_forest, "_split", splitting)
+    assert train.tune(wide, str(tmp_path), tree_counts=(8,), depths=(1, 2)).count() == 2
+    assert (binning.call_count, splitting.call_count) == (1, 2)
+
+
+def test_each_forest_of_a_grid_equals_the_one_fitted_alone(wide):
+    grid = [(5, 3), (5, 2), (3, 1)]
+    for point, shared in zip(grid, DirectionForest.fit_grid(wide, grid, SMALL), strict=True):
+        alone = DirectionForest.fit(wide, shared.settings)
+        assert (shared.settings.num_trees, shared.settings.max_depth) == point
+        assert shared.model.trees.collect() == alone.model.trees.collect()
+        assert shared.importances() == alone.importances()

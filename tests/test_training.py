@@ -248,6 +248,13 @@ def test_retraining_and_serving_read_the_raw_rows_once(spark, awkward_dir, monke
     assert (bars_read.value, articles_read.value) == sizes
 
 
+def test_a_forest_is_judged_by_one_scoring_of_each_row(spark):
+    rows = planted(spark, by_ma_7)
+    scored, scorings = counted(DirectionForest.fit(rows, SMALL).with_probability(rows))
+    judged = quality(scored)
+    assert judged.auc > 0.9 and judged.scored_rows == scorings.value == 320
+
+
 def test_held_out_rows_are_scored_once_for_the_report_and_the_result(spark, tmp_path, monkeypatch):
     scorings, predict = [], DirectionForest.predict
 
