@@ -4,6 +4,7 @@ These jobs take feature rows, which may come from the stored feature table or fr
 """
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,38 +27,60 @@ log = logging.getLogger(__name__)
 Tables = dict[str, DataFrame]
 
 
-def write_predictions(features: DataFrame, forest: SavedForest, target: str) -> DataFrame:
-    """Write the prediction for each feature row: the latest ones, or a whole history."""
-    return replace_table(forest.predict(features).select(*PREDICTIONS.names), target)
+def write_predictions(
+    features: DataFrame, forest: SavedForest, target: str, noted: Sequence[str] = ()
+) -> DataFrame:
+    """Write the prediction for each feature row: the latest ones, or a whole history.
+
+    Returns the predictions, each beside its features ``noted``.
+    """
+    predicted = forest.predict(features).select(*PREDICTIONS.names, *noted)
+    return replace_table(predicted, target, noted=noted)
 
 
 def refresh_dashboard(
-    features: DataFrame, news: DataFrame, forest: SavedForest, folder: str
+    features: DataFrame,
+    news: DataFrame,
+    forest: SavedForest,
+    folder: str,
+    with_predictions: bool = False,
 ) -> Tables:
     """Replace ``snapshot``, ``price_series``, ``sentiment_series`` and ``headlines`` in a folder.
 
     Each holds the tickers that have features. ``news`` is read for its headlines alone.
+    ``with_predictions`` also replaces ``predictions``, the ones that the snapshot shows.
     """
-    with cached(features), cached(latest_rows(features)) as latest:
+    with cached(features), cached(forest.predict(latest_rows(features))) as latest:
         with cached(recent_headlines(news).join(latest, "ticker", "left_semi")) as headlines:
             shown = {
-                "snapshot": dashboard.snapshot(forest.predict(latest), headlines),
+                "snapshot": dashboard.snapshot(latest, headlines),
                 "price_series": dashboard.price_series(features),
                 "sentiment_series": dashboard.sentiment_series(features),
                 "headlines": headlines,
             }
+            if with_predictions:
+                shown["predictions"] = latest.select(*PREDICTIONS.names)
             writes = [partial(replace_table, shown[name], f"{folder}/{name}") for name in shown]
             return dict(zip(shown, side_by_side(news.sparkSession, *writes), strict=True))
 
 
 def serve_features(
-    features: DataFrame, news: DataFrame, forest: SavedForest, folder: str
+    features: DataFrame,
+    news: DataFrame,
+    forest: SavedForest,
+    folder: str,
+    noted: Sequence[str] = (),
 ) -> Tables:
-    """Replace the dashboard's tables, the prediction ``history`` and the latest ``predictions``."""
-    history = write_predictions(features, forest, f"{folder}/history")
-    predictions = replace_table(latest_rows(history), f"{folder}/predictions")
-    shown = refresh_dashboard(features, news, forest, folder)
-    return shown | {"history": history, "predictions": predictions}
+    """Replace the dashboard's tables, the prediction ``history`` and the latest ``predictions``.
+
+    The features are read once for all of them. The returned history has the features ``noted``
+    beside each prediction, so that a caller need not read them again and join them back.
+    """
+    used = {"ticker", "date", "day_close", *MODEL_FEATURES, *noted}
+    with cached(features.select(*sorted(used))) as days:
+        history = write_predictions(days, forest, f"{folder}/history", noted)
+        shown = refresh_dashboard(days, news, forest, folder, with_predictions=True)
+    return shown | {"history": history}
 
 
 def export_pages(

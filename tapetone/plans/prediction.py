@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapetone.functions.numbers import all_present
 from tapetone.jobs import predict, report
 from tapetone.jobs.features import FeatureStore, refresh_features
 from tapetone.jobs.ingest import ingest_both
@@ -12,6 +13,7 @@ from tapetone.operators.daily import DAY_KEY
 from tapetone.operators.features import latest_features
 from tapetone.operators.watchlist import watched_tickers
 from tapetone.plans.workspace import Workspace
+from tapetone.schemas import PREDICTIONS
 from tapetone.sources.results import read_result
 
 
@@ -46,9 +48,11 @@ def serve_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_features(store, FeatureStore(spark, path))
 
     features, key = read_result(spark, path), list(DAY_KEY)
-    served = predict.serve_features(features, store.news.read(), work.forest, work.output("served"))
+    folder, figures = work.output("served"), ["day_close", "num_articles"]
+    served = predict.serve_features(features, store.news.read(), work.forest, folder, figures)
     latest = served["predictions"].select(*key, F.lit(True).alias("is_latest"))
-    scored = features.select(*key, "day_close", "num_articles").join(served["history"], key)
+    history = served["history"].where(all_present(key))
+    scored = history.select(*key, *figures, *PREDICTIONS.names[2:])
     return scored.join(latest, key, "left").fillna(False, ["is_latest"])
 
 

@@ -22,11 +22,16 @@ _DESCRIPTION = "_table.json"
 
 
 def replace_table(
-    rows: DataFrame, path: str, partition_by: str | None = None, expected_rows: int | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    expected_rows: int | None = None,
+    noted: Sequence[str] = (),
 ) -> DataFrame:
     """Make ``rows`` the table at ``path``, and return them as written.
 
-    Nothing is published if other than ``expected_rows`` were written.
+    Nothing is published if other than ``expected_rows`` were written. The columns ``noted`` are
+    written and returned too, but are no part of the table that ``read_result`` gives.
     """
     spark = rows.sparkSession
     with Location(spark, path).publishing() as version:
@@ -35,7 +40,9 @@ def replace_table(
             found = read_table(spark, version.path, rows.schema).count()
             if found != expected_rows:
                 raise RuntimeError(f"{found} of {expected_rows} rows reached {path}")
-        describe(version, rows.schema)
+        describe(version, rows.drop(*noted).schema)
+    if noted:
+        return read_table(spark, f"{path}/{version.name}", rows.schema)
     return read_result(spark, path)
 
 

@@ -1,6 +1,7 @@
 """What the batch jobs promise beyond their results: reports, retries and reruns."""
 
 import json
+import shutil
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -11,15 +12,18 @@ from tapetone.jobs import backfill, ingest, predict, upkeep
 from tapetone.jobs.features import FeatureStore, refresh_features
 from tapetone.jobs.report import publish_period_report
 from tapetone.operators.features import feature_table, latest_rows
+from tapetone.plans.prediction import serve_stored_features
 from tapetone.plans.workspace import Workspace
 from tapetone.sources.folders import Location
 from tapetone.sources.keyed import KeyedTable
-from tapetone.sources.results import read_result
+from tapetone.sources.results import read_result, replace_table
 from tests.builders import (
     NAN,
     article,
     bar,
+    counted,
     frame,
+    land,
     last_batch,
     lexicon,
     price,
@@ -289,6 +293,33 @@ def test_serving_stored_features_replaces_every_output(spark, awkward_dir, tmp_p
         assert_same_rows(from_raw[name], work.features.select(*from_raw[name].columns))
 
 
+def test_serving_reads_the_features_once_for_all_outputs(spark, awkward_dir, tmp_path):
+    work = Workspace(spark, awkward_dir)
+    stored = replace_table(work.features, str(tmp_path / "features"))
+    features, computed = counted(stored)
+
+    served = predict.serve_features(features, work.news, work.forest, str(tmp_path))
+
+    assert computed.value == stored.count()
+    assert_same_rows(served["predictions"], latest_rows(served["history"]))
+
+
+def test_served_rows_are_not_joined_back_and_each_has_a_ticker(spark, awkward_dir, tmp_path):
+    tables = tmp_path / "tables"
+    shutil.copytree(awkward_dir, tables, ignore=shutil.ignore_patterns("stock_prices.*"))
+    stored = [price(1, "2025-01-06 10:00:00", 11.0, ticker=name) for name in (None, "ODD", "ODD")]
+    land(tables / "stock_prices.parquet", schemas.STOCK_PRICES, stored)
+
+    served = serve_stored_features(spark, str(tables))
+
+    odd = served.where("ticker IS NULL OR ticker = 'ODD'")
+    assert values(odd, "ticker", "day_close", "p_up", "is_latest") == [("ODD", 11.0, None, True)]
+    history, predictions = sorted({file.rpartition("/version-")[0] for file in served.inputFiles()})
+    for path in (history, predictions):
+        assert read_result(spark, path).columns == schemas.PREDICTIONS.names
+        assert read_result(spark, path).where("ticker IS NULL").count() == 1
+
+
 def test_sql_finds_the_newest_period_report_by_name(spark, awkward_dir, tmp_path):
     forest = Workspace(spark, awkward_dir).forest
     news = frame(spark, schemas.NEWS_SENTIMENT, [article(1, "2025-02-02T12:00:00Z")])
