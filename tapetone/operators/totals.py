@@ -58,7 +58,7 @@ def _price_days(prices: DataFrame) -> DataFrame:
 
     The order of bars stays a decimal if their ids lie too far apart for a long.
     """
-    least, greatest = (found or 0 for found in prices.agg(F.min("id"), F.max("id")).first())
+    least, greatest = _id_bounds(prices)
     orders = {f"{name}_order": order_where_present(name) for name in ("open", "close")}
     bars, widened = dated_prices(prices), {}
     if greatest - least < 2**ID_BITS:
@@ -71,6 +71,17 @@ def _price_days(prices: DataFrame) -> DataFrame:
     return days.agg(*_price_totals(_volume_by_parts())).withColumns(widened)
 
 
+def _id_bounds(prices: DataFrame) -> tuple[int, int]:
+    """Two numbers between which all ids lie.
+
+    Parquet's statistics show whether any id is negative or huge. Only then are rows read.
+    """
+    bar_id, top = F.col("id"), 2**ID_BITS - 1
+    if prices.where((bar_id < 0) | (bar_id > top)).isEmpty():
+        return 0, top
+    return tuple(prices.agg(F.min(bar_id), F.max(bar_id)).first())
+
+
 def _volume_by_parts() -> Column:
     """Aggregate: ``exact_volume`` of longs, from the sums of their high, middle and low bits."""
     volume = F.coalesce("volume", F.lit(0)).cast("long")

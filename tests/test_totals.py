@@ -2,11 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapetone.operators.totals import day_totals
 from tapetone.schemas import NEWS_SENTIMENT, STOCK_PRICES
-from tests.builders import frame
+from tapetone.sources.tables import read_table
+from tests.builders import frame, land, price, values
 
 TOP = 2**63 - 1
 TIMES = ["23:59:59", "00:00:01", "00:00:01", "23:59:59", "12:00:00"]
@@ -38,6 +40,24 @@ def test_orders_and_volumes_are_exact(spark, ids):
     assert (day.volume, day.bars) == (sum(filter(None, VOLUMES)), 5)
 
 
+@pytest.mark.parametrize(
+    ("ids", "ends"), [([None, None, 4, 4, 4], (2.0, 3.0)), ([None] * 5, (None, None))]
+)
+def test_a_bar_without_an_id_counts_but_neither_opens_nor_closes(spark, ids, ends):
+    assert values(totals_of(spark, ids), "open", "close", "bars") == [(*ends, 5)]
+
+
+def test_no_row_is_read_to_bound_ordinary_ids(spark, tmp_path):
+    land(tmp_path, STOCK_PRICES, [price(n, "2025-01-06 10:00:00") for n in (0, 2**46 - 1)])
+    (file,) = tmp_path.glob("*.parquet")
+    # The rows are blanked for the test, so that only the file's footer can still be read.
+    content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+    file.write_bytes(content[-footer:].rjust(len(content), b"\0"))
+    prices = read_table(spark, str(tmp_path), STOCK_PRICES)
+
+    assert "open_order" in day_totals(prices, frame(spark, NEWS_SENTIMENT, [])).columns
+
+
 def test_no_decimal_is_updated_for_each_bar(spark):
     plan = totals_of(spark, range(5))._jdf.queryExecution().executedPlan().toString()
     # A plan marks the columns that are longs with an L.
