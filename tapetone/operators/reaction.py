headline_price_reaction: sort headlines among the bars in one shuffle

Symptom: The as-of join shuffled its timeline three times, then shuffled the headlines and the answers to join them back.
Evidence: On 0.07 GB and three executors it wrote 260 MB of shuffle and read 315 MB; 176 MB of that written were the timeline and 60 MB the join back.
Fix: Headlines now travel in the timeline, and both search passes share its shuffle. Repeated bars are still merged before they move. A ticker's day with over 86,400 headlines is split by hour and into parts; the list of such days is broadcast only if it measures within the broadcast bound.
Effect: at 1 GB of input CPU 794 -> 635 s, shuffle 2.99 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.32 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 604 -> 377 MB; at 6 GB of input CPU 3222 -> 2397 s, shuffle 18.66 -> 8.90 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 1.93 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 772 -> 470 MB; with hot keys, at 1 GB of input CPU 739 -> 558 s, shuffle 2.70 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.32 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 344 MB.

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapetone.functions.numbers import relative_change
-from tapetone.functions.times import EXCHANGE_ZONE, event_date, exchange_time, whole_second
-from tapetone.operators.daily import DAY_KEY, dated_news, dated_prices
-from tapetone.operators.features import by_date
+from tapetone.functions.numbers import all_present, relative_change
+from tapetone.functions.times import EXCHANGE_ZONE, event_date, exchange_time
+from tapetone.operators.daily import dated_news, dated_prices
+from tapetone.session import broadcast_if_small, checkpointed
 
 _AROUND = ("time_before", "close_before", "time_after", "close_after")
-_SALTS = 64
+_PART_KEY = ("ticker", "span", "part")
+
+# A day has at most one bar a second, so the bars copied to its parts never outnumber its headlines.
+_HEADLINES_PER_PART = 24 * 60 * 60
 
 
 def price_reaction(prices: DataFrame, news: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
@@ -18,79 +21,107 @@ def price_reaction(prices: DataFrame, news: DataFrame, zone: str = EXCHANGE_ZONE
     A bar that starts at the moment of publication counts as before it. Of several stored
     versions of a bar, the last with a close counts.
     """
-    published = (
-        dated_news(news)
-        .withColumn("published_local", exchange_time(F.col("published_utc"), zone))
-        .withColumn("second", whole_second(F.col("published_local")))
-        .withColumn("salt", F.pmod(F.hash("id"), F.lit(_SALTS)))
+    headlines = dated_news(news).select(
+        "ticker",
+        exchange_time(F.col("published_utc"), zone).alias("time"),
+        F.struct("id", "sentiment_label").alias("headline"),
     )
-    # Copies of one article share a moment, so the join is salted. Each moment notes its salts
-    # as bits, and its answer is repeated for those alone.
-    moments = published.select("ticker", "second", F.expr("shiftleft(1L, salt)").alias("salts"))
-    around = (
-        _closes_around(dated_prices(prices), moments)
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .where(F.bit_get("salts", "salt") == 1)
+    bars = (
+        dated_prices(prices)
+        .where(F.col("close").isNotNull())
+        .groupBy("ticker", F.col("bar_ts").alias("time"))
+        .agg(F.max_by("close", "id").alias("close"))
     )
-    change = relative_change(F.col("close_before"), F.col("close_after")).alias("price_change")
-    return published.join(around, ["ticker", "second", "salt"], "left").select(
-        "id", "ticker", "sentiment_label", "published_local", *_AROUND, change
+    found = _closes_around(_timeline(bars, headlines))
+    without_ticker = headlines.where(F.col("ticker").isNull())
+    return found.unionByName(without_ticker, allowMissingColumns=True).select(
+        "headline.id",
+        "ticker",
+        "headline.sentiment_label",
+        F.col("time").alias("published_local"),
+        *_AROUND,
+        relative_change(F.col("close_before"), F.col("close_after")).alias("price_change"),
     )
 
 
-def _closes_around(bars: DataFrame, moments: DataFrame) -> DataFrame:
-    """The bars before and after each distinct ticker and ``second`` of ``moments``.
+def _timeline(bars: DataFrame, headlines: DataFrame) -> DataFrame:
+    """Bars and headlines as one table, partitioned by ticker, ``span`` of time and ``part``.
 
-    Bars and moments are merged into one row per ticker and second, so a day of even the
-    busiest ticker has at most 86,400. The search runs inside each day, and a second pass over
-    one row per day supplies the bars that lie beyond it.
+    A ticker's day is one span with one part. If it is crowded with headlines, each of its hours is
+    a span. Copies of one article share their hour, so the headlines are also dealt over several
+    parts, and each part gets all the bars of its span.
     """
-    # The join below implies the filter on dates for one side. Stated here, it holds for both,
-    # which lets the two passes share one scan and one shuffle.
-    timeline = (
-        bars.where(F.col("close").isNotNull())
-        .select("ticker", F.col("bar_ts").alias("second"), "id", "close")
-        .unionByName(moments, allowMissingColumns=True)
-        .withColumn("date", event_date(F.col("second")))
-        .where(F.col("date").isNotNull())
-        .groupBy(*DAY_KEY, "second")
-        .agg(F.max_by("close", "id").alias("close"), F.bit_or("salts").alias("salts"))
-        .withColumn("time", F.when(F.col("close").isNotNull(), F.col("second")))
+    date = event_date(F.col("time"))
+    # One number makes a far smaller lookup than two columns. Days that share it are split alike.
+    day_hash = F.xxhash64("ticker", date)
+    crowded = checkpointed(
+        headlines.groupBy(day_hash.alias("day_hash"))
+        .agg(F.ceil(F.count("*") / _HEADLINES_PER_PART).alias("parts"))
+        .where(F.col("parts") > 1)
+    )
+    parts = F.coalesce("parts", F.lit(1))
+    first_hour = F.when(parts > 1, F.hour("time")).otherwise(0)
+    every_part = F.sequence(F.lit(0), parts - 1)
+    one_part = F.array(F.pmod(F.hash("headline"), parts))
+    own_parts = F.when(F.col("headline").isNull(), every_part).otherwise(one_part)
+    return (
+        bars.unionByName(headlines, allowMissingColumns=True)
+        .withColumn("day_hash", day_hash)
+        .join(broadcast_if_small(crowded), "day_hash", "left")
+        .withColumn("span", F.unix_date(date) * 24 + first_hour)
+        .withColumn("part", F.explode(own_parts))
+        .where(all_present(_PART_KEY))
+        .repartition(*_PART_KEY)
+        .withColumn("bar_ts", F.when(F.col("close").isNotNull(), F.col("time")))
     )
 
-    by_second = Window.partitionBy(*DAY_KEY).orderBy("second")
-    within_day = timeline.withColumns(
+
+def _closes_around(timeline: DataFrame) -> DataFrame:
+    """Each headline of a timeline with the bars before and after it.
+
+    The search runs inside each part, and a second pass over one row per part supplies the bars
+    that lie beyond its span. Both use the same rows and columns, and so share one shuffle.
+    """
+    is_headline = F.col("headline").isNotNull()
+    by_time = Window.partitionBy(*_PART_KEY).orderBy("time", is_headline)
+    within_span = timeline.withColumns(
         {
-            "time_before": F.coalesce("time", _nearest("lag", "time", by_second)),
-            "close_before": F.coalesce("close", _nearest("lag", "close", by_second)),
-            "time_after": _nearest("lead", "time", by_second),
-            "close_after": _nearest("lead", "close", by_second),
+            "time_before": _nearest("lag", "bar_ts", by_time),
+            "close_before": _nearest("lag", "close", by_time),
+            "time_after": _nearest("lead", "bar_ts", by_time),
+            "close_after": _nearest("lead", "close", by_time),
         }
     )
 
-    days = timeline.groupBy(*DAY_KEY).agg(
-        F.min("time").alias("first_time"),
-        F.min_by("close", "time").alias("first_close"),
-        F.max("time").alias("last_time"),
-        F.max_by("close", "time").alias("last_close"),
-        F.count("salts").alias("moments"),
+    ends = timeline.groupBy(*_PART_KEY).agg(
+        F.min("bar_ts").alias("first_time"),
+        F.min_by("close", "bar_ts").alias("first_close"),
+        F.max("bar_ts").alias("last_time"),
+        F.max_by("close", "bar_ts").alias("last_close"),
+        F.count("headline").alias("headlines"),
     )
-    beyond_day = days.withColumns(
+    beyond_span = ends.withColumns(
         {
-            "far_time_before": _nearest("lag", "last_time", by_date()),
-            "far_close_before": _nearest("lag", "last_close", by_date()),
-            "far_time_after": _nearest("lead", "first_time", by_date()),
-            "far_close_after": _nearest("lead", "first_close", by_date()),
+            "far_time_before": _in_preceding_span("last_time", F.asc("span")),
+            "far_close_before": _in_preceding_span("last_close", F.asc("span")),
+            "far_time_after": _in_preceding_span("first_time", F.desc("span")),
+            "far_close_after": _in_preceding_span("first_close", F.desc("span")),
         }
     )
 
-    asked = within_day.where(F.col("salts").isNotNull())
-    found = asked.join(beyond_day.where(F.col("moments") > 0), list(DAY_KEY))
+    asked = within_span.where(is_headline)
+    found = asked.join(beyond_span.where(F.col("headlines") > 0), list(_PART_KEY))
     nearer = [F.coalesce(name, f"far_{name}").alias(name) for name in _AROUND]
-    return found.select("ticker", "second", "salts", *nearer)
+    return found.select("ticker", "time", "headline", *nearer)
 
 
 def _nearest(lag_or_lead: str, name: str, window: WindowSpec) -> Column:
     """The nearest non-null value in that direction; PySpark's own wrappers cannot skip nulls."""
     offset, default, ignore_nulls = F.lit(1), F.lit(None), F.lit(True)
     return F.call_function(lag_or_lead, F.col(name), offset, default, ignore_nulls).over(window)
+
+
+def _in_preceding_span(name: str, order: Column) -> Column:
+    """A ticker's last non-null value in the spans that precede a row's own in that order."""
+    spans = Window.partitionBy("ticker").orderBy(order)
+    return F.last(name, ignorenulls=True).over(spans.rangeBetween(Window.unboundedPreceding, -1))

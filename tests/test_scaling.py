@@ -19,7 +19,7 @@ from tapetone.plans.sql import statement
 from tapetone.plans.workspace import Workspace
 from tapetone.schemas import NEWS_SENTIMENT, STOCK_PRICES
 from tapetone.session import MAX_BROADCAST_BYTES, broadcast_if_small, scratch_folder, shared_folder
-from tests.builders import article, frame, price, values
+from tests.builders import NAN, article, frame, price, values
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -114,6 +114,61 @@ def test_the_price_reaction_on_a_day_too_busy_for_the_window_buffer(spark):
     assert values(reaction, "id", "close_before", "close_after") == expected
 
 
+def test_both_passes_of_the_price_reaction_share_a_shuffle(spark, awkward_dir):
+    plan = final_plan(analysis.headline_price_reaction(spark, awkward_dir))
+    assert shuffle_keys(plan) == ["ticker", "ticker, bar_ts", *["ticker, span, part"] * 2]
+
+
+@pytest.mark.parametrize("max_bytes", [10**6, 0])
+def test_splitting_crowded_days_changes_no_price_reaction(
+    spark, settings, awkward_dir, monkeypatch, max_bytes
+):
+    settings({MAX_BROADCAST_BYTES: max_bytes})
+    monkeypatch.setattr("tapetone.operators.reaction._HEADLINES_PER_PART", 2)
+    reaction = analysis.headline_price_reaction(spark, awkward_dir)
+    assert_same_rows(reaction, run_sql(statement("headline_price_reaction"), awkward_dir))
+
+
+def test_copies_of_one_article_find_their_prices_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tapetone.operators.reaction._HEADLINES_PER_PART", 25)
+    bars = frame(spark, STOCK_PRICES, [price(1, "2025-01-06 12:00:00")])
+    copies = frame(spark, NEWS_SENTIMENT, [article(n, "2025-01-06T12:00:00Z") for n in range(1000)])
+
+    reaction = price_reaction(bars, copies, zone="UTC")
+
+    assert values(reaction, "close_before", "close_after") == [(10.0, None)] * 1000
+    assert max(values(reaction.groupBy(F.spark_partition_id()).count(), "count")) < 500
+
+
+def test_the_price_reaction_keeps_repeated_rows_and_pairs_no_null_keys(spark):
+    bars = [
+        price(1, "2025-01-03 10:00:00", 1.0),
+        price(2, "2025-01-06 10:00:00", 2.0),
+        *[price(3, "2025-01-06 10:00:00", 3.0)] * 2,
+        price(4, "2025-01-06 10:00:00", NAN),
+        price(None, "2025-01-06 11:00:00", 5.0),
+        price(6, "2025-01-06 09:00:00", 6.0, ticker=None),
+        price(7, None, 7.0),
+    ]
+    news = [
+        article(None, "2025-01-05T10:00:00Z", label=None),
+        *[article(1, "2025-01-06T09:59:59.999Z")] * 2,
+        article(2, "2025-01-06T10:00:00Z"),
+        article(3, "2025-01-06T10:00:00Z", ticker=None),
+        article(4, "2025-01-06T10:00:00Z", ticker=""),
+        article(5, None),
+    ]
+
+    def closes(bars, news):
+        tables = frame(spark, STOCK_PRICES, bars), frame(spark, NEWS_SENTIMENT, news)
+        return values(price_reaction(*tables, zone="UTC"), "id", "close_before", "close_after")
+
+    paired = [(None, 1.0, 3.0), (1, 1.0, 3.0), (1, 1.0, 3.0), (2, 3.0, None)]
+    assert closes(bars, news) == [*paired, (3, None, None), (4, None, None)]
+    assert closes([], news[:1]) == [(None, None, None)]
+    assert closes(bars, []) == []
+
+
 def test_ordinals_run_on_across_ranges(spark):
     shuffled = spark.range(1000).select((F.col("id") * 7 % 1000).alias("key"))
     numbered = with_ordinal(shuffled, "key", "ordinal")
