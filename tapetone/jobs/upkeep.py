@@ -9,7 +9,7 @@ from tapetone import schemas
 from tapetone.functions.numbers import nan_to_null
 from tapetone.functions.times import clock_time, day_text, publication_time
 from tapetone.operators import bars as price_feed
-from tapetone.operators.bars import BAR_KEY
+from tapetone.operators.bars import BAR_KEY, MERGE_KEY
 from tapetone.operators.daily import dated_prices, timed_prices
 from tapetone.operators.quality import broken_rules
 from tapetone.operators.repeats import distinct_prices
@@ -95,11 +95,13 @@ def upsert_bar_history(bars: DataFrame, history: KeyedTable, quarantine: Quarant
 
     ``action`` tells what the last merge that brought a bar did with it.
     """
-    quarantine.add(price_feed.rejected_bars(bars).distinct())
-    with cached(price_feed.newest_revisions(price_feed.usable_bars(bars))) as winners:
+    with cached(price_feed.bars_to_merge(bars)) as offered:
+        quarantine.add(price_feed.rejected_bars(offered).distinct())
+        winners = price_feed.usable_bars(offered)
         held = history.read_matching(winners.select(*BAR_KEY))
-        held = held.select(*BAR_KEY, F.lit("updated").alias("action"))
-        history.upsert(winners.join(held, list(BAR_KEY), "left").fillna("inserted", ["action"]))
+        # The winners are partitioned by the merge key already, so this join need not move them.
+        held = held.select(price_feed.merge_name(), "bar_ts", F.lit("updated").alias("action"))
+        history.upsert(winners.join(held, list(MERGE_KEY), "left").fillna("inserted", ["action"]))
 
 
 def _copy_by_day(rows: DataFrame, time: Column, folder: str, name: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The price feed: polls that each return the session so far, and so overlap and revise."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapetone.functions.numbers import whole_volume, without_nan
@@ -11,6 +13,7 @@ from tapetone.schemas import PRICE_BARS, PRICE_COLUMNS
 
 POLL_KEY = ("poll_id", "ticker")
 BAR_KEY = ("ticker", "bar_ts")
+MERGE_KEY = ("merge_name", "bar_ts")
 
 _REVISION_ORDER = ("polled_at", "poll_id", "bar_no")
 
@@ -27,11 +30,11 @@ def usable_bars(bars: DataFrame) -> DataFrame:
 
 def rejected_bars(bars: DataFrame) -> DataFrame:
     """The bars that ``usable_bars`` leaves out, as quarantine records."""
-    return bars.where(whole_volume(F.col("volume")).isNull()).select(
+    return bars.where(_is_rejected()).select(
         F.col("poll_id").alias("record_id"),
         "ticker",
         F.lit("bad_volume").alias("reason"),
-        F.to_json(F.struct(*PRICE_BARS.names)).alias("raw"),
+        _raw().alias("raw"),
     )
 
 
@@ -47,9 +50,23 @@ def latest_bar(bars: DataFrame) -> DataFrame:
     return newest.withColumns(without_nan(values)).select("ticker", "poll_id", "bar_ts", *values)
 
 
-def newest_revisions(bars: DataFrame) -> DataFrame:
-    """One row per ticker and bar time: the version from the latest poll."""
-    return last_per_group(bars, BAR_KEY, _REVISION_ORDER)
+def newest_revisions(bars: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
+    """One row per ticker and bar time, or per other ``key``: the version from the latest poll."""
+    return last_per_group(bars, key, _REVISION_ORDER)
+
+
+def bars_to_merge(bars: DataFrame) -> DataFrame:
+    """From one scan, each bar's newest usable version and one copy of each rejected version.
+
+    A rejected version goes by its whole content, so that it displaces only its own copies.
+    """
+    name = F.when(_is_rejected(), _raw()).otherwise(merge_name())
+    return newest_revisions(bars.withColumn("merge_name", name), MERGE_KEY)
+
+
+def merge_name() -> Column:
+    """What a usable bar goes by in a merge: its ticker, marked so that it equals no raw content."""
+    return F.concat(F.lit("$"), "ticker").alias("merge_name")
 
 
 def session_prices(bars: DataFrame) -> DataFrame:
@@ -85,5 +102,13 @@ def poll_coverage(bars: DataFrame) -> DataFrame:
     )
 
 
+def _is_rejected() -> Column:
+    return whole_volume(F.col("volume")).isNull()
+
+
+def _raw() -> Column:
+    return F.to_json(F.struct(*PRICE_BARS.names))
+
+
 def _cleaned(bars: DataFrame) -> DataFrame:
     return bars.withColumns(without_nan(PRICE_COLUMNS) | {"volume": whole_volume(F.col("volume"))})

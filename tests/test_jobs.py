@@ -263,6 +263,30 @@ def test_merging_bars_again_changes_no_value(spark, store, tmp_path):
         assert values(quarantine.read(), "reason") == ["bad_time", "bad_volume"]
 
 
+def test_a_merge_reads_the_feed_once(spark, store, tmp_path):
+    fed = [bar(1, 0, "2025-01-06 09:35"), bar(2, 0, "2025-01-06 09:35", volume=NAN)]
+    bars, computed = counted(frame(spark, schemas.PRICE_BARS, fed))
+    history = upkeep.bar_history(spark, str(tmp_path / "bars"))
+    upkeep.upsert_bar_history(bars, history, store.quarantine("bars"))
+    assert computed.value == len(fed)
+
+
+def test_a_merge_of_repeated_rejected_and_keyless_bars(spark, store, tmp_path):
+    time = "2025-01-06 09:35:00"
+    rejected = [bar(poll, 0, time, volume=volume) for poll, volume in [(1, NAN), (4, 1e30)]]
+    usable = [bar(2, 0, time, close=2.0), bar(3, 0, time, close=NAN, volume=7.9)]
+    keyless = [bar(5, 0, time, close=5.0, ticker=None), bar(6, 0, time, volume=None, ticker=None)]
+    stored = [price(1, time), price(1, time), price(2, time, ticker=None)]
+    history, quarantine = upkeep.bar_history(spark, str(tmp_path)), store.quarantine("bars")
+    upkeep.start_bar_history(frame(spark, schemas.STOCK_PRICES, stored), history, quarantine)
+
+    for fed in ((rejected + usable + keyless) * 2, []):
+        upkeep.upsert_bar_history(frame(spark, schemas.PRICE_BARS, fed), history, quarantine)
+        merged = values(history.read(), "ticker", "close", "volume", "action")
+        assert merged == [(None, 5.0, 100, "inserted"), ("AAA", None, 7, "updated")]
+        assert values(quarantine.read(), "record_id") == [1, 4, 6]
+
+
 def test_a_repeated_cycle_appends_nothing_and_predicts_the_same(spark, awkward_dir):
     work = Workspace(spark, awkward_dir)
     store = work.store("stock_prices", "news_sentiment")
