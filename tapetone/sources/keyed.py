@@ -51,12 +51,14 @@ class KeyedTable:
         on_disk = StructType([*self.schema])
         for name in ("batch", *self.partitions):
             on_disk.add(name, "string")
-        rows = read_table(self.spark, self._root.newest().path, on_disk)
+        version = self._root.newest()
+        rows = read_table(self.spark, version.path, on_disk)
         if set(keys.columns) == set(self.key):
             for name, value in self.partitions.items():
                 wanted = keys.select(value.cast("string")).distinct().collect()
                 rows = rows.where(F.col(name).isin([row[0] for row in wanted]))
-        return newest_per_key(matching(rows, keys), self.key).select(*self.schema.names)
+        newest = newest_per_key(matching(rows, keys), self.key, version.last_number(BATCH))
+        return newest.select(*self.schema.names)
 
     def notes(self) -> dict:
         """The notes that came with the last change."""

@@ -63,10 +63,11 @@ def read_result(spark: SparkSession, path: str) -> DataFrame:
     if not key:
         return read_table(spark, version.path, schema)
     rows = read_table(spark, version.path, StructType([*schema]).add("batch", "string"))
-    if version.last_number(BATCH) == 1:
+    batches = version.last_number(BATCH)
+    if batches == 1:
         return rows.drop("batch")
     in_first = F.col("batch") == numbered(BATCH, 1).partition("=")[2]
-    changed = newest_per_key(rows.where(~in_first), key)
+    changed = newest_per_key(rows.where(~in_first), key, batches - 1)
     return without_matches(rows.where(in_first), changed, key).union(changed).drop("batch")
 
 
@@ -75,8 +76,10 @@ def describe(version: Location, schema: StructType, key: Sequence[str] = ()) ->
     (version / _DESCRIPTION).write_json({"schema": schema.jsonValue(), "key": list(key)})
 
 
-def newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's rows from the latest ``batch`` that has any."""
+def newest_per_key(rows: DataFrame, key: Sequence[str], batches: int) -> DataFrame:
+    """Each key's rows from the latest ``batch`` that has any, of at most so many ``batches``."""
+    if batches == 1:
+        return rows
     age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
     return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
 

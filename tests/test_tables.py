@@ -181,6 +181,28 @@ def test_an_upsert_writes_only_its_rows_and_only_if_it_succeeds(spark, tmp_path)
     assert values(last_batch(table), "num_articles") == [30, 40]
 
 
+def test_rows_are_ranked_only_where_several_batches_compete(spark, tmp_path):
+    def is_ranked(rows):
+        return "Window" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+    table = monthly_table(spark, str(tmp_path), DAILY_SENTIMENT)
+    key, ranked = days(spark, (1, 6, 0)).select("ticker", "date"), []
+    for count in (1, 2, 3):
+        table.upsert(days(spark, (1, 6, count)))
+        ranked.append((is_ranked(table.read()), is_ranked(table.read_matching(key))))
+    assert ranked == [(False, False), (False, True), (True, True)]
+
+
+def test_null_and_repeated_keys_read_alike_from_any_number_of_batches(spark, tmp_path):
+    table = monthly_table(spark, str(tmp_path), DAILY_SENTIMENT)
+    for count in (1, 2, 3):
+        figures = [(ticker, date(2025, 1, 6), 0.0, count, 0.0) for ticker in (None, "A", "A")]
+        rows = frame(spark, DAILY_SENTIMENT, figures)
+        table.upsert(rows)
+        for found in (table.read(), table.read_matching(rows.select("ticker", "date"))):
+            assert values(found, *DAILY_SENTIMENT.names) == figures
+
+
 def test_a_copy_that_lost_rows_is_not_published(spark, tmp_path):
     with pytest.raises(RuntimeError, match="1 of 2 rows"):
         replace_table(days(spark, (1, 6, 1)), str(tmp_path), expected_rows=2)
